@@ -1,6 +1,8 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -33,16 +35,28 @@ def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
     return NewFolder(spark, _run_folders[run].path, label)
 
 
+def _write_and_read(rows: DataFrame, folder: NewFolder) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from Parquet.
 
     This cuts lineage as a checkpoint does, but later readers can still prune columns and the
     planner sees the true size.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the files are removed at the end of the block."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        folder.remove()
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:

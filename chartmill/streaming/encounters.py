@@ -9,6 +9,7 @@ from chartmill.model import ENCOUNTERS_SCHEMA, FEED_SCHEMA
 from chartmill.operators.joins import join_parent
 from chartmill.plans.feed import merge_changes, store_encounters, unusable_messages, winning_changes
 from chartmill.plans.wide import BY_YEAR, dated, widen
+from chartmill.scratch import materialized
 from chartmill.sources.landing import table_path
 from chartmill.streaming.runner import CATCH_UP, BatchLog, Pace, RunningTotals, run, stream_folder
 from chartmill.warehouse import Layout, WorkSchema
@@ -81,10 +82,8 @@ def stream_feed_merge(
 
     def merge(changes: DataFrame, _: int) -> None:
         encounters.vacuum()
-        try:
-            merge_changes(encounters, changes.persist())
-        finally:
-            changes.unpersist()
+        with materialized(changes) as winners:
+            merge_changes(encounters, winners)
 
     folder = stream_folder(encounters, set_up)
     writers = {

@@ -17,7 +17,7 @@ from chartmill.operators.changes import upserted
 from chartmill.operators.frames import latest, quoted
 from chartmill.operators.keys import ForeignKey, key_violations, taken_keys
 from chartmill.operators.ordering import with_position
-from chartmill.scratch import materialize
+from chartmill.scratch import materialized
 from chartmill.warehouse.layout import Layout, Partitioning
 
 PLAIN = Layout()
@@ -235,8 +235,8 @@ class Table:
         newest = latest(rows, key, version)
         if not self.exists():
             return self._publish(self._write(newest, layout), newest, layout)
-        load = materialize(newest)
-        return self.rewrite(lambda stored: upserted(stored, load, key, version), touching=load)
+        with materialized(newest) as load:
+            return self.rewrite(lambda stored: upserted(stored, load, key, version), touching=load)
 
     # Constraints
 
