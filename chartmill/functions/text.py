@@ -1,4 +1,4 @@
-"""Code pages, physical lines, bulk-loader escapes and name folding."""
+"""Code pages, physical lines, one-line JSON, bulk-loader escapes and name folding."""
 
 import unicodedata
 
@@ -32,6 +32,14 @@ def physical_lines(text: Column) -> Column:
     return F.slice(pieces, 1, F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int"))
 
 
+def one_line_json(text: Column) -> Column:
+    """Valid JSON text without its line breaks and indentation.
+
+    Inside a JSON string these are always escaped, so nothing has to be parsed and every number keeps its digits.
+    """
+    return F.trim(F.regexp_replace(text, r"[\t\n\r][ \t\n\r]*+", ""))
+
+
 def escape_for_loader(text: Column) -> Column:
     r"""One field of a text-format bulk load: backslashes doubled, tabs and line ends escaped, null as ``\N``."""
     escaped = F.replace(text, F.lit("\\"), F.lit("\\\\"))

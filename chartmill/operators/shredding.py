@@ -4,80 +4,32 @@ import json
 import re
 from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, field
+from functools import partial
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.functions.fields import parse_date
-from chartmill.functions.variants import elements_at, json_type, member, members_at, string_at
-from chartmill.operators.frames import computed_once
+from chartmill.functions.variants import elements_at, json_type, member, string_at
+from chartmill.operators import json_paths
+
+cloudpickle.register_pickle_by_value(json_paths)
 
 MAX_PATHS = 10_000
-# Spark's JSON parser accepts no deeper nesting.
-_MAX_DEPTH = 1000
-# In a path given as steps, this stands for any element of an array.
-_ELEMENT = 0
-
-
-def _visit(
-    document: Column, root: str, member_step: Callable[[Column], Column], element_step: str, kind: Callable[[Column], Column]
-) -> Column:
-    """A ``<kind> <path>`` label for every value of a document, found level by level within the row."""
-
-    def node(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("path"), value.alias("value"))
-
-    def children(parent: Column) -> Column:
-        path, value = parent["path"], parent["value"]
-        members = F.transform(
-            F.map_entries(members_at(value)), lambda entry: node(F.concat(path, member_step(entry["key"])), entry["value"])
-        )
-        elements = F.transform(elements_at(value), lambda element: node(F.concat(path, F.lit(element_step)), element))
-        return F.coalesce(members, elements, F.array())
-
-    def walk(level: Column, labels: Column) -> Column:
-        return F.struct(level.alias("level"), labels.alias("labels"))
-
-    def descend(state: Column, _: Column) -> Column:
-        labels = F.transform(state["level"], lambda item: F.concat(kind(item["value"]), F.lit(" "), item["path"]))
-        deeper = walk(F.flatten(F.transform(state["level"], children)), F.concat(state["labels"], labels))
-        return F.when(F.size(state["level"]) > 0, deeper).otherwise(state)
-
-    # A document has at most one level more than it has opening brackets.
-    levels = F.least(F.regexp_count(document.cast("string"), F.lit(r"[\[{]")), F.lit(_MAX_DEPTH)) + 1
-    start = walk(F.array(node(F.lit(root), document)), F.array().cast("array<string>"))
-    return F.aggregate(F.array_repeat(F.lit(0), levels), start, descend, lambda state: state["labels"])
-
-
-def _count_labels(documents: DataFrame, labels: Column) -> DataFrame:
-    """Labels are made distinct within their document, so only per-task counts are shuffled."""
-    visited = computed_once(documents, {"_labels": labels})
-    listed = F.posexplode(F.concat("_labels", F.array_distinct("_labels"))).alias("index", "label")
-    is_value = F.col("index") < F.col("n_labels")
-    counts = (
-        visited.select(F.size("_labels").alias("n_labels"), "_labels")
-        .select("n_labels", listed)
-        .groupBy("label")
-        .agg(F.count_if(is_value).alias("n_values"), F.count_if(~is_value).alias("n_documents"))
-    )
-    parts = F.split("label", " ", 2)
-    return counts.select(parts[1].alias("path"), parts[0].alias("json_type"), "n_values", "n_documents")
-
-
-def path_profile(documents: DataFrame) -> DataFrame:
-    """Every ``path`` and ``json_type`` in the column ``document``, with ``n_values`` and ``n_documents``.
-
-    Paths look like ``$.name[].given[]``.
-    """
-    labels = _visit(F.col("document"), "$", lambda key: F.concat(F.lit("."), key), "[]", json_type)
-    return _count_labels(documents, labels)
 
 
-def _storage_type(value: Column) -> Column:
-    kind, text = json_type(value), F.try_variant_get(value, "$", "string")
-    number = F.when(text.try_cast("bigint").isNotNull(), "bigint").otherwise("double")
-    is_date = parse_date(string_at(value)).cast("string") == string_at(value)
-    return F.when(is_date, "date").when(kind == "number", number).otherwise(kind)
+def _count_paths(texts: DataFrame, spell: Callable, type_of: Callable) -> DataFrame:
+    count = partial(json_paths.count_paths, spell=spell, type_of=type_of)
+    per_batch = texts.mapInArrow(count, "path string, json_type string, n_values bigint, n_documents bigint")
+    return per_batch.groupBy("path", "json_type").agg(*(F.sum(n).alias(n) for n in ("n_values", "n_documents")))
+
+
+def path_profile(documents: DataFrame, text: str) -> DataFrame:
+    """Every ``path`` and ``json_type`` in a column of valid JSON texts, with ``n_values`` and ``n_documents``.
+
+    Paths look like ``$.name[].given[]``. Only counts per batch of documents are shuffled.
+    """
+    return _count_paths(documents.select(text), json_paths.dotted, json_paths.json_type)
 
 
 @dataclass
@@ -88,8 +40,8 @@ class _Shape:
     members: dict[str, "_Shape"] = field(default_factory=dict)
     element: "_Shape | None" = None
 
-    def below(self, step: str | int) -> "_Shape":
-        if step == _ELEMENT:
+    def below(self, step: str | None) -> "_Shape":
+        if step is None:
             self.element = self.element or _Shape()
             return self.element
         return self.members.setdefault(step, _Shape())
@@ -110,18 +62,15 @@ class _Shape:
         return F.when(~json_type(value).isin("object", "array"), F.try_variant_get(value, "$", "string"))
 
 
-def _discover(documents: DataFrame) -> _Shape:
-    def member_step(key: Column) -> Column:
-        return F.concat(F.lit(","), F.regexp_replace(F.to_json(F.array(key)), r"\A\[|\]\z", ""))
-
-    labels = _visit(F.col("document"), "", member_step, f",{_ELEMENT}", _storage_type)
-    paths = _count_labels(documents, labels).select("path", "json_type").limit(MAX_PATHS + 1).collect()
+def _discover(texts: DataFrame) -> _Shape:
+    counted = _count_paths(texts, json.dumps, json_paths.storage_type)
+    paths = counted.select("path", "json_type").limit(MAX_PATHS + 1).collect()
     if len(paths) > MAX_PATHS:
         raise ValueError(f"more than {MAX_PATHS} paths: these documents use keys as data and have no table form")
     root = _Shape()
     for path, kind in paths:
         shape = root
-        for step in json.loads(f"[{path[1:]}]"):
+        for step in json.loads(path):
             shape = shape.below(step)
         if kind not in ("object", "array", "null"):
             shape.scalar_types.add(kind)
@@ -131,7 +80,7 @@ def _discover(documents: DataFrame) -> _Shape:
 def _free_name(keys: Collection[str], taken: Collection[str]) -> str:
     """A snake-case name for the keys, numbered if it is taken."""
     words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", "_".join(keys)).lower()
-    name = base = re.sub(r"[^a-z0-9]+", "_", words).strip("_") or "value"
+    name = base = re.sub(r"[^a-z0-9]+", "_", words).strip("_") or "item"
     number = 1
     while name in taken:
         number += 1
@@ -149,8 +98,8 @@ class ShreddedTable:
     rows: DataFrame
 
 
-def shred(documents: DataFrame, key: str, name: str) -> list[ShreddedTable]:
-    """Turn the column ``document`` into a root table and one table per nested array, parents first.
+def shred(documents: DataFrame, key: str, text: str, name: str) -> list[ShreddedTable]:
+    """Turn the column ``document``, parsed from ``text``, into a root table and one table per nested array.
 
     Members of nested objects become columns, typed by all their values. A path that holds an array
     in some documents and something else in others gets both a table and columns, so no value is lost.
@@ -174,5 +123,5 @@ def shred(documents: DataFrame, key: str, name: str) -> list[ShreddedTable]:
                 child = _free_name([table, *(keys or ["item"])], tables)
                 add(child, table, [*table_key, position], numbered, inner.element)
 
-    add(name, None, [key], documents.select(key, F.col("document").alias("_item")), _discover(documents))
+    add(name, None, [key], documents.select(key, F.col("document").alias("_item")), _discover(documents.select(text)))
     return list(tables.values())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.dates import DateRange
 from chartmill.functions.numbers import is_missing, within
+from chartmill.jobs import job
 from chartmill.model import ENCOUNTER_PATIENT, PLAUSIBLE_AGES
 from chartmill.operators.ordering import next_event, sort_rows, with_position, with_reversed_position
 from chartmill.operators.profiling import share
@@ -25,6 +26,7 @@ def cohort(wide: DataFrame, gender: str) -> DataFrame:
     return sort_rows(members, ["admit_date", "encounter_id"], descending=True)
 
 
+@job
 def cohort_males_2014(
     spark: SparkSession, data_dir: str, *, gender: str = "M", dates: DateRange = COHORT_DATES
 ) -> DataFrame:
@@ -33,6 +35,7 @@ def cohort_males_2014(
     return cohort(widen(patients, encounters.where(dates.covers("admit_date"))), gender)
 
 
+@job
 def cohort_from_date_ordered_table(
     spark: SparkSession,
     data_dir: str,
@@ -47,6 +50,7 @@ def cohort_from_date_ordered_table(
     return cohort(table.read_dates("admit_date", dates), gender)
 
 
+@job
 def cohort_from_yearly_partitions(
     spark: SparkSession,
     data_dir: str,
@@ -60,6 +64,7 @@ def cohort_from_yearly_partitions(
     return cohort(table.read_dates("admit_date", dates), gender)
 
 
+@job
 def read_date_range(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, dates: DateRange = WINTER_DATES
 ) -> DataFrame:
@@ -67,6 +72,7 @@ def read_date_range(
     return store_by_year(work or WorkSchema.temporary(spark), data_dir).read_dates("admit_date", dates)
 
 
+@job
 def read_one_partition(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, year: int = COHORT_YEAR
 ) -> DataFrame:
@@ -74,6 +80,7 @@ def read_one_partition(
     return store_by_year(work or WorkSchema.temporary(spark), data_dir).read_partitions([year])
 
 
+@job
 def partition_share_2014(spark: SparkSession, data_dir: str, *, year: int = COHORT_YEAR) -> DataFrame:
     """Report which share of the partitioned wide table's rows one year holds, in one pass over two columns."""
     patients, encounters = read_tables(spark, data_dir, ["patients", "encounters"]).values()
@@ -81,6 +88,7 @@ def partition_share_2014(spark: SparkSession, data_dir: str, *, year: int = COHO
     return share(ENCOUNTER_PATIENT.resolved(admissions, patients), DateRange.year(year).covers("admit_date"))
 
 
+@job
 def wide_rows_in_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all wide rows by admission date in both directions, with null as the greatest date."""
     rows = wide_rows(spark, data_dir).select("patient_id", "encounter_id", "admit_date")
@@ -89,6 +97,7 @@ def wide_rows_in_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return both_ways.select(*rows.columns, "oldest_first", "newest_first")
 
 
+@job
 def cohort_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size every cohort at once: by year, gender and race, by year, and overall.
 
@@ -123,6 +132,7 @@ def cohort_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def patient_encounter_summary(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
     """Store one row per patient: how often, when and where they were seen, and their latest weight."""
     work = work or WorkSchema.temporary(spark)
@@ -146,6 +156,7 @@ def patient_encounter_summary(spark: SparkSession, data_dir: str, work: WorkSche
     return work.table("patient_summary").replace(summary).read()
 
 
+@job
 def readmissions_30_days(spark: SparkSession, data_dir: str, *, days: int = 30) -> DataFrame:
     """For every finished encounter, find the same patient's next admission after its discharge."""
     admitted = read_table(spark, data_dir, "encounters").dropna(subset=["patient_id", "admit_date"])

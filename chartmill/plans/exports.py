@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartmill.jobs import job
 from chartmill.plans.subsetting import FIRST_RECENT_YEAR, admitted_since
 from chartmill.plans.wide import BY_YEAR, widen
 from chartmill.scratch import scratch_folder
@@ -19,16 +20,19 @@ def export(rows: DataFrame, folder: str | None, separator: str, partition_by: st
     return read_delimited(spark, editions.current_edition(), rows.schema, separator)
 
 
+@job
 def export_patients_csv(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Export the whole patient table as CSV."""
     return export(read_table(spark, data_dir, "patients"), folder, ",")
 
 
+@job
 def export_patients_tsv(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Export the whole patient table as TSV, with CSV quoting."""
     return export(read_table(spark, data_dir, "patients"), folder, "\t")
 
 
+@job
 def export_patient_columns_csv(
     spark: SparkSession,
     data_dir: str,
@@ -40,6 +44,7 @@ def export_patient_columns_csv(
     return export(read_table(spark, data_dir, "patients").select(*columns), folder, ",")
 
 
+@job
 def export_female_patients_tsv(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, condition: str = "gender = 'F'"
 ) -> DataFrame:
@@ -47,6 +52,7 @@ def export_female_patients_tsv(
     return export(read_table(spark, data_dir, "patients").where(condition), folder, "\t")
 
 
+@job
 def wide_table_csv_by_year(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, since: int = FIRST_RECENT_YEAR
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartmill.jobs import job
 from chartmill.model import ENCOUNTER_COLUMNS
 from chartmill.operators.changes import differing_rows, preview_merge, replaced, updated
 from chartmill.operators.frames import latest
@@ -66,18 +67,21 @@ def refresh_wide_years(wide: Table, patients: DataFrame, changes: DataFrame) ->
     return wide.rewrite(lambda stored: replaced(stored, changes, incoming, KEY), differing_rows(incoming, outgoing))
 
 
+@job
 def append_batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for each delivered batch whether inserting it, all or nothing, would succeed."""
     encounters, feed = read_tables(spark, data_dir, ["encounters", "encounter_feed"]).values()
     return judge_batches(_inserts(feed), encounters, KEY, "batch_id")
 
 
+@job
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a merge: tell for each key in the feed what would change, column by column."""
     encounters, feed = read_tables(spark, data_dir, ["encounters", "encounter_feed"]).values()
     return preview_merge(encounters, winning_changes(feed), KEY, "deleted")
 
 
+@job
 def keyed_append_with_quarantine(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
     """Append the feed's inserts, quarantine those that would break the key, and return each one's outcome."""
     work = work or WorkSchema.temporary(spark)
@@ -90,6 +94,7 @@ def keyed_append_with_quarantine(spark: SparkSession, data_dir: str, work: WorkS
     return judged.select("message_id", "encounter_id", "outcome")
 
 
+@job
 def update_encounters_from_feed(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, columns: Sequence[str] = UPDATED_COLUMNS
 ) -> DataFrame:
@@ -102,6 +107,7 @@ def update_encounters_from_feed(
     return encounters.read().join(matched, KEY, "left").fillna({"matched": False})
 
 
+@job
 def encounter_feed_merge(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
     """Store the encounters and merge the feed's inserts, updates and deletes into them."""
     work = work or WorkSchema.temporary(spark)
@@ -117,6 +123,7 @@ def encounter_feed_merge(spark: SparkSession, data_dir: str, work: WorkSchema |
     return merge_changes(encounters, changes).read()
 
 
+@job
 def yearly_partition_refresh(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
     """Store the wide table in yearly partitions and bring it up to date from the feed."""
     wide = store_by_year(work or WorkSchema.temporary(spark), data_dir)

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.functions import fhir
-from chartmill.functions.text import decode, physical_lines
+from chartmill.functions.text import decode, one_line_json, physical_lines
 from chartmill.functions.variants import boolean_at, elements_at, json_at, json_type, string_at, value_at
+from chartmill.jobs import job
 from chartmill.model import LEGACY_CODE_PAGE
 from chartmill.operators.frames import computed_once, split_by_date, union_all
 from chartmill.operators.profiling import column_info
@@ -55,9 +56,10 @@ def _identifier_fault() -> Column:
 
 
 def _compact() -> Column:
-    return F.to_json("document").alias("data")
+    return one_line_json(F.col("json_text")).alias("data")
 
 
+@job
 def fhir_legacy_lines_load(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, code_page: str = LEGACY_CODE_PAGE
 ) -> DataFrame:
@@ -69,6 +71,7 @@ def fhir_legacy_lines_load(
     return work.table("fhir_lines").replace(lines.select("file_name", (F.col("index") + 1).alias("line_no"), "data")).read()
 
 
+@job
 def fhir_compact_export(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, folder: str | None = None
 ) -> DataFrame:
@@ -80,20 +83,20 @@ def fhir_compact_export(
     folder = folder or scratch_folder(spark, "export").path
     plain, loader = (ExportFolder(spark, f"{folder}/{form}").next_edition() for form in ("plain", "loader"))
     parsed = parse_files(read_files(spark, data_dir))
-    documents = only_documents(parsed).select("file_id", "file_name", "document")
+    one_line = only_documents(parsed).select("file_id", "file_name", _compact())
     concurrently(
         spark,
         [
-            partial(json_files.write_json_lines, documents, plain),
-            partial(json_files.write_loader_lines, documents.select("file_id", "file_name", _compact()), loader),
+            partial(json_files.write_json_lines, one_line, plain, "data"),
+            partial(json_files.write_loader_lines, one_line, loader),
             partial(work.report, "fhir_rejected_files", problem_files(parsed)),
         ],
     )
-    exported = json_files.read_json_lines(spark, plain, documents.drop("document").schema)
+    exported = json_files.read_json_lines(spark, plain, "compact", one_line.drop("data").schema)
+    described = parse_documents(exported, F.col("compact")).withColumn("resource_id", fhir.resource_id(F.col("document")))
     escaped = json_files.read_loader_fields(spark, loader, ["file_id", "file_name", "loader_line"])
-    return exported.join(escaped.select(F.col("file_id").cast("bigint"), "loader_line"), "file_id").select(
-        "file_name", fhir.resource_id(F.col("document")).alias("resource_id"), _compact().alias("compact"), "loader_line"
-    )
+    both = described.join(escaped.select(F.col("file_id").cast("bigint"), "loader_line"), "file_id")
+    return both.select("file_name", "resource_id", "compact", "loader_line")
 
 
 def _with_first_identifier(stored: DataFrame) -> DataFrame:
@@ -118,11 +121,13 @@ def load_documents(work: WorkSchema, data_dir: str) -> Table:
     return table.insert(loaded.drop("file_id"), by_name=True).rewrite(_with_first_identifier)
 
 
+@job
 def fhir_load_and_update(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
     """Compact the files, load them under serial keys, and write each one's first identifier into columns."""
     return load_documents(work or WorkSchema.temporary(spark), data_dir).read()
 
 
+@job
 def serial_keys_across_loads(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, cutoffs: Sequence[date] = (date(2020, 4, 1),)
 ) -> DataFrame:
@@ -135,6 +140,7 @@ def serial_keys_across_loads(
     return table.read()
 
 
+@job
 def fhir_latest_version_upsert(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, cutoffs: Sequence[date] = (date(2020, 4, 15),)
 ) -> DataFrame:
@@ -150,6 +156,7 @@ def fhir_latest_version_upsert(
     return table.read()
 
 
+@job
 def fhir_identifier_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the member ``identifier`` of every document as JSON, telling an absent one from JSON null."""
     identifier = value_at(F.col("document"), "$.identifier")
@@ -161,6 +168,7 @@ def fhir_identifier_field(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def fhir_shred_identifiers(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
     """Explode each document's identifier array, with every element's value and system as JSON and as text."""
     work = work or WorkSchema.temporary(spark)
@@ -180,6 +188,7 @@ def parse_either_encoding(files: DataFrame, code_page: str = LEGACY_CODE_PAGE) -
     return parse_documents(files, F.coalesce("json_text", decode(F.col("legacy_bytes"), code_page)))
 
 
+@job
 def fhir_flatten_patients(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, code_page: str = LEGACY_CODE_PAGE
 ) -> DataFrame:
@@ -199,11 +208,13 @@ def fhir_flatten_patients(
     return concurrently(spark, [store, partial(work.report, "fhir_rejected_files", problem_files(parsed))])[0].read()
 
 
+@job
 def fhir_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the documents' structure: every path, its JSON types and how often it occurs."""
-    return path_profile(read_documents(spark, data_dir))
+    return path_profile(read_documents(spark, data_dir), "json_text")
 
 
+@job
 def fhir_full_shred(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
     """Store the documents as the table ``patient`` and one table per nested array; describe their columns.
 
@@ -220,8 +231,9 @@ def fhir_full_shred(spark: SparkSession, data_dir: str, work: WorkSchema | None
             F.col("column_name").isin(table.key).alias("in_key"),
         )
 
-    documents = read_documents(spark, data_dir).select("file_id", "document").persist(StorageLevel.DISK_ONLY)
+    documents = read_documents(spark, data_dir).select("file_id", "json_text", "document")
     try:
-        return union_all(concurrently(spark, [partial(store, table) for table in shred(documents, "file_id", "patient")]))
+        tables = shred(documents.persist(StorageLevel.DISK_ONLY), "file_id", "json_text", "patient")
+        return union_all(concurrently(spark, [partial(store, table) for table in tables]))
     finally:
         documents.unpersist()

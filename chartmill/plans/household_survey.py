@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.functions.numbers import SENTINEL, ZERO_THRESHOLD
+from chartmill.jobs import job
 from chartmill.model import SURVEY_COLUMNS, SURVEY_INTEGER_MASK
 from chartmill.operators.profiling import column_info
 from chartmill.operators.repair import NumericRepair, fill_missing, restore_missing
@@ -23,13 +24,17 @@ def _inspect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_sound_files(work: WorkSchema, data_dir: str) -> DataFrame:
-    """The observations of all sound files; the others are listed in ``survey_rejected_files``."""
-    files = _inspect(work.spark, data_dir)
-    work.report("survey_rejected_files", files.where(F.col("status") != "sound").select("file_name", "status", "n_bytes"))
-    observations = xport.read_observations(files, xport.common_variables(files) or _VARIABLES)
+    """All sound files' observations, named as in their headers. ``survey_rejected_files`` lists the other files."""
+    observations, left_out = xport.read_transport(_inspect(work.spark, data_dir), fallback=_VARIABLES)
+    work.report("survey_rejected_files", left_out)
+    return observations
+
+
+def _by_position(observations: DataFrame) -> DataFrame:
     return observations.toDF("file_name", "obs_no", *SURVEY_COLUMNS)
 
 
+@job
 def survey_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the transport files without decoding them, and report each one's state and size."""
     sound = F.col("status") == "sound"
@@ -42,13 +47,15 @@ def survey_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def survey_xport_load(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
     """Read all sound transport files into the new table ``survey_raw``. An existing table is refused."""
     work = work or WorkSchema.temporary(spark)
     target = work.table("survey_raw").require_absent()
-    return target.create_as(_read_sound_files(work, data_dir)).read()
+    return _by_position(target.create_as(_read_sound_files(work, data_dir)).read())
 
 
+@job
 def survey_xport_repair_load(
     spark: SparkSession,
     data_dir: str,
@@ -58,12 +65,14 @@ def survey_xport_repair_load(
 ) -> DataFrame:
     """Read all sound transport files, repair their types and replace ``survey``; ``survey_columns`` describes it."""
     work = work or WorkSchema.temporary(spark)
-    repair = NumericRepair(SURVEY_COLUMNS, integer_mask)
-    stored = work.table("survey").replace(repair.apply(_read_sound_files(work, data_dir))).read()
+    observations = _read_sound_files(work, data_dir)
+    repair = NumericRepair(observations.drop("file_name", "obs_no").columns, integer_mask)
+    stored = work.table("survey").replace(repair.apply(observations)).read()
     work.table("survey_columns").replace(column_info(stored))
-    return stored
+    return _by_position(stored)
 
 
+@job
 def survey_frame_repair(
     spark: SparkSession,
     data_dir: str,
@@ -79,6 +88,7 @@ def survey_frame_repair(
     return work.table("survey_frame").replace(repair.apply(read_table(spark, data_dir, "survey_frame"))).read()
 
 
+@job
 def survey_frame_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each column's type and count of present values, before and after the repair."""
     frame = read_table(spark, data_dir, "survey_frame").select(*SURVEY_COLUMNS)
@@ -88,11 +98,13 @@ def survey_frame_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, ["column_name", "position", "n_rows"])
 
 
+@job
 def survey_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per column which values the repair would mend and which it would destroy."""
     return NumericRepair(SURVEY_COLUMNS, SURVEY_INTEGER_MASK).audit(read_table(spark, data_dir, "survey_frame"))
 
 
+@job
 def survey_fill_and_restore(spark: SparkSession, data_dir: str, *, sentinel: float = SENTINEL) -> DataFrame:
     """Replace missing values by a sentinel, as for a system without nulls, then turn the sentinel into null."""
     filled = fill_missing(read_table(spark, data_dir, "survey_frame"), SURVEY_COLUMNS, sentinel)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chartmill.functions import fhir
 from chartmill.functions.text import fold, similarity
 from chartmill.functions.variants import string_at
+from chartmill.jobs import job
 from chartmill.model import MRN_SYSTEM, PLACEHOLDER_MRN
 from chartmill.operators.frames import computed_once, latest
 from chartmill.operators.graphs import cluster_by_shared_values, follow_successors
@@ -62,6 +63,7 @@ def _identity_marks(document: Column) -> Column:
     return F.array_compact(F.array_append(marks, F.concat(F.lit("id:"), fhir.resource_id(document))))
 
 
+@job
 def fhir_match_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each document to the register by record number: matched, unmatched, ambiguous or without a number."""
     record_numbers = F.filter(_telling_identifiers(F.col("document")), lambda found: found["system"] == MRN_SYSTEM)
@@ -89,12 +91,14 @@ def fhir_match_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def fhir_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents into persons through shared ids and identifiers, directly or by any chain."""
     marked = read_documents(spark, data_dir).select("file_id", _identity_marks(F.col("document")).alias("marks"))
     return cluster_by_shared_values(marked, "file_id", "marks")
 
 
+@job
 def fhir_replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each resource's ``replaced-by`` links to the surviving record, detecting cycles and dangling links."""
     document = F.col("document")
@@ -141,6 +145,7 @@ def probable_matches(documents: DataFrame, min_weight: float = MIN_MATCH_WEIGHT)
     )
 
 
+@job
 def fhir_probable_matches(spark: SparkSession, data_dir: str, *, min_weight: float = MIN_MATCH_WEIGHT) -> DataFrame:
     """Score pairs of documents that share no identifier but probably describe one person."""
     return probable_matches(read_documents(spark, data_dir), min_weight)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartmill.jobs import job
 from chartmill.model import ENCOUNTER_PATIENT, FOREIGN_KEYS, HOSPITAL_TABLES, PLAUSIBLE_AGES, PRIMARY_KEYS
 from chartmill.operators.frames import union_all
 from chartmill.operators.keys import key_violations
@@ -13,6 +14,7 @@ from chartmill.sources.landing import read_table, read_tables, table_path
 from chartmill.warehouse import WorkSchema, logging_violation
 
 
+@job
 def primary_key_violations(
     spark: SparkSession,
     data_dir: str,
@@ -29,6 +31,7 @@ def primary_key_violations(
     return key_violations(landed.read(), key)
 
 
+@job
 def foreign_key_orphans(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
     """List the encounters of unknown patients; if there are none, declare the foreign key."""
     work = work or WorkSchema.temporary(spark)
@@ -42,12 +45,14 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str, work: WorkSchema | N
     return ENCOUNTER_PATIENT.orphans(admissions, patients.read())
 
 
+@job
 def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every foreign key of the schema, with one summary row for each."""
     tables = read_tables(spark, data_dir, HOSPITAL_TABLES)
     return union_all(link.audit(tables[link.child], tables[link.parent]) for link in FOREIGN_KEYS)
 
 
+@job
 def encounter_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count missing, impossible and double-entered encounters per admission year."""
     rules = {

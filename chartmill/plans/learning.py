@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.dates import DateRange
 from chartmill.functions.numbers import within
+from chartmill.jobs import job
 from chartmill.model import PLAUSIBLE_AGES
 from chartmill.operators.frames import computed_once
 from chartmill.operators.joins import join_parent
@@ -122,6 +123,7 @@ def _evaluation(scored: DataFrame, training: DataFrame, label: str, prediction:
     )
 
 
+@job
 def learn_long_stay(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, held_out: DateRange = HELD_OUT
 ) -> DataFrame:
@@ -140,6 +142,7 @@ def learn_long_stay(
     return scores
 
 
+@job
 def learn_missing_weight(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, held_out: DateRange = HELD_OUT
 ) -> DataFrame:

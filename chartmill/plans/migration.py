@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartmill.jobs import job
 from chartmill.model import HOSPITAL_TABLES, PRIMARY_KEYS
 from chartmill.operators.changes import reconcile
 from chartmill.operators.frames import stack
@@ -21,6 +22,7 @@ def store_keyed(work: WorkSchema, name: str, rows: DataFrame, like: str | None =
     return work.table(name).replace(rows, Layout([PRIMARY_KEYS[like or name]]))
 
 
+@job
 def migrate_patient_keys(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
     """Declare a table whose only column is its primary key, then insert every patient id."""
     work = work or WorkSchema.temporary(spark)
@@ -28,6 +30,7 @@ def migrate_patient_keys(spark: SparkSession, data_dir: str, work: WorkSchema |
     return target.insert(read_table(spark, data_dir, "patients").select("patient_id")).read()
 
 
+@job
 def migrate_patients_from_query(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
     """Store all patients as a table shaped by the query, then add the primary key."""
     work = work or WorkSchema.temporary(spark)
@@ -35,6 +38,7 @@ def migrate_patients_from_query(spark: SparkSession, data_dir: str, work: WorkSc
     return target.add_primary_key(PATIENT_KEY).read()
 
 
+@job
 def migrate_patients_by_clone(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
     """Clone the patient table's structure with its primary key, then fill the clone."""
     work = work or WorkSchema.temporary(spark)
@@ -42,6 +46,7 @@ def migrate_patients_by_clone(spark: SparkSession, data_dir: str, work: WorkSche
     return work.table("patients").drop().create_like(source).insert(source.read()).read()
 
 
+@job
 def migrate_schema(
     spark: SparkSession,
     data_dir: str,
@@ -66,6 +71,7 @@ def migrate_schema(
     return stack(dict(zip(tables, comparisons, strict=True)), "table_name")
 
 
+@job
 def schema_migration_with_restart(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, stop_after: int = 3
 ) -> DataFrame:
@@ -75,11 +81,13 @@ def schema_migration_with_restart(
     return migrate_schema(spark, data_dir, work)
 
 
+@job
 def preview_patients(spark: SparkSession, data_dir: str, *, table: str = "patients", n_rows: int = 5) -> DataFrame:
     """Show any few rows of a table without scanning all of it."""
     return read_table(spark, data_dir, table).limit(n_rows)
 
 
+@job
 def first_patients_by_key(spark: SparkSession, data_dir: str, *, limit: int = 100_000) -> DataFrame:
     """Take the first patients in key order, numbered from 0, as a bounded extract."""
     return first_by_key(read_table(spark, data_dir, "patients"), "patient_id", limit)

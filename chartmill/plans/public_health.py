@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chartmill.jobs import job
 from chartmill.model import COUNTY_FORMAT, SURVEILLANCE_FORMAT
 from chartmill.operators.frames import latest, split_by_date, stack
 from chartmill.operators.keys import has_null
@@ -54,13 +55,14 @@ class Series:
         reason = F.coalesce("reason", F.when(has_null(self.key), "null_key"))
         return parse_records(lines, self.record_format).withColumn("reason", reason)
 
-    def revisions(self, lines: DataFrame) -> DataFrame:
-        """The good records with a whole key, each with its file and its place in ``REVISION_ORDER``."""
-        return good_records(self.keyed_records(lines)).select(*self.columns, "file_name", *REVISION_ORDER)
+    def revisions(self, records: DataFrame) -> DataFrame:
+        """The good ones of :meth:`keyed_records`, each with its file and its place in ``REVISION_ORDER``."""
+        return good_records(records).select(*self.columns, "file_name", *REVISION_ORDER)
 
     def current(self, spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
         """Per key, the chosen columns of its current record."""
-        revisions = self.revisions(self.read_lines(spark, data_dir)).select(*self.key, *REVISION_ORDER, *columns)
+        records = self.keyed_records(self.read_lines(spark, data_dir))
+        revisions = self.revisions(records).select(*self.key, *REVISION_ORDER, *columns)
         return latest(revisions, self.key, REVISION_ORDER).drop(*REVISION_ORDER)
 
 
@@ -70,11 +72,9 @@ SURVEILLANCE = Series("surveillance", SURVEILLANCE_FORMAT, ("week_end_date", "re
 
 def load_clean_files(work: WorkSchema, data_dir: str, series: Series) -> Table:
     """Replace the series' table by the records of its clean files, and list the others in ``<name>_rejected_files``."""
-    lines = series.read_lines(work.spark, data_dir)
-    unclean = delimited.unclean_files(parse_records(lines, series.record_format))
-    rejected = work.report(f"{series.name}_rejected_files", unclean).read()
-    records = parse_records(delimited.without_files(lines, rejected), series.record_format)
-    return work.table(series.name).replace(records.select(*series.columns))
+    records = parse_records(series.read_lines(work.spark, data_dir), series.record_format)
+    rejected = work.report(f"{series.name}_rejected_files", delimited.unclean_files(records)).read()
+    return work.table(series.name).replace(delimited.without_files(records, rejected).select(*series.columns))
 
 
 def _read_with_guessed_types(
@@ -95,16 +95,19 @@ def _cast(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return rows.select(*(F.col(name).cast(type_name) for name, type_name in types.items()))
 
 
+@job
 def county_csv_load(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
     """Load the county CSV files under declared types. One bad value rejects its whole file."""
     return load_clean_files(work or WorkSchema.temporary(spark), data_dir, COUNTY).read()
 
 
+@job
 def surveillance_tsv_load(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
     """Load the surveillance TSV files, whose dates are month first. One bad value rejects its whole file."""
     return load_clean_files(work or WorkSchema.temporary(spark), data_dir, SURVEILLANCE).read()
 
 
+@job
 def county_csv_inferred_load(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, text_columns: Sequence[str] = ("fips",)
 ) -> DataFrame:
@@ -119,6 +122,7 @@ def county_csv_inferred_load(
     return _cast(target.read(), COUNTY_FORMAT.columns)
 
 
+@job
 def surveillance_tsv_inferred_load(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
     """Read the surveillance files with guessed types, under which their ambiguous dates stay text.
 
@@ -130,6 +134,7 @@ def surveillance_tsv_inferred_load(spark: SparkSession, data_dir: str, work: Wor
     return _cast(rows, {**SURVEILLANCE_FORMAT.columns, "week_end_date": "string"})
 
 
+@job
 def inferred_types_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each file which types would be guessed, and where that would destroy leading zeros."""
     guesses = {
@@ -141,6 +146,7 @@ def inferred_types_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(guesses, "source")
 
 
+@job
 def delimited_quarantine(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
     """Store every good record of both series, and return the quarantine that holds every bad one."""
     work = work or WorkSchema.temporary(spark)
@@ -154,19 +160,21 @@ def delimited_quarantine(spark: SparkSession, data_dir: str, work: WorkSchema |
     return quarantine.read()
 
 
+@job
 def county_revision_upsert(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, cutoffs: Sequence[date] = (date(2020, 4, 15),)
 ) -> DataFrame:
     """Keep ``county_current`` at the latest revision of each report, in loads divided by day of arrival."""
     work = work or WorkSchema.temporary(spark)
-    lines = COUNTY.read_lines(spark, data_dir)
-    work.report("county_set_aside", bad_records(COUNTY.keyed_records(lines)))
+    records = COUNTY.keyed_records(COUNTY.read_lines(spark, data_dir))
+    work.report("county_set_aside", bad_records(records))
     table = work.table("county_current")
-    for load in split_by_date(lines, "arrived_at", cutoffs):
-        table.upsert(COUNTY.revisions(load), REVISION_ORDER, COUNTY.keyed_layout)
+    for load in split_by_date(COUNTY.revisions(records), "arrived_at", cutoffs):
+        table.upsert(load, REVISION_ORDER, COUNTY.keyed_layout)
     return table.read().drop(*REVISION_ORDER)
 
 
+@job
 def county_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn running totals into new cases per county and day, with a seven-day sum.
 
@@ -183,6 +191,7 @@ def county_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.withColumn("new_cases_7d", F.sum("new_cases").over(days.rangeBetween(-6, 0)))
 
 
+@job
 def weekly_cases_and_surveillance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each week's mean illness shares beside the county case totals of the day on which it ends."""
     weeks = (

@@ -1,11 +1,12 @@
 """One entry point that fills a work schema from all sources, and resumes after a stop."""
 
-from collections.abc import Collection
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartmill.jobs import job
 from chartmill.operators.frames import stack
 from chartmill.operators.joins import parents_with_children
 from chartmill.plans.fhir import load_documents
@@ -26,12 +27,13 @@ STAGES = (
 TARGETS = tuple(target for stage in STAGES for target in stage)
 
 
+@job
 def full_reload(
     spark: SparkSession,
     data_dir: str,
     work: WorkSchema | None = None,
     *,
-    targets: Collection[str] = TARGETS,
+    targets: Sequence[str] = TARGETS,
     run_id: str = "initial",
 ) -> DataFrame:
     """Run all migrations and file loads, and count the rows of each stored table.
@@ -67,6 +69,7 @@ def full_reload(
     return stack({name: work.table(name).read().agg(F.count("*").alias("n_rows")) for name in targets}, "target")
 
 
+@job
 def full_reload_with_restart(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, stop_after: int = 2
 ) -> DataFrame:

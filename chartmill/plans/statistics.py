@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartmill.jobs import job
 from chartmill.model import ENCOUNTER_MEASURES, HOSPITAL_TABLES
 from chartmill.operators import profiling, sketches
 from chartmill.operators.frames import quoted, stack
@@ -27,6 +28,7 @@ def read_schemas(
     return {schema: read_tables(spark, data_dir, tables) if schema == SOURCE else in_catalog(schema) for schema in schemas}
 
 
+@job
 def analyze_tables(
     spark: SparkSession,
     data_dir: str,
@@ -46,6 +48,7 @@ def analyze_tables(
     return stored if len(schemas) > 1 else stored.drop("schema_name")
 
 
+@job
 def count_rows(
     spark: SparkSession, data_dir: str, *, schemas: Sequence[str] = (SOURCE,), tables: Sequence[str] = HOSPITAL_TABLES
 ) -> DataFrame:
@@ -53,6 +56,7 @@ def count_rows(
     return profiling.row_counts(read_schemas(spark, data_dir, schemas, tables))
 
 
+@job
 def compare_row_counts(
     spark: SparkSession, data_dir: str, *, schemas: Sequence[str] = (SOURCE,), tables: Sequence[str] = HOSPITAL_TABLES
 ) -> DataFrame:
@@ -60,12 +64,14 @@ def compare_row_counts(
     return profiling.count_matrix(read_schemas(spark, data_dir, schemas, tables))
 
 
+@job
 def approx_distinct_counts(spark: SparkSession, data_dir: str, *, tables: Sequence[str] = HOSPITAL_TABLES) -> DataFrame:
     """Estimate the distinct values of every column, without shuffling any of them."""
     estimates = {name: sketches.distinct_estimates(rows) for name, rows in read_tables(spark, data_dir, tables).items()}
     return stack(estimates, "table_name")
 
 
+@job
 def approx_histogram_bounds(
     spark: SparkSession, data_dir: str, *, columns: Sequence[str] = ENCOUNTER_MEASURES, buckets: int = 100
 ) -> DataFrame:
@@ -73,6 +79,7 @@ def approx_histogram_bounds(
     return sketches.histogram_bounds(read_table(spark, data_dir, "encounters"), columns, buckets)
 
 
+@job
 def approx_common_values(
     spark: SparkSession, data_dir: str, *, columns: Sequence[str] = JOIN_AND_FILTER_COLUMNS, min_share: float = 0.01
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.functions.dates import DateRange
+from chartmill.jobs import job
 from chartmill.model import ENCOUNTER_PATIENT, FOREIGN_KEYS, HOSPITAL_TABLES, PRIMARY_KEYS
 from chartmill.operators.frames import stack
 from chartmill.operators.joins import join_parent, parents_with_children
@@ -42,6 +43,7 @@ def _store_recent(work: WorkSchema, data_dir: str, names: Sequence[str], since:
     return stored
 
 
+@job
 def recent_encounters_subset(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, since: int = FIRST_RECENT_YEAR
 ) -> DataFrame:
@@ -54,6 +56,7 @@ def recent_encounters_subset(
     return flagged.select(*encounters.columns, is_orphan.alias("is_orphan"))
 
 
+@job
 def recent_patients_subset(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, since: int = FIRST_RECENT_YEAR
 ) -> DataFrame:
@@ -64,6 +67,7 @@ def recent_patients_subset(
     return store_keyed(work, "recent_patients", patients, like="patients").read()
 
 
+@job
 def schema_subset_all_tables(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, since: int = FIRST_RECENT_YEAR
 ) -> DataFrame:
@@ -73,6 +77,7 @@ def schema_subset_all_tables(
     return stack(keys, "table_name")
 
 
+@job
 def sample_schema_tiers(
     spark: SparkSession,
     data_dir: str,

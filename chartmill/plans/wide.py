@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.functions.dates import split_timestamp
+from chartmill.jobs import job
 from chartmill.operators.joins import denormalize, join_parent
 from chartmill.session import concurrently, scoped_settings, shuffle_width
 from chartmill.sources.landing import read_table, read_tables
@@ -61,12 +62,14 @@ def _partition_name(period: Column) -> Column:
     return F.concat(F.lit("pat_enc_"), F.replace(period.cast("string"), F.lit("-"), F.lit("_"))).alias("partition_name")
 
 
+@job
 def wide_table_build(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
     """Denormalize patients and encounters into one stored table in which every patient appears."""
     work = work or WorkSchema.temporary(spark)
     return work.table("wide").replace(wide_rows(spark, data_dir)).read()
 
 
+@job
 def matched_patient_encounters(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
     """Denormalize matched rows only, and declare the empty table ``wide_structure`` with their columns."""
     work = work or WorkSchema.temporary(spark)
@@ -75,12 +78,14 @@ def matched_patient_encounters(spark: SparkSession, data_dir: str, work: WorkSch
     return matched
 
 
+@job
 def yearly_partition_load(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
     """Store the wide table in one partition per admission year, with undated rows in a side table."""
     work = work or WorkSchema.temporary(spark)
     return _load_partitions(work, data_dir, "wide_by_year", Layout(partitioning=BY_YEAR)).read(with_partition=True)
 
 
+@job
 def daily_partition_load(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
     """Store the wide table in one partition per admission day, and list the partitions with their sizes.
 
@@ -100,6 +105,7 @@ def daily_partition_load(spark: SparkSession, data_dir: str, work: WorkSchema |
         return work.table("wide_by_day_manifest").replace(manifest).read()
 
 
+@job
 def year_partition_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive from the encounters which yearly partitions they need, with names, bounds and sizes."""
     year = F.col(BY_YEAR.column)
@@ -115,6 +121,7 @@ def year_partition_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def encounter_star_table(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
     """Denormalize the whole schema into one stored row per encounter.
 

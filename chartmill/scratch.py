@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Lock
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -59,8 +60,8 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """Materialize the rows and evaluate one counting aggregate in the same pass."""
+def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Materialize the rows and evaluate one aggregate in the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"]

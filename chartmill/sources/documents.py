@@ -8,6 +8,8 @@ from chartmill.functions.text import escape_for_loader, unescape_from_loader
 from chartmill.functions.variants import value_at
 from chartmill.operators.frames import computed_once
 
+_DOCUMENT_MEMBER = '"document":'
+
 
 def _accept_repeated_keys(spark: SparkSession) -> None:
     # JSON permits a repeated key, and the last one counts. Spark has only a session-wide switch for
@@ -37,24 +39,30 @@ def only_documents(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("document").isNotNull())
 
 
-def write_json_lines(documents: DataFrame, path: str) -> None:
-    """Write JSON Lines into a new folder.
+def write_json_lines(rows: DataFrame, path: str, text: str) -> None:
+    """Write a column of one-line JSON texts into a new folder as JSON Lines.
 
-    A frame with only the column ``document`` gives bare documents. Any other columns are labels:
-    a line is then an object with the labels and the member ``document``.
+    Any other columns are labels: a line is then an object with the labels and the member ``document``.
     """
-    line = F.col("document") if documents.columns == ["document"] else F.struct("*")
-    documents.select(F.to_json(line)).write.text(path)
+    line = F.col(text)
+    if labels := [name for name in rows.columns if name != text]:
+        opening = F.regexp_replace(F.to_json(F.struct(*labels), {"ignoreNullFields": "false"}), r"\}\z", ",")
+        line = F.concat(opening, F.lit(_DOCUMENT_MEMBER), line, F.lit("}"))
+    rows.select(line).write.text(path)
 
 
-def read_json_lines(spark: SparkSession, path: str, labels: StructType | None = None) -> DataFrame:
-    """Read what :func:`write_json_lines` wrote; ``document`` is null for a line that is no JSON object."""
-    lines = parse_documents(spark.read.text(path), F.col("value"))
+def read_json_lines(spark: SparkSession, path: str, text: str, labels: StructType | None = None) -> DataFrame:
+    """Read what :func:`write_json_lines` wrote: the labels, and each document's text exactly as it was."""
+    lines = spark.read.text(path)
     if not labels:
-        return lines.select("document")
-    line = F.col("document")
-    values = (F.variant_get(line, f"$.{label.name}", label.dataType.simpleString()).alias(label.name) for label in labels)
-    return lines.select(*values, value_at(line, "$.document").alias("document"))
+        return lines.toDF(text)
+    # Quotes inside the labels are escaped, so the first match is the member itself.
+    opening, rest = (F.split("value", f",{_DOCUMENT_MEMBER}", 2)[part] for part in (0, 1))
+    parts = lines.select(
+        F.from_json(F.concat(opening, F.lit("}")), labels, {"mode": "FAILFAST"}).alias("labels"),
+        F.left(rest, F.length(rest) - 1).alias(text),
+    )
+    return parts.select("labels.*", text)
 
 
 def write_loader_lines(rows: DataFrame, path: str) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.operators.frames import computed_once, quoted
-from chartmill.scratch import materialize
+from chartmill.scratch import materialize, materialize_and_measure
 from chartmill.session import shuffle_width
 from chartmill.sources import xport_decoding
 from chartmill.sources.files import scan_files
@@ -145,11 +145,17 @@ def inspect_folder(spark: SparkSession, folder: str, whole_file_bytes: int = WHO
 
 
 def common_variables(inspected: DataFrame) -> list[Variable]:
-    """The variables that most of the sound files declare; none if no file is sound."""
-    variables = F.col("variables")
-    layouts = inspected.where(F.col("status") == "sound").select(variables["name"].alias("names"), variables["kind"].alias("kinds"))
-    most = layouts.groupBy("names", "kinds").count().orderBy(F.desc("count"), "names", "kinds").first()
-    return [Variable(name, kind == _NUMERIC) for name, kind in zip(most.names, most.kinds, strict=True)] if most else []
+    """The variables that most of the sound files declare; none if no file is sound.
+
+    Names are in lower case. If they do not tell the variables apart, these are numbered instead.
+    """
+    sound = inspected.where(F.col("status") == "sound").select("variables.name", "variables.kind")
+    if not (most := sound.groupBy("name", "kind").count().orderBy(F.desc("count"), "name", "kind").first()):
+        return []
+    names, kinds, _ = most
+    if len(set(names) - {"", "obs_no"}) < len(names):
+        names = [f"v{position:02d}" for position in range(1, len(names) + 1)]
+    return [Variable(name, kind == _NUMERIC) for name, kind in zip(names, kinds, strict=True)]
 
 
 def expect_variables(inspected: DataFrame, variables: Sequence[Variable]) -> DataFrame:
@@ -159,20 +165,14 @@ def expect_variables(inspected: DataFrame, variables: Sequence[Variable]) -> Dat
     return inspected.withColumn("status", F.when(misfit, "broken").otherwise(F.col("status")))
 
 
-def read_observations(
-    inspected: DataFrame, variables: Sequence[Variable], block_bytes: int = BLOCK_BYTES, encoding: str = "latin-1"
-) -> DataFrame:
-    """``file_name``, ``obs_no`` (from 1) and the variables, by position, of every sound file that has them.
-
-    Missing numbers become null. The blocks of a large file are dealt out to all tasks, while a file
-    of one block is decoded where it was read.
-    """
-    sound = expect_variables(inspected, variables).where((F.col("status") == "sound") & (F.col("n_obs") > 0))
+def _blocks(inspected: DataFrame, block_bytes: int) -> DataFrame:
+    """The sound files cut into blocks of whole observations."""
+    sound = inspected.where((F.col("status") == "sound") & (F.col("n_obs") > 0))
     row_bytes, n_obs, first_obs = F.col("row_bytes"), F.col("n_obs"), F.col("first_obs")
     per_block = F.ceil(block_bytes / row_bytes)
     start = F.col("data_start") + (first_obs - 1) * row_bytes
     length = F.least(per_block, n_obs - first_obs + 1) * row_bytes
-    blocks = sound.withColumn("first_obs", F.explode(F.sequence(F.lit(1), n_obs, per_block))).select(
+    return sound.withColumn("first_obs", F.explode(F.sequence(F.lit(1), n_obs, per_block))).select(
         "file_name",
         "path",
         "n_bytes",
@@ -183,10 +183,29 @@ def read_observations(
         F.col("variables")["offset"].alias("offsets"),
         F.col("variables")["width"].alias("widths"),
     )
-    is_large = F.col("n_bytes") > block_bytes
-    dealt = blocks.where(is_large).repartition(shuffle_width(inspected.sparkSession), "file_name", first_obs)
 
-    columns = [f"{quoted(variable.name)} {'double' if variable.numeric else 'string'}" for variable in variables]
+
+def read_transport(
+    inspected: DataFrame, fallback: Sequence[Variable] = (), block_bytes: int = BLOCK_BYTES, encoding: str = "latin-1"
+) -> tuple[DataFrame, DataFrame]:
+    """The observations of inspected files, and ``file_name``, ``status`` and ``n_bytes`` of the files left out.
+
+    The columns are ``file_name``, ``obs_no`` (from 1) and the :func:`common_variables`, or ``fallback``
+    if no file is sound. Missing numbers become null. A file of one block is decoded where it was
+    read, while the blocks of larger files are dealt out to all tasks.
+    """
+    headers, largest = materialize_and_measure(inspected.drop("file_bytes"), F.max("n_bytes"))
+    variables = common_variables(headers) or fallback
+    left_out = expect_variables(headers, variables).where(F.col("status") != "sound")
+
+    blocks = _blocks(expect_variables(inspected, variables), block_bytes)
+    if (largest or 0) > block_bytes:
+        is_large = F.col("n_bytes") > block_bytes
+        dealt = blocks.where(is_large).repartition(shuffle_width(inspected.sparkSession), "file_name", "first_obs")
+        blocks = blocks.where(~is_large).union(dealt)
+
+    columns = (f"{quoted(variable.name)} {'double' if variable.numeric else 'string'}" for variable in variables)
     numeric = [variable.numeric for variable in variables]
     decode = partial(xport_decoding.decode_blocks, numeric=numeric, encoding=encoding)
-    return blocks.where(~is_large).union(dealt).mapInArrow(decode, ", ".join(["file_name string, obs_no bigint", *columns]))
+    observations = blocks.mapInArrow(decode, ", ".join(["file_name string", "obs_no bigint", *columns]))
+    return observations, left_out.select("file_name", "status", "n_bytes")

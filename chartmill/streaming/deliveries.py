@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.functions import fhir
+from chartmill.jobs import job
 from chartmill.model import JSON_FILES_SCHEMA, LINES_SCHEMA
 from chartmill.plans.fhir import parse_files, problem_files
 from chartmill.plans.public_health import REVISION_ORDER, SURVEILLANCE
@@ -13,6 +14,7 @@ from chartmill.streaming.runner import CATCH_UP, BatchLog, Pace, RunningTotals,
 from chartmill.warehouse import WorkSchema
 
 
+@job
 def stream_surveillance_upsert(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -23,17 +25,17 @@ def stream_surveillance_upsert(
     """
     work = work or WorkSchema.temporary(spark)
     current, quarantine = work.table("surveillance_current"), BatchLog(work.table("surveillance_quarantine"))
-    arriving = pace.read(spark, data_dir, SURVEILLANCE.source, LINES_SCHEMA)
+    arriving = SURVEILLANCE.keyed_records(pace.read(spark, data_dir, SURVEILLANCE.source, LINES_SCHEMA))
 
     def set_up() -> None:
-        quarantine.reset(bad_records(SURVEILLANCE.keyed_records(arriving)))
+        quarantine.reset(bad_records(arriving))
         current.drop().create(SURVEILLANCE.revisions(arriving).schema, SURVEILLANCE.keyed_layout)
 
-    def load(lines: DataFrame, batch_no: int) -> None:
+    def load(records: DataFrame, batch_no: int) -> None:
         current.vacuum()
         writes = [
-            lambda: quarantine.put(bad_records(SURVEILLANCE.keyed_records(lines)), batch_no),
-            lambda: current.upsert(SURVEILLANCE.revisions(lines), REVISION_ORDER, SURVEILLANCE.keyed_layout),
+            lambda: quarantine.put(bad_records(records), batch_no),
+            lambda: current.upsert(SURVEILLANCE.revisions(records), REVISION_ORDER, SURVEILLANCE.keyed_layout),
         ]
         concurrently(spark, writes)
 
@@ -50,6 +52,7 @@ def _identifier_subtotals(parsed: DataFrame) -> DataFrame:
     )
 
 
+@job
 def stream_fhir_identifiers(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartmill.jobs import job
 from chartmill.model import ENCOUNTERS_SCHEMA, FEED_SCHEMA
 from chartmill.operators.joins import join_parent
 from chartmill.plans.feed import merge_changes, store_encounters, unusable_messages, winning_changes
@@ -27,6 +28,7 @@ def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     return seen.where(F.col("_seen") == F.current_timestamp()).drop("_seen")
 
 
+@job
 def stream_yearly_partition_load(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -63,6 +65,7 @@ def stream_yearly_partition_load(
     return wide.read(with_partition=True)
 
 
+@job
 def stream_feed_merge(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -95,6 +98,7 @@ def stream_feed_merge(
     return encounters.read()
 
 
+@job
 def stream_feed_daily_counts(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
