@@ -24,11 +24,11 @@ class Comparison:
     same: float
     different: float
 
-    def weight(self, left: Column, right: Column) -> Column:
-        """The evidence for a match in bits, from two records given as structs."""
+    def weight(self) -> Column:
+        """The evidence, in bits, that the structs ``left`` and ``right`` describe one entity."""
         gain = math.log2(self.same / self.different)
         loss = math.log2((1 - self.same) / (1 - self.different))
-        grade = self.agreement(left[self.column], right[self.column]).cast("double")
+        grade = self.agreement(F.col("left")[self.column], F.col("right")[self.column]).cast("double")
         return F.coalesce(loss + grade * (gain - loss), F.lit(0.0))
 
 
@@ -49,6 +49,9 @@ def candidate_pairs(records: DataFrame, identity: str, match_keys: Sequence[Sequ
     return described.select("left", "right")
 
 
-def match_weight(comparisons: Sequence[Comparison]) -> Column:
-    """The total evidence, in bits, that ``left`` and ``right`` describe one entity."""
-    return sum(comparison.weight(F.col("left"), F.col("right")) for comparison in comparisons)
+def match_probability(weight: Column, n_records: int) -> Column:
+    """The chance of a match, given that a record has about one counterpart among all others.
+
+    The more records there are, the more agree by chance, and the more evidence a match needs.
+    """
+    return 1 / (1 + n_records * F.pow(F.lit(2.0), -weight))

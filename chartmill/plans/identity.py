@@ -11,9 +11,9 @@ from chartmill.model import MRN_SYSTEM, PLACEHOLDER_MRN
 from chartmill.operators.frames import computed_once, latest
 from chartmill.operators.graphs import cluster_by_shared_values, follow_successors
 from chartmill.operators.joins import join_parent
-from chartmill.operators.linkage import Comparison, candidate_pairs, match_weight
+from chartmill.operators.linkage import Comparison, candidate_pairs, match_probability
 from chartmill.plans.fhir import VERSION_ORDER, read_documents
-from chartmill.scratch import materialize
+from chartmill.scratch import materialize, materialize_and_measure
 from chartmill.sources.landing import read_table
 
 
@@ -44,7 +44,7 @@ COMPARISONS = (
     Comparison("street", _spelled_alike, same=0.7, different=0.01),
     Comparison("postal_code", lambda left, right: left == right, same=0.8, different=0.05),
 )
-MIN_MATCH_WEIGHT = 18.0
+MIN_PROBABILITY = 0.9
 
 
 def _telling_identifiers(document: Column) -> Column:
@@ -112,7 +112,7 @@ def fhir_replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_successors(current, "resource_id", "successor")
 
 
-def probable_matches(documents: DataFrame, min_weight: float = MIN_MATCH_WEIGHT) -> DataFrame:
+def probable_matches(documents: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """Pairs of documents without a common identifier whose names, birth dates and addresses suggest one person.
 
     ``weight`` is the evidence in bits, and ``equal_fields`` names the fields that agree fully.
@@ -130,22 +130,26 @@ def probable_matches(documents: DataFrame, min_weight: float = MIN_MATCH_WEIGHT)
         fold(string_at(document, "$.address[0].line[0]")).alias("street"),
         fold(string_at(document, "$.address[0].postalCode")).alias("postal_code"),
     )
+    people, n_people = materialize_and_measure(people, F.count("*"))
+
     left, right = F.col("left"), F.col("right")
+    pairs = candidate_pairs(people, "file_id", MATCH_KEYS).where(~F.arrays_overlap(left["marks"], right["marks"]))
+    weighed = computed_once(pairs, {field.column: field.weight() for field in COMPARISONS})
+    weight = sum(F.col(field.column) for field in COMPARISONS)
     equal = (F.when(left[field.column] == right[field.column], field.column) for field in COMPARISONS)
-    return (
-        candidate_pairs(materialize(people), "file_id", MATCH_KEYS)
-        .where(~F.arrays_overlap(left["marks"], right["marks"]))
-        .select(
-            left["file_id"].alias("file_id"),
-            right["file_id"].alias("other_file_id"),
-            F.round(match_weight(COMPARISONS), 2).alias("weight"),
-            F.concat_ws(",", *equal).alias("equal_fields"),
-        )
-        .where(F.col("weight") >= min_weight)
+    # Twins share all but a given name, and a changed family name is believed only at the same address.
+    plausible = (F.col("given") >= 0) & ((F.col("family") >= 0) | (F.col("street") > 0))
+    scored = weighed.where(plausible).select(
+        left["file_id"].alias("file_id"),
+        right["file_id"].alias("other_file_id"),
+        weight.alias("weight"),
+        match_probability(weight, n_people).alias("probability"),
+        F.concat_ws(",", *equal).alias("equal_fields"),
     )
+    return scored.where(F.col("probability") >= min_probability)
 
 
 @job
-def fhir_probable_matches(spark: SparkSession, data_dir: str, *, min_weight: float = MIN_MATCH_WEIGHT) -> DataFrame:
+def fhir_probable_matches(spark: SparkSession, data_dir: str, *, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """Score pairs of documents that share no identifier but probably describe one person."""
-    return probable_matches(read_documents(spark, data_dir), min_weight)
+    return probable_matches(read_documents(spark, data_dir), min_probability)

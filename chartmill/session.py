@@ -52,7 +52,7 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that a small one leaves no executor idle."""
-    inherit_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inherit_job_group(action)) for action in actions]
+        # Each thread needs its own copy of the caller's job properties, because Spark writes to them.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

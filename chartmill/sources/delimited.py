@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.fields import field_text, has_leading_zero, parse_as, raw_fields
-from chartmill.operators.frames import computed_once
+from chartmill.operators.frames import computed_once, quoted
 from chartmill.operators.joins import join_parent
 
 # Types that a column can be guessed to have, narrowest first. Text is the last resort.
@@ -47,6 +47,8 @@ def parse_records(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
     for a value that does not fit its type.
     """
     columns, fields = record_format.columns, F.col("_fields")
+    if taken := {*lines.columns, "reason"}.intersection(map(str.lower, columns)):
+        raise ValueError(f"the field names {sorted(taken)} are taken by the columns that describe a line")
     raw = {name: F.get(fields, position) for position, name in enumerate(columns)}
     typed = {name: parse_as(field_text(raw[name]), columns[name], record_format.date_style) for name in columns}
     records = computed_once(_with_fields(lines.where(~_is_header()), record_format.separator), typed)
@@ -55,7 +57,7 @@ def parse_records(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
     dates = [name for name in columns if columns[name] == "date"]
     numbers = [name for name in columns if columns[name] not in ("date", "string")]
     for name in dates + numbers:
-        reason = reason.when((raw[name] != "") & F.col(name).isNull(), "date" if name in dates else "number")
+        reason = reason.when((raw[name] != "") & F.col(quoted(name)).isNull(), "date" if name in dates else "number")
     return records.withColumn("reason", reason).drop("_fields")
 
 

@@ -1,9 +1,11 @@
 """Files for other systems: lossless CSV and TSV, handed over in numbered editions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartmill.filesystem import child_names, is_complete, unique_name
+from chartmill.operators.frames import quoted
 
 # Quoted line breaks make a file unsplittable, so its size is what bounds a reading task.
 RECORDS_PER_FILE = 1_000_000
@@ -13,6 +15,8 @@ _DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    # Left at its default, this is the NUL character, which the reader then drops from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -22,7 +26,14 @@ _DIALECT = {
 
 
 def write_delimited(rows: DataFrame, path: str, separator: str = ",", partition_by: str | None = None) -> None:
-    """Write headed files into a new folder. Quotes are doubled, null is an empty field and empty text is ``""``."""
+    """Write headed files into a new folder. Quotes are doubled, null is an empty field and empty text is ``""``.
+
+    A null in a file of one column fails the write: it would be a blank line, which readers skip.
+    """
+    written = [name for name in rows.columns if name != partition_by]
+    if len(written) == 1:
+        blank_line = F.raise_error("a null cannot be exported as the only field of its line")
+        rows = rows.withColumn(written[0], F.coalesce(quoted(written[0]), blank_line))
     writer = rows.write.options(**_DIALECT, sep=separator, emptyValue='""', maxRecordsPerFile=RECORDS_PER_FILE)
     writer.save(path, format="csv", partitionBy=partition_by)
 
