@@ -33,9 +33,13 @@ def parse_option(text: str, annotation: object) -> object:
     return text
 
 
+def _assigned(assignments: Sequence[str]) -> dict[str, str]:
+    return dict(assignment.partition("=")[::2] for assignment in assignments)
+
+
 def _options(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
     accepted = {name: p for name, p in inspect.signature(job).parameters.items() if p.kind is p.KEYWORD_ONLY}
-    given = dict(assignment.partition("=")[::2] for assignment in assignments)
+    given = _assigned(assignments)
     if unknown := sorted(set(given) - set(accepted)):
         raise ValueError(f"{job.__name__} has no option {', '.join(unknown)}; it takes {', '.join(accepted) or 'none'}")
     return {name: parse_option(text, accepted[name].annotation) for name, text in given.items()}
@@ -52,7 +56,12 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("--schema", default="work", help="the catalog schema of those tables")
     run.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     run.add_argument("--output", help="a new folder for the result as Parquet; without it, the first rows are shown")
-    run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    drop = commands.add_parser("drop", help="remove a work schema and its tables from the catalog")
+    drop.add_argument("--schema", required=True)
+    drop.add_argument("--work-dir", required=True)
+    for command in (run, drop):
+        command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     return parser
 
 
@@ -65,6 +74,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in jobs.items():
             print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
         return
+    if given.command == "drop":
+        WorkSchema(build_session(given.master, _assigned(given.conf)), given.schema, given.work_dir).drop()
+        return
 
     job = jobs[given.job]
     try:
@@ -73,7 +85,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("chartmill").setLevel(logging.INFO)
-    spark = build_session(given.master)
+    spark = build_session(given.master, _assigned(given.conf))
     if given.work_dir and "work" in inspect.signature(job).parameters:
         options["work"] = WorkSchema(spark, given.schema, given.work_dir)
     result = job(spark, given.data, **options)

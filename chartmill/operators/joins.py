@@ -1,5 +1,6 @@
 """Joins between child and parent tables that stay balanced when one parent owns much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from chartmill.session import shuffle_width
 
 # A key is hot from this share of the rows on, so there are at most a hundred hot keys.
 HOT_SHARE = 0.01
+# Salted pieces are this much smaller than a task, so that it does not matter when a few land together.
+PIECES_PER_TASK = 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -17,11 +20,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """The ``xxhash64`` of each key, null included, that a sketch finds in ``HOT_SHARE`` of the rows."""
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, float]:
+    """The share of the rows, by ``xxhash64`` of the key, for each hot key that a sketch finds, null included."""
     frequent = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(int(1 / HOT_SHARE)))
     candidates, n_rows = rows.agg(frequent, F.count("*")).first()
-    return [hashed for hashed, count in candidates if count > max(1, HOT_SHARE * n_rows)]
+    return {hashed: count / n_rows for hashed, count in candidates if count > max(1, HOT_SHARE * n_rows)}
 
 
 def join_parent(
@@ -36,7 +39,7 @@ def join_parent(
     """Join each child row to its parent; ``how`` is inner, left, left_semi or left_anti.
 
     A parent within the broadcast limit is left to the planner. Beyond it, the child rows of each
-    hot key are salted over all tasks by their ``spread_by`` columns, and only those keys' parent
+    hot key are salted into small pieces by their ``spread_by`` columns, and only those keys' parent
     rows are repeated. Adaptive execution splits what milder skew remains. Hot keys are looked for
     in ``keys_like`` if given, which spares evaluating a costly or streaming child.
     """
@@ -45,12 +48,14 @@ def join_parent(
     on = list(on)
     added = [name for name in parent.columns if name not in on] if how in ("inner", "left") else []
     columns = [*child.columns, *added]
-    hot = [] if fits_broadcast(parent) else hot_key_hashes(child if keys_like is None else keys_like, on)
+    hot = {} if fits_broadcast(parent) else hot_keys(child if keys_like is None else keys_like, on)
     if not hot:
         return child.join(parent, on, how).select(*columns)
 
     key_hash = F.xxhash64(*(F.col(name).try_cast(child.schema[name].dataType) for name in on))
-    pieces = F.when(key_hash.isin(hot), shuffle_width(child.sparkSession)).otherwise(1)
+    in_all = PIECES_PER_TASK * shuffle_width(child.sparkSession)
+    per_key = F.map_from_arrays(F.lit(list(hot)), F.lit([math.ceil(share * in_all) for share in hot.values()]))
+    pieces = F.when(key_hash.isin(list(hot)), per_key[key_hash]).otherwise(1)
     salted = child.withColumn("_salt", F.pmod(F.hash(*spread_by), pieces))
     repeated = parent.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(repeated, [*on, "_salt"], how).select(*columns)

@@ -34,7 +34,9 @@ class LinearModel:
     weights: Mapping[str, float]
 
     @classmethod
-    def least_squares(cls, rows: DataFrame, features: Mapping[str, Column], label: Column, prior: float) -> "LinearModel":
+    def least_squares(
+        cls, rows: DataFrame, features: Mapping[str, Column], label: Column, prior: float
+    ) -> "LinearModel":
         """Fit in one pass by the normal equations. Without any row, the model predicts ``prior``."""
         low, high = rows.agg(F.min(label), F.max(label)).first()
         if low == high:

@@ -86,7 +86,8 @@ def next_event(probes: DataFrame, events: DataFrame, key: str, time: str, identi
     later_slices: list[int] = []
     for (index,) in sorted(openers.select("_later").collect()):
         later_slices += [index] * (index - len(later_slices))
-    continued = answered.withColumn("_later", _value_of_slice(later_slices)).join(F.broadcast(openers), "_later", "left")
+    pointing = answered.withColumn("_later", _value_of_slice(later_slices))
+    continued = pointing.join(F.broadcast(openers), "_later", "left")
 
     found = F.coalesce("_in_slice", F.when(F.col("_opener")[key] == F.col(key), F.col("_opener")))
     return continued.select(*columns, found[time].alias(f"next_{time}"), found[identity].alias(f"next_{identity}"))

@@ -53,7 +53,8 @@ class NumericRepair:
         verdict = F.coalesce(*(F.when(applies, number) for number, applies in enumerate(verdicts.values())))
         cells = rows.select(F.posexplode(F.array(*self.columns)).alias("index", "value"))
         # One cell without a verdict per column, so that an empty table still lists its columns.
-        every_column = rows.sparkSession.range(len(self.columns), numPartitions=1).select(F.col("id").cast("int"), F.lit(None))
+        indexes = rows.sparkSession.range(len(self.columns), numPartitions=1)
+        every_column = indexes.select(F.col("id").cast("int"), F.lit(None))
         counts = (
             cells.select(index, verdict.alias("verdict"))
             .union(every_column)

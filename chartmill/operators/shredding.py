@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.variants import elements_at, json_type, member, string_at
 from chartmill.operators import json_paths
+from chartmill.operators.json_paths import Steps
 
 cloudpickle.register_pickle_by_value(json_paths)
 
@@ -46,7 +47,7 @@ class _Shape:
             return self.element
         return self.members.setdefault(step, _Shape())
 
-    def flattened(self, value: Column, keys: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], Column, "_Shape"]]:
+    def flattened(self, value: Column, keys: Steps = ()) -> Iterator[tuple[Steps, Column, "_Shape"]]:
         """This shape and all that objects, but no arrays, lead to: each with its keys and its value."""
         yield keys, value, self
         for key, shape in sorted(self.members.items()):

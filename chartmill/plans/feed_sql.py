@@ -4,14 +4,18 @@ from chartmill.model import ENCOUNTER_COLUMNS
 from chartmill.plans.wide_sql import WIDE_COLUMNS
 
 _NEWEST = "QUALIFY row_number() OVER (PARTITION BY encounter_id ORDER BY changed_at DESC, message_id DESC) = 1"
-_WINNERS = f"winners AS (SELECT * FROM encounter_feed WHERE op IN ('I', 'U', 'D') AND encounter_id IS NOT NULL {_NEWEST})"
+_WINNERS = f"""
+winners AS (SELECT * FROM encounter_feed WHERE op IN ('I', 'U', 'D') AND encounter_id IS NOT NULL {_NEWEST})
+"""
 _INSERTS = """
 inserts AS (
     SELECT *, coalesce(encounter_id IN (SELECT encounter_id FROM encounters), false) AS is_stored
     FROM (SELECT DISTINCT message_id, batch_id, encounter_id FROM encounter_feed WHERE op = 'I')
 )
 """
-_DIFFERENCES = ", ".join(f"if(w.{name} IS DISTINCT FROM e.{name}, '{name}', NULL)" for name in sorted(ENCOUNTER_COLUMNS))
+_DIFFERENCES = ", ".join(
+    f"if(w.{name} IS DISTINCT FROM e.{name}, '{name}', NULL)" for name in sorted(ENCOUNTER_COLUMNS)
+)
 
 BATCH_VERDICTS = f"""
 WITH {_INSERTS}

@@ -1,6 +1,7 @@
 """FHIR Patient files: loading, exporting and shredding them.
 
-A document is a file that holds exactly one JSON object. Other files are listed in ``fhir_rejected_files``.
+The input ``fhir_files`` is a folder of JSON files, or a table with one row for each. A document is a
+file that holds exactly one JSON object. Other files are listed in ``fhir_rejected_files``.
 """
 
 from collections.abc import Sequence
@@ -19,15 +20,18 @@ from chartmill.model import LEGACY_CODE_PAGE
 from chartmill.operators.frames import computed_once, split_by_date, union_all
 from chartmill.operators.profiling import column_info
 from chartmill.operators.shredding import ShreddedTable, path_profile, shred
-from chartmill.scratch import materialize, scratch_folder
+from chartmill.scratch import materialize, materialized, scratch_folder
 from chartmill.session import concurrently
 from chartmill.sources import documents as json_files
 from chartmill.sources.documents import only_documents, parse_documents
 from chartmill.sources.exports import ExportFolder
+from chartmill.sources.files import read_lines
 from chartmill.sources.landing import read_delivered_json
 from chartmill.warehouse import Layout, Table, WorkSchema
 
+# Of several documents with one id, the last in this order is current.
 VERSION_ORDER = ["version", "file_id"]
+FILE_VERDICT = ["file_id", "file_name", "reason"]
 
 
 def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +49,15 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return only_documents(parse_files(read_files(spark, data_dir)))
 
 
-def problem_files(parsed: DataFrame, *further_reasons: Column) -> DataFrame:
-    """``file_id``, ``file_name`` and ``reason`` of the files that are no documents or have a further fault."""
-    reason = F.coalesce(F.when(F.col("document").isNull(), "not_a_document"), *further_reasons)
-    return parsed.select("file_id", "file_name", reason.alias("reason")).where(F.col("reason").isNotNull())
+def with_reason(parsed: DataFrame, *further_faults: Column) -> DataFrame:
+    """The parsed files with ``reason``, which is null for a document without any of the further faults."""
+    no_document = F.when(F.col("document").isNull(), "not_a_document")
+    return parsed.withColumn("reason", F.coalesce(no_document, *further_faults))
+
+
+def problem_files(judged: DataFrame) -> DataFrame:
+    """``file_id``, ``file_name`` and ``reason`` of the files that have a reason."""
+    return judged.where(F.col("reason").isNotNull()).select(*FILE_VERDICT)
 
 
 def _identifier_fault() -> Column:
@@ -61,14 +70,27 @@ def _compact() -> Column:
 
 @job
 def fhir_legacy_lines_load(
-    spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, code_page: str = LEGACY_CODE_PAGE
+    spark: SparkSession,
+    data_dir: str,
+    work: WorkSchema | None = None,
+    *,
+    code_page: str = LEGACY_CODE_PAGE,
+    folder: str | None = None,
 ) -> DataFrame:
-    """Load the files in a legacy code page into a text table, one row per physical line."""
+    """Load files in a legacy code page into a text table, one row per physical line.
+
+    These are the delivered files that are not UTF-8 or, if ``folder`` is given, all files there.
+    """
     work = work or WorkSchema.temporary(spark)
-    legacy = read_files(spark, data_dir).where(F.col("legacy_bytes").isNotNull())
-    texts = computed_once(legacy, {"text": decode(F.col("legacy_bytes"), code_page)})
-    lines = texts.select("file_name", F.posexplode(physical_lines(F.col("text"))).alias("index", "data"))
-    return work.table("fhir_lines").replace(lines.select("file_name", (F.col("index") + 1).alias("line_no"), "data")).read()
+    if folder:
+        lines = read_lines(spark, folder, code_page)
+    else:
+        legacy = read_files(spark, data_dir).where(F.col("legacy_bytes").isNotNull())
+        texts = computed_once(legacy, {"text": decode(F.col("legacy_bytes"), code_page)})
+        lines = texts.select("file_name", F.posexplode(physical_lines(F.col("text"))).alias("index", "line_text"))
+        lines = lines.withColumn("line_no", F.col("index") + 1)
+    rows = lines.select("file_name", "line_no", F.col("line_text").alias("data"))
+    return work.table("fhir_lines").replace(rows).read()
 
 
 @job
@@ -89,11 +111,12 @@ def fhir_compact_export(
         [
             partial(json_files.write_json_lines, one_line, plain, "data"),
             partial(json_files.write_loader_lines, one_line, loader),
-            partial(work.report, "fhir_rejected_files", problem_files(parsed)),
+            partial(work.report, "fhir_rejected_files", problem_files(with_reason(parsed))),
         ],
     )
     exported = json_files.read_json_lines(spark, plain, "compact", one_line.drop("data").schema)
-    described = parse_documents(exported, F.col("compact")).withColumn("resource_id", fhir.resource_id(F.col("document")))
+    resource_id = fhir.resource_id(F.col("document"))
+    described = parse_documents(exported, F.col("compact")).withColumn("resource_id", resource_id)
     escaped = json_files.read_loader_fields(spark, loader, ["file_id", "file_name", "loader_line"])
     both = described.join(escaped.select(F.col("file_id").cast("bigint"), "loader_line"), "file_id")
     return both.select("file_name", "resource_id", "compact", "loader_line")
@@ -102,7 +125,9 @@ def fhir_compact_export(
 def _with_first_identifier(stored: DataFrame) -> DataFrame:
     first = value_at(F.col("document"), "$.identifier[0]")
     fields = {"id": "$.value", "system": "$.system"}
-    values = {name: F.when(first.isNotNull(), json_at(first, path)).otherwise(F.col(name)) for name, path in fields.items()}
+    values = {
+        name: F.when(first.isNotNull(), json_at(first, path)).otherwise(F.col(name)) for name, path in fields.items()
+    }
     return parse_documents(stored, F.col("data")).withColumns(values).drop("document")
 
 
@@ -112,7 +137,7 @@ def load_documents(work: WorkSchema, data_dir: str) -> Table:
     parsed = parse_files(read_files(spark, data_dir))
     one_line = only_documents(parsed).select("file_id", "file_name", _compact())
     path = scratch_folder(spark, "loader").path
-    report = partial(work.report, "fhir_rejected_files", problem_files(parsed, _identifier_fault()))
+    report = partial(work.report, "fhir_rejected_files", problem_files(with_reason(parsed, _identifier_fault())))
     concurrently(spark, [partial(json_files.write_loader_lines, one_line, path), report])
 
     table = work.table("fhir").drop()
@@ -133,7 +158,8 @@ def serial_keys_across_loads(
 ) -> DataFrame:
     """Register the documents under gapless serial keys, in loads divided by day of arrival."""
     work = work or WorkSchema.temporary(spark)
-    table = work.table("fhir_register").drop().create("fhir_id bigint, file_id bigint, load_no int", Layout(["fhir_id"]))
+    table = work.table("fhir_register").drop()
+    table.create("fhir_id bigint, file_id bigint, load_no int", Layout(["fhir_id"]))
     for load_no, files in enumerate(split_by_date(read_files(spark, data_dir), "arrived_at", cutoffs), 1):
         ids = materialize(only_documents(parse_files(files)).select("file_id"))
         table.insert(table.with_serial_key(ids, ["file_id"]).withColumn("load_no", F.lit(load_no)))
@@ -142,16 +168,20 @@ def serial_keys_across_loads(
 
 @job
 def fhir_latest_version_upsert(
-    spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, cutoffs: Sequence[date] = (date(2020, 4, 15),)
+    spark: SparkSession,
+    data_dir: str,
+    work: WorkSchema | None = None,
+    *,
+    cutoffs: Sequence[date] = (date(2020, 4, 15),),
 ) -> DataFrame:
     """Keep ``fhir_current`` at the newest version of each resource, in loads divided by day of arrival."""
     work = work or WorkSchema.temporary(spark)
     files, table = read_files(spark, data_dir), work.table("fhir_current")
     resource_id, version = fhir.resource_id(F.col("document")), fhir.version(F.col("document"))
-    work.report("fhir_rejected_files", problem_files(parse_files(files), F.when(resource_id.isNull(), "no_id")))
-    for load in split_by_date(files, "arrived_at", cutoffs):
-        resources = parse_files(load).where(resource_id.isNotNull())
-        rows = resources.select(resource_id.alias("resource_id"), version.alias("version"), "file_id", _compact())
+    judged = with_reason(parse_files(files), F.when(resource_id.isNull(), "no_id"))
+    work.report("fhir_rejected_files", problem_files(judged))
+    for load in split_by_date(judged.where(F.col("reason").isNull()), "arrived_at", cutoffs):
+        rows = load.select(resource_id.alias("resource_id"), version.alias("version"), "file_id", _compact())
         table.upsert(rows, VERSION_ORDER, Layout(["resource_id"]))
     return table.read()
 
@@ -172,20 +202,19 @@ def fhir_identifier_field(spark: SparkSession, data_dir: str) -> DataFrame:
 def fhir_shred_identifiers(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
     """Explode each document's identifier array, with every element's value and system as JSON and as text."""
     work = work or WorkSchema.temporary(spark)
-    parsed = parse_files(read_files(spark, data_dir))
-    work.report("fhir_rejected_files", problem_files(parsed, _identifier_fault()))
-    elements = F.posexplode(elements_at(F.col("document"), "$.identifier")).alias("index", "element")
-    return parsed.select("file_id", elements).select(
-        "file_id",
-        (F.col("index") + 1).alias("position"),
-        *(json_at(F.col("element"), f"$.{name}").alias(f"{name}_json") for name in ("value", "system")),
-        *(string_at(F.col("element"), f"$.{name}").alias(f"{name}_text") for name in ("value", "system")),
-    )
 
+    def fields(element: Column, index: Column) -> Column:
+        return F.struct(
+            (index + 1).alias("position"),
+            *(json_at(element, f"$.{name}").alias(f"{name}_json") for name in ("value", "system")),
+            *(string_at(element, f"$.{name}").alias(f"{name}_text") for name in ("value", "system")),
+        )
 
-def parse_either_encoding(files: DataFrame, code_page: str = LEGACY_CODE_PAGE) -> DataFrame:
-    """Like :func:`parse_files`, but files in the legacy code page are parsed too."""
-    return parse_documents(files, F.coalesce("json_text", decode(F.col("legacy_bytes"), code_page)))
+    judged = with_reason(parse_files(read_files(spark, data_dir)), _identifier_fault())
+    elements = F.transform(elements_at(F.col("document"), "$.identifier"), fields)
+    extracted = materialize(judged.select(*FILE_VERDICT, elements.alias("elements")))
+    work.report("fhir_rejected_files", problem_files(extracted))
+    return extracted.select("file_id", F.inline("elements"))
 
 
 @job
@@ -194,18 +223,22 @@ def fhir_flatten_patients(
 ) -> DataFrame:
     """Shred the files of both encodings into a typed table of demographics."""
     work = work or WorkSchema.temporary(spark)
-    parsed, document = parse_either_encoding(read_files(spark, data_dir), code_page), F.col("document")
-    demographics = computed_once(only_documents(parsed), {"name": fhir.chosen_name(document)}).select(
-        "file_id",
+    text = F.coalesce("json_text", decode(F.col("legacy_bytes"), code_page))
+    document, name = F.col("document"), F.col("name")
+    judged = with_reason(parse_documents(read_files(spark, data_dir), text))
+    demographics = computed_once(judged, {"name": fhir.chosen_name(document)}).select(
+        *FILE_VERDICT,
         fhir.resource_id(document).alias("resource_id"),
         string_at(document, "$.gender").alias("gender"),
         boolean_at(document, "$.active").alias("active"),
         fhir.birth_date(document).alias("birth_date"),
-        string_at(F.col("name"), "$.family").alias("family_name"),
-        string_at(F.col("name"), "$.given[0]").alias("given_name"),
+        string_at(name, "$.family").alias("family_name"),
+        string_at(name, "$.given[0]").alias("given_name"),
     )
-    store = partial(work.table("fhir_demographics").replace, demographics)
-    return concurrently(spark, [store, partial(work.report, "fhir_rejected_files", problem_files(parsed))])[0].read()
+    with materialized(demographics) as extracted:
+        work.report("fhir_rejected_files", problem_files(extracted))
+        people = extracted.where(F.col("reason").isNull()).drop("file_name", "reason")
+        return work.table("fhir_demographics").replace(people).read()
 
 
 @job

@@ -1,4 +1,7 @@
-"""The household survey: SAS transport files, and the repair of columns that a reader left as doubles."""
+"""The household survey: SAS transport files, and the repair of columns that a reader left as doubles.
+
+The input ``survey_files`` is a folder of transport files, or a table with one row for each.
+"""
 
 from collections.abc import Sequence
 
@@ -18,8 +21,10 @@ _VARIABLES = [xport.Variable(name) for name in SURVEY_COLUMNS]
 
 
 def _inspect(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = raw_folder(spark, data_dir, "survey_files")
-    files = xport.inspect_folder(spark, folder) if folder else xport.inspect_files(read_table(spark, data_dir, "survey_files"))
+    if folder := raw_folder(spark, data_dir, "survey_files"):
+        files = xport.inspect_folder(spark, folder)
+    else:
+        files = xport.inspect_files(read_table(spark, data_dir, "survey_files"))
     return xport.expect_variables(files, _VARIABLES)
 
 

@@ -158,6 +158,7 @@ def learn_missing_weight(
     train_weight(work, weighed)
     scored = score_weight(work, encounters)
     recent = scored.where(held_out.covers("admit_date"))
-    work.table("weight_evaluation").replace(_evaluation(recent, weighed, "observed_weight", "predicted_weight", power=1))
+    evaluation = _evaluation(recent, weighed, "observed_weight", "predicted_weight", power=1)
+    work.table("weight_evaluation").replace(evaluation)
     repaired = F.coalesce("observed_weight", "predicted_weight").alias("repaired_weight")
     return scored.select("encounter_id", "observed_weight", "predicted_weight", repaired)

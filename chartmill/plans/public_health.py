@@ -1,4 +1,7 @@
-"""Weekly public-health files: county case totals as CSV, and illness surveillance as TSV."""
+"""Weekly public-health files: county case totals as CSV, and illness surveillance as TSV.
+
+Each input, ``county_lines`` and ``surveillance_lines``, is a folder of headed files or a table of their lines.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -162,7 +165,11 @@ def delimited_quarantine(spark: SparkSession, data_dir: str, work: WorkSchema |
 
 @job
 def county_revision_upsert(
-    spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, cutoffs: Sequence[date] = (date(2020, 4, 15),)
+    spark: SparkSession,
+    data_dir: str,
+    work: WorkSchema | None = None,
+    *,
+    cutoffs: Sequence[date] = (date(2020, 4, 15),),
 ) -> DataFrame:
     """Keep ``county_current`` at the latest revision of each report, in loads divided by day of arrival."""
     work = work or WorkSchema.temporary(spark)

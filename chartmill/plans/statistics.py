@@ -25,7 +25,9 @@ def read_schemas(
         names = {table: f"{quoted(schema)}.{quoted(table)}" for table in tables}
         return {table: spark.table(name) for table, name in names.items() if spark.catalog.tableExists(name)}
 
-    return {schema: read_tables(spark, data_dir, tables) if schema == SOURCE else in_catalog(schema) for schema in schemas}
+    return {
+        schema: read_tables(spark, data_dir, tables) if schema == SOURCE else in_catalog(schema) for schema in schemas
+    }
 
 
 @job

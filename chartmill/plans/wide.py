@@ -25,7 +25,12 @@ def widen(
 ) -> DataFrame:
     """Each encounter of a listed patient with that patient's columns, its timestamps split into three."""
     joined = denormalize(
-        patients, encounters, ["patient_id"], spread_by=["encounter_id"], keep_childless=keep_childless, keys_like=keys_like
+        patients,
+        encounters,
+        ["patient_id"],
+        spread_by=["encounter_id"],
+        keep_childless=keep_childless,
+        keys_like=keys_like,
     )
     columns: list[Column | str] = []
     for name in joined.columns:
@@ -80,7 +85,10 @@ def matched_patient_encounters(spark: SparkSession, data_dir: str, work: WorkSch
 
 @job
 def yearly_partition_load(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
-    """Store the wide table in one partition per admission year, with undated rows in a side table."""
+    """Store the wide table in one partition per admission year, with undated rows in a side table.
+
+    The table is declared empty from the query's structure, then given the partitions that the data filled.
+    """
     work = work or WorkSchema.temporary(spark)
     return _load_partitions(work, data_dir, "wide_by_year", Layout(partitioning=BY_YEAR)).read(with_partition=True)
 
@@ -101,7 +109,8 @@ def daily_partition_load(spark: SparkSession, data_dir: str, work: WorkSchema |
         _partition_name(day), day.alias("from_date"), F.date_add(day, 1).alias("to_date"), "n_rows", "n_patients"
     )
     # Spark would otherwise start one task for each of the thousands of folders that it lists.
-    with scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_width(spark))}):
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_width(spark))}
+    with scoped_settings(spark, listing):
         return work.table("wide_by_day_manifest").replace(manifest).read()
 
 

@@ -95,7 +95,7 @@ def _cells(lines: DataFrame, separator: str) -> DataFrame:
     cells = _with_fields(lines, separator).select(
         "file_name", F.size(fields).alias("n_fields"), F.posexplode(fields).alias("index", "raw")
     )
-    return cells.select("file_name", "n_fields", (F.col("index") + 1).alias("position"), field_text(F.col("raw")).alias("text"))
+    return cells.withColumns({"position": F.col("index") + 1, "text": field_text(F.col("raw"))}).drop("index", "raw")
 
 
 def _misfits(candidates: Sequence[str]) -> Column:

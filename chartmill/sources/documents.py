@@ -67,7 +67,8 @@ def read_json_lines(spark: SparkSession, path: str, text: str, labels: StructTyp
 
 def write_loader_lines(rows: DataFrame, path: str) -> None:
     """Write rows into a new folder for a text-format bulk loader: one line each, tab-separated and escaped."""
-    rows.select(F.concat_ws("\t", *(escape_for_loader(F.col(name).cast("string")) for name in rows.columns))).write.text(path)
+    fields = (escape_for_loader(F.col(name).cast("string")) for name in rows.columns)
+    rows.select(F.concat_ws("\t", *fields)).write.text(path)
 
 
 def read_loader_fields(spark: SparkSession, path: str, names: list[str]) -> DataFrame:

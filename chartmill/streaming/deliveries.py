@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from chartmill.functions import fhir
 from chartmill.jobs import job
 from chartmill.model import JSON_FILES_SCHEMA, LINES_SCHEMA
-from chartmill.plans.fhir import parse_files, problem_files
+from chartmill.plans.fhir import FILE_VERDICT, parse_files, problem_files, with_reason
 from chartmill.plans.public_health import REVISION_ORDER, SURVEILLANCE
+from chartmill.scratch import materialized
 from chartmill.session import concurrently
 from chartmill.sources.delimited import bad_records
 from chartmill.streaming.runner import CATCH_UP, BatchLog, Pace, RunningTotals, run, stream_folder
@@ -43,8 +44,8 @@ def stream_surveillance_upsert(
     return current.read().select(*SURVEILLANCE.columns)
 
 
-def _identifier_subtotals(parsed: DataFrame) -> DataFrame:
-    held = parsed.select("arrived_at", F.inline(fhir.identifiers(F.col("document"))))
+def _identifier_subtotals(files: DataFrame) -> DataFrame:
+    held = files.select("arrived_at", F.inline("identifiers"))
     return held.groupBy("system", "value").agg(
         F.count("*").alias("n_documents"),
         F.min("arrived_at").alias("first_arrived"),
@@ -64,19 +65,20 @@ def stream_fhir_identifiers(
     combine = {"n_documents": F.sum, "first_arrived": F.min, "last_arrived": F.max}
     index = RunningTotals(work.table("identifier_index"), ["system", "value"], combine)
     set_aside = BatchLog(work.table("identifier_index_set_aside"))
-    arriving = pace.read(spark, data_dir, "fhir_files", JSON_FILES_SCHEMA).drop("legacy_bytes")
+    judged = with_reason(parse_files(pace.read(spark, data_dir, "fhir_files", JSON_FILES_SCHEMA)))
+    arriving = judged.select(*FILE_VERDICT, "arrived_at", fhir.identifiers(F.col("document")).alias("identifiers"))
 
     def set_up() -> None:
-        set_aside.reset(problem_files(parse_files(arriving)))
-        index.reset(_identifier_subtotals(parse_files(arriving)))
-
-    def load(files: DataFrame, batch_no: int) -> None:
-        parsed = parse_files(files)
-        writes = [
-            lambda: set_aside.put(problem_files(parsed), batch_no),
-            lambda: index.put(_identifier_subtotals(parsed), batch_no),
-        ]
-        concurrently(spark, writes)
+        set_aside.reset(problem_files(arriving))
+        index.reset(_identifier_subtotals(arriving))
+
+    def load(batch: DataFrame, batch_no: int) -> None:
+        with materialized(batch) as files:
+            writes = [
+                lambda: set_aside.put(problem_files(files), batch_no),
+                lambda: index.put(_identifier_subtotals(files), batch_no),
+            ]
+            concurrently(spark, writes)
 
     run(spark, {"index": arriving.writeStream.foreachBatch(load)}, stream_folder(index.table, set_up), pace)
     return index.settle()

@@ -12,7 +12,7 @@ from chartmill.plans.feed import merge_changes, store_encounters, unusable_messa
 from chartmill.plans.wide import BY_YEAR, dated, widen
 from chartmill.scratch import materialized
 from chartmill.sources.landing import table_path
-from chartmill.streaming.runner import CATCH_UP, BatchLog, Pace, RunningTotals, run, stream_folder
+from chartmill.streaming.runner import CATCH_UP, Pace, RunningTotals, run, stream_folder
 from chartmill.warehouse import Layout, WorkSchema
 
 LATE_AFTER_HOURS = 1

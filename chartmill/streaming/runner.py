@@ -33,7 +33,10 @@ class Pace:
 
     def read(self, spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
         """An input table as a stream."""
-        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {"maxBytesPerTrigger": self.bytes_per_batch}
+        if self.files_per_batch:
+            limit = {"maxFilesPerTrigger": self.files_per_batch}
+        else:
+            limit = {"maxBytesPerTrigger": self.bytes_per_batch}
         # A plain path has to be a folder, whereas a pattern also matches a table that is a single file.
         pattern = re.sub(r"(.)\Z", r"[\1]", table_path(data_dir, name))
         return spark.readStream.schema(schema).options(**limit).parquet(pattern)
@@ -96,7 +99,9 @@ class RunningTotals(BatchLog):
     into one, so that the cost of rewriting all totals is shared among many batches.
     """
 
-    def __init__(self, table: Table, key: Sequence[str], combine: Mapping[str, Callable[[str], Column]], fold_every: int = 32):
+    def __init__(
+        self, table: Table, key: Sequence[str], combine: Mapping[str, Callable[[str], Column]], fold_every: int = 32
+    ):
         super().__init__(table)
         self._key = key
         self._combine = combine
@@ -119,5 +124,6 @@ class RunningTotals(BatchLog):
         if len(batches) > 1:
             self.table.vacuum()
             subtotals = self.table.read_partitions(batches)
-            totals = subtotals.groupBy(*self._key).agg(*(combine(name).alias(name) for name, combine in self._combine.items()))
+            combined = (combine(name).alias(name) for name, combine in self._combine.items())
+            totals = subtotals.groupBy(*self._key).agg(*combined)
             self.table.replace_partitions(totals.withColumn("batch_no", F.lit(max(batches))), batches)

@@ -141,7 +141,9 @@ SURVEILLANCE_FILES = {
 
 def _lines(files):
     numbered = [
-        (name, line_no, at(arrived), text) for (name, arrived), lines in files.items() for line_no, text in enumerate(lines, 1)
+        (name, line_no, at(arrived), text)
+        for (name, arrived), lines in files.items()
+        for line_no, text in enumerate(lines, 1)
     ]
     return [(line_id, *line) for line_id, line in enumerate(numbered)]
 
@@ -234,8 +236,8 @@ ODD_TABLES = {
     "encounters": ENCOUNTERS,
     "departments": [(1, "Ward", "ward"), (2, "Ward", None), (3, None, "clinic"), (4, "Old", "ward"), (5, "Unused", "")],
     "providers": [(1, "Ada", 1), (2, None, 3), (3, "Ada", 99), (4, "Old", 4), (5, "Unused", None)],
-    "diseases": [(1, 1, "b", True), (2, 1, "B", None), (3, 1, "b"), (4, 1, "😀"), (5, 1, "\uffee"), (6, 2), (7, 9, "x"), (8, 999), (9,)],
-    "medications": [(1, 1, "r", Decimal("9999999.99")), (2, 1, "r", Decimal("9999999.99")), (3, 2), (4, 9), (5, 999), (6,)],
+    "diseases": [*((n, 1, code, n == 0) for n, code in enumerate("bBb😀￮")), (6, 2), (7, 9, "x"), (8, 999), (9,)],
+    "medications": [*((n, 1, "r", Decimal("9999999.99")) for n in (1, 2)), (3, 2), (4, 9), (5, 999), (6,)],
     "encounter_feed": FEED,
     "county_lines": _lines(COUNTY_FILES),
     "surveillance_lines": _lines(SURVEILLANCE_FILES),

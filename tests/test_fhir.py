@@ -85,7 +85,8 @@ def test_compact_export(inputs):
     )
     assert all(row.loader_line == row.compact.replace("\\", "\\\\") for row in exported)
     assert not any(re.search("[\t\r\n]", row.compact) for row in exported)
-    assert work.table("fhir_rejected_files").read().count() == len(records(inputs.data_dir, "fhir_files")) - len(expected)
+    n_files = len(records(inputs.data_dir, "fhir_files"))
+    assert work.table("fhir_rejected_files").read().count() == n_files - len(expected)
 
 
 def test_load_and_update(inputs):
@@ -131,7 +132,9 @@ def test_shred_identifiers(inputs):
     ]
     assert bag(inputs.run(fhir.fhir_shred_identifiers, work)) == bag(expected)
     reported = work.table("fhir_rejected_files").read().where("reason = 'identifier_not_an_array'").select("file_id")
-    no_arrays = [(file["file_id"],) for file in documents(inputs) if not isinstance(file["doc"].get("identifier", []), list)]
+    no_arrays = [
+        (file["file_id"],) for file in documents(inputs) if not isinstance(file["doc"].get("identifier", []), list)
+    ]
     assert bag(reported) == bag(no_arrays)
 
 
@@ -208,7 +211,8 @@ def test_shred_types_columns_and_keys_tables_to_their_parents(spark):
 def test_match_patients(odd):
     expected = []
     for file in documents(odd):
-        numbers = {value for system, value in identifiers(file["doc"]) if system == "urn:example:mrn"} - {"", "000000000"}
+        claimed = {value for system, value in identifiers(file["doc"]) if system == "urn:example:mrn"}
+        numbers = claimed - {"", "000000000"}
         found = [patient["patient_id"] for patient in records(odd.data_dir, "patients") if patient["mrn"] in numbers]
         status = {0: "unmatched", 1: "matched"}.get(len(found), "ambiguous") if numbers else "no_number"
         expected.append((file["file_id"], status, len(found), found[0] if status == "matched" else None))
@@ -268,8 +272,10 @@ def test_probable_matches_forgive_slips_but_tell_relatives_apart(spark):
 
 def test_probable_matches_recover_withheld_identifiers(larger_sample):
     docs = {file["file_id"]: file["doc"] for file in documents(larger_sample)}
-    known = [(node, first) for node, first, _ in clusters_of({key: marks(doc) for key, doc in docs.items()}) if node != first]
-    pairs = matches_among(larger_sample.spark, {key: {**doc, "id": None, "identifier": []} for key, doc in docs.items()})
+    clusters = clusters_of({key: marks(doc) for key, doc in docs.items()})
+    known = [(node, first) for node, first, _ in clusters if node != first]
+    anonymous = {key: {**doc, "id": None, "identifier": []} for key, doc in docs.items()}
+    pairs = matches_among(larger_sample.spark, anonymous)
     person = {node: first for node, first, _ in clusters_of({key: [p for p in pairs if key in p] for key in docs})}
     assert sum(person[node] == person[first] for node, first in known) >= 0.85 * len(known)
     birth_years = [{docs[key]["birthDate"][:4] for key in pair if "birthDate" in docs[key]} for pair in pairs]

@@ -9,7 +9,6 @@ from pathlib import Path
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from chartmill import TableExists, WorkSchema
 from chartmill.plans import exports, fhir, public_health, public_health_sql
@@ -60,7 +59,7 @@ def test_an_export_replaces_the_last_one_only_when_it_is_complete(spark, tmp_pat
     exports.export(spark.range(5), folder, ",")
     assert exports.export(spark.range(2), folder, ",").count() == 2
     with pytest.raises(Exception, match="interrupted"):
-        exports.export(spark.range(9).where(F.when(F.col("id") > 7, F.raise_error("interrupted")).otherwise(True)), folder, ",")
+        exports.export(spark.range(9).where("if(id > 7, raise_error('interrupted'), true)"), folder, ",")
     assert read_delimited(spark, ExportFolder(spark, folder).current_edition(), "id bigint").count() == 2
 
 
@@ -75,7 +74,8 @@ def test_json_lines_are_valid_with_and_without_labels(spark, tmp_path):
         documents.write_json_lines(written, str(tmp_path / name), "text")
         lines = [line for path in (tmp_path / name).glob("part-*") for line in path.read_text().splitlines()]
         assert len(list(map(json.loads, lines))) == 2
-        assert bag(documents.read_json_lines(spark, str(tmp_path / name), "text", written.drop("text").schema)) == bag(written)
+        read_back = documents.read_json_lines(spark, str(tmp_path / name), "text", written.drop("text").schema)
+        assert bag(read_back) == bag(written)
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_split_file(strained, tmp_path):
@@ -89,7 +89,8 @@ def test_lines_are_numbered_across_the_blocks_of_a_split_file(strained, tmp_path
         os.utime(tmp_path / name, (1_600_000_000, 1_600_000_000))
     rows = read_lines(session, str(tmp_path), "windows-1251").orderBy("line_id").drop("line_id")
     arrived = datetime(2020, 9, 13, 12, 26, 40)
-    assert rows.collect() == [(name, no, arrived, text) for name in sorted(files) for no, text in enumerate(files[name], 1)]
+    expected = [(name, line_no, arrived, text) for name in sorted(files) for line_no, text in enumerate(files[name], 1)]
+    assert rows.collect() == expected
 
 
 def test_a_folder_of_csv_files_loads_like_their_table(spark, odd, work, tmp_path):

@@ -20,7 +20,8 @@ def evaluate(spark, type_name, values, expression):
 
 def test_a_year_holds_its_first_and_last_instant(strained):
     instants = ["2013-12-31 23:59:59.999999", "2014-01-01", "2014-12-31 23:59:59.999999", "2015-01-01"]
-    covered = evaluate(strained, "timestamp_ntz", map(datetime.fromisoformat, instants), lambda _: DateRange.year(2014).covers("x"))
+    in_2014 = DateRange.year(2014).covers("x")
+    covered = evaluate(strained, "timestamp_ntz", map(datetime.fromisoformat, instants), lambda _: in_2014)
     assert covered == [False, True, True, False]
 
 
@@ -32,7 +33,8 @@ def test_a_time_that_daylight_saving_skips_is_kept(strained):
 def test_percentages_round_half_up_exactly_once(spark):
     shares = {(1, 8): "12.50%", (1, 800): "0.13%", (0, 3): "0.00%", (7, 7): "100.00%", (0, 0): None}
     shares[10**16 - 1, 8 * 10**18] = "0.12%"
-    rows = frame(spark, "part bigint, total bigint", shares).withColumn("text", numbers.percent_text(F.col("part"), F.col("total")))
+    percent = numbers.percent_text(F.col("part"), F.col("total"))
+    rows = frame(spark, "part bigint, total bigint", shares).withColumn("text", percent)
     assert {(part, total): written for part, total, written in rows.collect()} == shares
 
 
@@ -51,7 +53,8 @@ def test_repairs(spark, repair, expected):
 @pytest.mark.parametrize("code_page", ["windows-1251", "koi8-r", "cp437", "latin-1", "cp037"])
 def test_decoding_agrees_with_python_on_every_byte(spark, code_page):
     content = bytes(range(256))
-    assert evaluate(spark, "binary", [content], lambda x: text.decode(x, code_page)) == [content.decode(code_page, "replace")]
+    decoded = evaluate(spark, "binary", [content], lambda x: text.decode(x, code_page))
+    assert decoded == [content.decode(code_page, "replace")]
 
 
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-16", "shift_jis"])
@@ -73,13 +76,15 @@ def test_loader_escapes_round_trip(spark, texts):
 def test_fields_survive_quoting_at_any_length(spark, separator):
     values = [None, "", f' a{separator}"b" ', '"x' * 20_000, *"z" * 5_000]
     line = separator.join("" if value is None else '"' + value.replace('"', '""') + '"' for value in values)
-    assert evaluate(spark, "string", [line], lambda x: F.transform(fields.raw_fields(x, separator), fields.field_text)) == [values]
+    split = evaluate(spark, "string", [line], lambda x: F.transform(fields.raw_fields(x, separator), fields.field_text))
+    assert split == [values]
 
 
 def test_the_date_style_decides_which_number_is_the_month(spark):
     written = ["3/7/2020", "13/07/2020"]
     assert evaluate(spark, "string", written, lambda x: fields.parse_date(x, "MDY")) == [date(2020, 3, 7), None]
-    assert evaluate(spark, "string", written, lambda x: fields.parse_date(x, "DMY")) == [date(2020, 7, 3), date(2020, 7, 13)]
+    day_first = evaluate(spark, "string", written, lambda x: fields.parse_date(x, "DMY"))
+    assert day_first == [date(2020, 7, 3), date(2020, 7, 13)]
 
 
 def test_folding_drops_case_accents_and_punctuation(spark):

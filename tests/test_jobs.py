@@ -43,7 +43,8 @@ def test_a_cohort_comes_newest_first_and_filters_in_the_scan(sample, capsys):
 def test_a_date_ordered_table_has_files_that_cover_separate_ranges(sample, work):
     sample.run(cohorts.cohort_from_date_ordered_table, work)
     stored = sample.spark.table(work.table("wide").full_name).where("admit_date IS NOT NULL")
-    days = [day for (day,) in stored.orderBy("_metadata.file_name", "_metadata.row_index").select("admit_date").collect()]
+    as_written = stored.orderBy("_metadata.file_name", "_metadata.row_index")
+    days = [day for (day,) in as_written.select("admit_date").collect()]
     assert len(stored.inputFiles()) > 1 and days == sorted(days)
 
 

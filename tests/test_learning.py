@@ -71,4 +71,5 @@ def test_every_encounter_gets_a_usable_weight(source, request):
     weights = sorted(inputs.run(learn_missing_weight).collect())
     encounters = records(inputs.data_dir, "encounters")
     assert [row[:2] for row in weights] == sorted((row["encounter_id"], usable_weight(row)) for row in encounters)
-    assert all(2 <= predicted <= 400 and repaired == (observed or predicted) for _, observed, predicted, repaired in weights)
+    for _, observed, predicted, repaired in weights:
+        assert 2 <= predicted <= 400 and repaired == (observed or predicted)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chartmill.operators.changes import reconcile
 from chartmill.operators.graphs import cluster_by_shared_values, follow_successors
-from chartmill.operators.joins import hot_key_hashes, join_parent
+from chartmill.operators.joins import hot_keys, join_parent
 from chartmill.operators.linkage import candidate_pairs
 from chartmill.operators.ordering import first_by_key, next_event, sort_rows, with_position
 from chartmill.operators.repair import NumericRepair
@@ -35,9 +35,9 @@ def test_salting_levels_a_hot_key_and_null(strained):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     child, parent = skewed_children(session), session.range(400).toDF("key")
-    assert len(hot_key_hashes(child, ["key"])) == 2
+    assert len(hot_keys(child, ["key"])) == 2
     tasks = join_parent(child, parent, ["key"], "left", spread_by=["id"]).select(F.spark_partition_id())
-    assert max(Counter(tasks.collect()).values()) < 0.12 * child.count()
+    assert max(Counter(tasks.collect()).values()) < 0.07 * child.count()
 
 
 def test_a_small_parent_is_broadcast_without_salt(spark, capsys):
@@ -55,7 +55,8 @@ def test_null_sorts_as_the_greatest_value(spark):
 @pytest.mark.parametrize("n_rows", [0, 1, 3, 6000])
 def test_positions_are_gapless_across_tasks(strained, n_rows):
     rows = skewed_children(strained).where(F.col("id") < n_rows).fillna(-1)
-    expected = [(position, *row) for position, row in enumerate(sorted(rows.collect(), key=lambda r: (r.key, -r.id)), 5)]
+    in_order = sorted(rows.collect(), key=lambda row: (row.key, -row.id))
+    expected = [(position, *row) for position, row in enumerate(in_order, 5)]
     assert sorted(with_position(rows, ["key", F.desc("id")], "position", start=5).collect()) == expected
 
 
@@ -69,7 +70,9 @@ def test_first_by_key_is_exact_for_keys_that_doubles_cannot_tell_apart(strained,
 @pytest.mark.parametrize("n_events", [0, 3, 300])
 def test_next_event_carries_over_slices_without_events(strained, n_events):
     draw = random.Random(n_events)
-    probes, events = ([(draw.choice([1, 2, 2, 2, 2, 3]), draw.randrange(40), n) for n in range(size)] for size in (400, n_events))
+    probes, events = (
+        [(draw.choice([1, 2, 2, 2, 2, 3]), draw.randrange(40), n) for n in range(size)] for size in (400, n_events)
+    )
     expected = [
         (key, time, n, *min(((t, m) for k, t, m in events if k == key and t > time), default=(None, None)))
         for key, time, n in probes
@@ -83,7 +86,8 @@ def test_clusters_span_long_chains_and_crowded_values(spark):
     held = {node: [f"link{n}", f"link{n + 1}"] for n, node in enumerate(ids[:300])}
     held |= {node: ["crowd"] for node in ids[300:600]} | {node: [f"few{node % 97}"] * (node % 3) for node in ids[600:]}
     rows = frame(spark, "id bigint, held string", [(node, " ".join(values)) for node, values in held.items()])
-    clustered = cluster_by_shared_values(rows.withColumn("held", F.array_remove(F.split("held", " "), "")), "id", "held")
+    listed = rows.withColumn("held", F.array_remove(F.split("held", " "), ""))
+    clustered = cluster_by_shared_values(listed, "id", "held")
     assert bag(clustered) == bag(clusters_of(held))
 
 

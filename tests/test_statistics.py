@@ -18,7 +18,8 @@ def test_counts_and_statistics_span_catalog_schemas(spark, sample, work):
     matrix = sample.run(statistics.compare_row_counts, **chosen)
     assert bag(matrix) == bag([("patients", sizes[0], 3), ("departments", sizes[1], None)])
     assert ("patients", work.name, 3) in sample.run(statistics.count_rows, **chosen).collect()
-    assert (work.name, "patients", "id", 3, 0, 3, 0, 2, None, None) in sample.run(statistics.analyze_tables, **chosen).collect()
+    analyzed = sample.run(statistics.analyze_tables, **chosen).collect()
+    assert (work.name, "patients", "id", 3, 0, 3, 0, 2, None, None) in analyzed
 
 
 def test_distinct_estimates_are_within_five_percent(inputs):
@@ -32,7 +33,8 @@ def test_distinct_estimates_are_within_five_percent(inputs):
 
 
 def test_histogram_bounds_are_values_near_their_rank(inputs):
-    encounters, rows = records(inputs.data_dir, "encounters"), sorted(inputs.run(statistics.approx_histogram_bounds).collect())
+    encounters = records(inputs.data_dir, "encounters")
+    rows = sorted(inputs.run(statistics.approx_histogram_bounds).collect())
     for column in ENCOUNTER_MEASURES:
         values = sorted(row[column] for row in encounters if row[column] is not None and not math.isnan(row[column]))
         own = [row for row in rows if row.column_name == column]

@@ -21,8 +21,20 @@ TABLES = {**ODD_TABLES, "fhir_files": [*FHIR_FILES[:15], *FHIR_FILES[24:36], *FH
 @pytest.mark.parametrize(
     "job, source, sql, side_table, n_set_aside",
     [
-        (encounters.stream_yearly_partition_load, "encounters", encounters_sql.STREAMED_ROWS_BY_YEAR, "wide_stream_set_aside", 8),
-        (encounters.stream_feed_merge, "encounter_feed", encounters_sql.CURRENT_ENCOUNTERS, "unusable_stream_messages", 4),
+        (
+            encounters.stream_yearly_partition_load,
+            "encounters",
+            encounters_sql.STREAMED_ROWS_BY_YEAR,
+            "wide_stream_set_aside",
+            8,
+        ),
+        (
+            encounters.stream_feed_merge,
+            "encounter_feed",
+            encounters_sql.CURRENT_ENCOUNTERS,
+            "unusable_stream_messages",
+            4,
+        ),
         (encounters.stream_feed_daily_counts, "encounter_feed", encounters_sql.DAILY_MESSAGE_COUNTS, None, 0),
         (
             deliveries.stream_surveillance_upsert,
@@ -31,11 +43,19 @@ TABLES = {**ODD_TABLES, "fhir_files": [*FHIR_FILES[:15], *FHIR_FILES[24:36], *FH
             "surveillance_quarantine",
             16,
         ),
-        (deliveries.stream_fhir_identifiers, "fhir_files", deliveries_sql.IDENTIFIER_INDEX, "identifier_index_set_aside", 5),
+        (
+            deliveries.stream_fhir_identifiers,
+            "fhir_files",
+            deliveries_sql.IDENTIFIER_INDEX,
+            "identifier_index_set_aside",
+            5,
+        ),
     ],
     ids=["wide", "merge", "counts", "surveillance", "identifiers"],
 )
-def test_shuffled_deliveries_with_a_stop_and_a_crash(spark, work, tmp_path, monkeypatch, job, source, sql, side_table, n_set_aside):
+def test_shuffled_deliveries_with_a_stop_and_a_crash(
+    spark, work, tmp_path, monkeypatch, job, source, sql, side_table, n_set_aside
+):
     whole, arriving = tmp_path / "whole", tmp_path / "arriving"
     for folder in (whole, arriving / f"{source}.parquet"):
         folder.mkdir(parents=True)

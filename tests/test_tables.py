@@ -149,7 +149,8 @@ def test_vacuum_keeps_a_folder_that_still_holds_inserted_rows(spark, work, rows)
 
 def test_upserts_commute_and_can_be_repeated(spark, work):
     columns = "id int, version int, value string"
-    old, new = frame(spark, columns, [(1, 9, "old"), (2, 1, "only")]), frame(spark, columns, [(1, 10, None), (1, 2, "x")])
+    old = frame(spark, columns, [(1, 9, "old"), (2, 1, "only")])
+    new = frame(spark, columns, [(1, 10, None), (1, 2, "x")])
     for name, loads in {"forward": [old, new], "backward": [new, old, old]}.items():
         for load in loads:
             work.table(name).upsert(load, ["version"], KEYED)

@@ -74,4 +74,5 @@ def test_how_a_folder_is_divided_does_not_matter(odd, tmp_path, whole_file_bytes
     inspected = xport.inspect_folder(odd.spark, str(tmp_path), whole_file_bytes)
     rows, left_out = xport.read_transport(inspected, block_bytes=block_bytes)
     assert bag(rows) == bag(observations(odd))
-    assert bag(left_out) == bag((name, status, size) for name, size, status, *_ in judged(odd) if size and status != "sound")
+    unsound = [(name, status, size) for name, size, status, *_ in judged(odd) if size and status != "sound"]
+    assert bag(left_out) == bag(unsound)

@@ -72,4 +72,5 @@ def read_numeric_file(content: bytes, n_variables: int) -> tuple[str, int | None
     if len(rest) >= 80 or rest.strip(b" ") or any(kind != 1 for kind, _, _ in layout):
         return "broken", None, []
     starts = range(0, len(body) - len(rest), row_bytes)
-    return "sound", row_bytes, [[decode_number(body[at + offset :][:width]) for _, width, offset in layout] for at in starts]
+    rows = [[decode_number(body[at + offset :][:width]) for _, width, offset in layout] for at in starts]
+    return "sound", row_bytes, rows
