@@ -13,14 +13,14 @@ PRIMARY_KEYS = {
 }
 HOSPITAL_TABLES = tuple(PRIMARY_KEYS)
 
-ENCOUNTER_PATIENT = ForeignKey("encounters", "patient_id", "patients", "patient_id")
+ENCOUNTER_PATIENT = ForeignKey("encounters", "encounter_id", "patient_id", "patients", "patient_id")
 FOREIGN_KEYS = (
     ENCOUNTER_PATIENT,
-    ForeignKey("encounters", "department_id", "departments", "department_id"),
-    ForeignKey("encounters", "provider_id", "providers", "provider_id"),
-    ForeignKey("providers", "department_id", "departments", "department_id"),
-    ForeignKey("diseases", "encounter_id", "encounters", "encounter_id"),
-    ForeignKey("medications", "encounter_id", "encounters", "encounter_id"),
+    ForeignKey("encounters", "encounter_id", "department_id", "departments", "department_id"),
+    ForeignKey("encounters", "encounter_id", "provider_id", "providers", "provider_id"),
+    ForeignKey("providers", "provider_id", "department_id", "departments", "department_id"),
+    ForeignKey("diseases", "disease_id", "encounter_id", "encounters", "encounter_id"),
+    ForeignKey("medications", "medication_id", "encounter_id", "encounters", "encounter_id"),
 )
 
 ENCOUNTER_COLUMNS = {

@@ -13,33 +13,26 @@ from chartmill.operators.joins import join_parent
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """``child.column`` refers to ``parent.parent_column``, which is unique there."""
+    """``child.column`` refers to ``parent.parent_column``. That column and ``child_key`` are unique."""
 
     child: str
+    child_key: str
     column: str
     parent: str
     parent_column: str
 
-    def __str__(self) -> str:
-        return f"{self.child}.{self.column} -> {self.parent}.{self.parent_column}"
-
     def parent_keys(self, parent: DataFrame) -> DataFrame:
         """The parent's keys under the name that the child uses."""
         return parent.select(F.col(self.parent_column).alias(self.column))
 
     def resolved(self, child: DataFrame, parent: DataFrame) -> DataFrame:
         """The child rows whose parent exists."""
-        return join_parent(child, self.parent_keys(parent), [self.column], "left_semi", spread_by=child.columns)
+        return join_parent(child, self.parent_keys(parent), [self.column], "left_semi", spread_by=[self.child_key])
 
     def orphans(self, child: DataFrame, parent: DataFrame) -> DataFrame:
         """The child rows that name a parent which does not exist. A null names none, and passes."""
         naming = child.where(F.col(self.column).isNotNull())
-        return join_parent(naming, self.parent_keys(parent), [self.column], "left_anti", spread_by=child.columns)
-
-    def missing_keys(self, child: DataFrame, parent: DataFrame) -> DataFrame:
-        """Each value that names no parent, with ``n_rows``, the number of child rows holding it."""
-        used = key_counts(child, [self.column]).where(F.col(self.column).isNotNull())
-        return used.join(self.parent_keys(parent), self.column, "left_anti")
+        return join_parent(naming, self.parent_keys(parent), [self.column], "left_anti", spread_by=[self.child_key])
 
     def audit(self, child: DataFrame, parent: DataFrame) -> DataFrame:
         """One row that counts nulls, orphans, missing keys and unused parents."""
@@ -83,6 +76,12 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return key_counts(rows, key).select(*key, problem.alias("problem"), "n_rows").where(F.col("problem").isNotNull())
 
 
+def missing_parents(child: DataFrame, columns: Sequence[str], parent_keys: DataFrame) -> DataFrame:
+    """Each value of the columns that holds no null and is no parent's key, with ``n_rows``."""
+    used = key_counts(child.where(~has_null(columns)), columns)
+    return used.join(parent_keys.toDF(*columns), list(columns), "left_anti")
+
+
 def taken_keys(stored: DataFrame, load: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys of a load that a keyed table holds already. A small load spares the table a shuffle."""
     return stored.select(*key).join(load.select(*key).distinct(), list(key), "left_semi")

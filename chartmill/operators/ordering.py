@@ -5,6 +5,7 @@ hot leading key. Each slice is worked on alone, and one value per slice joins th
 """
 
 import json
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -53,7 +54,7 @@ def with_reversed_position(numbered: DataFrame, leading: str, position: str, nam
 
 
 def first_by_key(rows: DataFrame, key: str, limit: int, index: str = "index") -> DataFrame:
-    """The ``limit`` rows with the smallest values of a unique numeric key, in order and numbered from 0.
+    """The ``limit`` rows with the smallest values of a unique integer key, in order and numbered from 0.
 
     ``ORDER BY ... LIMIT`` would send up to ``limit`` rows from every task to a single one. Here a
     quantile sketch finds a key that at least ``limit`` rows do not exceed, and only those are numbered.
@@ -61,7 +62,8 @@ def first_by_key(rows: DataFrame, key: str, limit: int, index: str = "index") ->
     share = (limit + 1) / max(rows.count(), 1) + 2 * _QUANTILE_ERROR
     if share < 1:
         (ceiling,) = rows.approxQuantile(key, [share], _QUANTILE_ERROR)
-        rows = rows.where(F.col(key) <= ceiling)
+        # The sketch rounds keys to doubles. An integer just above its answer can be pushed down to the scan.
+        rows = rows.where(F.col(key) <= min(math.ceil(math.nextafter(ceiling, math.inf)), 2**63 - 1))
     return with_position(rows, [key], index, start=0).where(F.col(index) < limit).orderBy(index)
 
 

@@ -14,7 +14,7 @@ from chartmill.model import ENCOUNTER_COLUMNS
 from chartmill.operators.changes import differing_rows, preview_merge, replaced, updated
 from chartmill.operators.frames import latest
 from chartmill.operators.keys import classify_inserts, judge_batches
-from chartmill.plans.wide import dated, store_by_year, widen
+from chartmill.plans.wide import BY_YEAR, dated, store_by_year, widen
 from chartmill.scratch import materialize
 from chartmill.session import concurrently
 from chartmill.sources.landing import read_table, read_tables
@@ -63,7 +63,9 @@ def merge_changes(encounters: Table, changes: DataFrame) -> Table:
 def refresh_wide_years(wide: Table, patients: DataFrame, changes: DataFrame) -> Table:
     """Apply :func:`winning_changes` to the yearly wide table, rewriting only years in which a row differs."""
     incoming = materialize(dated(widen(patients, _new_rows(changes))))
-    outgoing = wide.read().join(changes, KEY, "left_semi")
+    # Two columns tell which years hold the changed keys; only those years are then read in full.
+    years = BY_YEAR.values_in(wide.read().join(changes, KEY, "left_semi"))
+    outgoing = wide.read_partitions(years).join(changes, KEY, "left_semi")
     return wide.rewrite(lambda stored: replaced(stored, changes, incoming, KEY), differing_rows(incoming, outgoing))
 
 

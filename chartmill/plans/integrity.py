@@ -40,7 +40,7 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str, work: WorkSchema | N
         for name in ("patients", "encounters")
     )
     with logging_violation():
-        encounters.add_foreign_key("patient_id", patients)
+        encounters.add_foreign_key(["patient_id"], patients)
     admissions = encounters.read().select("encounter_id", "patient_id", "admit_date")
     return ENCOUNTER_PATIENT.orphans(admissions, patients.read())
 

@@ -4,6 +4,7 @@ Models are trained on the encounters before a cutoff year and judged on the late
 stored as tables in the work schema, and scoring reads nothing but those tables.
 """
 
+import logging
 import math
 from datetime import date
 
@@ -19,7 +20,9 @@ from chartmill.operators.joins import join_parent
 from chartmill.operators.models import LinearModel, bent_line
 from chartmill.scratch import materialize
 from chartmill.sources.landing import read_tables
-from chartmill.warehouse import WorkSchema
+from chartmill.warehouse import Table, WorkSchema
+
+log = logging.getLogger(__name__)
 
 HELD_OUT = DateRange(date(2015, 1, 1))
 LONG_STAY_HOURS = 72
@@ -112,15 +115,18 @@ def score_weight(work: WorkSchema, encounters: DataFrame) -> DataFrame:
     return known.withColumn("predicted_weight", F.least(F.greatest(estimate, lightest), heaviest))
 
 
-def _evaluation(scored: DataFrame, training: DataFrame, label: str, prediction: str, power: int) -> DataFrame:
-    """The mean error, to the given power, of the model and of always predicting the training mean."""
+def _store_evaluation(
+    table: Table, scored: DataFrame, training: DataFrame, label: str, prediction: str, power: int
+) -> None:
+    """Store and log the mean error, to the given power, of the model and of always predicting the training mean."""
     truth = F.col(label).cast("double")
     (mean,) = training.agg(F.avg(truth)).first()
-    return scored.agg(
+    errors = scored.agg(
         F.count(truth).alias("n_labelled"),
         F.avg(F.abs(F.col(prediction) - truth) ** power).alias("model_error"),
         F.avg(F.abs(F.lit(mean) - truth) ** power).alias("baseline_error"),
     )
+    log.info("%s: %s", table.name, table.replace(errors).read().first().asDict())
 
 
 @job
@@ -138,7 +144,7 @@ def learn_long_stay(
     train_long_stay(work, stays)
     scored = score_long_stay(work, encounters.where(held_out.covers("admit_date")))
     scores = work.table("long_stay_scores").replace(scored.select("encounter_id", "is_long", "p_long")).read()
-    work.table("long_stay_evaluation").replace(_evaluation(scores, stays, "is_long", "p_long", power=2))
+    _store_evaluation(work.table("long_stay_evaluation"), scores, stays, "is_long", "p_long", power=2)
     return scores
 
 
@@ -156,9 +162,9 @@ def learn_missing_weight(
     weighed = _training_period(encounters, held_out).dropna(subset=["observed_weight"])
     weighed = materialize(weighed.select("patient_id", "sex", "years", "stature", "pressure", "observed_weight"))
     train_weight(work, weighed)
-    scored = score_weight(work, encounters)
+    columns = ["encounter_id", "admit_date", "observed_weight", "predicted_weight"]
+    scored = work.table("weight_scores").replace(score_weight(work, encounters).select(*columns)).read()
     recent = scored.where(held_out.covers("admit_date"))
-    evaluation = _evaluation(recent, weighed, "observed_weight", "predicted_weight", power=1)
-    work.table("weight_evaluation").replace(evaluation)
+    _store_evaluation(work.table("weight_evaluation"), recent, weighed, "observed_weight", "predicted_weight", power=1)
     repaired = F.coalesce("observed_weight", "predicted_weight").alias("repaired_weight")
     return scored.select("encounter_id", "observed_weight", "predicted_weight", repaired)

@@ -16,6 +16,7 @@ from chartmill.model import COUNTY_FORMAT, SURVEILLANCE_FORMAT
 from chartmill.operators.frames import latest, split_by_date, stack
 from chartmill.operators.keys import has_null
 from chartmill.operators.profiling import column_info
+from chartmill.scratch import materialize_and_measure
 from chartmill.session import concurrently
 from chartmill.sources import delimited
 from chartmill.sources.delimited import RecordFormat, bad_records, good_records, parse_records
@@ -198,6 +199,26 @@ def county_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.withColumn("new_cases_7d", F.sum("new_cases").over(days.rangeBetween(-6, 0)))
 
 
+@job
+def county_report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the runs of days on which a county that had started to report gave no case total.
+
+    A gap is ``ongoing`` if it lasts until the latest day that any county has reported.
+    """
+    reported = COUNTY.current(spark, data_dir, ["cases"]).where(F.col("cases").isNotNull()).drop("cases")
+    reported, last_day = materialize_and_measure(reported, F.max(F.unix_date("date")))
+    next_report = F.lead("date").over(Window.partitionBy("state", "county").orderBy("date"))
+    last_missing = F.coalesce(F.date_sub(next_report, 1), F.date_from_unix_date(F.lit(last_day)))
+    return reported.select(
+        "state",
+        "county",
+        F.date_add("date", 1).alias("first_missing"),
+        last_missing.alias("last_missing"),
+        F.datediff(last_missing, "date").alias("n_days"),
+        next_report.isNull().alias("ongoing"),
+    ).where(F.col("n_days") > 0)
+
+
 @job
 def weekly_cases_and_surveillance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each week's mean illness shares beside the county case totals of the day on which it ends."""

@@ -130,3 +130,17 @@ FROM (
     FROM surveillance_current GROUP BY ALL
 ) LEFT JOIN county_current ON date = week_end_date GROUP BY ALL
 """
+
+REPORT_GAPS = f"""
+{RECORDS},
+reported AS (SELECT state, county, date FROM county_current WHERE cases IS NOT NULL),
+missing AS (
+    SELECT state, county, unnest(generate_series(since, (SELECT max(date) FROM reported), INTERVAL 1 DAY))::DATE AS date
+    FROM (SELECT state, county, min(date) AS since FROM reported GROUP BY ALL)
+    EXCEPT SELECT * FROM reported
+)
+SELECT state, county, min(date) AS first_missing, max(date) AS last_missing, count(*)::INT AS n_days,
+       max(date) = (SELECT max(date) FROM reported) AS ongoing
+FROM (SELECT *, date - row_number() OVER (PARTITION BY state, county ORDER BY date)::INT AS gap FROM missing)
+GROUP BY state, county, gap
+"""

@@ -34,7 +34,7 @@ def _store_recent(work: WorkSchema, data_dir: str, names: Sequence[str], since:
 
     def declare(link: ForeignKey) -> None:
         with logging_violation():
-            work.table(f"recent_{link.child}").add_foreign_key(link.column, work.table(f"recent_{link.parent}"))
+            work.table(f"recent_{link.child}").add_foreign_key([link.column], work.table(f"recent_{link.parent}"))
 
     recent = DateRange.since_year(since).covers("admit_date")
     stored = closed_subset(read_tables(work.spark, data_dir, names), FOREIGN_KEYS, "encounters", recent, store)

@@ -20,7 +20,7 @@ class Progress:
 
     def __init__(self, work: WorkSchema, *identity: str):
         self._work = work
-        digest = hashlib.sha256(json.dumps([work.name, *identity]).encode()).hexdigest()[:16]
+        digest = hashlib.sha256(json.dumps([work.name, *map(str, identity)]).encode()).hexdigest()[:16]
         self._folder = f"{work.folder}/_progress/{digest}"
 
     def load_once(self, name: str, load: Callable[[], object]) -> Table:

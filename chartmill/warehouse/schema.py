@@ -1,5 +1,6 @@
 """The schema that jobs write their tables into."""
 
+import atexit
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,9 @@ from chartmill.warehouse.table import ConstraintViolation, Table, sql_text
 
 log = logging.getLogger(__name__)
 
+# The catalog deletes a schema's location along with the schema, so this folder stays empty.
+_SCHEMA_FOLDER = "/_schema"
+
 
 class WorkSchema:
     """A catalog schema, created if absent, whose tables keep their files below one shared folder."""
@@ -23,13 +27,15 @@ class WorkSchema:
         self.name = name
         self.folder = qualified(spark, folder)
         self._tables: dict[str, Table] = {}
-        # The catalog deletes a schema's location along with the schema, so no data is kept there.
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {sql_text(f'{self.folder}/_schema')}")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {sql_text(self.folder + _SCHEMA_FOLDER)}")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "WorkSchema":
-        """A new schema in the scratch folder, whose files last until the application ends."""
-        return cls(spark, f"work_{unique_name()}", scratch_folder(spark, "work").path)
+        """A new schema in the scratch folder, which lasts until the application ends."""
+        schema = cls(spark, f"work_{unique_name()}", scratch_folder(spark, "work").path)
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(schema._drop_unless_stopped)
+        return schema
 
     def table(self, name: str) -> Table:
         """The handle on a table of this schema."""
@@ -46,12 +52,22 @@ class WorkSchema:
     def drop(self) -> None:
         """Remove the schema and its tables from the catalog, and the table files written through this handle.
 
-        Files of earlier runs are left for the storage's own retention rules.
+        Files of earlier runs are left for the storage's own retention rules. A schema that was
+        created by other means is refused, because the catalog would delete its whole folder.
         """
-        self.spark.sql(f"DROP SCHEMA IF EXISTS {quoted(self.name)} CASCADE")
+        catalog, name = self.spark.catalog, quoted(self.name)
+        if catalog.databaseExists(name):
+            managed = any(table.tableType == "MANAGED" for table in catalog.listTables(name))
+            if managed or not catalog.getDatabase(name).locationUri.endswith(_SCHEMA_FOLDER):
+                raise PermissionError(f"{name} holds files that this library did not write")
+            self.spark.sql(f"DROP SCHEMA {name} CASCADE")
         for table in self._tables.values():
             table.vacuum()
 
+    def _drop_unless_stopped(self) -> None:
+        if SparkSession.getActiveSession():
+            self.drop()
+
 
 @contextmanager
 def logging_violation() -> Iterator[None]:

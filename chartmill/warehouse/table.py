@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartmill.filesystem import NewFolder, child_names
+from chartmill.filesystem import NewFolder, child_names, qualified
 from chartmill.functions.dates import DateRange
 from chartmill.operators.changes import upserted
 from chartmill.operators.frames import latest, quoted
-from chartmill.operators.keys import ForeignKey, key_violations, taken_keys
+from chartmill.operators.keys import key_violations, missing_parents, taken_keys
 from chartmill.operators.ordering import with_position
 from chartmill.scratch import materialized
 from chartmill.warehouse.layout import Layout, Partitioning
@@ -140,9 +140,10 @@ class Table:
         return self.require_absent().replace(rows, layout)
 
     def attach(self, path: str, primary_key: Sequence[str] = ()) -> "Table":
-        """Give existing Parquet files this name, read-only and without copying them."""
-        self.drop()
-        self._register(self.spark.read.parquet(path), Layout(primary_key), path, {_READ_ONLY: "true"})
+        """Give existing Parquet files this name, as a view: nothing is copied, and nothing can be written."""
+        properties = _assignments({**Layout(primary_key).properties(), _READ_ONLY: "true"})
+        files = f"parquet.{quoted(qualified(self.spark, path))}"
+        self.drop().spark.sql(f"CREATE VIEW {self.full_name} TBLPROPERTIES ({properties}) AS SELECT * FROM {files}")
         return self
 
     def restore(self, definition: str) -> "Table":
@@ -153,8 +154,9 @@ class Table:
         return self
 
     def drop(self) -> "Table":
-        """Remove the table from the catalog, if it is there. See :meth:`vacuum` for its files."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
+        """Remove the table from the catalog, if it is there. No file is deleted; see :meth:`vacuum`."""
+        if self.exists():
+            self.spark.sql(f"DROP {self._kind()} {self.full_name}")
         return self
 
     def vacuum(self) -> None:
@@ -220,7 +222,7 @@ class Table:
         layout = self._writable_layout()
         folder = self._write(rows.to(self.read().schema), layout)
         swap = {"version": folder.name, "emptied": sorted(set(map(str, values)) - self._partitions_in(folder.path))}
-        self.set_properties({_PENDING_SWAP: json.dumps(swap)})
+        self._alter(f"SET TBLPROPERTIES ({_assignments({_PENDING_SWAP: json.dumps(swap)})})")
         self._swap_partitions(layout.partitioning, **swap)
         return self
 
@@ -245,19 +247,20 @@ class Table:
         self._check_primary_key(self.read(), key)
         return self.set_properties(Layout(key).properties())
 
-    def add_foreign_key(self, column: str, parent: "Table") -> "Table":
-        """Record that a column refers to the parent's primary key, or raise :class:`ConstraintViolation`.
+    def add_foreign_key(self, columns: Sequence[str], parent: "Table") -> "Table":
+        """Record that columns refer to the parent's primary key, or raise :class:`ConstraintViolation`.
 
         The record states what was checked now; later writes to either table do not check it again.
         """
-        (parent_column,) = parent.layout().primary_key
-        link = ForeignKey(self.name, column, parent.name, parent_column)
-        _require_none(link.missing_keys(self.read(), parent.read()), f"the foreign key {link}")
-        return self.set_properties({f"foreign_key.{column}": f"{parent.name}.{parent_column}"})
+        if len(parent_key := parent.layout().primary_key) != len(columns):
+            raise ValueError(f"{list(columns)} cannot refer to the primary key {list(parent_key)} of {parent.name}")
+        missing = missing_parents(self.read(), columns, parent.read().select(*parent_key))
+        _require_none(missing, f"the foreign key from {self.name} to {parent.name}")
+        return self.set_properties({f"foreign_key.{','.join(columns)}": f"{parent.name}.{','.join(parent_key)}"})
 
     def set_properties(self, properties: Mapping[str, str]) -> "Table":
         """Add or change catalog properties."""
-        self._alter(f"SET TBLPROPERTIES ({_assignments(properties)})")
+        self.spark.sql(f"ALTER {self._kind()} {self.full_name} SET TBLPROPERTIES ({_assignments(properties)})")
         return self
 
     def _check_primary_key(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -293,18 +296,25 @@ class Table:
             self.spark.catalog.recoverPartitions(self.full_name)
         return self
 
-    def _register(self, rows: DataFrame, layout: Layout, path: str, extra: Mapping[str, str] | None = None) -> None:
+    def _register(self, rows: DataFrame, layout: Layout, path: str) -> None:
         clauses = []
         if partitioning := layout.partitioning:
             rows = rows.withColumn(partitioning.column, partitioning.value())
             clauses.append(f"PARTITIONED BY ({quoted(partitioning.column)})")
-        if properties := {**layout.properties(), **(extra or {})}:
+        if properties := layout.properties():
             clauses.append(f"TBLPROPERTIES ({_assignments(properties)})")
         columns = rows.schema.toNullable().toDDL()
         self.spark.sql(
             f"CREATE TABLE {self.full_name} ({columns}) USING parquet {' '.join(clauses)} LOCATION {sql_text(path)}"
         )
 
+    def _kind(self) -> str:
+        """``TABLE`` or ``VIEW``. A managed table is someone else's, and dropping it would delete their files."""
+        table_type = self.spark.catalog.getTable(self.full_name).tableType
+        if table_type == "MANAGED":
+            raise PermissionError(f"{self.full_name} is a managed table, which this library did not create")
+        return "VIEW" if table_type == "VIEW" else "TABLE"
+
     def _alter(self, action: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.full_name} {action}")
 

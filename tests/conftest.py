@@ -76,4 +76,4 @@ def inputs(request):
 
 @pytest.fixture
 def work(spark, tmp_path):
-    return WorkSchema(spark, f"test_{unique_name()}", str(tmp_path / "work"))
+    return WorkSchema(spark, f"test_{unique_name()}", str(tmp_path / "it's 100% work"))

@@ -9,7 +9,7 @@ from chartmill import ConstraintViolation, Table, WorkSchema
 from chartmill.cli import main
 from chartmill.functions.dates import DateRange
 from chartmill.jobs import all_jobs
-from chartmill.plans import cohorts, feed, integrity, migration, reload, subsetting, wide
+from chartmill.plans import cleanup, cohorts, feed, integrity, migration, reload, subsetting, wide
 from chartmill.sources.landing import read_table
 from tests.odd_tables import ENCOUNTERS, PATIENTS
 from tests.support import bag, plan_of, write_tables
@@ -27,6 +27,13 @@ def test_a_migrated_clone_enforces_its_key_and_can_be_rebuilt(odd, odd_work):
     assert bag(odd.run(migration.migrate_patients_by_clone, odd_work)) == bag(PATIENTS)
 
 
+def test_folding_patients_moves_their_encounters_and_changes_nothing_else(odd, odd_work):
+    odd.run(cleanup.fold_duplicate_patients, odd_work)
+    encounters = odd.run(read_table, "encounters").replace(3, 2, "patient_id")
+    assert bag(odd_work.table("encounters_folded_patients").read()) == bag(encounters)
+    assert bag(odd_work.table("patients_folded_patients").read()) == bag(row for row in PATIENTS if row[0] != 3)
+
+
 def test_a_preview_shows_different_whole_rows(odd):
     shown = bag(odd.run(migration.preview_patients))
     assert len(shown) == 5 and shown < bag(PATIENTS)

@@ -5,6 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from chartmill.plans import (
+    cleanup,
+    cleanup_sql,
     cohorts,
     cohorts_sql,
     exports,
@@ -39,6 +41,8 @@ EXACT = {
     migration.migrate_patients_by_clone: migration_sql.ALL_PATIENTS,
     migration.schema_migration_with_restart: migration_sql.FAITHFUL_COPIES,
     migration.first_patients_by_key: migration_sql.FIRST_PATIENTS,
+    cleanup.fold_duplicate_patients: cleanup_sql.DUPLICATE_PATIENTS,
+    cleanup.fold_duplicate_encounters: cleanup_sql.DUPLICATE_ENCOUNTERS,
     subsetting.recent_encounters_subset: subsetting_sql.RECENT_ENCOUNTERS,
     subsetting.recent_patients_subset: subsetting_sql.RECENT_PATIENTS,
     subsetting.schema_subset_all_tables: subsetting_sql.CLOSED_SUBSET_KEYS,
@@ -82,6 +86,7 @@ EXACT = {
     public_health.delimited_quarantine: public_health_sql.BAD_RECORDS,
     public_health.county_revision_upsert: public_health_sql.CURRENT_COUNTY_RECORDS,
     public_health.county_new_cases: public_health_sql.NEW_CASES,
+    public_health.county_report_gaps: public_health_sql.REPORT_GAPS,
     public_health.weekly_cases_and_surveillance: public_health_sql.WEEKLY_OVERVIEW,
     household_survey.survey_frame_repair: household_survey_sql.REPAIRED_FRAME,
     household_survey.survey_frame_info: household_survey_sql.COLUMNS_BEFORE_AND_AFTER,

@@ -73,9 +73,9 @@ def test_a_foreign_key_passes_nulls_but_not_orphans(spark, work, rows):
     parent = work.table("parent").replace(rows, KEYED)
     child = work.table("child").replace(frame(spark, "parent_id bigint", [(1,), (None,), (7,)]))
     with pytest.raises(ConstraintViolation):
-        child.add_foreign_key("parent_id", parent)
+        child.add_foreign_key(["parent_id"], parent)
     assert "foreign_key.parent_id" not in child.properties()
-    child.rewrite(lambda stored: stored.where("parent_id IS DISTINCT FROM 7")).add_foreign_key("parent_id", parent)
+    child.rewrite(lambda stored: stored.where("parent_id IS DISTINCT FROM 7")).add_foreign_key(["parent_id"], parent)
     assert child.properties()["foreign_key.parent_id"] == "parent.id"
 
 
@@ -171,6 +171,14 @@ def test_key_ranges_are_few_however_sparse_the_keys(spark):
     assert sorted(ranges.values_in(frame(spark, "id bigint", [(-(2**63),), (2**63 - 1,)]))) == [0, 5]
 
 
+def test_a_managed_table_of_someone_else_is_never_dropped(spark, work, rows):
+    rows.write.saveAsTable(f"{work.name}.theirs")
+    for remove in (work.table("theirs").drop, work.drop):
+        with pytest.raises(PermissionError):
+            remove()
+    assert bag(spark.table(f"{work.name}.theirs")) == bag(ROWS)
+
+
 def test_dropping_a_schema_deletes_only_files_of_this_run(spark, work, rows, tmp_path):
     rows.write.parquet(str(tmp_path / "source"))
     earlier = WorkSchema(spark, work.name, work.folder).table("earlier").replace(rows)
