@@ -9,13 +9,38 @@ from pyspark.sql import functions as F
 
 from chartmill.operators.joins import join_parent
 from chartmill.operators.keys import has_null
+from chartmill.scratch import materialize
+
+
+@dataclass(frozen=True)
+class MatchKey:
+    """Columns that together almost identify an entity. They must be equal, but for one typing slip in ``nearly``."""
+
+    equal: Sequence[str]
+    nearly: str | None = None
+
+    def blocks(self) -> Column:
+        """Hashes, of which two records share one exactly if they agree on this key. Null if a column is.
+
+        Texts that differ by one slip become equal once at most one letter is left out of each.
+        """
+        label = F.lit(repr(self))
+        if not self.nearly:
+            return F.when(~has_null(self.equal), F.array(F.xxhash64(label, *self.equal)))
+        text = F.col(self.nearly)
+
+        def without(place: Column) -> Column:
+            return F.xxhash64(label, *self.equal, F.overlay(text, F.lit(""), place, 1))
+
+        places = F.sequence(F.lit(1), F.length(text) + 1)
+        return F.when(~has_null([*self.equal, self.nearly]), F.array_distinct(F.transform(places, without)))
 
 
 @dataclass(frozen=True)
 class Comparison:
     """The evidence of one column, after Fellegi and Sunter (1969).
 
-    ``same`` and ``different`` are the chances that it agrees for one person and for two people.
+    ``same`` and ``different`` are the chances that it agrees for one entity and for two.
     ``agreement`` grades two values from 0 to 1. A missing value is no evidence either way.
     """
 
@@ -32,17 +57,19 @@ class Comparison:
         return F.coalesce(loss + grade * (gain - loss), F.lit(0.0))
 
 
-def candidate_pairs(records: DataFrame, identity: str, match_keys: Sequence[Sequence[str]]) -> DataFrame:
-    """Pairs of records, as the structs ``left`` and ``right``, that agree on all columns of some match key.
+def candidate_pairs(records: DataFrame, identity: str, match_keys: Sequence[MatchKey]) -> DataFrame:
+    """Pairs of records, as the structs ``left`` and ``right``, that agree on some match key.
 
-    The records that share a key value are each paired with the first of them. That connects the
-    same records as all their pairs would, so a group of any size is covered without being squared.
+    The records that share a key value are each paired with the first of them. These candidates
+    connect the same records as all their pairs would, so a group of any size is covered without
+    being squared. That suits narrow keys, whose groups hardly ever mix entities.
     """
-    hashes = (F.when(~has_null(key), F.xxhash64(F.lit(number), *key)) for number, key in enumerate(match_keys))
-    blocks = records.select(F.col(identity).alias("right_id"), F.explode(F.array(*hashes)).alias("block")).dropna()
+    hashes = F.flatten(F.array_compact(F.array(*(key.blocks() for key in match_keys))))
+    blocks = records.select(F.col(identity).alias("right_id"), F.explode(hashes).alias("block"))
     firsts = blocks.groupBy("block").agg(F.min("right_id").alias("left_id"), F.count("*").alias("size"))
-    pairs = join_parent(blocks, firsts.where(F.col("size") > 1), ["block"], spread_by=["right_id"])
-    described = pairs = pairs.where(F.col("left_id") < F.col("right_id")).select("left_id", "right_id").distinct()
+    members = join_parent(blocks, firsts.where(F.col("size") > 1), ["block"], spread_by=["right_id"])
+    pairs = materialize(members.where(F.col("left_id") < F.col("right_id")).select("left_id", "right_id").distinct())
+    described = pairs
     for side in ("left", "right"):
         details = records.select(F.col(identity).alias(f"{side}_id"), F.struct("*").alias(side))
         described = join_parent(described, details, [f"{side}_id"], spread_by=pairs.columns, keys_like=pairs)

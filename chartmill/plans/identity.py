@@ -11,7 +11,7 @@ from chartmill.model import MRN_SYSTEM, PLACEHOLDER_MRN
 from chartmill.operators.frames import computed_once, latest
 from chartmill.operators.graphs import cluster_by_shared_values, follow_successors
 from chartmill.operators.joins import join_parent
-from chartmill.operators.linkage import Comparison, candidate_pairs, match_probability
+from chartmill.operators.linkage import Comparison, MatchKey, candidate_pairs, match_probability
 from chartmill.plans.fhir import VERSION_ORDER, read_documents
 from chartmill.scratch import materialize, materialize_and_measure
 from chartmill.sources.landing import read_table
@@ -27,14 +27,13 @@ def _born_alike(left: Column, right: Column) -> Column:
     return compatible.cast("int") * F.least(F.length(left), F.length(right)) / len("yyyy-MM-dd")
 
 
-# Every field is absent from some key, so one wrong or missing field does not hide a match.
+# These allow for a slip in either name, a new family name, and a birth date that is incomplete or missing.
 MATCH_KEYS = (
-    ("family", "given", "born"),
-    ("family", "given", "birth_year"),
-    ("family", "born"),
-    ("given", "born"),
-    ("family", "given", "postal_code"),
-    ("street", "postal_code", "birth_year"),
+    MatchKey(("given", "born"), nearly="family"),
+    MatchKey(("family", "born"), nearly="given"),
+    MatchKey(("given", "born", "street", "postal_code")),
+    MatchKey(("family", "given", "birth_year")),
+    MatchKey(("family", "given", "street", "postal_code")),
 )
 COMPARISONS = (
     Comparison("family", _spelled_alike, same=0.95, different=0.002),

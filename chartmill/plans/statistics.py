@@ -38,14 +38,21 @@ def analyze_tables(
     *,
     schemas: Sequence[str] = (SOURCE,),
     tables: Sequence[str] = HOSPITAL_TABLES,
+    inform_planner: bool = False,
 ) -> DataFrame:
-    """Store exact statistics for every column of every table. The result names the schema if there are several."""
+    """Store exact statistics for every column of every table. The result names the schema if there are several.
+
+    With ``inform_planner``, the statistics that Spark keeps for the tables of catalog schemas are refreshed too.
+    """
     work = work or WorkSchema.temporary(spark)
-    per_schema = {
-        schema: stack({name: profiling.column_statistics(rows) for name, rows in found.items()}, "table_name")
-        for schema, found in read_schemas(spark, data_dir, schemas, tables).items()
-        if found
-    }
+    per_schema = {}
+    for schema, found in read_schemas(spark, data_dir, schemas, tables).items():
+        if inform_planner and schema != SOURCE:
+            for name in found:
+                spark.sql(f"ANALYZE TABLE {quoted(schema)}.{quoted(name)} COMPUTE STATISTICS FOR ALL COLUMNS")
+        if found:
+            per_table = {name: profiling.column_statistics(rows) for name, rows in found.items()}
+            per_schema[schema] = stack(per_table, "table_name")
     stored = work.table("column_statistics").replace(stack(per_schema, "schema_name")).read()
     return stored if len(schemas) > 1 else stored.drop("schema_name")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chartmill.operators.changes import reconcile
 from chartmill.operators.graphs import cluster_by_shared_values, follow_successors
 from chartmill.operators.joins import hot_keys, join_parent
-from chartmill.operators.linkage import candidate_pairs
+from chartmill.operators.linkage import MatchKey, candidate_pairs
 from chartmill.operators.ordering import first_by_key, next_event, sort_rows, with_position
 from chartmill.operators.repair import NumericRepair
 from chartmill.scratch import materialize
@@ -100,8 +100,8 @@ def test_successors_are_followed_through_long_chains_and_cycles(spark):
 
 def test_a_crowded_match_key_gives_one_pair_per_record(strained):
     records = strained.range(3000).selectExpr("id", "'same' AS name", "string(null) AS born")
-    pairs = candidate_pairs(records, "id", [["name"], ["born"]]).select("left.id", "right.id")
-    assert bag(pairs) == bag((0, n) for n in range(1, 3000))
+    pairs = candidate_pairs(records, "id", [MatchKey([], nearly="name"), MatchKey(["born"])])
+    assert bag(pairs.select("left.id", "right.id")) == bag((0, n) for n in range(1, 3000))
 
 
 def test_reconcile_finds_missing_and_extra_rows(spark):

@@ -18,8 +18,9 @@ def test_counts_and_statistics_span_catalog_schemas(spark, sample, work):
     matrix = sample.run(statistics.compare_row_counts, **chosen)
     assert bag(matrix) == bag([("patients", sizes[0], 3), ("departments", sizes[1], None)])
     assert ("patients", work.name, 3) in sample.run(statistics.count_rows, **chosen).collect()
-    analyzed = sample.run(statistics.analyze_tables, **chosen).collect()
+    analyzed = sample.run(statistics.analyze_tables, **chosen, inform_planner=True).collect()
     assert (work.name, "patients", "id", 3, 0, 3, 0, 2, None, None) in analyzed
+    assert ("max", "2") in spark.sql(f"DESCRIBE EXTENDED {work.name}.patients id").collect()
 
 
 def test_distinct_estimates_are_within_five_percent(inputs):
