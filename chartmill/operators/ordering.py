@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.operators.joins import join_parent
-from chartmill.scratch import materialize
+from chartmill.scratch import materialize, materialize_and_measure
 
 # monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1
@@ -26,7 +26,7 @@ def sort_rows(rows: DataFrame, columns: Sequence[str], descending: bool = False)
     return rows.orderBy(*map(direction, columns))
 
 
-def _value_of_slice(values: Sequence[int | None]) -> Column:
+def _value_of_slice(values: Sequence[int]) -> Column:
     return F.get(F.from_json(F.lit(json.dumps(values)), "array<bigint>"), F.col("_slice"))
 
 
@@ -36,6 +36,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, sta
     rank = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
     sliced = materialize(in_order.withColumns({"_slice": F.spark_partition_id(), "_rank": rank}))
 
+    # One count per slice, hence at most one per shuffle task.
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start))
     return sliced.select((_value_of_slice(starts) + F.col("_rank")).alias(name), *rows.columns)
@@ -76,14 +77,17 @@ def next_event(probes: DataFrame, events: DataFrame, key: str, time: str, identi
     columns = [key, time, identity]
     timeline = events.select(*columns, F.lit(False).alias("_probe")).union(probes.select(*columns, F.lit(True)))
     order = [time, "_probe", identity]
-    sliced = materialize(timeline.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id()))
+    in_slices = timeline.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id())
+    sliced, last_slice = materialize_and_measure(in_slices, F.max("_slice"))
 
+    # Each slice goes to a task of its own; hashing would pile up several slices of a hot key in one.
     event = F.when(~F.col("_probe"), F.struct(*columns))
     backwards = Window.partitionBy("_slice", key).orderBy(*map(F.desc, order))
     nearest = F.last(event, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
-    answered = sliced.withColumn("_in_slice", nearest).where("_probe")
+    answered = sliced.repartitionById((last_slice or 0) + 1, "_slice").withColumn("_in_slice", nearest).where("_probe")
 
-    # One row per slice, hence at most one per shuffle task: safe to collect and to broadcast.
+    # A probe with no event left in its slice takes the first event of the next slice that has any.
+    # That is one row per slice, hence at most one per shuffle task: safe to collect and to broadcast.
     openers = sliced.where(~F.col("_probe")).groupBy(F.col("_slice").alias("_later")).agg(F.min(event).alias("_opener"))
     later_slices: list[int] = []
     for (index,) in sorted(openers.select("_later").collect()):

@@ -1,17 +1,26 @@
 """Folders of raw files as tables: one row per line, or one row per file."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chartmill.filesystem import qualified
 from chartmill.functions.text import decode
 from chartmill.operators.joins import join_parent
 from chartmill.operators.ordering import with_position
 from chartmill.scratch import materialize
 
+_SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
+
 
-def _file_name() -> Column:
-    # The metadata column spells the name as in a URI, where a plus sign is just a plus sign.
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+def _read(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
+    """The files at any depth of a folder, with ``file_name``: the path within that folder."""
+    inner_path = re.sub(_SCHEME_AND_HOST, "", qualified(spark, folder))
+    # The metadata column spells the path as a URI, where a plus sign is just a plus sign.
+    uri = F.replace(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
+    files = spark.read.format(file_format).load(folder, recursiveFileLookup=True)
+    return files.select("*", "_metadata", F.substr(F.url_decode(uri), F.lit(len(inner_path) + 2)).alias("file_name"))
 
 
 def _arrived_at() -> Column:
@@ -24,9 +33,8 @@ def scan_files(spark: SparkSession, folder: str) -> DataFrame:
 
     A file is opened only if ``file_bytes`` is used.
     """
-    files = spark.read.format("binaryFile").load(folder)
-    return files.select(
-        _file_name(), _arrived_at(), "path", F.col("length").alias("n_bytes"), F.col("content").alias("file_bytes")
+    return _read(spark, folder, "binaryFile").select(
+        "file_name", _arrived_at(), "path", F.col("length").alias("n_bytes"), F.col("content").alias("file_bytes")
     )
 
 
@@ -48,8 +56,8 @@ def read_lines(spark: SparkSession, folder: str, code_page: str | None = None) -
     tasks: a line's number is its place in its block plus the sizes of the file's earlier blocks.
     """
     text = decode(F.col("value").cast("binary"), code_page) if code_page else F.col("value")
-    scanned = spark.read.text(folder).select(
-        _file_name(),
+    scanned = _read(spark, folder, "text").select(
+        "file_name",
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
         text.alias("line_text"),

@@ -83,7 +83,8 @@ def test_lines_are_numbered_across_the_blocks_of_a_split_file(strained, tmp_path
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     session.conf.set("spark.sql.files.openCostInBytes", "0")
     session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
-    files = {"large 100%+é.txt": [f"При {n}" if n % 9 else "" for n in range(1, 600)], "a": ["x"], "b": ["", "y"]}
+    files = {"big 100%+é": [f"При {n}" if n % 9 else "" for n in range(1, 600)], "a": ["x"], "b=1/a": ["", "y"]}
+    (tmp_path / "b=1").mkdir()
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\r\n".join(lines).encode("cp1251"))
         os.utime(tmp_path / name, (1_600_000_000, 1_600_000_000))
