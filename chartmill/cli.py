@@ -8,15 +8,20 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args, get_origin
 
+from pyspark.sql import SparkSession
+
 from chartmill.functions.dates import DateRange
 from chartmill.jobs import all_jobs
-from chartmill.session import build_session
+from chartmill.session import build_session, embedded_metastore
 from chartmill.streaming.runner import Pace
 from chartmill.warehouse import WorkSchema
 
 
 def parse_option(text: str, annotation: object) -> object:
-    """The value of a job's parameter from its spelling on the command line."""
+    """The value of a job's parameter from its spelling on the command line.
+
+    Dates are a year or ``first..last``, lists are comma-separated, and a stream's pace is a JSON object.
+    """
     if annotation is DateRange:
         if text.isdecimal():
             return DateRange.year(int(text))
@@ -62,9 +67,15 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     for command in (run, drop):
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+        command.add_argument("--metastore", help="without a cluster's catalog, a local folder to keep one in")
     return parser
 
 
+def _session(given: argparse.Namespace) -> SparkSession:
+    catalog = embedded_metastore(given.metastore) if given.metastore else {}
+    return build_session(given.master, catalog | _assigned(given.conf))
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command line."""
     jobs = all_jobs()
@@ -75,7 +86,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
         return
     if given.command == "drop":
-        WorkSchema(build_session(given.master, _assigned(given.conf)), given.schema, given.work_dir).drop()
+        WorkSchema(_session(given), given.schema, given.work_dir).drop()
         return
 
     job = jobs[given.job]
@@ -85,7 +96,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("chartmill").setLevel(logging.INFO)
-    spark = build_session(given.master, _assigned(given.conf))
+    spark = _session(given)
     if given.work_dir and "work" in inspect.signature(job).parameters:
         options["work"] = WorkSchema(spark, given.schema, given.work_dir)
     result = job(spark, given.data, **options)

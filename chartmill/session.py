@@ -8,13 +8,13 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording a call site for every column expression takes longer than running a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
@@ -25,8 +25,19 @@ T = TypeVar("T")
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults. The jobs also run on any other classic session."""
-    builder = SparkSession.builder.appName("chartmill").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("chartmill").config(map={**STARTUP_DEFAULTS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
+
+
+def embedded_metastore(folder: str) -> dict[str, str]:
+    """Settings that keep the catalog in a local folder, so that tables outlive the application on one machine."""
+    return {
+        "spark.sql.catalogImplementation": "hive",
+        "spark.hadoop.javax.jdo.option.ConnectionURL": f"jdbc:derby:{folder};create=true",
+    }
 
 
 @contextmanager
