@@ -32,6 +32,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """The size, file count and modification time of a file or folder, which change when it is written again."""
+    system, target = _resolve(spark, path)
+    summary = system.getContentSummary(target)
+    return f"{path} {summary.getLength()} {summary.getFileCount()} {system.getFileStatus(target).getModificationTime()}"
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names directly inside a folder; none if it is absent."""
     system, target = _resolve(spark, folder)

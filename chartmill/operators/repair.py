@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chartmill.functions import numbers
 from chartmill.functions.numbers import SENTINEL, ZERO_THRESHOLD
+from chartmill.operators.profiling import column_info
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,23 @@ class NumericRepair:
         masked = zip(self.columns, self.integer_mask, strict=True)
         return rows.withColumns({name: self._mended(F.col(name), is_integer) for name, is_integer in masked})
 
+    def describe(self, rows: DataFrame) -> DataFrame:
+        """Per column, its type and its count of present values before and after the repair, from one scan."""
+        masked = zip(self.columns, self.integer_mask, strict=True)
+        mended = (self._mended(F.col(name), is_integer).alias(f"{name}_mended") for name, is_integer in masked)
+        info = column_info(rows.select(*self.columns, *mended))
+        position = F.col("position")
+        pairs = info.groupBy((position % len(self.columns)).alias("pair")).agg(
+            F.min_by("column_name", position).alias("column_name"),
+            F.min(position).alias("position"),
+            F.min("n_rows").alias("n_rows"),
+            F.min_by("type_name", position).alias("type_before"),
+            F.min_by("n_present", position).alias("present_before"),
+            F.max_by("type_name", position).alias("type_after"),
+            F.max_by("n_present", position).alias("present_after"),
+        )
+        return pairs.drop("pair")
+
     def audit(self, rows: DataFrame) -> DataFrame:
         """Per column, how many cells are missing, sentinels, near-zero artifacts, damaged by the repair, or kept."""
         index, value = F.col("index"), F.col("value")

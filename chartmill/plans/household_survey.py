@@ -96,11 +96,7 @@ def survey_frame_repair(
 @job
 def survey_frame_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each column's type and count of present values, before and after the repair."""
-    frame = read_table(spark, data_dir, "survey_frame").select(*SURVEY_COLUMNS)
-    repaired = NumericRepair(SURVEY_COLUMNS, SURVEY_INTEGER_MASK).apply(frame)
-    before = column_info(frame).withColumnsRenamed({"type_name": "type_before", "n_present": "present_before"})
-    after = column_info(repaired).withColumnsRenamed({"type_name": "type_after", "n_present": "present_after"})
-    return before.join(after, ["column_name", "position", "n_rows"])
+    return NumericRepair(SURVEY_COLUMNS, SURVEY_INTEGER_MASK).describe(read_table(spark, data_dir, "survey_frame"))
 
 
 @job

@@ -11,7 +11,7 @@ from chartmill.operators.frames import union_all
 from chartmill.operators.keys import key_violations
 from chartmill.operators.profiling import rule_counts
 from chartmill.sources.landing import read_table, read_tables, table_path
-from chartmill.warehouse import WorkSchema, logging_violation
+from chartmill.warehouse import WorkSchema
 
 
 @job
@@ -26,9 +26,10 @@ def primary_key_violations(
     """List the values that keep columns from being a landed table's primary key; if there are none, declare it."""
     work = work or WorkSchema.temporary(spark)
     landed = work.table(f"source_{table}").attach(table_path(data_dir, table))
-    with logging_violation():
+    violations = work.report(f"{table}_key_violations", key_violations(landed.read(), key)).read()
+    if violations.isEmpty():
         landed.add_primary_key(key)
-    return key_violations(landed.read(), key)
+    return violations
 
 
 @job
@@ -39,10 +40,11 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str, work: WorkSchema | N
         work.table(f"source_{name}").attach(table_path(data_dir, name), [PRIMARY_KEYS[name]])
         for name in ("patients", "encounters")
     )
-    with logging_violation():
-        encounters.add_foreign_key(["patient_id"], patients)
     admissions = encounters.read().select("encounter_id", "patient_id", "admit_date")
-    return ENCOUNTER_PATIENT.orphans(admissions, patients.read())
+    orphans = work.report("orphaned_encounters", ENCOUNTER_PATIENT.orphans(admissions, patients.read())).read()
+    if orphans.isEmpty():
+        encounters.add_foreign_key(["patient_id"], patients)
+    return orphans
 
 
 @job

@@ -11,8 +11,8 @@ from chartmill.operators.changes import reconcile
 from chartmill.operators.frames import stack
 from chartmill.operators.ordering import first_by_key
 from chartmill.session import concurrently
-from chartmill.sources.landing import read_table, table_path
-from chartmill.warehouse import Layout, Progress, Table, WorkSchema
+from chartmill.sources.landing import input_state, read_table, table_path
+from chartmill.warehouse import Layout, Table, WorkSchema, load_once
 
 PATIENT_KEY = ["patient_id"]
 
@@ -48,23 +48,17 @@ def migrate_patients_by_clone(spark: SparkSession, data_dir: str, work: WorkSche
 
 @job
 def migrate_schema(
-    spark: SparkSession,
-    data_dir: str,
-    work: WorkSchema | None = None,
-    *,
-    tables: Sequence[str] = HOSPITAL_TABLES,
-    run_id: str = "initial",
+    spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, tables: Sequence[str] = HOSPITAL_TABLES
 ) -> DataFrame:
     """Copy tables under their keys and reconcile each copy with its source.
 
-    Tables that an earlier call with the same ``run_id`` finished are not copied again.
+    A table that an earlier call finished is not copied again, unless its source has changed.
     """
     work = work or WorkSchema.temporary(spark)
-    progress = Progress(work, "migrate_schema", data_dir, run_id)
 
     def migrate(name: str) -> DataFrame:
-        source = read_table(spark, data_dir, name)
-        target = progress.load_once(name, partial(store_keyed, work, name, source))
+        state, source = input_state(spark, data_dir, [name]), read_table(spark, data_dir, name)
+        target = load_once(work.table(name), state, partial(store_keyed, work, name, source))
         return reconcile(source, target.read(), PRIMARY_KEYS[name])
 
     comparisons = concurrently(spark, [partial(migrate, name) for name in tables])

@@ -1,6 +1,6 @@
 """One entry point that fills a work schema from all sources, and resumes after a stop."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,63 +9,60 @@ from pyspark.sql import functions as F
 from chartmill.jobs import job
 from chartmill.operators.frames import stack
 from chartmill.operators.joins import parents_with_children
-from chartmill.plans.fhir import load_documents
+from chartmill.plans.fhir import fhir_load_and_update
 from chartmill.plans.household_survey import survey_xport_repair_load
-from chartmill.plans.migration import PATIENT_KEY, store_keyed
-from chartmill.plans.public_health import COUNTY, SURVEILLANCE, load_clean_files
+from chartmill.plans.migration import PATIENT_KEY, migrate_patients_from_query, store_keyed
+from chartmill.plans.public_health import county_csv_load, surveillance_tsv_load
 from chartmill.plans.subsetting import FIRST_RECENT_YEAR, admitted_since
-from chartmill.plans.wide import widen
+from chartmill.plans.wide import wide_table_build
 from chartmill.session import concurrently
-from chartmill.sources.landing import read_table
-from chartmill.warehouse import Progress, WorkSchema
+from chartmill.sources.landing import input_state, read_table
+from chartmill.warehouse import WorkSchema, load_once
 
-# The loads of a stage run side by side, and may read the tables of earlier stages.
+
+def _recent_encounters(spark: SparkSession, data_dir: str, work: WorkSchema) -> None:
+    recent = admitted_since(read_table(spark, data_dir, "encounters"), FIRST_RECENT_YEAR)
+    store_keyed(work, "recent_encounters", recent, like="encounters")
+
+
+def _recent_patients(spark: SparkSession, data_dir: str, work: WorkSchema) -> None:
+    patients, recent = read_table(spark, data_dir, "patients"), work.table("recent_encounters").read()
+    store_keyed(work, "recent_patients", parents_with_children(patients, recent, PATIENT_KEY), like="patients")
+
+
+# Each target with the job that writes it and the inputs that it depends on. The loads of a stage run
+# side by side, and may read the tables of earlier stages.
 STAGES = (
-    ("patients", "recent_encounters", "county", "surveillance", "survey", "fhir"),
-    ("recent_patients", "wide"),
+    {
+        "patients": (migrate_patients_from_query, ["patients"]),
+        "recent_encounters": (_recent_encounters, ["encounters"]),
+        "wide": (wide_table_build, ["patients", "encounters"]),
+        "county": (county_csv_load, ["county_lines"]),
+        "surveillance": (surveillance_tsv_load, ["surveillance_lines"]),
+        "survey": (survey_xport_repair_load, ["survey_files"]),
+        "fhir": (fhir_load_and_update, ["fhir_files"]),
+    },
+    {"recent_patients": (_recent_patients, ["patients", "encounters"])},
 )
 TARGETS = tuple(target for stage in STAGES for target in stage)
 
 
 @job
 def full_reload(
-    spark: SparkSession,
-    data_dir: str,
-    work: WorkSchema | None = None,
-    *,
-    targets: Sequence[str] = TARGETS,
-    run_id: str = "initial",
+    spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, targets: Sequence[str] = TARGETS
 ) -> DataFrame:
     """Run all migrations and file loads, and count the rows of each stored table.
 
-    Loads that an earlier call with the same ``run_id`` finished are skipped. Rejected files are
-    listed in the tables ``*_rejected_files``, and ``work.drop()`` removes everything again.
+    A load that an earlier call finished is skipped, unless its inputs have changed. Rejected files
+    are listed in the tables ``*_rejected_files``, and ``work.drop()`` removes the schema again.
     """
     work = work or WorkSchema.temporary(spark)
-    source = partial(read_table, spark, data_dir)
-
-    def recent_encounters() -> None:
-        store_keyed(work, "recent_encounters", admitted_since(source("encounters"), FIRST_RECENT_YEAR), "encounters")
-
-    def recent_patients() -> None:
-        seen = parents_with_children(work.table("patients").read(), work.table("recent_encounters").read(), PATIENT_KEY)
-        store_keyed(work, "recent_patients", seen, "patients")
-
-    loads = {
-        "patients": lambda: store_keyed(work, "patients", source("patients")),
-        "recent_encounters": recent_encounters,
-        "county": lambda: load_clean_files(work, data_dir, COUNTY),
-        "surveillance": lambda: load_clean_files(work, data_dir, SURVEILLANCE),
-        "survey": lambda: survey_xport_repair_load(spark, data_dir, work),
-        "fhir": lambda: load_documents(work, data_dir),
-        "recent_patients": recent_patients,
-        "wide": lambda: work.table("wide").replace(
-            widen(work.table("patients").read(), source("encounters"), keep_childless=True)
-        ),
-    }
-    progress = Progress(work, "full_reload", data_dir, run_id)
+
+    def load(name: str, write: Callable, inputs: Sequence[str]) -> None:
+        load_once(work.table(name), input_state(spark, data_dir, inputs), partial(write, spark, data_dir, work))
+
     for stage in STAGES:
-        concurrently(spark, [partial(progress.load_once, name, loads[name]) for name in stage if name in targets])
+        concurrently(spark, [partial(load, name, *stage[name]) for name in stage if name in targets])
     return stack({name: work.table(name).read().agg(F.count("*").alias("n_rows")) for name in targets}, "target")
 
 

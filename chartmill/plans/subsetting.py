@@ -1,5 +1,6 @@
 """Smaller copies of the hospital's schema in which the keys still resolve."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -16,7 +17,9 @@ from chartmill.operators.subsets import closed_subset, sample_tier
 from chartmill.plans.migration import PATIENT_KEY, store_keyed
 from chartmill.session import concurrently
 from chartmill.sources.landing import read_table, read_tables
-from chartmill.warehouse import WorkSchema, logging_violation
+from chartmill.warehouse import ConstraintViolation, WorkSchema
+
+log = logging.getLogger(__name__)
 
 FIRST_RECENT_YEAR = 2010
 
@@ -33,8 +36,10 @@ def _store_recent(work: WorkSchema, data_dir: str, names: Sequence[str], since:
         return store_keyed(work, f"recent_{name}", rows, like=name).read()
 
     def declare(link: ForeignKey) -> None:
-        with logging_violation():
+        try:
             work.table(f"recent_{link.child}").add_foreign_key([link.column], work.table(f"recent_{link.parent}"))
+        except ConstraintViolation as violation:
+            log.warning("not declared: %s", violation)
 
     recent = DateRange.since_year(since).covers("admit_date")
     stored = closed_subset(read_tables(work.spark, data_dir, names), FOREIGN_KEYS, "encounters", recent, store)

@@ -4,12 +4,14 @@ Each table lies there as ``<name>.parquet``, a file or a folder. Deliveries of r
 as such a table too, or simply as a folder ``<name>`` of the files themselves; both read the same.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.filesystem import exists
+from chartmill.filesystem import exists, fingerprint
+from chartmill.session import concurrently
 from chartmill.sources.files import read_lines, read_whole_files
 
 
@@ -24,14 +26,20 @@ def raw_folder(spark: SparkSession, data_dir: str, name: str) -> str | None:
     return folder if not exists(spark, table_path(data_dir, name)) and exists(spark, folder) else None
 
 
+def input_state(spark: SparkSession, data_dir: str, names: Sequence[str]) -> list[str]:
+    """Fingerprints that tell whether the named inputs are still what they were."""
+    return [fingerprint(spark, raw_folder(spark, data_dir, name) or table_path(data_dir, name)) for name in names]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
     """Several input tables by name."""
-    return {name: read_table(spark, data_dir, name) for name in names}
+    tables = concurrently(spark, [partial(read_table, spark, data_dir, name) for name in names])
+    return dict(zip(names, tables, strict=True))
 
 
 def read_delivered_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,17 +1,8 @@
 """Catalog tables with keys, date partitions and replacement that an interruption cannot spoil."""
 
 from chartmill.warehouse.layout import Layout, Partitioning
-from chartmill.warehouse.progress import Progress
-from chartmill.warehouse.schema import WorkSchema, logging_violation
+from chartmill.warehouse.progress import load_once
+from chartmill.warehouse.schema import WorkSchema
 from chartmill.warehouse.table import ConstraintViolation, Table, TableExists
 
-__all__ = [
-    "ConstraintViolation",
-    "Layout",
-    "Partitioning",
-    "Progress",
-    "Table",
-    "TableExists",
-    "WorkSchema",
-    "logging_violation",
-]
+__all__ = ["ConstraintViolation", "Layout", "Partitioning", "Table", "TableExists", "WorkSchema", "load_once"]

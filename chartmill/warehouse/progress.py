@@ -1,42 +1,33 @@
 """A durable record of finished loads, so that a stopped job resumes instead of starting over."""
 
-import hashlib
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from chartmill.filesystem import child_names, is_complete, read_note, write_note
-from chartmill.warehouse.schema import WorkSchema
 from chartmill.warehouse.table import Table
 
 log = logging.getLogger(__name__)
 
 
-class Progress:
-    """The loads that one run has finished. ``identity`` says which run: its job, its input, its date.
+def load_once(table: Table, inputs: Sequence[str], load: Callable[[], object]) -> Table:
+    """Call ``load``, which must replace the table, unless it has finished before on the same ``inputs``.
 
-    The record is a file beside the tables, so it also serves a session whose catalog is empty.
+    A load counts as finished only once a note says so. The note is a file beside the table and holds
+    its definition, so it also serves a new session whose catalog is empty.
     """
-
-    def __init__(self, work: WorkSchema, *identity: str):
-        self._work = work
-        digest = hashlib.sha256(json.dumps([work.name, *map(str, identity)]).encode()).hexdigest()[:16]
-        self._folder = f"{work.folder}/_progress/{digest}"
-
-    def load_once(self, name: str, load: Callable[[], object]) -> Table:
-        """Call ``load``, which must replace the named table, unless this run has finished it before."""
-        spark, table = self._work.spark, self._work.table(name)
-        folder = f"{self._folder}/{name}"
-        notes = [note for note in child_names(spark, folder) if note.endswith(".json")]
-        record = json.loads(read_note(spark, f"{folder}/{notes[-1]}")) if notes else None
-
-        if record and is_complete(spark, record["location"]):
-            log.info("%s was loaded before the restart", name)
-            if not table.exists() or table.location() != record["location"]:
-                table.restore(record["definition"])
-            return table
-
-        load()
-        record = {"location": table.location(), "definition": table.definition()}
-        write_note(spark, f"{folder}/{len(notes):05d}.json", json.dumps(record))
+    inputs = [table.full_name, *inputs]
+    spark, folder = table.spark, f"{table.folder}/_loads"
+    notes = [name for name in child_names(spark, folder) if name.endswith(".json")]
+    last = json.loads(read_note(spark, f"{folder}/{notes[-1]}")) if notes else None
+
+    if last and last["inputs"] == inputs and is_complete(spark, last["location"]):
+        log.info("%s is up to date", table.name)
+        if not table.exists() or table.location() != last["location"]:
+            table.restore(last["definition"])
         return table
+
+    load()
+    note = {"inputs": inputs, "location": table.location(), "definition": table.definition()}
+    write_note(spark, f"{folder}/{len(notes):06d}.json", json.dumps(note))
+    return table

@@ -2,8 +2,6 @@
 
 import atexit
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +9,7 @@ from pyspark.sql import functions as F
 from chartmill.filesystem import qualified, unique_name
 from chartmill.operators.frames import quoted
 from chartmill.scratch import scratch_folder
-from chartmill.warehouse.table import ConstraintViolation, Table, sql_text
+from chartmill.warehouse.table import Table, sql_text
 
 log = logging.getLogger(__name__)
 
@@ -67,12 +65,3 @@ class WorkSchema:
     def _drop_unless_stopped(self) -> None:
         if SparkSession.getActiveSession():
             self.drop()
-
-
-@contextmanager
-def logging_violation() -> Iterator[None]:
-    """Log a violated key instead of failing, for jobs that declare a key only if it holds."""
-    try:
-        yield
-    except ConstraintViolation as violation:
-        log.warning("not declared: %s", violation)

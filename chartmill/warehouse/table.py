@@ -85,9 +85,11 @@ class Table:
         """The statement that would declare this table over its present folder."""
         return self.spark.sql(f"SHOW CREATE TABLE {self.full_name}").first()[0]
 
-    def layout(self) -> Layout:
+    def layout(self, *, for_writing: bool = False) -> Layout:
         """The table's layout. A partition swap that was interrupted is completed first."""
         properties = self.properties()
+        if for_writing and _READ_ONLY in properties:
+            raise PermissionError(f"{self.full_name} is attached read-only")
         layout = Layout.from_properties(properties)
         if _PENDING_SWAP in properties:
             self._swap_partitions(layout.partitioning, **json.loads(properties[_PENDING_SWAP]))
@@ -179,7 +181,7 @@ class Table:
 
         A null, repeated or already stored primary key rejects the load before anything is written.
         """
-        layout, stored = self._writable_layout(), self.read()
+        layout, stored = self.layout(for_writing=True), self.read()
         if by_name:
             if unknown := set(rows.columns) - set(stored.columns):
                 raise ValueError(f"{self.name} has no columns {sorted(unknown)}")
@@ -205,7 +207,7 @@ class Table:
         With ``touching``, only the partitions that its rows belong to are read and written; what
         ``change`` returns for other partitions is ignored. ``change`` must keep the key unique.
         """
-        layout = self._writable_layout()
+        layout = self.layout(for_writing=True)
         if not layout.partitioning:
             stored = self.read()
             folder = self._write(change(stored).to(stored.schema), layout)
@@ -219,7 +221,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, values: Collection) -> "Table":
         """Replace every partition that the rows belong to, and drop those of ``values`` that get no row."""
-        layout = self._writable_layout()
+        layout = self.layout(for_writing=True)
         folder = self._write(rows.to(self.read().schema), layout)
         swap = {"version": folder.name, "emptied": sorted(set(map(str, values)) - self._partitions_in(folder.path))}
         self._alter(f"SET TBLPROPERTIES ({_assignments({_PENDING_SWAP: json.dumps(swap)})})")
@@ -266,11 +268,6 @@ class Table:
     def _check_primary_key(self, rows: DataFrame, key: Sequence[str]) -> None:
         _require_none(key_violations(rows, key), f"the primary key of {self.name}")
 
-    def _writable_layout(self) -> Layout:
-        if _READ_ONLY in self.properties():
-            raise PermissionError(f"{self.full_name} is attached read-only")
-        return self.layout()
-
     # Files and catalog entries
 
     def _new_version(self) -> NewFolder:

@@ -125,15 +125,17 @@ def test_a_crashed_reload_resumes_even_with_an_empty_catalog(spark, odd, work, m
     assert restarted.table("patients").layout().primary_key == ("patient_id",)
 
 
-def test_a_migration_is_redone_for_a_new_run_or_after_its_schema_was_removed(sample, work):
-    def migrate(schema, run_id):
-        (row,) = sample.run(migration.migrate_schema, schema, tables=["departments"], run_id=run_id).collect()
-        assert row.target_rows == row.source_rows > 0
-        return schema.table("departments").location()
-
-    assert migrate(work, "monday") == migrate(work, "monday") != migrate(work, "tuesday")
+def test_a_migration_is_redone_only_for_a_changed_source_or_lost_files(spark, work, tmp_path):
+    def migrate(schema):
+        (row,) = migration.migrate_schema(spark, str(tmp_path), schema, tables=["patients"]).collect()
+        return row.target_rows, schema.table("patients").location()
+
+    write_tables(tmp_path, {"patients": PATIENTS})
+    assert migrate(work) == migrate(work)
+    write_tables(tmp_path, {"patients": PATIENTS[:2]})
+    assert migrate(work)[0] == 2
     work.drop()
-    migrate(WorkSchema(sample.spark, work.name, work.folder), "monday")
+    assert migrate(WorkSchema(spark, work.name, work.folder))[0] == 2
 
 
 def test_the_command_line_lists_every_job(capsys):
