@@ -17,6 +17,8 @@ from chartmill.operators.json_paths import Steps
 cloudpickle.register_pickle_by_value(json_paths)
 
 MAX_PATHS = 10_000
+# Catalogs and file systems limit the length of a name.
+MAX_NAME_LENGTH = 100
 
 
 def _count_paths(texts: DataFrame, spell: Callable, type_of: Callable) -> DataFrame:
@@ -81,7 +83,7 @@ def _discover(texts: DataFrame) -> _Shape:
 def _free_name(keys: Collection[str], taken: Collection[str]) -> str:
     """A snake-case name for the keys, numbered if it is taken."""
     words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", "_".join(keys)).lower()
-    name = base = re.sub(r"[^a-z0-9]+", "_", words).strip("_") or "item"
+    name = base = re.sub(r"[^a-z0-9]+", "_", words).strip("_")[:MAX_NAME_LENGTH] or "item"
     number = 1
     while name in taken:
         number += 1

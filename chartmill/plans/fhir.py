@@ -27,11 +27,12 @@ from chartmill.sources.documents import only_documents, parse_documents
 from chartmill.sources.exports import ExportFolder
 from chartmill.sources.files import read_lines
 from chartmill.sources.landing import read_delivered_json
-from chartmill.warehouse import Layout, Table, WorkSchema
+from chartmill.warehouse import Layout, WorkSchema
 
 # Of several documents with one id, the last in this order is current.
 VERSION_ORDER = ["version", "file_id"]
 FILE_VERDICT = ["file_id", "file_name", "reason"]
+NOT_A_DOCUMENT = "not_a_document"
 
 
 def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_reason(parsed: DataFrame, *further_faults: Column) -> DataFrame:
     """The parsed files with ``reason``, which is null for a document without any of the further faults."""
-    no_document = F.when(F.col("document").isNull(), "not_a_document")
+    no_document = F.when(F.col("document").isNull(), NOT_A_DOCUMENT)
     return parsed.withColumn("reason", F.coalesce(no_document, *further_faults))
 
 
@@ -104,17 +105,16 @@ def fhir_compact_export(
     work = work or WorkSchema.temporary(spark)
     folder = folder or scratch_folder(spark, "export").path
     plain, loader = (ExportFolder(spark, f"{folder}/{form}").next_edition() for form in ("plain", "loader"))
-    parsed = parse_files(read_files(spark, data_dir))
-    one_line = only_documents(parsed).select("file_id", "file_name", _compact())
-    concurrently(
-        spark,
-        [
-            partial(json_files.write_json_lines, one_line, plain, "data"),
-            partial(json_files.write_loader_lines, one_line, loader),
-            partial(work.report, "fhir_rejected_files", problem_files(with_reason(parsed))),
-        ],
-    )
+    files = read_files(spark, data_dir)
+    one_line = only_documents(parse_files(files)).select("file_id", "file_name", _compact())
+    json_files.write_json_lines(one_line, plain, "data")
+
+    # The second form and the report follow from the first, so the source is parsed only once.
     exported = json_files.read_json_lines(spark, plain, "compact", one_line.drop("data").schema)
+    left_out = files.join(exported, "file_id", "left_anti").withColumn("reason", F.lit(NOT_A_DOCUMENT))
+    report = partial(work.report, "fhir_rejected_files", problem_files(left_out))
+    concurrently(spark, [partial(json_files.write_loader_lines, exported, loader), report])
+
     resource_id = fhir.resource_id(F.col("document"))
     described = parse_documents(exported, F.col("compact")).withColumn("resource_id", resource_id)
     escaped = json_files.read_loader_fields(spark, loader, ["file_id", "file_name", "loader_line"])
@@ -123,6 +123,7 @@ def fhir_compact_export(
 
 
 def _with_first_identifier(stored: DataFrame) -> DataFrame:
+    """Set ``id`` and ``system``, as JSON text, from each row's own document, so that no join is needed."""
     first = value_at(F.col("document"), "$.identifier[0]")
     fields = {"id": "$.value", "system": "$.system"}
     values = {
@@ -131,9 +132,10 @@ def _with_first_identifier(stored: DataFrame) -> DataFrame:
     return parse_documents(stored, F.col("data")).withColumns(values).drop("document")
 
 
-def load_documents(work: WorkSchema, data_dir: str) -> Table:
-    """Rebuild the table ``fhir``: all documents under serial keys, with their first identifier in columns."""
-    spark = work.spark
+@job
+def fhir_load_and_update(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
+    """Compact the files, load them into ``fhir`` under serial keys, and put each first identifier into columns."""
+    work = work or WorkSchema.temporary(spark)
     parsed = parse_files(read_files(spark, data_dir))
     one_line = only_documents(parsed).select("file_id", "file_name", _compact())
     path = scratch_folder(spark, "loader").path
@@ -143,13 +145,7 @@ def load_documents(work: WorkSchema, data_dir: str) -> Table:
     table = work.table("fhir").drop()
     table.create("fhir_id bigint, file_name string, id string, system string, data string", Layout(["fhir_id"]))
     loaded = table.with_serial_key(json_files.read_loader_lines(spark, path, one_line.schema), ["file_id"])
-    return table.insert(loaded.drop("file_id"), by_name=True).rewrite(_with_first_identifier)
-
-
-@job
-def fhir_load_and_update(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
-    """Compact the files, load them under serial keys, and write each one's first identifier into columns."""
-    return load_documents(work or WorkSchema.temporary(spark), data_dir).read()
+    return table.insert(loaded.drop("file_id"), by_name=True).rewrite(_with_first_identifier).read()
 
 
 @job

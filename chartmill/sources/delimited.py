@@ -80,8 +80,11 @@ def unclean_files(records: DataFrame) -> DataFrame:
 
 def files_with_other_header(lines: DataFrame, header: str) -> DataFrame:
     """Each file that does not start with the header, with the line it starts with instead."""
-    first_lines = lines.groupBy("file_name").agg(F.min(F.when(_is_header(), F.col("line_text"))).alias("line_text"))
-    unexpected = first_lines.where(~F.col("line_text").eqNullSafe(header))
+    first_line = F.when(_is_header(), F.col("line_text"))
+    per_file = lines.groupBy("file_name").agg(
+        F.bool_and(first_line == header).alias("expected"), F.min(first_line).alias("line_text")
+    )
+    unexpected = per_file.where(~F.col("expected").eqNullSafe(True))
     return unexpected.select("file_name", F.lit(1).alias("line_no"), F.lit("header").alias("reason"), "line_text")
 
 

@@ -96,7 +96,8 @@ class RunningTotals(BatchLog):
     """Totals per key, to which each batch adds its own.
 
     A batch writes only its own subtotals. Once ``fold_every`` of them have piled up they are folded
-    into one, so that the cost of rewriting all totals is shared among many batches.
+    into one, so that the cost of rewriting all totals is shared among many batches. The totals of
+    the first ``n`` batches are stored as batch ``-n``, which tells which batches they include.
     """
 
     def __init__(
@@ -109,21 +110,23 @@ class RunningTotals(BatchLog):
 
     def put(self, rows: DataFrame, batch_no: int) -> None:
         """Store a batch's subtotals, one row per key."""
-        # Only earlier batches are folded: Spark has committed them, and will not repeat them.
-        settled = [number for number in map(int, self.table.partitions()) if number < batch_no]
-        if len(settled) >= self._fold_every:
-            self._fold(settled)
+        stored = self._batches()
+        if batch_no < -min(stored, default=0):
+            # Counted already, but Spark saves the state of a repeated batch only if its rows are read.
+            rows.write.save(format="noop", mode="append")
+            return
         super().put(rows, batch_no)
+        if len(stored) >= self._fold_every:
+            self.settle()
 
     def settle(self) -> DataFrame:
-        """After the stream has stopped cleanly, fold the table to one row per key and return it."""
-        self._fold(list(map(int, self.table.partitions())))
-        return self.read()
-
-    def _fold(self, batches: Sequence[int]) -> None:
-        if len(batches) > 1:
+        """Fold the table to one row per key, and return it."""
+        if len(batches := self._batches()) > 1:
             self.table.vacuum()
-            subtotals = self.table.read_partitions(batches)
             combined = (combine(name).alias(name) for name, combine in self._combine.items())
-            totals = subtotals.groupBy(*self._key).agg(*combined)
-            self.table.replace_partitions(totals.withColumn("batch_no", F.lit(max(batches))), batches)
+            totals = self.read().groupBy(*self._key).agg(*combined)
+            self.table.replace_partitions(totals.withColumn("batch_no", F.lit(-1 - max(batches))), batches)
+        return self.read()
+
+    def _batches(self) -> list[int]:
+        return list(map(int, self.table.partitions()))

@@ -95,7 +95,23 @@ def test_running_totals_fold_earlier_batches_and_tolerate_a_repeated_one(spark,
     totals = RunningTotals(work.table("totals"), ["key"], {"n": F.sum}, fold_every=2)
     subtotals = frame(spark, "key string, n bigint", [("a", 1), (None, 10)])
     totals.reset(subtotals)
-    for batch_no in (0, 1, 2, 2, 3):
+    for batch_no in (0, 1, 1, 2, 2, 3):
         totals.put(subtotals, batch_no)
-    assert totals.table.partitions() == {"2", "3"}
+    assert totals.table.partitions() == {"-3", "3"}
     assert bag(totals.settle()) == bag([("a", 4), (None, 40)])
+
+
+def test_a_batch_that_is_repeated_after_it_was_folded_counts_once(spark, work, tmp_path):
+    feed, folder = TABLES["encounter_feed"], tmp_path / "encounter_feed.parquet"
+    folder.mkdir()
+
+    def deliver_and_resume(*parts):
+        for part in parts:
+            pq.write_table(arrow_table(SCHEMAS["encounter_feed"], feed[part::3]), folder / f"{part}.parquet")
+        return encounters.stream_feed_daily_counts(spark, str(tmp_path), work, pace=ONE_FILE_AT_A_TIME)
+
+    deliver_and_resume(0, 1)
+    # Without its commit record, the last batch looks as if the stream had been stopped just before writing it.
+    for record in tmp_path.glob("*/feed_daily_counts/_stream-*/counts/commits/*1*"):
+        record.unlink()
+    assert sum(row.n_messages for row in deliver_and_resume(2).collect()) == len({message[0] for message in feed})
