@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.operators.frames import quoted
 from chartmill.session import shuffle_width
 
 # A key is hot from this share of the rows on, so there are at most a hundred hot keys.
@@ -47,7 +48,7 @@ def join_parent(
         raise ValueError(f"a {how} join cannot be salted on its parent side")
     on = list(on)
     added = [name for name in parent.columns if name not in on] if how in ("inner", "left") else []
-    columns = [*child.columns, *added]
+    columns = [quoted(name) for name in (*child.columns, *added)]
     hot = {} if fits_broadcast(parent) else hot_keys(child if keys_like is None else keys_like, on)
     if not hot:
         return child.join(parent, on, how).select(*columns)

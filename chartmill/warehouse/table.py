@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartmill.filesystem import NewFolder, child_names, qualified
+from chartmill.filesystem import NewFolder, child_names, exists, qualified
 from chartmill.functions.dates import DateRange
 from chartmill.operators.changes import upserted
 from chartmill.operators.frames import latest, quoted
@@ -108,7 +108,7 @@ class Table:
     def read_partitions(self, values: Collection) -> DataFrame:
         """The rows of the named partitions; no others are listed or opened."""
         column = self.layout().partitioning.column
-        return self.spark.table(self.full_name).where(F.col(column).isin(list(values))).drop(column)
+        return self.spark.table(self.full_name).where(F.col(column).isin(*map(str, values))).drop(column)
 
     def read_dates(self, column: str, dates: DateRange) -> DataFrame:
         """The rows dated within a range, from only those partitions that overlap it."""
@@ -277,7 +277,8 @@ class Table:
     def _uses(self, folder: NewFolder) -> bool:
         if not self.exists():
             return False
-        if not (partitioning := self.layout().partitioning):
+        # A streaming file sink lists its partitions in a log of its own, not in the catalog.
+        if not (partitioning := self.layout().partitioning) or exists(self.spark, f"{folder.path}/_spark_metadata"):
             return folder.name in self.location()
         candidates = self._partitions() & self._partitions_in(folder.path)
         return any(folder.name in self.location(_partition_clause(partitioning, value)) for value in candidates)

@@ -98,6 +98,10 @@ COUNTY_FILES = {
         ",,,,,",
     ],
     ("revised.csv", "2020-04-15"): [COUNTY_HEADER, "2020-03-01,Ash,Oz,,5,", "2020-03-07,Ash ,Oz,1,,0"],
+    ("odd years.csv", "2020-04-16"): [
+        COUNTY_HEADER,
+        *(f"{day},Yew,Oz,1,,1" for day in ("0001-01-01", "0202-03-01", "1582-10-10", "9999-12-31")),
+    ],
     ("early.csv", "2020-03-02"): [COUNTY_HEADER, "2020-03-02,Ash,Oz,1,1,1", "2020-02-29,Ash,Oz,1,1,1"],
     ("other header.csv", "2020-03-03"): ['day,,"a,b",d,e,f', "2020-03-03,Fir,Oz,9223372036854775808,1,1"],
     ("broken header.csv", "2020-03-03"): ['da"te', "2020-03-04,Fir,Oz,2,2,2"],

@@ -270,6 +270,11 @@ def test_probable_matches_forgive_slips_but_tell_relatives_apart(spark):
     assert sorted(matches_among(spark, docs)) == [(1, 2), (1, 3), (1, 4), (1, 5)]
 
 
+@pytest.mark.parametrize("source", ["odd", "empty"])
+def test_documents_without_demographics_match_nobody(source, request):
+    assert request.getfixturevalue(source).run(identity.fhir_probable_matches).isEmpty()
+
+
 def test_probable_matches_recover_withheld_identifiers(larger_sample):
     docs = {file["file_id"]: file["doc"] for file in documents(larger_sample)}
     clusters = clusters_of({key: marks(doc) for key, doc in docs.items()})

@@ -116,7 +116,7 @@ def test_a_crashed_reload_resumes_even_with_an_empty_catalog(spark, odd, work, m
         "recent_encounters": 43,
         "recent_patients": 8,
         "wide": 45,
-        "county": 17,
+        "county": 21,
         "surveillance": 7,
         "survey": 37,
         "fhir": 36,

@@ -91,6 +91,12 @@ def test_shuffled_deliveries_with_a_stop_and_a_crash(
     assert not spark.streams.active
 
 
+def test_vacuum_keeps_the_folder_that_a_file_sink_writes_to(sample, work):
+    n_rows = sample.run(encounters.stream_yearly_partition_load, work).count()
+    work.table("wide_stream").vacuum()
+    assert work.table("wide_stream").read().count() == n_rows > 0
+
+
 def test_running_totals_fold_earlier_batches_and_tolerate_a_repeated_one(spark, work):
     totals = RunningTotals(work.table("totals"), ["key"], {"n": F.sum}, fold_every=2)
     subtotals = frame(spark, "key string, n bigint", [("a", 1), (None, 10)])
