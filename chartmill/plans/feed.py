@@ -57,16 +57,22 @@ def store_encounters(work: WorkSchema, data_dir: str) -> Table:
 
 def merge_changes(encounters: Table, changes: DataFrame) -> Table:
     """Apply :func:`winning_changes` to a stored encounter table. Applying them again changes nothing."""
-    return encounters.rewrite(lambda stored: replaced(stored, changes, _new_rows(changes), KEY), touching=changes)
+    touched = encounters.partitions_of(changes)
+    return encounters.rewrite(lambda stored: replaced(stored, changes, _new_rows(changes), KEY), touched)
 
 
 def refresh_wide_years(wide: Table, patients: DataFrame, changes: DataFrame) -> Table:
     """Apply :func:`winning_changes` to the yearly wide table, rewriting only years in which a row differs."""
     incoming = materialize(dated(widen(patients, _new_rows(changes))))
-    # Two columns tell which years hold the changed keys; only those years are then read in full.
-    years = BY_YEAR.values_in(wide.read().join(changes, KEY, "left_semi"))
-    outgoing = wide.read_partitions(years).join(changes, KEY, "left_semi")
-    return wide.rewrite(lambda stored: replaced(stored, changes, incoming, KEY), differing_rows(incoming, outgoing))
+
+    def years_that_differ(new: DataFrame, stored: DataFrame) -> set[str]:
+        return BY_YEAR.values_in(differing_rows(new, stored.join(changes, KEY, "left_semi")))
+
+    # Two columns tell which years gain or lose an encounter. Only the others are compared in full.
+    years = years_that_differ(incoming.select(*KEY, "admit_date"), wide.read())
+    if undecided := BY_YEAR.values_in(incoming) - years:
+        years |= years_that_differ(incoming.where(BY_YEAR.value().isin(*undecided)), wide.read_partitions(undecided))
+    return wide.rewrite(lambda stored: replaced(stored, changes, incoming, KEY), years)
 
 
 @job
@@ -104,7 +110,7 @@ def update_encounters_from_feed(
     encounters = store_encounters(work or WorkSchema.temporary(spark), data_dir)
     messages = read_table(spark, data_dir, "encounter_feed").where(F.col("op") == "U")
     updates = materialize(winning_changes(messages).select(*KEY, *columns))
-    encounters.rewrite(lambda stored: updated(stored, updates, KEY), touching=updates)
+    encounters.rewrite(lambda stored: updated(stored, updates, KEY), encounters.partitions_of(updates))
     matched = updates.select(*KEY, F.lit(True).alias("matched"))
     return encounters.read().join(matched, KEY, "left").fillna({"matched": False})
 

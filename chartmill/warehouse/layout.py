@@ -66,10 +66,10 @@ class Partitioning:
 
         return F.col(self.column).between(partition_of(dates.first), partition_of(dates.last or date.max))
 
-    def values_in(self, rows: DataFrame) -> list[str]:
+    def values_in(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong to, as text."""
         values = rows.select(self.value().cast("string").alias(self.column)).dropna().distinct()
-        return [value for (value,) in values.collect()]
+        return {value for (value,) in values.collect()}
 
 
 @dataclass(frozen=True)

@@ -99,6 +99,11 @@ class Table:
         """The values of the table's partitions, as text."""
         return self._partitions() if self.layout().partitioning else set()
 
+    def partitions_of(self, rows: DataFrame) -> set[str] | None:
+        """The partitions that the rows belong to, or None if the table has none."""
+        partitioning = self.layout().partitioning
+        return partitioning and partitioning.values_in(rows)
+
     def read(self, *, with_partition: bool = False) -> DataFrame:
         """All rows. The derived partition column is left out unless it is asked for."""
         partitioning = self.layout().partitioning
@@ -108,7 +113,7 @@ class Table:
     def read_partitions(self, values: Collection) -> DataFrame:
         """The rows of the named partitions; no others are listed or opened."""
         column = self.layout().partitioning.column
-        return self.spark.table(self.full_name).where(F.col(column).isin(*map(str, values))).drop(column)
+        return self.spark.table(self.full_name).where(F.col(column).isin(list(map(str, values)))).drop(column)
 
     def read_dates(self, column: str, dates: DateRange) -> DataFrame:
         """The rows dated within a range, from only those partitions that overlap it."""
@@ -201,22 +206,22 @@ class Table:
         (highest,) = self.read().agg(F.max(key)).first()
         return with_position(rows, order, key, start=(highest or 0) + 1)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], touching: DataFrame | None = None) -> "Table":
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None = None) -> "Table":
         """Replace the stored rows by ``change(stored rows)``, keeping the table's definition.
 
-        With ``touching``, only the partitions that its rows belong to are read and written; what
-        ``change`` returns for other partitions is ignored. ``change`` must keep the key unique.
+        If ``partitions`` are named, only those are read and written, and what ``change`` returns for
+        others is ignored. ``change`` must keep the key unique.
         """
         layout = self.layout(for_writing=True)
         if not layout.partitioning:
             stored = self.read()
             folder = self._write(change(stored).to(stored.schema), layout)
             self._alter(f"SET LOCATION {sql_text(folder.path)}")
-        elif touching is None:
+        elif partitions is None:
             self.replace_partitions(change(self.read()), self.partitions())
-        elif values := layout.partitioning.values_in(touching):
-            rows = change(self.read_partitions(values))
-            self.replace_partitions(rows.where(layout.partitioning.value().isin(values)), values)
+        elif partitions:
+            rows = change(self.read_partitions(partitions))
+            self.replace_partitions(rows.where(layout.partitioning.value().isin(*partitions)), partitions)
         return self
 
     def replace_partitions(self, rows: DataFrame, values: Collection) -> "Table":
@@ -240,7 +245,7 @@ class Table:
         if not self.exists():
             return self._publish(self._write(newest, layout), newest, layout)
         with materialized(newest) as load:
-            return self.rewrite(lambda stored: upserted(stored, load, key, version), touching=load)
+            return self.rewrite(lambda stored: upserted(stored, load, key, version), self.partitions_of(load))
 
     # Constraints
 

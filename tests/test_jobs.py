@@ -75,6 +75,9 @@ def test_a_refresh_rewrites_only_years_that_change(odd, odd_work):
     assert "2011" not in table.partitions()
     feed.refresh_wide_years(table, patients, changes)
     assert files() == after
+    feed.refresh_wide_years(table, patients, changes.where("encounter_id = 9").fillna({"pulse": 61}))
+    assert [row.pulse for row in table.read_partitions([2009]).collect()] == [61]
+    assert all("admit_year=2009" in path for path in files() ^ after)
 
 
 def test_an_append_stores_each_insert_in_the_table_or_the_quarantine(odd, odd_work):

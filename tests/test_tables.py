@@ -107,7 +107,7 @@ def test_reads_open_only_the_partitions_they_need(work, rows):
 def move_first_row_to_2020(spark, table):
     moved = frame(spark, COLUMNS, [(1, date(2020, 1, 1))])
     touched = moved.union(frame(spark, COLUMNS, ROWS[:2]))
-    table.rewrite(lambda stored: stored.where("id > 2").union(moved), touched)
+    table.rewrite(lambda stored: stored.where("id > 2").union(moved), table.partitions_of(touched))
 
 
 def test_a_rewrite_adds_replaces_and_clears_only_touched_partitions(spark, work, rows):
@@ -141,7 +141,7 @@ def test_an_interrupted_partition_swap_is_completed_by_the_next_reader(
 
 def test_vacuum_keeps_a_folder_that_still_holds_inserted_rows(spark, work, rows):
     table = work.table("t").replace(rows.where("id = 1"), YEARLY).insert(rows.where("id = 4"))
-    table.rewrite(lambda stored: stored, rows.where("id = 1")).vacuum()
+    table.rewrite(lambda stored: stored, ["2013"]).vacuum()
     assert (bag(table.read()), len(versions(table))) == (bag([ROWS[0], ROWS[3]]), 2)
     table.rewrite(lambda stored: stored).vacuum()
     assert (bag(table.read()), len(versions(table))) == (bag([ROWS[0], ROWS[3]]), 1)
