@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.operators.frames import quoted
+from chartmill.operators.sketches import common_values
 from chartmill.session import shuffle_width
 
-# A key is hot from this share of the rows on, so there are at most a hundred hot keys.
+# A key is hot from about this share of the rows on. The sketch lists at most 200, however large the data.
 HOT_SHARE = 0.01
 # Salted pieces are this much smaller than a task, so that it does not matter when a few land together.
 PIECES_PER_TASK = 16
@@ -23,9 +24,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, float]:
     """The share of the rows, by ``xxhash64`` of the key, for each hot key that a sketch finds, null included."""
-    frequent = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(int(1 / HOT_SHARE)))
-    candidates, n_rows = rows.agg(frequent, F.count("*")).first()
-    return {hashed: count / n_rows for hashed, count in candidates if count > max(1, HOT_SHARE * n_rows)}
+    frequent = common_values(rows.select(F.xxhash64(*key).alias("hash")), ["hash"], HOT_SHARE, "bigint")
+    return {found.value: found.est_rows / found.n_rows for found in frequent.collect() if found.est_rows > 1}
 
 
 def join_parent(

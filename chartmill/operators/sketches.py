@@ -1,7 +1,7 @@
 """Approximate table statistics: one scan, and a sketch of fixed size per task and column."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +9,23 @@ from pyspark.sql import functions as F
 from chartmill.functions.numbers import nan_to_null
 from chartmill.operators.frames import quoted
 
+MERGE_GROUPS = 1024
 
-def _per_column(rows: DataFrame, columns: Sequence[str], measures: Callable[[Column], list[Column]]) -> DataFrame:
-    summaries = [F.struct(F.lit(name).alias("column_name"), *measures(F.col(quoted(name)))) for name in columns]
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+
+def _partial_sketches(
+    rows: DataFrame, columns: Sequence[str], measures: Callable[[Column], Mapping[str, Column]]
+) -> DataFrame:
+    """``column_name`` and its measures, in at most ``MERGE_GROUPS`` parts per column for the caller to merge.
+
+    A plain aggregate would send the sketches of a million scan tasks to one reducer.
+    """
+
+    def summary(name: str) -> Column:
+        measured = measures(F.col(quoted(name))).items()
+        return F.struct(F.lit(name).alias("column_name"), *(value.alias(label) for label, value in measured))
+
+    grouped = rows.groupBy(F.spark_partition_id() % MERGE_GROUPS)
+    return grouped.agg(F.array(*map(summary, columns)).alias("summaries")).select(F.inline("summaries"))
 
 
 def distinct_estimates(rows: DataFrame, register_bits: int = 15) -> DataFrame:
@@ -21,31 +34,38 @@ def distinct_estimates(rows: DataFrame, register_bits: int = 15) -> DataFrame:
     The standard error is about ``2 ** (-register_bits / 2)``, which is 0.6% by default.
     """
 
-    def measures(value: Column) -> list[Column]:
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), register_bits)
-        estimate = F.least(F.hll_sketch_estimate(sketch), F.count(value))
-        return [F.count(value).alias("n_present"), estimate.alias("est_distinct")]
+    def measures(value: Column) -> dict[str, Column]:
+        hashed = F.when(value.isNotNull(), F.xxhash64(value))
+        return {"n": F.count(value), "sketch": F.hll_sketch_agg(hashed, register_bits)}
 
-    return _per_column(rows, rows.columns, measures)
+    # An empty table has no sketches, yet each of its columns must be listed.
+    every_column = rows.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(rows.columns)).alias("column_name"), F.lit(0).alias("n")
+    )
+    parts = _partial_sketches(rows, rows.columns, measures).unionByName(every_column, allowMissingColumns=True)
+    estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)), F.sum("n"))
+    return parts.groupBy("column_name").agg(F.sum("n").alias("n_present"), estimate.alias("est_distinct"))
 
 
-def histogram_bounds(
-    rows: DataFrame, columns: Sequence[str], buckets: int = 100, rank_error: float = 0.001
-) -> DataFrame:
+def histogram_bounds(rows: DataFrame, columns: Sequence[str], buckets: int = 100, sketch_size: int = 2000) -> DataFrame:
     """Per numeric column with values, the ``buckets + 1`` bounds of an equal-depth histogram.
 
-    The outer bounds are exact. An inner one is a value whose rank is off by at most ``rank_error`` of the values.
+    The outer bounds are exact. The inner ones are values from a KLL sketch, whose rank is typically
+    within 0.15% of the wanted one at the default size. They may differ from run to run.
     """
-    shares = F.lit([bound_no / buckets for bound_no in range(buckets + 1)])
 
-    def measures(column: Column) -> list[Column]:
+    def measures(column: Column) -> dict[str, Column]:
         value = nan_to_null(column.cast("double"))
-        inner = F.slice(F.percentile_approx(value, shares, math.ceil(1 / rank_error)), 2, buckets - 1)
-        bounds = F.concat(F.array(F.min(value)), inner, F.array(F.max(value)))
-        return [bounds.alias("bounds"), F.count(value).alias("n_values")]
-
-    summaries = _per_column(rows, columns, measures).where(F.col("n_values") > 0)
-    return summaries.select("column_name", F.posexplode("bounds").alias("bound_no", "bound"), "n_values")
+        sketch = F.kll_sketch_agg_double(value, sketch_size)
+        return {"n": F.count(value), "low": F.min(value), "high": F.max(value), "sketch": sketch}
+
+    parts = _partial_sketches(rows, columns, measures).where(F.col("n") > 0)
+    shares = F.lit([bound_no / buckets for bound_no in range(1, buckets)]).cast("array<double>")
+    inner = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", sketch_size), shares)
+    merged = parts.groupBy("column_name").agg(
+        F.concat(F.array(F.min("low")), inner, F.array(F.max("high"))).alias("bounds"), F.sum("n").alias("n_values")
+    )
+    return merged.select("column_name", F.posexplode("bounds").alias("bound_no", "bound"), "n_values")
 
 
 def common_values(rows: DataFrame, columns: Sequence[str], min_share: float, value_type: str) -> DataFrame:
@@ -54,13 +74,15 @@ def common_values(rows: DataFrame, columns: Sequence[str], min_share: float, val
     No such value is missed. Values down to half that share may be listed as well.
     """
     listed = math.ceil(2 / min_share)
-    tracked = 25 * listed
+    tracked = F.lit(10 * listed)
 
-    def measures(column: Column) -> list[Column]:
-        frequent = F.call_function("approx_top_k", column.cast(value_type), F.lit(listed), F.lit(tracked))
-        return [frequent.alias("frequent"), F.count("*").alias("n_rows")]
+    def measures(column: Column) -> dict[str, Column]:
+        counters = F.call_function("approx_top_k_accumulate", column.cast(value_type), tracked)
+        return {"n": F.count("*"), "sketch": counters}
 
-    values = _per_column(rows, columns, measures).select(
-        "column_name", F.inline("frequent").alias("value", "est_rows"), "n_rows"
-    )
+    sketch = F.call_function("approx_top_k_combine", "sketch", tracked)
+    frequent = F.call_function("approx_top_k_estimate", sketch, F.lit(listed))
+    parts = _partial_sketches(rows, columns, measures)
+    merged = parts.groupBy("column_name").agg(frequent.alias("frequent"), F.sum("n").alias("n_rows"))
+    values = merged.select("column_name", F.inline("frequent").alias("value", "est_rows"), "n_rows")
     return values.where(F.col("value").isNotNull() & (F.col("est_rows") >= 0.75 * min_share * F.col("n_rows")))

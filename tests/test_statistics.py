@@ -6,6 +6,7 @@ from collections import Counter
 
 from chartmill import WorkSchema
 from chartmill.model import ENCOUNTER_MEASURES, HOSPITAL_TABLES
+from chartmill.operators import sketches
 from chartmill.operators.subsets import sample_tier
 from chartmill.plans import statistics, subsetting
 from tests.support import bag, records
@@ -56,6 +57,18 @@ def test_every_common_value_is_found_and_no_rare_one(inputs):
         assert row.n_rows == n_rows and abs(row.est_rows - counts[row[:2]]) <= 0.005 * n_rows <= counts[row[:2]]
 
 
+def test_sketches_stay_within_their_bounds_when_many_full_ones_are_merged(spark):
+    n_rows = 3_000_000
+    common = "CASE WHEN id < 30000 THEN -1 WHEN id % 97 = 0 THEN -2 WHEN id % 201 = 0 THEN -3 ELSE id END AS common"
+    rows = spark.range(n_rows, numPartitions=48).selectExpr("id", common)
+    (distinct,) = sketches.distinct_estimates(rows.select("id")).collect()
+    assert abs(distinct.est_distinct - n_rows) <= 0.02 * n_rows
+    bounds = sketches.histogram_bounds(rows, ["id"]).collect()
+    assert all(abs(row.bound - row.bound_no * n_rows / 100) <= 0.005 * n_rows for row in bounds)
+    found = {row.value: row.est_rows for row in sketches.common_values(rows, ["common"], 0.01, "bigint").collect()}
+    assert set(found) == {-1, -2} and abs(found[-1] - 30_000) <= 0.002 * n_rows
+
+
 def test_stored_samples_hold_exactly_their_patients_encounters(inputs):
     work = WorkSchema.temporary(inputs.spark)
     tiers = inputs.run(subsetting.sample_schema_tiers, work, tiers=(2, 10), seed=3).collect()
