@@ -17,7 +17,7 @@ from chartmill.scratch import materialize, materialize_and_measure
 
 # monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1
-_QUANTILE_ERROR = 1e-4
+_QUANTILE_ERROR = 1e-3
 
 
 def sort_rows(rows: DataFrame, columns: Sequence[str], descending: bool = False) -> DataFrame:
@@ -58,13 +58,15 @@ def first_by_key(rows: DataFrame, key: str, limit: int, index: str = "index") ->
     """The ``limit`` rows with the smallest values of a unique integer key, in order and numbered from 0.
 
     ``ORDER BY ... LIMIT`` would send up to ``limit`` rows from every task to a single one. Here a
-    quantile sketch finds a key that at least ``limit`` rows do not exceed, and only those are numbered.
+    quantile sketch finds a key that at least ``limit`` rows do not exceed. Each such pass keeps as
+    little as a few thousandths of the rows, until only about twice the limit are left to be numbered.
     """
-    share = (limit + 1) / max(rows.count(), 1) + 2 * _QUANTILE_ERROR
-    if share < 1:
-        (ceiling,) = rows.approxQuantile(key, [share], _QUANTILE_ERROR)
-        # The sketch rounds keys to doubles. An integer just above its answer can be pushed down to the scan.
+    n_before, n_rows = math.inf, rows.count()
+    while n_before > n_rows > 2 * (limit + 1):
+        (ceiling,) = rows.approxQuantile(key, [(limit + 1) / n_rows + 2 * _QUANTILE_ERROR], _QUANTILE_ERROR)
+        # The sketch holds keys as doubles. An integer just above its answer can be pushed down to the scan.
         rows = rows.where(F.col(key) <= min(math.ceil(math.nextafter(ceiling, math.inf)), 2**63 - 1))
+        n_before, n_rows = n_rows, rows.count()
     return with_position(rows, [key], index, start=0).where(F.col(index) < limit).orderBy(index)
 
 

@@ -28,7 +28,7 @@ def _store_folded(work: WorkSchema, data_dir: str, name: str, found: DataFrame)
         folded[link.child] = redirect(child, duplicates, link.column, link.child_key)
         moved = key_counts(child, [link.column]).toDF(key, f"n_{link.child}")
         summary = summary.join(moved, key, "left").fillna({f"n_{link.child}": 0})
-    writes = [partial(store_keyed, work, f"{table}_folded_{name}", rows, table) for table, rows in folded.items()]
+    writes = [partial(store_keyed, work, f"{table}_folded_{name}", rows) for table, rows in folded.items()]
     concurrently(work.spark, writes)
     return summary.withColumnRenamed("survivor", "survivor_id")
 

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from chartmill.jobs import job
-from chartmill.model import HOSPITAL_TABLES, PRIMARY_KEYS
+from chartmill.model import HOSPITAL_TABLES
 from chartmill.operators.changes import reconcile
 from chartmill.operators.frames import stack
 from chartmill.operators.ordering import first_by_key
@@ -17,9 +17,9 @@ from chartmill.warehouse import Layout, Table, WorkSchema, load_once
 PATIENT_KEY = ["patient_id"]
 
 
-def store_keyed(work: WorkSchema, name: str, rows: DataFrame, like: str | None = None) -> Table:
-    """Replace a work table by the rows, under the primary key of the hospital table that it is named or shaped like."""
-    return work.table(name).replace(rows, Layout([PRIMARY_KEYS[like or name]]))
+def store_keyed(work: WorkSchema, name: str, rows: DataFrame) -> Table:
+    """Replace a work table by the rows, with their first column as its primary key."""
+    return work.table(name).replace(rows, Layout(rows.columns[:1]))
 
 
 @job
@@ -50,7 +50,7 @@ def migrate_patients_by_clone(spark: SparkSession, data_dir: str, work: WorkSche
 def migrate_schema(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, tables: Sequence[str] = HOSPITAL_TABLES
 ) -> DataFrame:
-    """Copy tables under their keys and reconcile each copy with its source.
+    """Copy tables, each keyed by its first column, and reconcile every copy with its source.
 
     A table that an earlier call finished is not copied again, unless its source has changed.
     """
@@ -59,7 +59,7 @@ def migrate_schema(
     def migrate(name: str) -> DataFrame:
         state, source = input_state(spark, data_dir, [name]), read_table(spark, data_dir, name)
         target = load_once(work.table(name), state, partial(store_keyed, work, name, source))
-        return reconcile(source, target.read(), PRIMARY_KEYS[name])
+        return reconcile(source, target.read(), source.columns[0])
 
     comparisons = concurrently(spark, [partial(migrate, name) for name in tables])
     return stack(dict(zip(tables, comparisons, strict=True)), "table_name")

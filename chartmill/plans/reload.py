@@ -22,12 +22,12 @@ from chartmill.warehouse import WorkSchema, load_once
 
 def _recent_encounters(spark: SparkSession, data_dir: str, work: WorkSchema) -> None:
     recent = admitted_since(read_table(spark, data_dir, "encounters"), FIRST_RECENT_YEAR)
-    store_keyed(work, "recent_encounters", recent, like="encounters")
+    store_keyed(work, "recent_encounters", recent)
 
 
 def _recent_patients(spark: SparkSession, data_dir: str, work: WorkSchema) -> None:
     patients, recent = read_table(spark, data_dir, "patients"), work.table("recent_encounters").read()
-    store_keyed(work, "recent_patients", parents_with_children(patients, recent, PATIENT_KEY), like="patients")
+    store_keyed(work, "recent_patients", parents_with_children(patients, recent, PATIENT_KEY))
 
 
 # Each target with the job that writes it and the inputs that it depends on. The loads of a stage run

@@ -33,7 +33,7 @@ def _store_recent(work: WorkSchema, data_dir: str, names: Sequence[str], since:
     """Store the subset as tables ``recent_<name>``, and declare each foreign key that holds in it."""
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        return store_keyed(work, f"recent_{name}", rows, like=name).read()
+        return store_keyed(work, f"recent_{name}", rows).read()
 
     def declare(link: ForeignKey) -> None:
         try:
@@ -69,7 +69,7 @@ def recent_patients_subset(
     work = work or WorkSchema.temporary(spark)
     recent = admitted_since(read_table(spark, data_dir, "encounters"), since)
     patients = parents_with_children(read_table(spark, data_dir, "patients"), recent, PATIENT_KEY)
-    return store_keyed(work, "recent_patients", patients, like="patients").read()
+    return store_keyed(work, "recent_patients", patients).read()
 
 
 @job
@@ -96,15 +96,14 @@ def sample_schema_tiers(
     patients, encounters = (read_table(spark, data_dir, name) for name in ("patients", "encounters"))
     tier = sample_tier("patient_id", tiers, seed)
 
-    # The draw depends on the key alone, so encounters are thinned before they are joined, and each
-    # sample is cut from the next larger one instead of from the source.
-    larger = {"patients": patients, "encounters": encounters}
+    # The draw depends on the key alone. So encounters are thinned before the one join that leaves out
+    # unlisted patients, and each smaller sample is a mere filter of the stored one before it.
+    drawn = tier >= min(tiers)
+    theirs = ENCOUNTER_PATIENT.resolved(encounters.where(drawn), patients.where(drawn))
+    sample = {"patients": patients, "encounters": theirs}
     for k in sorted(tiers):
-        drawn = {name: rows.where(tier >= k) for name, rows in larger.items()}
-        if larger["encounters"] is encounters:
-            drawn["encounters"] = ENCOUNTER_PATIENT.resolved(drawn["encounters"], drawn["patients"])
-        writes = [partial(store_keyed, work, f"{name}_one_in_{k}", rows, name) for name, rows in drawn.items()]
-        larger = {name: table.read() for name, table in zip(drawn, concurrently(spark, writes), strict=True)}
+        writes = [partial(store_keyed, work, f"{name}_one_in_{k}", sample[name].where(tier >= k)) for name in sample]
+        sample = {name: table.read() for name, table in zip(sample, concurrently(spark, writes), strict=True)}
 
     counted = patients.join(key_counts(encounters, PATIENT_KEY), PATIENT_KEY, "left")
     return counted.select("patient_id", tier.alias("tier"), F.coalesce("n_rows", F.lit(0)).alias("n_encounters"))

@@ -1,16 +1,18 @@
 """What the jobs do beyond their result: stored tables, restarts, row order, plans and the command line."""
 
 import re
+from collections.abc import Sequence
 from datetime import date
 
 import pytest
 
 from chartmill import ConstraintViolation, Table, WorkSchema
-from chartmill.cli import main
+from chartmill.cli import main, parse_option
 from chartmill.functions.dates import DateRange
 from chartmill.jobs import all_jobs
 from chartmill.plans import cleanup, cohorts, feed, integrity, migration, reload, subsetting, wide
 from chartmill.sources.landing import read_table
+from chartmill.streaming.runner import Pace
 from tests.odd_tables import ENCOUNTERS, PATIENTS
 from tests.support import bag, plan_of, write_tables
 
@@ -141,6 +143,22 @@ def test_a_migration_is_redone_only_for_a_changed_source_or_lost_files(spark, wo
     assert migrate(WorkSchema(spark, work.name, work.folder))[0] == 2
 
 
+@pytest.mark.parametrize(
+    "text, annotation, value",
+    [
+        ("2013-12-01..2014-01-31", DateRange, DateRange(date(2013, 12, 1), date(2014, 1, 31))),
+        ("2015-01-01..", DateRange, DateRange.since_year(2015)),
+        ("2020-04-01,2020-05-01", Sequence[date], [date(2020, 4, 1), date(2020, 5, 1)]),
+        ("true,false", Sequence[bool], [True, False]),
+        ("1e-9", float, 1e-9),
+        ("007", str | None, "007"),
+        ('{"interval": "5 minutes"}', Pace, Pace(interval="5 minutes")),
+    ],
+)
+def test_options_are_read_by_their_annotation(text, annotation, value):
+    assert parse_option(text, annotation) == value
+
+
 def test_the_command_line_lists_every_job(capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())

@@ -1,6 +1,8 @@
 """The streams give the same tables whatever the order, the batches, the stops and the crashes."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -121,3 +123,21 @@ def test_a_batch_that_is_repeated_after_it_was_folded_counts_once(spark, work, t
     for record in tmp_path.glob("*/feed_daily_counts/_stream-*/counts/commits/*1*"):
         record.unlink()
     assert sum(row.n_messages for row in deliver_and_resume(2).collect()) == len({message[0] for message in feed})
+
+
+def test_a_stream_with_an_interval_picks_up_deliveries_until_it_is_stopped(spark, work, tmp_path):
+    folder = tmp_path / "fhir_files.parquet"
+    folder.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(deliveries.stream_fhir_identifiers, spark, tmp_path, work, pace=Pace(interval="1 second"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            pq.write_table(arrow_table(SCHEMAS["fhir_files"], FHIR_FILES[:1]), tmp_path / "draft")
+            (tmp_path / "draft").rename(folder / "late.parquet")
+            time.sleep(1)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert [row[:3] for row in running.result().collect()] == [("urn:example:mrn", "000000002", 1)]
