@@ -93,15 +93,15 @@ def follow_successors(rows: DataFrame, identity: str, successor: str) -> DataFra
     )
 
     is_open = F.col("status").isNull()
-    walks, n_open = materialize_and_measure(first_hop, F.count_if(is_open))
-    ended, walking, n_open_before = walks.where(~is_open), walks.where(is_open), None
-    while n_open not in (0, n_open_before):
+    worth_another_pass = F.bool_or(is_open) & F.bool_or(~is_open)
+    walks, go_on = materialize_and_measure(first_hop, worth_another_pass)
+    ended, walking = walks.where(~is_open), walks.where(is_open)
+    while go_on:
         ahead = ended.union(walking).toDF("target", "next_target", "next_hops", "next_status")
         doubled = join_parent(walking, ahead, ["target"], spread_by=["node"]).select(
             "node", "next_target", F.col("hops") + F.col("next_hops"), "next_status"
         )
-        n_open_before = n_open
-        walks, n_open = materialize_and_measure(doubled.toDF(*walks.columns), F.count_if(is_open))
+        walks, go_on = materialize_and_measure(doubled.toDF(*walks.columns), worth_another_pass)
         ended, walking = ended.union(walks.where(~is_open)), walks.where(is_open)
 
     cycles = walking.select("node", F.lit("cycle").alias("status"))

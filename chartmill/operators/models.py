@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 _INTERCEPT = "(intercept)"
 _RIDGE = 1e-4
+# Further digits of a learned value depend on the order in which tasks finish.
+DECIMALS = 7
 
 
 def bent_line(name: str, value: Column, knots: Sequence[float]) -> dict[str, Column]:
@@ -42,7 +44,7 @@ class LinearModel:
         if low == high:
             return cls(prior if low is None else low, {})
         fitted = LinearRegression(solver="normal", regParam=_RIDGE).fit(_examples(rows, features, label))
-        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))
+        return cls._from_fit(fitted, features)
 
     @classmethod
     def logistic(cls, rows: DataFrame, features: Mapping[str, Column], label: Column) -> "LinearModel":
@@ -51,7 +53,12 @@ class LinearModel:
         if not (yes and no):
             return cls(math.log((yes + 1) / (no + 1)), {})
         fitted = LogisticRegression(regParam=_RIDGE, maxIter=25, tol=1e-4).fit(_examples(rows, features, label))
-        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))
+        return cls._from_fit(fitted, features)
+
+    @classmethod
+    def _from_fit(cls, fitted, features: Mapping[str, Column]) -> "LinearModel":
+        weights = fitted.coefficients.toArray().round(DECIMALS).tolist()
+        return cls(round(fitted.intercept, DECIMALS), dict(zip(features, weights, strict=True)))
 
     @classmethod
     def from_rows(cls, rows: DataFrame) -> "LinearModel":

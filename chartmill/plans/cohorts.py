@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartmill.functions.dates import DateRange
@@ -102,6 +102,7 @@ def cohort_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size every cohort at once: by year, gender and race, by year, and overall.
 
     Encounters are first reduced to one row per patient and year, which levels out the busiest patients.
+    Counting those rows, or each patient's first one, then gives distinct patients without another shuffle.
     """
     patients, encounters = read_tables(spark, data_dir, ["patients", "encounters"]).values()
     age = within(F.col("age"), *PLAUSIBLE_AGES)
@@ -110,13 +111,14 @@ def cohort_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("age").isNotNull())
         .groupBy("patient_id", F.year("admit_date").alias("admit_year"))
         .agg(F.count("*").alias("visits"), F.sum(age).alias("age_sum"), F.count(age).alias("ages"))
+        .withColumn("is_first", F.col("admit_year") == F.min("admit_year").over(Window.partitionBy("patient_id")))
         .join(patients, "patient_id")
     )
     groups = ["admit_year", "gender", "race"]
     level = F.when(F.grouping("admit_year") == 1, "all").when(F.grouping("gender") == 1, "year").otherwise("detail")
     sums = patient_years.groupingSets([groups, ["admit_year"], []], *groups).agg(
         level.alias("level"),
-        F.count_distinct("patient_id").alias("patients"),
+        F.when(level == "all", F.count_if("is_first")).otherwise(F.count("*")).alias("patients"),
         *(F.sum(name).alias(name) for name in ("visits", "age_sum", "ages")),
     )
     # Grouping sets give no row for an empty input, but the overall row is always due.

@@ -18,7 +18,7 @@ from chartmill.plans.wide import BY_YEAR, dated, store_by_year, widen
 from chartmill.scratch import materialize
 from chartmill.session import concurrently
 from chartmill.sources.landing import read_table, read_tables
-from chartmill.warehouse import Layout, Partitioning, Table, WorkSchema
+from chartmill.warehouse import Layout, Table, WorkSchema
 
 KEY = ["encounter_id"]
 MESSAGE_ORDER = ["changed_at", "message_id"]
@@ -51,8 +51,7 @@ def _inserts(feed: DataFrame) -> DataFrame:
 def store_encounters(work: WorkSchema, data_dir: str) -> Table:
     """Replace the keyed table ``encounters``, in key ranges so that a change rewrites only those it touches."""
     encounters = read_table(work.spark, data_dir, "encounters")
-    layout = Layout(KEY, Partitioning.by_key_range(encounters, "encounter_id"))
-    return work.table("encounters").replace(encounters, layout)
+    return work.table("encounters").replace(encounters, Layout.in_key_ranges(encounters, "encounter_id"))
 
 
 def merge_changes(encounters: Table, changes: DataFrame) -> Table:

@@ -17,7 +17,7 @@ from chartmill.jobs import job
 from chartmill.model import PLAUSIBLE_AGES
 from chartmill.operators.frames import computed_once
 from chartmill.operators.joins import join_parent
-from chartmill.operators.models import LinearModel, bent_line
+from chartmill.operators.models import DECIMALS, LinearModel, bent_line
 from chartmill.scratch import materialize
 from chartmill.sources.landing import read_tables
 from chartmill.warehouse import Table, WorkSchema
@@ -101,7 +101,7 @@ def train_weight(work: WorkSchema, weighed: DataFrame) -> None:
     """Store a linear model of the logarithm of weight, and each patient's usual deviation from it."""
     label, features = F.log("observed_weight"), _weight_features()
     model = LinearModel.least_squares(weighed, features, label, prior=math.log(TYPICAL_WEIGHT))
-    deviation = F.sum(label - model.score(features)) / (F.count("*") + PATIENT_SHRINKAGE)
+    deviation = F.round(F.sum(label - model.score(features)) / (F.count("*") + PATIENT_SHRINKAGE), DECIMALS)
     work.table("weight_patients").replace(weighed.groupBy("patient_id").agg(deviation.alias("deviation")))
     work.table("weight_model").replace(model.to_rows(work.spark))
 

@@ -14,6 +14,7 @@ from chartmill.session import shuffle_width
 
 ROWS_PER_KEY_RANGE = 100_000_000
 MAX_KEY_RANGES = 4096
+MAX_FILES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -44,15 +45,10 @@ class Partitioning:
         return cls(column, source, "date({})")
 
     @classmethod
-    def by_key_range(cls, rows: DataFrame, key: str, rows_per_range: int = ROWS_PER_KEY_RANGE) -> "Partitioning":
-        """Equally wide ranges of a numeric key, fitted to the rows, with an open range at either end.
-
-        Changes mostly concern recent keys, so a merge rewrites few of the ranges.
-        """
-        low, high, n_rows = rows.agg(F.min(key), F.max(key), F.count("*")).first()
-        low, high = float(low or 0), float(high or 0)
-        n_ranges = min(MAX_KEY_RANGES, max(1, math.ceil(n_rows / rows_per_range)))
-        return cls("key_range", key, f"width_bucket({{}}, {low}D, {math.nextafter(high + 1, math.inf)}D, {n_ranges})")
+    def by_range(cls, source: str, column: str, low: float, high: float, n_ranges: int) -> "Partitioning":
+        """Equally wide ranges of a number from ``low`` through ``high``, with an open range at either end."""
+        end = math.nextafter(high + 1, math.inf)
+        return cls(column, source, f"width_bucket({{}}, {float(low)}D, {end}D, {n_ranges})")
 
     def value(self) -> Column:
         """The partition that a row belongs to."""
@@ -84,6 +80,18 @@ class Layout:
     partitioning: Partitioning | None = None
     cluster_by: Sequence[str] = ()
 
+    @classmethod
+    def in_key_ranges(cls, rows: DataFrame, key: str, rows_per_range: int = ROWS_PER_KEY_RANGE) -> "Layout":
+        """A numeric primary key, with partitions that are ranges of it fitted to the rows.
+
+        Changes mostly concern recent keys, so a merge rewrites few of the ranges. Beyond a few
+        ranges the rows are also clustered by the key, or every task would write a file for each.
+        """
+        low, high, n_rows = rows.agg(F.min(key), F.max(key), F.count("*")).first()
+        n_ranges = min(MAX_KEY_RANGES, max(1, math.ceil(n_rows / rows_per_range)))
+        ranges = Partitioning.by_range(key, "key_range", low or 0, high or 0, n_ranges)
+        return cls((key,), ranges, (key,) if n_ranges > MAX_FILES_PER_TASK else ())
+
     def properties(self) -> dict[str, str]:
         """The layout as table properties."""
         properties = {"primary_key": ",".join(self.primary_key), "cluster_by": ",".join(self.cluster_by)}

@@ -6,15 +6,15 @@ from datetime import date
 
 import pytest
 
-from chartmill import ConstraintViolation, Table, WorkSchema
+from chartmill import ConstraintViolation, Layout, Table, WorkSchema
 from chartmill.cli import main, parse_option
 from chartmill.functions.dates import DateRange
 from chartmill.jobs import all_jobs
-from chartmill.plans import cleanup, cohorts, feed, integrity, migration, reload, subsetting, wide
+from chartmill.plans import cleanup, cohorts, feed, feed_sql, integrity, migration, reload, subsetting, wide
 from chartmill.sources.landing import read_table
 from chartmill.streaming.runner import Pace
 from tests.odd_tables import ENCOUNTERS, PATIENTS
-from tests.support import bag, plan_of, write_tables
+from tests.support import bag, plan_of, run_sql, write_tables
 
 
 @pytest.fixture
@@ -82,6 +82,16 @@ def test_a_refresh_rewrites_only_years_that_change(odd, odd_work):
     assert all("admit_year=2009" in path for path in files() ^ after)
 
 
+def test_a_merge_into_many_key_ranges_writes_few_files_and_spares_untouched_ranges(sample, work):
+    unordered = sample.run(read_table, "encounters").repartition(8)
+    table = work.table("encounters").replace(unordered, Layout.in_key_ranges(unordered, "encounter_id", 75))
+    before = set(table.read().inputFiles())
+    assert len(before) < len(table.partitions()) + 8
+    feed.merge_changes(table, feed.winning_changes(sample.run(read_table, "encounter_feed")))
+    assert bag(table.read()) == bag(run_sql(sample.data_dir, feed_sql.MERGED_ENCOUNTERS)[1])
+    assert before & set(table.read().inputFiles())
+
+
 def test_an_append_stores_each_insert_in_the_table_or_the_quarantine(odd, odd_work):
     outcomes = odd.run(feed.keyed_append_with_quarantine, odd_work).collect()
     before, after = bag(odd.run(read_table, "encounters")), bag(odd_work.table("encounters").read())

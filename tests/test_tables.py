@@ -166,7 +166,7 @@ def test_serial_keys_continue_over_an_empty_load(spark, work):
 
 def test_key_ranges_are_few_however_sparse_the_keys(spark):
     keys = frame(spark, "id bigint", [(n**9,) for n in range(-100, 100)])
-    ranges = Partitioning.by_key_range(keys, "id", rows_per_range=50)
+    ranges = Layout.in_key_ranges(keys, "id", rows_per_range=50).partitioning
     assert sorted(ranges.values_in(keys)) == ["1", "2", "3", "4"]
     assert sorted(ranges.values_in(frame(spark, "id bigint", [(-(2**63),), (2**63 - 1,)]))) == ["0", "5"]
 
