@@ -42,65 +42,87 @@ def _assigned(assignments: Sequence[str]) -> dict[str, str]:
     return dict(assignment.partition("=")[::2] for assignment in assignments)
 
 
-def _options(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
-    accepted = {name: p for name, p in inspect.signature(job).parameters.items() if p.kind is p.KEYWORD_ONLY}
-    given = _assigned(assignments)
-    if unknown := sorted(set(given) - set(accepted)):
-        raise ValueError(f"{job.__name__} has no option {', '.join(unknown)}; it takes {', '.join(accepted) or 'none'}")
-    return {name: parse_option(text, accepted[name].annotation) for name, text in given.items()}
+def _parameters(job: Callable) -> dict[str, inspect.Parameter]:
+    return {name: p for name, p in inspect.signature(job).parameters.items() if p.kind is p.KEYWORD_ONLY}
 
 
-def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
+def _session(given: argparse.Namespace) -> SparkSession:
+    catalog = embedded_metastore(given.metastore) if given.metastore else {}
+    return build_session(given.master, catalog | _assigned(given.conf))
+
+
+def _work(given: argparse.Namespace) -> WorkSchema:
+    return WorkSchema(_session(given), given.schema, given.work_dir)
+
+
+def _list(_: argparse.Namespace) -> None:
+    for name, job in all_jobs().items():
+        print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _describe(given: argparse.Namespace) -> None:
+    job = all_jobs()[given.job]
+    print(inspect.getdoc(job), end="\n\n")
+    for name, parameter in _parameters(job).items():
+        print(f"--option {name}=...  (default {parameter.default!r})")
+
+
+def _run(given: argparse.Namespace) -> None:
+    job, assigned = all_jobs()[given.job], _assigned(given.option)
+    accepted = _parameters(job)
+    if unknown := sorted(set(assigned) - set(accepted)):
+        raise SystemExit(f"{given.job} has no option {', '.join(unknown)}; it takes {', '.join(accepted) or 'none'}")
+    options = {name: parse_option(text, accepted[name].annotation) for name, text in assigned.items()}
+    if given.work_dir and "work" in inspect.signature(job).parameters:
+        options["work"] = _work(given)
+    result = job(_session(given), given.data, **options)
+    if given.output:
+        result.write.parquet(given.output)
+    else:
+        result.show(truncate=40)
+
+
+def _unused(given: argparse.Namespace) -> None:
+    for folder in _work(given).unused_folders():
+        print(folder)
+
+
+def _drop(given: argparse.Namespace) -> None:
+    _work(given).drop()
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("chartmill", description="Migrate, load and profile health records on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name and describe every job")
-    run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=job_names, metavar="JOB")
+    commands = parser.add_subparsers(required=True)
+
+    def command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=summary)
+        subparser.set_defaults(action=action)
+        return subparser
+
+    command("list", _list, "name every job, with one line on what it does")
+    describe = command("describe", _describe, "explain one job and its options")
+    run = command("run", _run, "run one job")
+    unused = command("unused", _unused, "list the folders that a work schema's tables no longer use")
+    drop = command("drop", _drop, "remove a work schema and its tables from the catalog")
+
+    for subparser in (describe, run):
+        subparser.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="the folder that holds the input tables")
-    run.add_argument("--work-dir", help="a shared folder to keep the job's tables in; temporary if left out")
-    run.add_argument("--schema", default="work", help="the catalog schema of those tables")
     run.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     run.add_argument("--output", help="a new folder for the result as Parquet; without it, the first rows are shown")
-    drop = commands.add_parser("drop", help="remove a work schema and its tables from the catalog")
-    drop.add_argument("--schema", required=True)
-    drop.add_argument("--work-dir", required=True)
-    for command in (run, drop):
-        command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
-        command.add_argument("--metastore", help="without a cluster's catalog, a local folder to keep one in")
+    for subparser in (run, unused, drop):
+        subparser.add_argument("--work-dir", required=subparser is not run, help="the shared folder of the work tables")
+        subparser.add_argument("--schema", default="work", required=subparser is drop, help="their catalog schema")
+        subparser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+        subparser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+        subparser.add_argument("--metastore", help="without a cluster's catalog, a local folder to keep one in")
     return parser
 
 
-def _session(given: argparse.Namespace) -> SparkSession:
-    catalog = embedded_metastore(given.metastore) if given.metastore else {}
-    return build_session(given.master, catalog | _assigned(given.conf))
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command line."""
-    jobs = all_jobs()
-    parser = _parser(list(jobs))
-    given = parser.parse_args(arguments)
-    if given.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
-        return
-    if given.command == "drop":
-        WorkSchema(_session(given), given.schema, given.work_dir).drop()
-        return
-
-    job = jobs[given.job]
-    try:
-        options = _options(job, given.option)
-    except (TypeError, ValueError) as error:
-        parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("chartmill").setLevel(logging.INFO)
-    spark = _session(given)
-    if given.work_dir and "work" in inspect.signature(job).parameters:
-        options["work"] = WorkSchema(spark, given.schema, given.work_dir)
-    result = job(spark, given.data, **options)
-    if given.output:
-        result.write.parquet(given.output)
-    else:
-        result.show(truncate=40)
+    given = _parser().parse_args(arguments)
+    given.action(given)

@@ -30,7 +30,10 @@ def cohort(wide: DataFrame, gender: str) -> DataFrame:
 def cohort_males_2014(
     spark: SparkSession, data_dir: str, *, gender: str = "M", dates: DateRange = COHORT_DATES
 ) -> DataFrame:
-    """Patients of one gender with a known age, admitted within the dates, straight from the source tables."""
+    """Patients of one gender with a known age, admitted within the dates, straight from the source tables.
+
+    The result has one wide row per encounter, newest first. Gender is compared exactly.
+    """
     patients, encounters = read_tables(spark, data_dir, ["patients", "encounters"]).values()
     return cohort(widen(patients, encounters.where(dates.covers("admit_date"))), gender)
 
@@ -82,7 +85,11 @@ def read_one_partition(
 
 @job
 def partition_share_2014(spark: SparkSession, data_dir: str, *, year: int = COHORT_YEAR) -> DataFrame:
-    """Report which share of the partitioned wide table's rows one year holds, in one pass over two columns."""
+    """Report which share of the partitioned wide table's rows one year holds, in one pass over two columns.
+
+    The rows are the dated encounters of listed patients. They are counted from the source, so the table need
+    not exist.
+    """
     patients, encounters = read_tables(spark, data_dir, ["patients", "encounters"]).values()
     admissions = dated(encounters).select("encounter_id", "patient_id", "admit_date")
     return share(ENCOUNTER_PATIENT.resolved(admissions, patients), DateRange.year(year).covers("admit_date"))
@@ -90,7 +97,10 @@ def partition_share_2014(spark: SparkSession, data_dir: str, *, year: int = COHO
 
 @job
 def wide_rows_in_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number all wide rows by admission date in both directions, with null as the greatest date."""
+    """Number all wide rows by admission date in both directions, with null as the greatest date.
+
+    In both ``oldest_first`` and ``newest_first``, rows of one date go by patient and then by encounter.
+    """
     rows = wide_rows(spark, data_dir).select("patient_id", "encounter_id", "admit_date")
     numbered = with_position(rows, list(map(F.asc_nulls_last, DATE_ORDER)), "oldest_first")
     both_ways = with_reversed_position(numbered, "admit_date", "oldest_first", "newest_first")
@@ -136,7 +146,10 @@ def cohort_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def patient_encounter_summary(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
-    """Store one row per patient: how often, when and where they were seen, and their latest weight."""
+    """Store one row per patient: how often, when and where they were seen, and their latest weight.
+
+    Undated encounters are counted, but only dated ones can be the first or the last.
+    """
     work = work or WorkSchema.temporary(spark)
     patients, encounters = read_tables(spark, data_dir, ["patients", "encounters"]).values()
     visit = F.when(F.col("admit_date").isNotNull(), F.struct("admit_date", "encounter_id", "weight"))
@@ -160,7 +173,11 @@ def patient_encounter_summary(spark: SparkSession, data_dir: str, work: WorkSche
 
 @job
 def readmissions_30_days(spark: SparkSession, data_dir: str, *, days: int = 30) -> DataFrame:
-    """For every finished encounter, find the same patient's next admission after its discharge."""
+    """For every finished encounter, find the same patient's next admission after its discharge.
+
+    Overlapping stays are passed over. The next admission is given however far away it lies, and ``readmitted``
+    tells whether it comes within ``days`` times 24 hours.
+    """
     admitted = read_table(spark, data_dir, "encounters").dropna(subset=["patient_id", "admit_date"])
     finished = admitted.where(F.col("discharge_date") >= F.col("admit_date"))
     followed = next_event(

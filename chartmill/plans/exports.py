@@ -22,7 +22,10 @@ def export(rows: DataFrame, folder: str | None, separator: str, partition_by: st
 
 @job
 def export_patients_csv(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
-    """Export the whole patient table as CSV."""
+    """Export the whole patient table as CSV.
+
+    Null, empty text, outer spaces and line breaks all survive.
+    """
     return export(read_table(spark, data_dir, "patients"), folder, ",")
 
 

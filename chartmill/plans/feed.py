@@ -76,21 +76,32 @@ def refresh_wide_years(wide: Table, patients: DataFrame, changes: DataFrame) ->
 
 @job
 def append_batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide for each delivered batch whether inserting it, all or nothing, would succeed."""
+    """Decide for each delivered batch whether inserting it, all or nothing, would succeed.
+
+    Each batch is judged alone against the encounters, and nothing is stored. It fails on a null key, a key that
+    is stored already, or a key that it holds twice.
+    """
     encounters, feed = read_tables(spark, data_dir, ["encounters", "encounter_feed"]).values()
     return judge_batches(_inserts(feed), encounters, KEY, "batch_id")
 
 
 @job
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview a merge: tell for each key in the feed what would change, column by column."""
+    """Preview a merge: tell for each key in the feed what would change, column by column.
+
+    The outcome is ``added``, ``changed`` or ``unchanged``, or for a deletion ``removed`` or ``absent``.
+    """
     encounters, feed = read_tables(spark, data_dir, ["encounters", "encounter_feed"]).values()
     return preview_merge(encounters, winning_changes(feed), KEY, "deleted")
 
 
 @job
 def keyed_append_with_quarantine(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
-    """Append the feed's inserts, quarantine those that would break the key, and return each one's outcome."""
+    """Append the feed's inserts, quarantine those that would break the key, and return each one's outcome.
+
+    Of several inserts of one new key, the earliest message is appended. The rejected messages go whole to
+    ``encounters_quarantine``, so one bad row does not hold up a delivery.
+    """
     work = work or WorkSchema.temporary(spark)
     encounters = store_encounters(work, data_dir)
     inserts = _inserts(read_table(spark, data_dir, "encounter_feed"))
@@ -105,7 +116,10 @@ def keyed_append_with_quarantine(spark: SparkSession, data_dir: str, work: WorkS
 def update_encounters_from_feed(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, columns: Sequence[str] = UPDATED_COLUMNS
 ) -> DataFrame:
-    """Set chosen columns of the stored encounters from the feed's updates; ``matched`` tells where one applied."""
+    """Set chosen columns of the stored encounters from the feed's updates; ``matched`` tells where one applied.
+
+    All values come from a key's newest update, nulls included. No row is added or removed.
+    """
     encounters = store_encounters(work or WorkSchema.temporary(spark), data_dir)
     messages = read_table(spark, data_dir, "encounter_feed").where(F.col("op") == "U")
     updates = materialize(winning_changes(messages).select(*KEY, *columns))
@@ -116,7 +130,11 @@ def update_encounters_from_feed(
 
 @job
 def encounter_feed_merge(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
-    """Store the encounters and merge the feed's inserts, updates and deletes into them."""
+    """Store the encounters and merge the feed's inserts, updates and deletes into them.
+
+    A winning insert or update supplies the whole row, whether or not its key was stored. Messages with a null
+    key or an unknown operation go to ``unusable_messages``.
+    """
     work = work or WorkSchema.temporary(spark)
     feed = read_table(spark, data_dir, "encounter_feed")
     encounters, changes, _ = concurrently(
@@ -132,7 +150,10 @@ def encounter_feed_merge(spark: SparkSession, data_dir: str, work: WorkSchema |
 
 @job
 def yearly_partition_refresh(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
-    """Store the wide table in yearly partitions and bring it up to date from the feed."""
+    """Store the wide table in yearly partitions and bring it up to date from the feed.
+
+    The result equals a rebuild from the changed encounters, but years without a difference keep their files.
+    """
     wide = store_by_year(work or WorkSchema.temporary(spark), data_dir)
     patients, feed = read_tables(spark, data_dir, ["patients", "encounter_feed"]).values()
     return refresh_wide_years(wide, patients, materialize(winning_changes(feed))).read(with_partition=True)

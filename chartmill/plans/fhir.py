@@ -134,7 +134,10 @@ def _with_first_identifier(stored: DataFrame) -> DataFrame:
 
 @job
 def fhir_load_and_update(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
-    """Compact the files, load them into ``fhir`` under serial keys, and put each first identifier into columns."""
+    """Compact the files, load them into ``fhir`` under serial keys, and put each first identifier into columns.
+
+    Keys count from 1 in file order. ``id`` and ``system`` hold JSON text, so a string keeps its quotes.
+    """
     work = work or WorkSchema.temporary(spark)
     parsed = parse_files(read_files(spark, data_dir))
     one_line = only_documents(parsed).select("file_id", "file_name", _compact())
@@ -152,7 +155,10 @@ def fhir_load_and_update(spark: SparkSession, data_dir: str, work: WorkSchema |
 def serial_keys_across_loads(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, cutoffs: Sequence[date] = (date(2020, 4, 1),)
 ) -> DataFrame:
-    """Register the documents under gapless serial keys, in loads divided by day of arrival."""
+    """Register the documents under gapless serial keys, in loads divided by day of arrival.
+
+    Each load continues after the highest stored key, so no earlier key ever changes.
+    """
     work = work or WorkSchema.temporary(spark)
     table = work.table("fhir_register").drop()
     table.create("fhir_id bigint, file_id bigint, load_no int", Layout(["fhir_id"]))
@@ -170,7 +176,10 @@ def fhir_latest_version_upsert(
     *,
     cutoffs: Sequence[date] = (date(2020, 4, 15),),
 ) -> DataFrame:
-    """Keep ``fhir_current`` at the newest version of each resource, in loads divided by day of arrival."""
+    """Keep ``fhir_current`` at the newest version of each resource, in loads divided by day of arrival.
+
+    Versions are compared as numbers, so an older one that arrives late does not replace a newer one.
+    """
     work = work or WorkSchema.temporary(spark)
     files, table = read_files(spark, data_dir), work.table("fhir_current")
     resource_id, version = fhir.resource_id(F.col("document")), fhir.version(F.col("document"))
@@ -217,7 +226,11 @@ def fhir_shred_identifiers(spark: SparkSession, data_dir: str, work: WorkSchema
 def fhir_flatten_patients(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, code_page: str = LEGACY_CODE_PAGE
 ) -> DataFrame:
-    """Shred the files of both encodings into a typed table of demographics."""
+    """Shred the files of both encodings into a typed table of demographics.
+
+    The name is the first official one, or else the first. A member of the wrong type and an incomplete or
+    impossible birth date give null.
+    """
     work = work or WorkSchema.temporary(spark)
     text = F.coalesce("json_text", decode(F.col("legacy_bytes"), code_page))
     document, name = F.col("document"), F.col("name")

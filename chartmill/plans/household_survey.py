@@ -41,7 +41,11 @@ def _by_position(observations: DataFrame) -> DataFrame:
 
 @job
 def survey_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the transport files without decoding them, and report each one's state and size."""
+    """Validate the transport files without decoding them, and report each one's state and size.
+
+    A file is ``sound``, ``broken`` or ``not_xport``. Only a sound one has a row width and a count of
+    observations.
+    """
     sound = F.col("status") == "sound"
     return _inspect(spark, data_dir).select(
         "file_name",
@@ -87,7 +91,11 @@ def survey_frame_repair(
     threshold: float = ZERO_THRESHOLD,
     artifacts_only: bool = False,
 ) -> DataFrame:
-    """Repair an already decoded table: doubles back to integers, and near-zero artifacts back to zero."""
+    """Repair an already decoded table: doubles back to integers, and near-zero artifacts back to zero.
+
+    By default the fractional columns also lose their negative and missing values to 0; ``artifacts_only`` keeps
+    those. :func:`survey_repair_audit` shows beforehand how many that concerns.
+    """
     work = work or WorkSchema.temporary(spark)
     repair = NumericRepair(SURVEY_COLUMNS, integer_mask, threshold, artifacts_only=artifacts_only)
     return work.table("survey_frame").replace(repair.apply(read_table(spark, data_dir, "survey_frame"))).read()
@@ -107,6 +115,9 @@ def survey_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def survey_fill_and_restore(spark: SparkSession, data_dir: str, *, sentinel: float = SENTINEL) -> DataFrame:
-    """Replace missing values by a sentinel, as for a system without nulls, then turn the sentinel into null."""
+    """Replace missing values by a sentinel, as for a system without nulls, then turn the sentinel into null.
+
+    ``n_restored`` exceeds ``n_filled`` where a row held the sentinel as a value, which the round trip destroys.
+    """
     filled = fill_missing(read_table(spark, data_dir, "survey_frame"), SURVEY_COLUMNS, sentinel)
     return restore_missing(filled, SURVEY_COLUMNS, sentinel)

@@ -64,7 +64,11 @@ def _identity_marks(document: Column) -> Column:
 
 @job
 def fhir_match_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each document to the register by record number: matched, unmatched, ambiguous or without a number."""
+    """Match each document to the register by record number: matched, unmatched, ambiguous or without a number.
+
+    The placeholder number of unidentified patients matches nobody. ``patient_id`` is given only for a single
+    candidate.
+    """
     record_numbers = F.filter(_telling_identifiers(F.col("document")), lambda found: found["system"] == MRN_SYSTEM)
     claims = read_documents(spark, data_dir).select("file_id", F.explode_outer(record_numbers["value"]).alias("mrn"))
     holders = (
@@ -92,14 +96,20 @@ def fhir_match_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def fhir_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group documents into persons through shared ids and identifiers, directly or by any chain."""
+    """Group documents into persons through shared ids and identifiers, directly or by any chain.
+
+    Empty identifiers and the placeholder number link nothing. A cluster is named by its smallest file id.
+    """
     marked = read_documents(spark, data_dir).select("file_id", _identity_marks(F.col("document")).alias("marks"))
     return cluster_by_shared_values(marked, "file_id", "marks")
 
 
 @job
 def fhir_replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each resource's ``replaced-by`` links to the surviving record, detecting cycles and dangling links."""
+    """Follow each resource's ``replaced-by`` links to the surviving record, detecting cycles and dangling links.
+
+    A resource is represented by its newest version. ``hops`` counts the links up to ``final_id``.
+    """
     document = F.col("document")
     versions = read_documents(spark, data_dir).select(
         fhir.resource_id(document).alias("resource_id"),

@@ -49,14 +49,20 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str, work: WorkSchema | N
 
 @job
 def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every foreign key of the schema, with one summary row for each."""
+    """Check every foreign key of the schema, with one summary row for each.
+
+    A key holds if it has no orphans. Null values and unused parents are counted but do not break it.
+    """
     tables = read_tables(spark, data_dir, HOSPITAL_TABLES)
     return union_all(link.audit(tables[link.child], tables[link.parent]) for link in FOREIGN_KEYS)
 
 
 @job
 def encounter_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count missing, impossible and double-entered encounters per admission year."""
+    """Count missing, impossible and double-entered encounters per admission year.
+
+    Undated encounters form the row with a null year. A double entry equals another in all but its id.
+    """
     rules = {
         "no_patient": F.col("patient_id").isNull(),
         "no_discharge": F.col("discharge_date").isNull(),

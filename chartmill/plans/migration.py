@@ -24,7 +24,10 @@ def store_keyed(work: WorkSchema, name: str, rows: DataFrame) -> Table:
 
 @job
 def migrate_patient_keys(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
-    """Declare a table whose only column is its primary key, then insert every patient id."""
+    """Declare a table whose only column is its primary key, then insert every patient id.
+
+    A null or repeated id rejects the whole insert and leaves ``patient_keys`` empty.
+    """
     work = work or WorkSchema.temporary(spark)
     target = work.table("patient_keys").drop().create("patient_id bigint", Layout(PATIENT_KEY))
     return target.insert(read_table(spark, data_dir, "patients").select("patient_id")).read()
@@ -32,7 +35,10 @@ def migrate_patient_keys(spark: SparkSession, data_dir: str, work: WorkSchema |
 
 @job
 def migrate_patients_from_query(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
-    """Store all patients as a table shaped by the query, then add the primary key."""
+    """Store all patients as a table shaped by the query, then add the primary key.
+
+    If an id is null or repeated the job fails, with the rows stored but the key undeclared.
+    """
     work = work or WorkSchema.temporary(spark)
     target = work.table("patients").replace(read_table(spark, data_dir, "patients"))
     return target.add_primary_key(PATIENT_KEY).read()
@@ -40,7 +46,10 @@ def migrate_patients_from_query(spark: SparkSession, data_dir: str, work: WorkSc
 
 @job
 def migrate_patients_by_clone(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
-    """Clone the patient table's structure with its primary key, then fill the clone."""
+    """Clone the patient table's structure with its primary key, then fill the clone.
+
+    The clone enforces the inherited key, so inserting the same rows again is rejected.
+    """
     work = work or WorkSchema.temporary(spark)
     source = work.table("source_patients").attach(table_path(data_dir, "patients"), PATIENT_KEY)
     return work.table("patients").drop().create_like(source).insert(source.read()).read()

@@ -101,13 +101,20 @@ def _cast(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 @job
 def county_csv_load(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
-    """Load the county CSV files under declared types. One bad value rejects its whole file."""
+    """Load the county CSV files under declared types. One bad value rejects its whole file.
+
+    The table is ``county``, and ``county_rejected_files`` gives each rejected file's first bad line.
+    """
     return load_clean_files(work or WorkSchema.temporary(spark), data_dir, COUNTY).read()
 
 
 @job
 def surveillance_tsv_load(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
-    """Load the surveillance TSV files, whose dates are month first. One bad value rejects its whole file."""
+    """Load the surveillance TSV files, whose dates are month first. One bad value rejects its whole file.
+
+    The table is ``surveillance``, and ``surveillance_rejected_files`` gives each rejected file's first bad
+    line.
+    """
     return load_clean_files(work or WorkSchema.temporary(spark), data_dir, SURVEILLANCE).read()
 
 
@@ -152,7 +159,10 @@ def inferred_types_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def delimited_quarantine(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
-    """Store every good record of both series, and return the quarantine that holds every bad one."""
+    """Store every good record of both series, and return the quarantine that holds every bad one.
+
+    Unlike the strict loads, this keeps the good records of a file that also has bad ones.
+    """
     work = work or WorkSchema.temporary(spark)
     writes, bad = [], {}
     for series in (COUNTY, SURVEILLANCE):
@@ -172,7 +182,11 @@ def county_revision_upsert(
     *,
     cutoffs: Sequence[date] = (date(2020, 4, 15),),
 ) -> DataFrame:
-    """Keep ``county_current`` at the latest revision of each report, in loads divided by day of arrival."""
+    """Keep ``county_current`` at the latest revision of each report, in loads divided by day of arrival.
+
+    The record that arrived last wins, whatever the order of the loads. Bad records and those with a null in the
+    key go to ``county_set_aside``.
+    """
     work = work or WorkSchema.temporary(spark)
     records = COUNTY.keyed_records(COUNTY.read_lines(spark, data_dir))
     work.report("county_set_aside", bad_records(records))
@@ -221,7 +235,10 @@ def county_report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def weekly_cases_and_surveillance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each week's mean illness shares beside the county case totals of the day on which it ends."""
+    """Put each week's mean illness shares beside the county case totals of the day on which it ends.
+
+    Only current revisions count. The means are unweighted, and no total is carried forward from an earlier day.
+    """
     weeks = (
         SURVEILLANCE.current(spark, data_dir, ["cli", "ili"])
         .groupBy("week_end_date")

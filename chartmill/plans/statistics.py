@@ -92,5 +92,8 @@ def approx_histogram_bounds(
 def approx_common_values(
     spark: SparkSession, data_dir: str, *, columns: Sequence[str] = JOIN_AND_FILTER_COLUMNS, min_share: float = 0.01
 ) -> DataFrame:
-    """Find the most common values of the encounters' join and filter columns, to expose skew."""
+    """Find the most common values of the encounters' join and filter columns, to expose skew.
+
+    Every value that reaches ``min_share`` of the rows is listed, and none that stays below half of it.
+    """
     return sketches.common_values(read_table(spark, data_dir, "encounters"), columns, min_share, "bigint")

@@ -52,7 +52,11 @@ def _store_recent(work: WorkSchema, data_dir: str, names: Sequence[str], since:
 def recent_encounters_subset(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, since: int = FIRST_RECENT_YEAR
 ) -> DataFrame:
-    """Store the recent encounters and their patients; return the encounters, with orphans flagged."""
+    """Store the recent encounters and their patients; return the encounters, with orphans flagged.
+
+    An orphan names a patient who is not in the register. It stays stored, but then the foreign key is not
+    declared. Undated encounters are not recent.
+    """
     stored = _store_recent(work or WorkSchema.temporary(spark), data_dir, ["encounters", "patients"], since)
     encounters = stored["encounters"]
     listed = stored["patients"].select("patient_id", F.lit(True).alias("listed"))
@@ -76,7 +80,11 @@ def recent_patients_subset(
 def schema_subset_all_tables(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, since: int = FIRST_RECENT_YEAR
 ) -> DataFrame:
-    """Store the recent encounters with all that belongs to them or that they refer to; list the stored keys."""
+    """Store the recent encounters with all that belongs to them or that they refer to; list the stored keys.
+
+    Diseases and medications follow their encounters. Patients, providers and departments are kept if a kept row
+    refers to them, so the subset can stand in for the whole schema.
+    """
     stored = _store_recent(work or WorkSchema.temporary(spark), data_dir, HOSPITAL_TABLES, since)
     keys = {name: rows.select(F.col(PRIMARY_KEYS[name]).alias("row_key")) for name, rows in stored.items()}
     return stack(keys, "table_name")
@@ -91,7 +99,10 @@ def sample_schema_tiers(
     seed: int = 0,
     tiers: Sequence[int] = (10, 100, 1000),
 ) -> DataFrame:
-    """Store nested one-in-k samples of the patients with all their encounters; return each patient's tier."""
+    """Store nested one-in-k samples of the patients with all their encounters; return each patient's tier.
+
+    The tier is the largest k whose sample holds the patient, or 1. The samples serve as small test schemas.
+    """
     work = work or WorkSchema.temporary(spark)
     patients, encounters = (read_table(spark, data_dir, name) for name in ("patients", "encounters"))
     tier = sample_tier("patient_id", tiers, seed)

@@ -69,7 +69,11 @@ def _partition_name(period: Column) -> Column:
 
 @job
 def wide_table_build(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
-    """Denormalize patients and encounters into one stored table in which every patient appears."""
+    """Denormalize patients and encounters into one stored table in which every patient appears.
+
+    A patient without encounters gets one row with null encounter columns; an encounter without a listed patient
+    gets none. Cohort queries can then filter one table instead of joining two.
+    """
     work = work or WorkSchema.temporary(spark)
     return work.table("wide").replace(wide_rows(spark, data_dir)).read()
 
@@ -116,7 +120,10 @@ def daily_partition_load(spark: SparkSession, data_dir: str, work: WorkSchema |
 
 @job
 def year_partition_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive from the encounters which yearly partitions they need, with names, bounds and sizes."""
+    """Derive from the encounters which yearly partitions they need, with names, bounds and sizes.
+
+    A partition reaches from ``from_date`` up to, but not including, ``to_date``.
+    """
     year = F.col(BY_YEAR.column)
     start, end = F.make_date(year, F.lit(1), F.lit(1)), F.make_date(year + 1, F.lit(1), F.lit(1))
     per_year = dated(read_table(spark, data_dir, "encounters")).groupBy(BY_YEAR.value().alias(BY_YEAR.column)).count()

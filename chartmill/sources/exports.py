@@ -38,12 +38,14 @@ def write_delimited(rows: DataFrame, path: str, separator: str = ",", partition_
     writer.save(path, format="csv", partitionBy=partition_by)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType | str, separator: str = ",") -> DataFrame:
+def read_delimited(
+    spark: SparkSession, path: str, schema: StructType | str, separator: str = ",", date_format: str | None = None
+) -> DataFrame:
     """Read files as :func:`write_delimited` writes them, failing on a value that does not fit its type."""
     # Spark turns empty fields into the null marker, then the marker into null. With the default
     # marker, the empty text, it would also lose a quoted "", so the marker is one that no file holds.
     options = {**_DIALECT, "sep": separator, "multiLine": True, "mode": "FAILFAST", "nullValue": unique_name()}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.schema(schema).options(**options).csv(path, dateFormat=date_format)
 
 
 class ExportFolder:

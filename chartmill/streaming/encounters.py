@@ -102,7 +102,10 @@ def stream_feed_merge(
 def stream_feed_daily_counts(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep running counts of feed messages per day and operation, with a redelivered message counted once."""
+    """Keep running counts of feed messages per day and operation, with a redelivered message counted once.
+
+    ``n_late`` counts the messages that arrived more than an hour after their change. None is too late to count.
+    """
     work = work or WorkSchema.temporary(spark)
     key, counts = ["change_date", "op"], ["n_messages", "n_late", "n_null_key"]
     totals = RunningTotals(work.table("feed_daily_counts"), key, dict.fromkeys(counts, F.sum))

@@ -47,10 +47,15 @@ class WorkSchema:
             log.warning("%s.%s lists %d rows", self.name, name, n_rows)
         return table
 
+    def unused_folders(self) -> list[str]:
+        """The superseded folders of all tables that the catalog lists in this schema."""
+        names = [table.name for table in self.spark.catalog.listTables(quoted(self.name)) if not table.isTemporary]
+        return [folder for name in names for folder in self.table(name).unused_folders()]
+
     def drop(self) -> None:
         """Remove the schema and its tables from the catalog, and the table files written through this handle.
 
-        Files of earlier runs are left for the storage's own retention rules. A schema that was
+        Files of earlier runs stay in the work folder, for their owner to delete. A schema that was
         created by other means is refused, because the catalog would delete its whole folder.
         """
         catalog, name = self.spark.catalog, quoted(self.name)

@@ -21,6 +21,7 @@ from chartmill.scratch import materialized
 from chartmill.warehouse.layout import Layout, Partitioning
 
 PLAIN = Layout()
+_VERSION = "version"
 _PENDING_SWAP = "pending_swap"
 _READ_ONLY = "read_only"
 _EXAMPLES_SHOWN = 5
@@ -168,10 +169,15 @@ class Table:
 
     def vacuum(self) -> None:
         """Delete the folders that this handle wrote and the table no longer uses."""
-        for folder in [folder for folder in self._written if not self._uses(folder)]:
+        for folder in [folder for folder in self._written if not self._uses(folder.name)]:
             folder.remove()
             self._written.remove(folder)
 
+    def unused_folders(self) -> list[str]:
+        """The versions, of any run, that the table does not use. They may be deleted while no job is running."""
+        versions = [name for name in child_names(self.spark, self.folder) if name.startswith(_VERSION)]
+        return [f"{self.folder}/{version}" for version in versions if not self._uses(version)]
+
     # Writing
 
     def replace(self, rows: DataFrame, layout: Layout = PLAIN) -> "Table":
@@ -276,17 +282,18 @@ class Table:
     # Files and catalog entries
 
     def _new_version(self) -> NewFolder:
-        self._written.append(NewFolder(self.spark, self.folder, "version"))
+        self._written.append(NewFolder(self.spark, self.folder, _VERSION))
         return self._written[-1]
 
-    def _uses(self, folder: NewFolder) -> bool:
+    def _uses(self, version: str) -> bool:
         if not self.exists():
             return False
+        path, partitioning = f"{self.folder}/{version}", self.layout().partitioning
         # A streaming file sink lists its partitions in a log of its own, not in the catalog.
-        if not (partitioning := self.layout().partitioning) or exists(self.spark, f"{folder.path}/_spark_metadata"):
-            return folder.name in self.location()
-        candidates = self._partitions() & self._partitions_in(folder.path)
-        return any(folder.name in self.location(_partition_clause(partitioning, value)) for value in candidates)
+        if not partitioning or exists(self.spark, f"{path}/_spark_metadata"):
+            return version in self.location()
+        candidates = self._partitions() & self._partitions_in(path)
+        return any(version in self.location(_partition_clause(partitioning, value)) for value in candidates)
 
     def _write(self, rows: DataFrame, layout: Layout) -> NewFolder:
         folder = self._new_version()

@@ -3,7 +3,7 @@
 import csv
 import json
 import os
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -63,6 +63,12 @@ def test_an_export_replaces_the_last_one_only_when_it_is_complete(spark, tmp_pat
     assert read_delimited(spark, ExportFolder(spark, folder).current_edition(), "id bigint").count() == 2
 
 
+def test_records_that_span_lines_are_read_with_any_date_format(spark, tmp_path):
+    (tmp_path / "notes.tsv").write_text('note\tday\n"two\nlines"\t3/7/2020\n')
+    rows = read_delimited(spark, str(tmp_path), "note string, day date", "\t", "M/d/yyyy")
+    assert rows.collect() == [("two\nlines", date(2020, 3, 7))]
+
+
 def test_yearly_exports_have_one_folder_per_year(sample, tmp_path):
     sample.run(exports.wide_table_csv_by_year, folder=str(tmp_path), since=2014)
     assert sorted(path.name for path in tmp_path.glob("00001/*=*")) == ["admit_year=2014", "admit_year=2015"]

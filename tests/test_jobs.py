@@ -172,6 +172,8 @@ def test_options_are_read_by_their_annotation(text, annotation, value):
 def test_the_command_line_lists_every_job(capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
+    main(["describe", "readmissions_30_days"])
+    assert "--option days=...  (default 30)" in capsys.readouterr().out
 
 
 def test_the_command_line_runs_a_job_with_options(sample, tmp_path):
@@ -181,3 +183,6 @@ def test_the_command_line_runs_a_job_with_options(sample, tmp_path):
     assert sample.spark.catalog.tableExists("from_cli.wide_by_year")
     with pytest.raises(SystemExit):
         main([*command, "--option", "colour=red"])
+    for name in ("unused", "drop"):
+        main([name, "--work-dir", str(tmp_path), "--schema", "from_cli"])
+    assert not sample.spark.catalog.databaseExists("from_cli")

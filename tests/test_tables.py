@@ -147,6 +147,13 @@ def test_vacuum_keeps_a_folder_that_still_holds_inserted_rows(spark, work, rows)
     assert (bag(table.read()), len(versions(table))) == (bag([ROWS[0], ROWS[3]]), 1)
 
 
+def test_versions_of_earlier_runs_are_listed_but_not_deleted(spark, work, rows):
+    earlier = WorkSchema(spark, work.name, work.folder).table("t").replace(rows).location()
+    table = work.table("t").replace(rows, YEARLY)
+    table.vacuum()
+    assert (work.unused_folders(), len(versions(table))) == ([earlier], 2)
+
+
 def test_upserts_commute_and_can_be_repeated(spark, work):
     columns = "id int, version int, value string"
     old = frame(spark, columns, [(1, 9, "old"), (2, 1, "only")])
