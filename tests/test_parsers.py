@@ -91,3 +91,21 @@ def test_json_documents(spark):
     rows = parsed.select("text", F.when(F.col("document").isNotNull(), one_line_json(F.col("text")))).collect()
     assert len(rows) == len(texts)
     assert [text for text, line in rows if (line and json.loads(line)) != judged(text)] == []
+
+
+def test_the_last_of_repeated_keys_counts_at_any_depth(spark):
+    draw = random.Random(3)
+
+    def an_object(depth):
+        size = draw.choice([0, 1, 3, 3, 5, 60 if depth == 1 else 2])
+        keys = (draw.choice(["a", "A", "é", "\\u00e9", "", "😀", "￮", f"k{draw.randrange(50)}"]) for _ in range(size))
+        return "{" + ",".join(f'"{key}":{a_value(depth - 1)}' for key in keys) + "}"
+
+    def a_value(depth):
+        if depth and draw.random() < 0.5:
+            return an_object(depth) if draw.random() < 0.6 else f"[{a_value(depth - 1)},{a_value(depth - 1)}]"
+        return draw.choice(["null", "true", "-7", "12345678901234567890", "2.5", '""', f'"{"x" * 300}"'])
+
+    rows = frame(spark, "text string", [(an_object(3),) for _ in range(3000)])
+    parsed = parse_documents(rows, F.col("text")).select("text", F.to_json("document")).collect()
+    assert [text for text, written in parsed if json.loads(written) != json.loads(text)] == []
