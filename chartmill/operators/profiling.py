@@ -1,6 +1,6 @@
 """Exact table statistics."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +49,7 @@ def column_statistics(rows: DataFrame) -> DataFrame:
         owners = [(at, field) for at, field in enumerate(rows.schema) if field.dataType == data_type]
         return F.coalesce(*(F.when(index == at, F.col(quoted(field.name))) for at, field in owners))
 
-    def extremes(pick, prefix: str) -> list[Column]:
+    def extremes(pick: Callable[..., Column], prefix: str) -> list[Column]:
         as_number = [pick(_present(F.col(slot), slots[slot])).cast("double") for slot in numbers]
         as_text = [_as_text(pick(slot), slots[slot]) for slot in texts]
         return [

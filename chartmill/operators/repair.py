@@ -1,6 +1,6 @@
 """Type repair for tables whose columns were all read as doubles."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -86,7 +86,7 @@ class NumericRepair:
         )
 
 
-def _count_cells(columns: Sequence[str], matches) -> Column:
+def _count_cells(columns: Sequence[str], matches: Callable[[Column], Column]) -> Column:
     return F.size(F.filter(F.array(*columns), matches))
 
 

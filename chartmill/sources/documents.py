@@ -27,11 +27,10 @@ def parse_documents(rows: DataFrame, text: Column) -> DataFrame:
     source, checksum, wrapped = F.col("_text"), F.xxhash64("_text").cast("string"), F.col("_wrapped")
     array_text = F.concat(F.lit("["), source, F.lit(","), checksum, F.lit("]"))
     parsed = F.when(source.rlike(r"\A[ \t\r\n]*+\{"), F.try_parse_json(array_text))
-    rows_parsed = computed_once(rows.withColumn("_text", text), {"_wrapped": parsed, "_checksum": checksum})
+    with_array = computed_once(rows.withColumn("_text", text), {"_wrapped": parsed, "_checksum": checksum})
     is_whole = F.try_variant_get(wrapped, "$[1]", "string") == F.col("_checksum")
-    return computed_once(rows_parsed, {"document": F.when(is_whole, value_at(wrapped, "$[0]"))}).select(
-        *rows.columns, "document"
-    )
+    with_document = computed_once(with_array, {"document": F.when(is_whole, value_at(wrapped, "$[0]"))})
+    return with_document.select(*rows.columns, "document")
 
 
 def only_documents(parsed: DataFrame) -> DataFrame:

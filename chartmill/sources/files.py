@@ -15,37 +15,40 @@ _SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
 
 
 def _read(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
-    """The files at any depth of a folder, with ``file_name``: the path within that folder."""
-    inner_path = re.sub(_SCHEME_AND_HOST, "", qualified(spark, folder))
-    # The metadata column spells the path as a URI, where a plus sign is just a plus sign.
-    uri = F.replace(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
-    files = spark.read.format(file_format).load(folder, recursiveFileLookup=True)
-    return files.select("*", "_metadata", F.substr(F.url_decode(uri), F.lit(len(inner_path) + 2)).alias("file_name"))
+    return spark.read.format(file_format).load(folder, recursiveFileLookup=True)
 
 
-def _arrived_at() -> Column:
-    micros = F.unix_micros("_metadata.file_modification_time")
-    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz")).alias("arrived_at")
+def _name_within(spark: SparkSession, folder: str, uri: str) -> Column:
+    """The path of a file inside the folder, from a column that spells it as a URI."""
+    folder_path = re.sub(_SCHEME_AND_HOST, "", qualified(spark, folder))
+    # url_decode is meant for forms, and would turn a plus sign into a space.
+    path = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(folder_path.rstrip("/")) + 2))
 
 
 def scan_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``arrived_at`` (UTC), ``path``, ``n_bytes`` and ``file_bytes`` of a folder's non-empty files.
 
-    A file is opened only if ``file_bytes`` is used.
+    Files at any depth count, named by their path inside the folder. A file is opened only if ``file_bytes`` is used.
     """
+    micros = F.unix_micros("_metadata.file_modification_time")
     return _read(spark, folder, "binaryFile").select(
-        "file_name", _arrived_at(), "path", F.col("length").alias("n_bytes"), F.col("content").alias("file_bytes")
+        _name_within(spark, folder, "_metadata.file_path").alias("file_name"),
+        F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz")).alias("arrived_at"),
+        "path",
+        F.col("length").alias("n_bytes"),
+        F.col("content").alias("file_bytes"),
     )
 
 
-def _numbered_files(spark: SparkSession, folder: str) -> DataFrame:
-    return with_position(scan_files(spark, folder).select("file_name", "arrived_at"), ["file_name"], "file_id")
+def _numbered(files: DataFrame) -> DataFrame:
+    return with_position(files.select("file_name", "arrived_at"), ["file_name"], "file_id")
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_id`` (from 1 in order of name), ``file_name``, ``arrived_at`` and ``file_bytes`` of each file."""
-    contents = scan_files(spark, folder).select("file_name", "file_bytes")
-    numbered = contents.join(_numbered_files(spark, folder), "file_name")
+    files = scan_files(spark, folder)
+    numbered = files.select("file_name", "file_bytes").join(_numbered(files), "file_name")
     return numbered.select("file_id", "file_name", "arrived_at", "file_bytes")
 
 
@@ -57,22 +60,23 @@ def read_lines(spark: SparkSession, folder: str, code_page: str | None = None) -
     """
     text = decode(F.col("value").cast("binary"), code_page) if code_page else F.col("value")
     scanned = _read(spark, folder, "text").select(
-        "file_name",
+        F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
         text.alias("line_text"),
     )
     lines = materialize(scanned)
 
-    earlier = Window.partitionBy("file_name").orderBy("block")
+    earlier = Window.partitionBy("uri").orderBy("block")
     blocks = (
-        lines.groupBy("file_name", "block")
+        lines.groupBy("uri", "block")
         .agg(F.count("*").alias("n_lines"), F.max("row").alias("last_row"))
-        .select("file_name", "block", (F.sum("n_lines").over(earlier) - F.col("last_row")).alias("shift"))
-        .join(_numbered_files(spark, folder), "file_name")
+        .select("uri", "block", (F.sum("n_lines").over(earlier) - F.col("last_row")).alias("shift"))
+        .withColumn("file_name", _name_within(spark, folder, "uri"))
+        .join(_numbered(scan_files(spark, folder)), "file_name")
     )
     line_no = (F.col("row") + F.col("shift")).cast("int")
-    return join_parent(lines, materialize(blocks), ["file_name", "block"], spread_by=["row"]).select(
+    return join_parent(lines, materialize(blocks), ["uri", "block"], spread_by=["row"]).select(
         (F.shiftleft("file_id", 32) + line_no).alias("line_id"),
         "file_name",
         line_no.alias("line_no"),

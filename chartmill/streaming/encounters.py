@@ -22,10 +22,12 @@ def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct row of a stream, in the batch that first brings it. Needs the update output mode.
 
     Streaming ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate drops
-    the copies before the shuffle; a row is new if the batch time it remembers is the present one.
+    the copies before the shuffle. It remembers the times of the first and the last batch that held
+    a row, and the row is new while these are the same.
     """
-    seen = stream.withColumn("_seen", F.current_timestamp()).groupBy(*columns).agg(F.min("_seen").alias("_seen"))
-    return seen.where(F.col("_seen") == F.current_timestamp()).drop("_seen")
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    seen = timed.groupBy(*columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
+    return seen.where("_new").drop("_new")
 
 
 @job
