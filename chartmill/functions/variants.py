@@ -14,8 +14,14 @@ def value_at(document: Column, path: str) -> Column:
 
 
 def json_at(document: Column, path: str) -> Column:
-    """The value at a path as JSON text, so that a string keeps its quotes."""
-    return F.to_json(value_at(document, path))
+    r"""The value at a path as JSON text, so that a string keeps its quotes.
+
+    Control characters are spelled like ``\u001f``, in lower case as databases write them.
+    """
+    lowered = text = F.to_json(value_at(document, path))
+    for letter in "ABCDEF":
+        lowered = F.regexp_replace(lowered, rf"((?<!\\)(?:\\\\)*+\\u00[01]){letter}", f"$1{letter.lower()}")
+    return F.when(text.contains(r"\u00"), lowered).otherwise(text)
 
 
 def string_at(document: Column, path: str = "$") -> Column:

@@ -203,6 +203,7 @@ FHIR_TEXTS = [
     _patient("e", {"system": "s", "value": "1:2"}, _mrn("8"), _mrn("9"), replaced_by="d"),
     _patient("f", {"system": "other", "value": "4"}, _mrn("04"), replaced_by="d"),
     _patient("", None, "bare", {"value": None}, {"system": {"b": 1}, "value": [1.5]}, _mrn('q"\\\t\né😀')),
+    _patient("control", _mrn("\x0b\\\x1f\x1f\\u001F\x7f")),
     _patient(7, _mrn("404"), name=[{"use": "usual", "family": "No"}, {"use": "official", "given": ["Yes", "No"]}]),
     _patient(None, name=[{"family": " Ümit ", "given": "not an array"}, {"family": "No"}]),
     _patient("g", name=[None, {"family": "No"}], replaced_by=""),

@@ -134,7 +134,7 @@ def test_a_crashed_reload_resumes_even_with_an_empty_catalog(spark, odd, work, m
         "county": 21,
         "surveillance": 7,
         "survey": 37,
-        "fhir": 36,
+        "fhir": 37,
     }
     assert [name for name, location in before.items() if restarted.table(name).location() != location] == ["fhir"]
     assert restarted.table("patients").layout().primary_key == ("patient_id",)

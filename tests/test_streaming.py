@@ -17,7 +17,7 @@ from tests.support import SCHEMAS, arrow_table, bag, frame, run_sql, write_table
 
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
 # Only documents and files without any text, on which DuckDB and the jobs agree.
-TABLES = {**ODD_TABLES, "fhir_files": [*FHIR_FILES[:15], *FHIR_FILES[24:36], *FHIR_FILES[-5:]]}
+TABLES = {**ODD_TABLES, "fhir_files": [*FHIR_FILES[:16], *FHIR_FILES[25:37], *FHIR_FILES[-5:]]}
 
 
 @pytest.mark.parametrize(
