@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.operators.joins import join_parent
-from chartmill.scratch import materialize, materialize_and_measure
+from chartmill.scratch import materialize
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -41,8 +41,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.toDF("a", "b"))
     levels = [_leaders(edges, 0)]
     for seed in count(1):
-        edges, n_edges = materialize_and_measure(_contracted(edges, levels[-1]), F.count("*"))
-        if not n_edges:
+        edges = materialize(_contracted(edges, levels[-1]))
+        if edges.isEmpty():
             break
         levels.append(_leaders(edges, seed))
 
@@ -94,14 +94,14 @@ def follow_successors(rows: DataFrame, identity: str, successor: str) -> DataFra
 
     is_open = F.col("status").isNull()
     worth_another_pass = F.bool_or(is_open) & F.bool_or(~is_open)
-    walks, go_on = materialize_and_measure(first_hop, worth_another_pass)
+    walks = materialize(first_hop)
     ended, walking = walks.where(~is_open), walks.where(is_open)
-    while go_on:
+    while walks.agg(worth_another_pass).first()[0]:
         ahead = ended.union(walking).toDF("target", "next_target", "next_hops", "next_status")
         doubled = join_parent(walking, ahead, ["target"], spread_by=["node"]).select(
             "node", "next_target", F.col("hops") + F.col("next_hops"), "next_status"
         )
-        walks, go_on = materialize_and_measure(doubled.toDF(*walks.columns), worth_another_pass)
+        walks = materialize(doubled.toDF(*walks.columns))
         ended, walking = ended.union(walks.where(~is_open)), walks.where(is_open)
 
     cycles = walking.select("node", F.lit("cycle").alias("status"))

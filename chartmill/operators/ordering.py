@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.operators.joins import join_parent
-from chartmill.scratch import materialize, materialize_and_measure
+from chartmill.scratch import materialize
 
 # monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1
@@ -79,20 +79,21 @@ def next_event(probes: DataFrame, events: DataFrame, key: str, time: str, identi
     columns = [key, time, identity]
     timeline = events.select(*columns, F.lit(False).alias("_probe")).union(probes.select(*columns, F.lit(True)))
     order = [time, "_probe", identity]
-    in_slices = timeline.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id())
-    sliced, last_slice = materialize_and_measure(in_slices, F.max("_slice"))
+    sliced = materialize(timeline.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id()))
+    # There is at most one slice per shuffle task, so one row for each is safe to collect and to broadcast.
+    has_events = dict(sliced.groupBy("_slice").agg(~F.bool_and("_probe")).collect())
 
     # Each slice goes to a task of its own; hashing would pile up several slices of a hot key in one.
     event = F.when(~F.col("_probe"), F.struct(*columns))
     backwards = Window.partitionBy("_slice", key).orderBy(*map(F.desc, order))
     nearest = F.last(event, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
-    answered = sliced.repartitionById((last_slice or 0) + 1, "_slice").withColumn("_in_slice", nearest).where("_probe")
+    one_per_task = sliced.repartitionById(max(has_events, default=0) + 1, "_slice")
+    answered = one_per_task.withColumn("_in_slice", nearest).where("_probe")
 
     # A probe with no event left in its slice takes the first event of the next slice that has any.
-    # That is one row per slice, hence at most one per shuffle task: safe to collect and to broadcast.
     openers = sliced.where(~F.col("_probe")).groupBy(F.col("_slice").alias("_later")).agg(F.min(event).alias("_opener"))
     later_slices: list[int] = []
-    for (index,) in sorted(openers.select("_later").collect()):
+    for index in sorted(filter(has_events.get, has_events)):
         later_slices += [index] * (index - len(later_slices))
     pointing = answered.withColumn("_later", _value_of_slice(later_slices))
     continued = pointing.join(F.broadcast(openers), "_later", "left")

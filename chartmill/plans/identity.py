@@ -13,7 +13,7 @@ from chartmill.operators.graphs import cluster_by_shared_values, follow_successo
 from chartmill.operators.joins import join_parent
 from chartmill.operators.linkage import Comparison, MatchKey, candidate_pairs, match_probability
 from chartmill.plans.fhir import VERSION_ORDER, read_documents
-from chartmill.scratch import materialize, materialize_and_measure
+from chartmill.scratch import materialize
 from chartmill.sources.landing import read_table
 
 
@@ -139,7 +139,7 @@ def probable_matches(documents: DataFrame, min_probability: float = MIN_PROBABIL
         fold(string_at(document, "$.address[0].line[0]")).alias("street"),
         fold(string_at(document, "$.address[0].postalCode")).alias("postal_code"),
     )
-    people, n_people = materialize_and_measure(people, F.count("*"))
+    people = materialize(people)
 
     left, right = F.col("left"), F.col("right")
     pairs = candidate_pairs(people, "file_id", MATCH_KEYS).where(~F.arrays_overlap(left["marks"], right["marks"]))
@@ -152,7 +152,7 @@ def probable_matches(documents: DataFrame, min_probability: float = MIN_PROBABIL
         left["file_id"].alias("file_id"),
         right["file_id"].alias("other_file_id"),
         weight.alias("weight"),
-        match_probability(weight, n_people).alias("probability"),
+        match_probability(weight, people.count()).alias("probability"),
         F.concat_ws(",", *equal).alias("equal_fields"),
     )
     return scored.where(F.col("probability") >= min_probability)

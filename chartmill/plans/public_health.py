@@ -16,7 +16,7 @@ from chartmill.model import COUNTY_FORMAT, SURVEILLANCE_FORMAT
 from chartmill.operators.frames import latest, split_by_date, stack
 from chartmill.operators.keys import has_null
 from chartmill.operators.profiling import column_info
-from chartmill.scratch import materialize_and_measure
+from chartmill.scratch import materialize
 from chartmill.session import concurrently
 from chartmill.sources import delimited
 from chartmill.sources.delimited import RecordFormat, bad_records, good_records, parse_records
@@ -219,8 +219,8 @@ def county_report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A gap is ``ongoing`` if it lasts until the latest day that any county has reported.
     """
-    reported = COUNTY.current(spark, data_dir, ["cases"]).where(F.col("cases").isNotNull()).drop("cases")
-    reported, last_day = materialize_and_measure(reported, F.max(F.unix_date("date")))
+    reported = materialize(COUNTY.current(spark, data_dir, ["cases"]).where(F.col("cases").isNotNull()).drop("cases"))
+    (last_day,) = reported.agg(F.max(F.unix_date("date"))).first()
     next_report = F.lead("date").over(Window.partitionBy("state", "county").orderBy("date"))
     last_missing = F.coalesce(F.date_sub(next_report, 1), F.date_from_unix_date(F.lit(last_day)))
     return reported.select(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.operators.frames import computed_once, quoted
-from chartmill.scratch import materialize, materialize_and_measure
+from chartmill.scratch import materialize
 from chartmill.session import shuffle_width
 from chartmill.sources import xport_decoding
 from chartmill.sources.files import scan_files
@@ -194,13 +194,13 @@ def read_transport(
     if no file is sound. Missing numbers become null. A file of one block is decoded where it was
     read, while the blocks of larger files are dealt out to all tasks.
     """
-    headers, largest = materialize_and_measure(inspected.drop("file_bytes"), F.max("n_bytes"))
+    headers = materialize(inspected.drop("file_bytes"))
     variables = common_variables(headers) or fallback
     left_out = expect_variables(headers, variables).where(F.col("status") != "sound")
 
     blocks = _blocks(expect_variables(inspected, variables), block_bytes)
-    if (largest or 0) > block_bytes:
-        is_large = F.col("n_bytes") > block_bytes
+    is_large = F.col("n_bytes") > block_bytes
+    if not headers.where(is_large).isEmpty():
         dealt = blocks.where(is_large).repartition(shuffle_width(inspected.sparkSession), "file_name", "first_obs")
         blocks = blocks.where(~is_large).union(dealt)
 

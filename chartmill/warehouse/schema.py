@@ -3,8 +3,7 @@
 import atexit
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from chartmill.filesystem import qualified, unique_name
 from chartmill.operators.frames import quoted
@@ -41,9 +40,8 @@ class WorkSchema:
 
     def report(self, name: str, problems: DataFrame) -> Table:
         """Store rows that need a person's attention as a table, and log how many there are."""
-        observation = Observation()
-        table = self.table(name).replace(problems.observe(observation, F.count("*").alias("n_rows")))
-        if n_rows := observation.get["n_rows"]:
+        table = self.table(name).replace(problems)
+        if n_rows := self.spark.table(table.full_name).count():
             log.warning("%s.%s lists %d rows", self.name, name, n_rows)
         return table
 

@@ -241,7 +241,7 @@ ODD_TABLES = {
     "encounters": ENCOUNTERS,
     "departments": [(1, "Ward", "ward"), (2, "Ward", None), (3, None, "clinic"), (4, "Old", "ward"), (5, "Unused", "")],
     "providers": [(1, "Ada", 1), (2, None, 3), (3, "Ada", 99), (4, "Old", 4), (5, "Unused", None)],
-    "diseases": [*((n, 1, code, n == 0) for n, code in enumerate("bBb😀￮")), (6, 2), (7, 9, "x"), (8, 999), (9,)],
+    "diseases": [*((n, 1, code, n == 0) for n, code in enumerate("bBb😀\uffee")), (6, 2), (7, 9, "x"), (8, 999), (9,)],
     "medications": [*((n, 1, "r", Decimal("9999999.99")) for n in (1, 2)), (3, 2), (4, 9), (5, 999), (6,)],
     "encounter_feed": FEED,
     "county_lines": _lines(COUNTY_FILES),

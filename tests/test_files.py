@@ -4,6 +4,7 @@ import csv
 import json
 import os
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -35,7 +36,8 @@ def test_exported_files_are_standard_csv(odd, tmp_path):
     assert bag(rows) == bag([None if value is None else str(value) for value in patient] for patient in PATIENTS)
 
 
-AWKWARD_TEXTS = st.none() | st.text(',\t"\r\n\\ #N\0\ufeffé\x85', max_size=5)
+SPECIAL_CHARACTERS = ',\t"\r\n\\ #N\0\ufeffé\x85'
+AWKWARD_TEXTS = st.none() | st.text(SPECIAL_CHARACTERS, max_size=5)
 
 
 @pytest.mark.parametrize("separator", [",", "\t"])
@@ -54,6 +56,13 @@ def test_rows_that_look_like_blank_lines_are_never_silently_lost(spark, separato
         exports.export(rows.select("a"), None, separator)
 
 
+@pytest.mark.parametrize("separator", [",", "\t"])
+def test_every_short_text_of_special_characters_survives_an_export(spark, separator):
+    texts = ["".join(letters) for size in range(5) for letters in product(SPECIAL_CHARACTERS, repeat=size)]
+    rows = list(zip(texts, reversed(texts), strict=True))
+    assert bag(exports.export(frame(spark, "a string, b string", rows), None, separator)) == bag(rows)
+
+
 def test_an_export_replaces_the_last_one_only_when_it_is_complete(spark, tmp_path):
     folder = str(tmp_path)
     exports.export(spark.range(5), folder, ",")

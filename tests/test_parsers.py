@@ -98,7 +98,7 @@ def test_the_last_of_repeated_keys_counts_at_any_depth(spark):
 
     def an_object(depth):
         size = draw.choice([0, 1, 3, 3, 5, 60 if depth == 1 else 2])
-        keys = (draw.choice(["a", "A", "é", "\\u00e9", "", "😀", "￮", f"k{draw.randrange(50)}"]) for _ in range(size))
+        keys = draw.choices(["a", "A", "é", "\\u00e9", "", "😀", "\uffee", *range(size)], k=size)
         return "{" + ",".join(f'"{key}":{a_value(depth - 1)}' for key in keys) + "}"
 
     def a_value(depth):

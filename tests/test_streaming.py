@@ -136,8 +136,8 @@ def test_a_stream_with_an_interval_picks_up_deliveries_until_it_is_stopped(spark
         try:
             pq.write_table(arrow_table(SCHEMAS["fhir_files"], FHIR_FILES[:1]), tmp_path / "draft")
             (tmp_path / "draft").rename(folder / "late.parquet")
-            time.sleep(1)
-            query.processAllAvailable()
+            while not any(progress.numInputRows for progress in query.recentProgress):
+                query.processAllAvailable()
         finally:
             query.stop()
     assert [row[:3] for row in running.result().collect()] == [("urn:example:mrn", "000000002", 1)]
