@@ -101,16 +101,26 @@ def _cells(lines: DataFrame, separator: str) -> DataFrame:
     return cells.withColumns({"position": F.col("index") + 1, "text": field_text(F.col("raw"))}).drop("index", "raw")
 
 
-def _misfits(candidates: Sequence[str]) -> Column:
-    """Aggregate over cells: one bit for each candidate type that some value does not fit."""
+def _fitting(candidates: Sequence[str]) -> Column:
+    """Aggregate over cells: one bit for each candidate type that all values fit; null without any value.
+
+    A value is tried only up to the first type that it fits, since the wider numbers then fit as well.
+    """
+
+    def bits_from(first: int) -> int:
+        is_date = candidates[first] == "date"
+        return sum(1 << bit for bit, name in enumerate(candidates) if bit >= first and (name == "date") == is_date)
+
     text = F.col("text")
-    bits = (F.when(parse_as(text, name).isNull(), 1 << bit).otherwise(0) for bit, name in enumerate(candidates))
-    return F.bit_or(F.when(text.isNotNull(), sum(bits)))
+    bits = F.when(text.isNull(), None)
+    for position, name in enumerate(candidates):
+        bits = bits.when(parse_as(text, name).isNotNull(), bits_from(position))
+    return F.bit_and(bits.otherwise(0))
 
 
-def _guessed_type(misfits: Column, candidates: Sequence[str]) -> Column:
-    fitting = (F.when(misfits.bitwiseAND(1 << bit) == 0, name) for bit, name in enumerate(candidates))
-    return F.coalesce(*fitting, F.lit("string"))
+def _guessed_type(fitting: Column, candidates: Sequence[str]) -> Column:
+    names = (F.when(fitting.bitwiseAND(1 << bit) != 0, name) for bit, name in enumerate(candidates))
+    return F.coalesce(*names, F.lit("string"))
 
 
 def infer_format(lines: DataFrame, separator: str, overrides: Mapping[str, str] | None = None) -> RecordFormat | None:
@@ -128,7 +138,7 @@ def infer_format(lines: DataFrame, separator: str, overrides: Mapping[str, str]
 
     (names,) = headers
     cells = _cells(lines.where(~_is_header()), separator).where(F.col("n_fields") == len(names))
-    guesses = dict(cells.groupBy("position").agg(_guessed_type(_misfits(GUESSABLE_TYPES), GUESSABLE_TYPES)).collect())
+    guesses = dict(cells.groupBy("position").agg(_guessed_type(_fitting(GUESSABLE_TYPES), GUESSABLE_TYPES)).collect())
     types = {name: guesses.get(position, "string") for position, name in enumerate(names, 1)}
     if unknown := set(overrides or ()) - set(names):
         raise ValueError(f"the files have no columns {sorted(unknown)}")
@@ -144,7 +154,7 @@ def types_by_file(lines: DataFrame, separator: str, candidates: Sequence[str] =
     column = ["file_name", "n_fields", "position"]
     names = _cells(lines.where(_is_header()), separator).groupBy(*column).agg(F.min("text").alias("column_name"))
     summaries = _cells(lines.where(~_is_header()), separator).groupBy(*column).agg(
-        _misfits(candidates).alias("misfits"),
+        _fitting(candidates).alias("fitting"),
         F.count("text").alias("n_present"),
         F.count_if(has_leading_zero(F.col("text"))).alias("n_leading_zero"),
     )
@@ -152,6 +162,6 @@ def types_by_file(lines: DataFrame, separator: str, candidates: Sequence[str] =
         "file_name",
         "position",
         "column_name",
-        _guessed_type(F.col("misfits"), candidates).alias("inferred_type"),
+        _guessed_type(F.col("fitting"), candidates).alias("inferred_type"),
         *(F.coalesce(count, F.lit(0)).alias(count) for count in ("n_present", "n_leading_zero")),
     )
