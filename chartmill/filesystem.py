@@ -47,6 +47,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(target))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is still free."""
+    system, destination = _resolve(spark, target)
+    if system.exists(destination) or not system.rename(_resolve(spark, source)[1], destination):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a new small text file that appears whole or not at all."""
     system, target = _resolve(spark, path)
@@ -87,6 +94,12 @@ class NewFolder:
         system.mkdirs(target)
         return self
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Rename the files that Spark wrote here, since its writers choose the suffix themselves."""
+        for name in child_names(self._spark, self.path):
+            if name.endswith(old):
+                move(self._spark, f"{self.path}/{name}", f"{self.path}/{name.removesuffix(old)}{new}")
+
     def remove(self) -> None:
         """Delete the folder and all that was written into it."""
         system, target = _resolve(self._spark, self.path)

@@ -3,13 +3,16 @@
 Every pass is written to shared storage, so plans stay short and a lost executor costs one pass at most.
 """
 
-from itertools import count
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.operators.joins import join_parent
-from chartmill.scratch import materialize
+from chartmill.operators.joins import join_parent, look_up
+from chartmill.scratch import intermediates, materialize
+
+SMALL_GRAPH_EDGES = 200_000
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -25,32 +28,53 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     relabelled = edges
     for end in ("a", "b"):
         names = leaders.toDF(end, f"leader_{end}")
-        relabelled = join_parent(relabelled, names, [end], spread_by=["a", "b"], keys_like=edges)
+        relabelled = look_up(relabelled, names, [end], spread_by=["a", "b"], keys_like=edges)
     ends = ["leader_a", "leader_b"]
     ordered = relabelled.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _solved_in_one_task(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of a graph that is known to be small, by union-find."""
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = parents[parent]
+                node = parent
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
+                low, high = sorted((root(a), root(b)))
+                parents[high] = low
+        if nodes := list(parents):
+            yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
+
+    return edges.coalesce(1).mapInArrow(solve, "node bigint, component bigint")
+
+
+def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
     """``node`` and ``component`` for both ends of every edge, given as two bigint columns.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins a leader
     next to it and the leaders form the next, smaller graph. The graph is expected to shrink by
-    a constant factor in each pass, however long its chains are.
+    a constant factor in each pass, however long its chains are. Once it has shrunk to
+    ``small_graph`` edges, one task finishes it, which spares a tail of nearly empty passes.
     """
-    edges = materialize(edges.toDF("a", "b"))
-    levels = [_leaders(edges, 0)]
-    for seed in count(1):
-        edges = materialize(_contracted(edges, levels[-1]))
-        if edges.isEmpty():
-            break
-        levels.append(_leaders(edges, seed))
+    with intermediates(edges.sparkSession) as store:
+        edges, levels = store(edges.toDF("a", "b")), []
+        while not levels or (n_edges := edges.count()) > small_graph:
+            levels.append(store(_leaders(edges, len(levels))))
+            edges = store(_contracted(edges, levels[-1]))
 
-    components = levels.pop()
-    for level in reversed(levels):
-        above = join_parent(level, components.toDF("leader", "top"), ["leader"], "left", spread_by=["node"])
-        components = above.select("node", F.coalesce("top", "leader"))
-    return components.toDF("node", "component")
+        components = store(_solved_in_one_task(edges)) if n_edges else levels.pop()
+        for level in reversed(levels):
+            above = join_parent(level, components.toDF("leader", "top"), ["leader"], "left", spread_by=["node"])
+            components = above.select("node", F.coalesce("top", "leader"))
+        return materialize(components.toDF("node", "component"))
 
 
 def cluster_by_shared_values(rows: DataFrame, identity: str, values: str) -> DataFrame:
@@ -65,7 +89,7 @@ def cluster_by_shared_values(rows: DataFrame, identity: str, values: str) -> Dat
     shared = holders.where(F.col("first") != F.col("last")).drop("last")
     edges = join_parent(held, shared, ["value"], spread_by=["node"]).where(F.col("node") != F.col("first"))
 
-    components = materialize(connected_components(edges.select("first", "node").distinct()))
+    components = connected_components(edges.select("first", "node").distinct())
     clusters = components.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
     linked = join_parent(components, clusters, ["component"], spread_by=["node"])
     return rows.join(linked, "node", "left").select(

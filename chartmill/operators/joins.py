@@ -3,28 +3,46 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.operators.frames import quoted
 from chartmill.operators.sketches import common_values
 from chartmill.session import shuffle_width
 
-# A key is hot from about this share of the rows on. The sketch lists at most 200, however large the data.
-HOT_SHARE = 0.01
+# A key is hot once it would fill this many tasks, within bounds that keep the sketch to 10,000 keys at most.
+HOT_TASKS = 4
+LEAST_HOT_SHARE, GREATEST_HOT_SHARE = 0.0002, 0.01
 # Salted pieces are this much smaller than a task, so that it does not matter when a few land together.
 PIECES_PER_TASK = 16
+# So many rows of a few numbers take some tens of megabytes as a hash table.
+LOOKUP_ROWS = 500_000
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _joined_columns(child: DataFrame, parent: DataFrame, on: Sequence[str], how: str) -> list[str]:
+    added = [name for name in parent.columns if name not in on] if how in ("inner", "left") else []
+    return [quoted(name) for name in (*child.columns, *added)]
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size estimate is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= _broadcast_limit(rows.sparkSession)
+
+
+def hot_share(spark: SparkSession) -> float:
+    """The share of the rows from which a key is salted. The wider the shuffle, the smaller it is."""
+    return min(max(HOT_TASKS / shuffle_width(spark), LEAST_HOT_SHARE), GREATEST_HOT_SHARE)
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, float]:
     """The share of the rows, by ``xxhash64`` of the key, for each hot key that a sketch finds, null included."""
-    frequent = common_values(rows.select(F.xxhash64(*key).alias("hash")), ["hash"], HOT_SHARE, "bigint")
+    hashes = rows.select(F.xxhash64(*key).alias("hash"))
+    frequent = common_values(hashes, ["hash"], hot_share(rows.sparkSession), "bigint")
     return {found.value: found.est_rows / found.n_rows for found in frequent.collect() if found.est_rows > 1}
 
 
@@ -47,8 +65,7 @@ def join_parent(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted on its parent side")
     on = list(on)
-    added = [name for name in parent.columns if name not in on] if how in ("inner", "left") else []
-    columns = [quoted(name) for name in (*child.columns, *added)]
+    columns = _joined_columns(child, parent, on, how)
     hot = {} if fits_broadcast(parent) else hot_keys(child if keys_like is None else keys_like, on)
     if not hot:
         return child.join(parent, on, how).select(*columns)
@@ -62,6 +79,25 @@ def join_parent(
     return salted.join(repeated, [*on, "_salt"], how).select(*columns)
 
 
+def look_up(
+    child: DataFrame,
+    parent: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`join_parent` for a stored parent with rows of a small, fixed width, whose count bounds its size.
+
+    It is broadcast up to ``LOOKUP_ROWS`` rows, unless the session has broadcasting switched off.
+    """
+    small = _broadcast_limit(child.sparkSession) >= 0 and parent.count() <= LOOKUP_ROWS
+    if small:
+        return child.join(F.broadcast(parent), list(on), how).select(*_joined_columns(child, parent, on, how))
+    return join_parent(child, parent, on, how, spread_by=spread_by, keys_like=keys_like)
+
+
 def parents_with_children(parent: DataFrame, child: DataFrame, on: Sequence[str]) -> DataFrame:
     """The parent rows that some child row refers to."""
     return parent.join(child.select(*on).distinct(), list(on), "left_semi")

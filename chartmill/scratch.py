@@ -1,15 +1,19 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartmill.filesystem import NewFolder, qualified
+from chartmill.session import scoped_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
 
 _run_folders: dict[tuple[str, str], NewFolder] = {}
 _run_folders_lock = Lock()
@@ -19,7 +23,7 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
@@ -57,3 +61,14 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(rows, folder)
     finally:
         folder.remove()
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[Store]:
+    """A function like :func:`materialize` whose files all go at the end of the block.
+
+    Within the block, each step's shuffle files are dropped as soon as its result is stored, so a job of many
+    steps needs the disk of its largest step, not of their sum. Pass what must last to :func:`materialize`.
+    """
+    with scoped_settings(spark, _DROP_FINISHED_SHUFFLES), ExitStack() as stored:
+        yield lambda rows: stored.enter_context(materialized(rows))
