@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.operators.frames import quoted
+from chartmill.operators.frames import quoted, unused_name
 from chartmill.operators.sketches import common_values
 from chartmill.session import shuffle_width
 
@@ -70,13 +70,14 @@ def join_parent(
     if not hot:
         return child.join(parent, on, how).select(*columns)
 
-    key_hash = F.xxhash64(*(F.col(name).try_cast(child.schema[name].dataType) for name in on))
+    key_hash = F.xxhash64(*(F.col(name).try_cast(child.schema.toNullable()[name].dataType) for name in on))
     in_all = PIECES_PER_TASK * shuffle_width(child.sparkSession)
     per_key = F.map_from_arrays(F.lit(list(hot)), F.lit([math.ceil(share * in_all) for share in hot.values()]))
     pieces = F.when(key_hash.isin(list(hot)), per_key[key_hash]).otherwise(1)
-    salted = child.withColumn("_salt", F.pmod(F.hash(*spread_by), pieces))
-    repeated = parent.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(repeated, [*on, "_salt"], how).select(*columns)
+    salt = unused_name(child, "salt")
+    salted = child.withColumn(salt, F.pmod(F.hash(*spread_by), pieces))
+    repeated = parent.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(repeated, [*on, salt], how).select(*columns)
 
 
 def look_up(
