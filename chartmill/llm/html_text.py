@@ -87,14 +87,14 @@ class BlockRules:
         return NEARLY_GOOD if in_article or density >= self.few_stop_words else BAD
 
     @staticmethod
-    def _inherits_good(block: Block, label: str, before: _Neighbour, after: _Neighbour) -> bool:
+    def _inherits_good(block: Block, promising: bool, before: _Neighbour, after: _Neighbour) -> bool:
         """Second pass: an undecided block follows its neighbours or, if they differ, the closer in the page's tree."""
         if before.good == after.good:
             return before.good
         good, bad = (before, after) if before.good else (after, before)
         if good.shared_depth != bad.shared_depth:
             return good.shared_depth > bad.shared_depth
-        return label == NEARLY_GOOD or block.tag == good.tag != bad.tag or block.tag in HEADINGS and after.good
+        return promising or block.tag == good.tag != bad.tag or block.tag in HEADINGS and after.good
 
     def main_text(self, html: str) -> str:
         """The good blocks of one page, a line each."""
@@ -115,7 +115,7 @@ class BlockRules:
                 # Seen from inside a marked article, whatever lies beyond its edge gives way to the edge, which is good.
                 edge = block.mark_depth if block.mark >= article_mark else 0
                 sides = [side if side.shared_depth >= edge else _Neighbour(True, block.tag, edge) for side in sides]
-                label = GOOD if self._inherits_good(block, label, *sides) else BAD
+                label = GOOD if self._inherits_good(block, label == NEARLY_GOOD or edge > 0, *sides) else BAD
             if label == GOOD:
                 kept.append(block.text)
         return "\n".join(kept)

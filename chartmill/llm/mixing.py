@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartmill.llm.corpus import KEY, extended, named, or_empty, row_key, unused_name
-from chartmill.operators.frames import quoted
+from chartmill.llm.corpus import KEY, extended, named, or_empty, row_key
+from chartmill.operators.frames import quoted, unused_name
 from chartmill.operators.joins import join_parent
 from chartmill.scratch import Store, intermediates, materialize
 

@@ -13,9 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.llm.corpus import extended, or_empty, unused_name
+from chartmill.llm.corpus import extended, or_empty
 from chartmill.llm.shingle_vectors import shingle_vectors, unpacked
 from chartmill.llm.weighted_minhash import Tile, WeightedMinHash
+from chartmill.operators.frames import unused_name
 from chartmill.operators.graphs import connected_components
 from chartmill.operators.joins import look_up
 from chartmill.scratch import Store, intermediates, materialize

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.llm.corpus import KEY, extended, join_findings, named, or_empty, row_key, unused_name, word_count
-from chartmill.operators.frames import computed_once
+from chartmill.llm.corpus import KEY, extended, join_findings, named, or_empty, row_key, word_count
+from chartmill.operators.frames import computed_once, unused_name
 from chartmill.operators.joins import look_up
 from chartmill.scratch import intermediates, materialize
 
