@@ -1,5 +1,8 @@
 """Folder operations through Hadoop's file system API, so any URI that Spark can read will do."""
 
+import re
+from collections.abc import Iterator
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -32,11 +35,43 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """The size, file count and modification time of a file or folder, which change when it is written again."""
+def file_count(spark: SparkSession, path: str) -> int:
+    """The number of files at or below the path."""
     system, target = _resolve(spark, path)
-    summary = system.getContentSummary(target)
-    return f"{path} {summary.getLength()} {summary.getFileCount()} {system.getFileStatus(target).getModificationTime()}"
+    return system.getContentSummary(target).getFileCount()
+
+
+class FileEntry(NamedTuple):
+    """A file's absolute path, its size, and when it was written in milliseconds since 1970."""
+
+    path: str
+    n_bytes: int
+    modified: int
+
+
+def files_below(spark: SparkSession, path: str) -> Iterator[FileEntry]:
+    """Every file at or below the path. Each costs a few calls into Java, so this is for short listings."""
+    system, target = _resolve(spark, path)
+    for status in system.listStatus(target) if system.exists(target) else ():
+        if status.isDirectory():
+            yield from files_below(spark, status.getPath().toString())
+        else:
+            yield FileEntry(status.getPath().toString(), status.getLen(), status.getModificationTime())
+
+
+def hidden_files(spark: SparkSession, folder: str) -> set[FileEntry]:
+    """The files that Spark's readers skip, because their name or a folder's begins with a dot or an underscore."""
+    found, level = set(), re.sub(r"[][*?{}\\]", r"\\\g<0>", folder)
+
+    def matches(pattern: str):
+        system, target = _resolve(spark, pattern)
+        return system.globStatus(target) or ()
+
+    while len(matches(f"{level}/*")):
+        for status in matches(f"{level}/[._]*"):
+            found.update(files_below(spark, status.getPath().toString()))
+        level += "/*"
+    return found
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

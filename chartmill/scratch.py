@@ -1,6 +1,7 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from threading import Lock
@@ -17,6 +18,9 @@ Store = Callable[[DataFrame], DataFrame]
 
 _run_folders: dict[tuple[str, str], NewFolder] = {}
 _run_folders_lock = Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_changed_settings: dict[SparkSession, ExitStack] = {}
+_open_blocks_lock = Lock()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -63,6 +67,24 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def _dropping_finished_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Threads share a session's settings, so the first to enter changes them and the last to leave puts them back."""
+    with _open_blocks_lock:
+        if not _open_blocks[spark]:
+            _changed_settings[spark] = ExitStack()
+            _changed_settings[spark].enter_context(scoped_settings(spark, _DROP_FINISHED_SHUFFLES))
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _open_blocks_lock:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                _changed_settings.pop(spark).close()
+
+
 @contextmanager
 def intermediates(spark: SparkSession) -> Iterator[Store]:
     """A function like :func:`materialize` whose files all go at the end of the block.
@@ -70,5 +92,5 @@ def intermediates(spark: SparkSession) -> Iterator[Store]:
     Within the block, each step's shuffle files are dropped as soon as its result is stored, so a job of many
     steps needs the disk of its largest step, not of their sum. Pass what must last to :func:`materialize`.
     """
-    with scoped_settings(spark, _DROP_FINISHED_SHUFFLES), ExitStack() as stored:
+    with _dropping_finished_shuffles(spark), ExitStack() as stored:
         yield lambda rows: stored.enter_context(materialized(rows))

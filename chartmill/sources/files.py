@@ -2,47 +2,82 @@
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartmill.filesystem import qualified
+from chartmill.filesystem import FileEntry, file_count, files_below, hidden_files, qualified
 from chartmill.functions.text import decode
 from chartmill.operators.joins import join_parent
 from chartmill.operators.ordering import with_position
 from chartmill.scratch import materialize
 
 _SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
+# What writers leave beside the data.
+_BOOKKEEPING = re.compile(r"/(_SUCCESS|_manifest\.json|\.[^/]*\.crc)\Z")
+# The ``line_no`` of the one row, without text, that stands for a file which Spark cannot read.
+UNREAD = 0
 
 
-def _read(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
-    return spark.read.format(file_format).load(folder, recursiveFileLookup=True)
+def _read(spark: SparkSession, folder: str, file_format: str, **options: str) -> DataFrame:
+    return spark.read.format(file_format).load(folder, recursiveFileLookup=True, **options)
+
+
+def _prefix_length(spark: SparkSession, folder: str) -> int:
+    return len(re.sub(_SCHEME_AND_HOST, "", qualified(spark, folder)).rstrip("/")) + 1
 
 
 def _name_within(spark: SparkSession, folder: str, uri: str) -> Column:
     """The path of a file inside the folder, from a column that spells it as a URI."""
-    folder_path = re.sub(_SCHEME_AND_HOST, "", qualified(spark, folder))
     # url_decode is meant for forms, and would turn a plus sign into a space.
     path = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(folder_path.rstrip("/")) + 2))
+    return F.substr(path, F.lit(_prefix_length(spark, folder) + 1))
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Changes when any file at or below the path is added, removed, renamed or written again."""
+    each_file = F.xxhash64("path", "length", "modificationTime")
+    (checksum,) = _read(spark, path, "binaryFile").agg(F.bit_xor(each_file)).first()
+    return f"{path} {file_count(spark, path)} {checksum}"
+
+
+def _skipped_files(scanned: DataFrame, folder: str) -> list[FileEntry]:
+    """The delivered files for which a scan gives no row: the empty and the hidden ones."""
+    spark = scanned.sparkSession
+    if not (n_skipped := file_count(spark, folder) - scanned.count()):
+        return []
+    skipped = hidden_files(spark, folder)
+    if len(skipped) < n_skipped:
+        listed = spark.createDataFrame(pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())}))
+        read = scanned.select(_name_within(spark, folder, "_metadata.file_path"))
+        for (name,) in listed.select(_name_within(spark, folder, "uri")).subtract(read).collect():
+            skipped.update(files_below(spark, f"{folder}/{name}"))
+    return sorted(entry for entry in skipped if not _BOOKKEEPING.search(entry.path))
 
 
 def scan_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``arrived_at`` (UTC), ``path``, ``n_bytes`` and ``file_bytes`` of a folder's non-empty files.
+    """``file_name``, ``arrived_at`` (UTC), ``n_bytes`` and ``file_bytes`` of every file delivered to a folder.
 
     Files at any depth count, named by their path inside the folder. A file is opened only if ``file_bytes`` is used.
+    That is null for a file whose name begins with a dot or an underscore, which Spark cannot be made to read.
     """
-    micros = F.unix_micros("_metadata.file_modification_time")
-    return _read(spark, folder, "binaryFile").select(
+    scanned = _read(spark, folder, "binaryFile")
+    files = scanned.select(
         _name_within(spark, folder, "_metadata.file_path").alias("file_name"),
-        F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz")).alias("arrived_at"),
-        "path",
+        F.unix_millis("_metadata.file_modification_time").alias("arrived_at"),
         F.col("length").alias("n_bytes"),
         F.col("content").alias("file_bytes"),
     )
+    if skipped := _skipped_files(scanned, folder):
+        start = _prefix_length(spark, folder)
+        rows = [(re.sub(_SCHEME_AND_HOST, "", path)[start:], at, n, None if n else b"") for path, n, at in skipped]
+        files = files.union(spark.createDataFrame(rows, files.schema.toNullable()).coalesce(1))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return files.withColumn("arrived_at", F.timestamp_add("MILLISECOND", "arrived_at", epoch))
 
 
 def _numbered(files: DataFrame) -> DataFrame:
-    return with_position(files.select("file_name", "arrived_at"), ["file_name"], "file_id")
+    return with_position(files.select("file_name", "arrived_at", "n_bytes"), ["file_name"], "file_id")
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,34 +87,33 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("file_id", "file_name", "arrived_at", "file_bytes")
 
 
-def read_lines(spark: SparkSession, folder: str, code_page: str | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, code_page: str | None = None, line_end: str = "") -> DataFrame:
     """``line_id``, ``file_name``, ``line_no``, ``arrived_at`` and ``line_text`` of every line in a folder.
 
-    Files are UTF-8 unless a single-byte code page is named. Large files are read in blocks by many
-    tasks: a line's number is its place in its block plus the sizes of the file's earlier blocks.
+    Files are UTF-8 unless a single-byte code page is named, and lines end at LF, CRLF or CR unless a ``line_end``
+    is. Large files are read in blocks by many tasks: a line's number is its place in its block plus the sizes of
+    the file's earlier blocks. A file that Spark cannot read gives one row, numbered ``UNREAD``.
     """
     text = decode(F.col("value").cast("binary"), code_page) if code_page else F.col("value")
-    scanned = _read(spark, folder, "text").select(
+    scanned = _read(spark, folder, "text", **({"lineSep": line_end} if line_end else {})).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
         text.alias("line_text"),
     )
-    lines = materialize(scanned)
+    lines, files = materialize(scanned), _numbered(scan_files(spark, folder))
 
     earlier = Window.partitionBy("uri").orderBy("block")
-    blocks = (
+    blocks = materialize(
         lines.groupBy("uri", "block")
         .agg(F.count("*").alias("n_lines"), F.max("row").alias("last_row"))
         .select("uri", "block", (F.sum("n_lines").over(earlier) - F.col("last_row")).alias("shift"))
         .withColumn("file_name", _name_within(spark, folder, "uri"))
-        .join(_numbered(scan_files(spark, folder)), "file_name")
-    )
-    line_no = (F.col("row") + F.col("shift")).cast("int")
-    return join_parent(lines, materialize(blocks), ["uri", "block"], spread_by=["row"]).select(
-        (F.shiftleft("file_id", 32) + line_no).alias("line_id"),
-        "file_name",
-        line_no.alias("line_no"),
-        "arrived_at",
-        "line_text",
+        .join(files, "file_name", "right")
     )
+    placed = join_parent(lines, blocks, ["uri", "block"], spread_by=["row"])
+    if not (unread := blocks.where(F.isnull("uri") & (F.col("n_bytes") > 0))).isEmpty():
+        placed = placed.unionByName(unread, allowMissingColumns=True)
+    line_no = F.coalesce(F.col("row") + F.col("shift"), F.lit(UNREAD)).cast("int")
+    line_id = (F.shiftleft("file_id", 32) + line_no).alias("line_id")
+    return placed.select(line_id, "file_name", line_no.alias("line_no"), "arrived_at", "line_text")

@@ -10,9 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.filesystem import exists, fingerprint
+from chartmill.filesystem import exists
 from chartmill.session import concurrently
-from chartmill.sources.files import read_lines, read_whole_files
+from chartmill.sources.files import fingerprint, read_lines, read_whole_files
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -49,7 +49,10 @@ def read_delivered_lines(spark: SparkSession, data_dir: str, name: str) -> DataF
 
 
 def read_delivered_json(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """JSON files as ``file_id``, ``file_name``, ``arrived_at`` and ``json_text``, or ``legacy_bytes`` if not UTF-8."""
+    """JSON files as ``file_id``, ``file_name``, ``arrived_at`` and ``json_text``, or ``legacy_bytes`` if not UTF-8.
+
+    A file that Spark cannot read has neither.
+    """
     if not (folder := raw_folder(spark, data_dir, name)):
         return read_table(spark, data_dir, name)
     text = F.try_validate_utf8(F.col("file_bytes").cast("string"))

@@ -11,7 +11,7 @@ from chartmill.plans.public_health import REVISION_ORDER, SURVEILLANCE
 from chartmill.scratch import materialized
 from chartmill.session import concurrently
 from chartmill.sources.delimited import bad_records
-from chartmill.streaming.runner import CATCH_UP, BatchLog, Pace, RunningTotals, run, stream_folder
+from chartmill.streaming.runner import CATCH_UP, BatchLog, Pace, Progress, RunningTotals, run
 from chartmill.warehouse import WorkSchema
 
 
@@ -40,7 +40,8 @@ def stream_surveillance_upsert(
         ]
         concurrently(spark, writes)
 
-    run(spark, {"upsert": arriving.writeStream.foreachBatch(load)}, stream_folder(current, set_up), pace)
+    progress = Progress([current, quarantine.table], set_up)
+    run(spark, {"upsert": arriving.writeStream.foreachBatch(progress.saving(load))}, progress.folder, pace)
     return current.read().select(*SURVEILLANCE.columns)
 
 
@@ -80,5 +81,8 @@ def stream_fhir_identifiers(
             ]
             concurrently(spark, writes)
 
-    run(spark, {"index": arriving.writeStream.foreachBatch(load)}, stream_folder(index.table, set_up), pace)
-    return index.settle()
+    progress = Progress([index.table, set_aside.table], set_up)
+    run(spark, {"index": arriving.writeStream.foreachBatch(progress.saving(load))}, progress.folder, pace)
+    settled = index.settle()
+    progress.save()
+    return settled

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from chartmill.jobs import job
 from chartmill.model import ENCOUNTERS_SCHEMA, FEED_SCHEMA
 from chartmill.operators.joins import join_parent
-from chartmill.plans.feed import merge_changes, store_encounters, unusable_messages, winning_changes
+from chartmill.plans.feed import unusable_messages, winning_changes
 from chartmill.plans.wide import BY_YEAR, dated, widen
-from chartmill.scratch import materialized
-from chartmill.sources.landing import table_path
-from chartmill.streaming.runner import CATCH_UP, Pace, RunningTotals, run, stream_folder
-from chartmill.warehouse import Layout, WorkSchema
+from chartmill.sources.landing import read_table, table_path
+from chartmill.streaming.runner import CATCH_UP, Pace, Progress, RunningTotals, run
+from chartmill.warehouse import BufferedTable, Layout, WorkSchema
 
 LATE_AFTER_HOURS = 1
+_FILE_SINK = "a stream keeps its own list of the files, so other writes would be lost"
 
 
 def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -53,10 +53,10 @@ def stream_yearly_partition_load(
     layout = Layout(partitioning=BY_YEAR)
 
     def set_up() -> None:
-        set_aside.drop().create(others.schema)
-        wide.drop().create(rows.schema, layout)
+        set_aside.drop().create(others.schema).seal(_FILE_SINK)
+        wide.drop().create(rows.schema, layout).seal(_FILE_SINK)
 
-    folder = stream_folder(wide, set_up)
+    folder = Progress([wide, set_aside], set_up).folder
     writers = {
         "wide": layout.arrange(rows).writeStream.partitionBy(BY_YEAR.column).option("path", wide.location()),
         "set_aside": others.writeStream.option("path", set_aside.location()),
@@ -74,28 +74,26 @@ def stream_feed_merge(
     """Keep the stored encounters current from the change feed.
 
     The stream's state remembers each key's winning message, deletions included. So a batch always
-    merges the winners of all time, and a late message can neither overwrite nor revive a row.
+    merges the winners of all time, and a late message can neither overwrite nor revive a row. A batch
+    writes only its own rows; the view ``encounters_merged`` shows them before they are folded into the table.
     """
     work = work or WorkSchema.temporary(spark)
-    encounters, set_aside = work.table("encounters"), work.table("unusable_stream_messages")
+    encounters, set_aside = BufferedTable(work, "encounters"), work.table("unusable_stream_messages")
     feed = pace.read(spark, data_dir, "encounter_feed", FEED_SCHEMA)
     unusable = unusable_messages(feed)
 
     def set_up() -> None:
-        set_aside.drop().create(unusable.schema)
-        store_encounters(work, data_dir)
+        set_aside.drop().create(unusable.schema).seal(_FILE_SINK)
+        source = read_table(spark, data_dir, "encounters")
+        encounters.reset(source, Layout.in_key_ranges(source, "encounter_id"))
 
-    def merge(changes: DataFrame, _: int) -> None:
-        encounters.vacuum()
-        with materialized(changes) as winners:
-            merge_changes(encounters, winners)
-
-    folder = stream_folder(encounters, set_up)
+    progress = Progress([encounters.base, encounters.changes, set_aside], set_up)
+    merge = progress.saving(lambda changes, _: encounters.put(changes))
     writers = {
         "merge": winning_changes(feed).writeStream.outputMode("update").foreachBatch(merge),
         "set_aside": unusable.writeStream.format("parquet").option("path", set_aside.location()),
     }
-    run(spark, writers, folder, pace)
+    run(spark, writers, progress.folder, pace)
     spark.catalog.refreshTable(set_aside.full_name)
     return encounters.read()
 
@@ -122,7 +120,10 @@ def stream_feed_daily_counts(
     def subtotals(new: DataFrame) -> DataFrame:
         return new.groupBy(*key).agg(F.count("*"), F.count_if("late"), F.count_if("null_key")).toDF(*key, *counts)
 
-    folder = stream_folder(totals.table, lambda: totals.reset(subtotals(messages)))
+    progress = Progress([totals.table], lambda: totals.reset(subtotals(messages)))
+    count = progress.saving(lambda new, number: totals.put(subtotals(new), number))
     writer = first_sightings(messages, messages.columns).writeStream.outputMode("update")
-    run(spark, {"counts": writer.foreachBatch(lambda new, number: totals.put(subtotals(new), number))}, folder, pace)
-    return totals.settle()
+    run(spark, {"counts": writer.foreachBatch(count)}, progress.folder, pace)
+    settled = totals.settle()
+    progress.save()
+    return settled

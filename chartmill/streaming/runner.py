@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from chartmill.filesystem import unique_name
+from chartmill.filesystem import exists, unique_name
 from chartmill.session import scoped_settings
 from chartmill.sources.landing import table_path
-from chartmill.warehouse import Layout, Partitioning, Table
+from chartmill.warehouse import Journal, Layout, Partitioning, Table
 
 # No message is too late to count, so state is never expired. It is kept on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -45,16 +45,47 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def stream_folder(table: Table, set_up: Callable[[], object]) -> str:
-    """The folder for the saved progress of the streams that feed a table.
+class Progress:
+    """The saved progress of the streams that feed some tables, which is only valid together with those tables.
 
-    Progress is only valid for the table that it was made on, so its name is a property of the
-    table. If there is no such table, ``set_up`` must create it, and the streams start from the beginning.
+    So a note beside the first table records the stream's name and, after each batch, where the tables' files are.
+    A new session with an empty catalog declares them again from that note and resumes. If the tables were
+    replaced or their files are gone, ``set_up`` must create them, and the streams start from the beginning.
     """
-    if not (table.exists() and _STREAM_ID in table.properties()):
-        set_up()
-        table.set_properties({_STREAM_ID: unique_name()})
-    return f"{table.folder}/_stream-{table.properties()[_STREAM_ID]}"
+
+    def __init__(self, tables: Sequence[Table], set_up: Callable[[], object]):
+        first = tables[0]
+        self._tables = tables
+        self._journal = Journal(first.spark, f"{first.folder}/_streams")
+        if not first.exists():
+            self._restore()
+        if not (first.exists() and _STREAM_ID in first.properties()):
+            set_up()
+            first.set_properties({_STREAM_ID: unique_name()})
+            self.save()
+        self.folder = f"{first.folder}/_stream-{first.properties()[_STREAM_ID]}"
+
+    def _restore(self) -> None:
+        note = self._journal.last() or {}
+        folders = [table["location"] for table in note.values() if table["partitions"] is None]
+        folders += [path for table in note.values() for path in (table["partitions"] or {}).values()]
+        intact = all(exists(self._tables[0].spark, folder) for folder in folders)
+        if intact and set(note) == {table.full_name for table in self._tables}:
+            for table in reversed(self._tables):
+                table.restore(note[table.full_name])
+
+    def save(self) -> None:
+        """Record the tables as they are now."""
+        self._journal.add({table.full_name: table.definition() for table in self._tables})
+
+    def saving(self, write: Callable[[DataFrame, int], object]) -> Callable[[DataFrame, int], None]:
+        """A function for ``foreachBatch`` that writes a batch and records the tables before Spark commits it."""
+
+        def write_and_save(batch: DataFrame, batch_no: int) -> None:
+            write(batch, batch_no)
+            self.save()
+
+        return write_and_save
 
 
 def run(spark: SparkSession, writers: Mapping[str, DataStreamWriter], folder: str, pace: Pace) -> None:

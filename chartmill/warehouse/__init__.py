@@ -1,8 +1,19 @@
 """Catalog tables with keys, date partitions and replacement that an interruption cannot spoil."""
 
+from chartmill.warehouse.buffered import BufferedTable
 from chartmill.warehouse.layout import Layout, Partitioning
-from chartmill.warehouse.progress import load_once
+from chartmill.warehouse.progress import Journal, load_once
 from chartmill.warehouse.schema import WorkSchema
 from chartmill.warehouse.table import ConstraintViolation, Table, TableExists
 
-__all__ = ["ConstraintViolation", "Layout", "Partitioning", "Table", "TableExists", "WorkSchema", "load_once"]
+__all__ = [
+    "BufferedTable",
+    "ConstraintViolation",
+    "Journal",
+    "Layout",
+    "Partitioning",
+    "Table",
+    "TableExists",
+    "WorkSchema",
+    "load_once",
+]

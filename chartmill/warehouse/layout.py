@@ -13,7 +13,9 @@ from chartmill.operators.frames import quoted
 from chartmill.session import shuffle_width
 
 ROWS_PER_KEY_RANGE = 100_000_000
+# A table starts with so many ranges at most, and has room to grow sixteenfold.
 MAX_KEY_RANGES = 4096
+LAST_KEY_RANGE = 16 * MAX_KEY_RANGES
 MAX_FILES_PER_TASK = 8
 
 
@@ -45,10 +47,13 @@ class Partitioning:
         return cls(column, source, "date({})")
 
     @classmethod
-    def by_range(cls, source: str, column: str, low: float, high: float, n_ranges: int) -> "Partitioning":
-        """Equally wide ranges of a number from ``low`` through ``high``, with an open range at either end."""
-        end = math.nextafter(high + 1, math.inf)
-        return cls(column, source, f"width_bucket({{}}, {float(low)}D, {end}D, {n_ranges})")
+    def by_range(cls, source: str, column: str, low: float, width: float) -> "Partitioning":
+        """Equally wide ranges of a number, counted from 0 at ``low``, so that rising numbers open new ones.
+
+        All lower numbers share one range, and so do those beyond ``LAST_KEY_RANGE``.
+        """
+        number = f"(double({{}}) - {float(low)}D) / {float(width)}D"
+        return cls(column, source, f"int(floor(least(greatest({number}, -1), {LAST_KEY_RANGE})))")
 
     def value(self) -> Column:
         """The partition that a row belongs to."""
@@ -89,7 +94,8 @@ class Layout:
         """
         low, high, n_rows = rows.agg(F.min(key), F.max(key), F.count("*")).first()
         n_ranges = min(MAX_KEY_RANGES, max(1, math.ceil(n_rows / rows_per_range)))
-        ranges = Partitioning.by_range(key, "key_range", low or 0, high or 0, n_ranges)
+        width = max(rows_per_range, math.nextafter(((high or 0) - (low or 0) + 1) / n_ranges, math.inf))
+        ranges = Partitioning.by_range(key, "key_range", low or 0, width)
         return cls((key,), ranges, (key,) if n_ranges > MAX_FILES_PER_TASK else ())
 
     def properties(self) -> dict[str, str]:
@@ -110,13 +116,16 @@ class Layout:
         return cls(columns("primary_key"), Partitioning(*parts) if all(parts) else None, columns("cluster_by"))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows as they are to be written. A row that fits no partition fails the write."""
+        """The rows as they are to be written. A row that fits no partition fails the write.
+
+        Without ``cluster_by``, each file is in key order, which needs no shuffle and lets a lookup skip most pages.
+        """
         leading = []
         if self.partitioning:
             unroutable = F.raise_error(f"no partition takes a row whose {self.partitioning.source} is null")
             rows = rows.withColumn(self.partitioning.column, F.coalesce(self.partitioning.value(), unroutable))
             leading = [self.partitioning.column]
         if not self.cluster_by:
-            return rows
+            return rows.sortWithinPartitions(*leading, *self.primary_key) if self.primary_key else rows
         in_ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *self.cluster_by)
         return in_ranges.sortWithinPartitions(*leading, *self.cluster_by)

@@ -1,33 +1,51 @@
-"""A durable record of finished loads, so that a stopped job resumes instead of starting over."""
+"""A durable record of finished work, so that a stopped job resumes instead of starting over."""
 
 import json
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import SparkSession
+
 from chartmill.filesystem import child_names, is_complete, read_note, write_note
 from chartmill.warehouse.table import Table
 
 log = logging.getLogger(__name__)
 
 
+class Journal:
+    """Numbered notes in a folder, of which the last counts. Unlike the default catalog, they outlive a session."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._n_notes = sum(name.endswith(".json") for name in child_names(spark, folder))
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:06d}.json"
+
+    def last(self) -> dict | None:
+        """The last note, if there is any."""
+        return json.loads(read_note(self._spark, self._path(self._n_notes - 1))) if self._n_notes else None
+
+    def add(self, note: dict) -> None:
+        """Write the next note, whole or not at all."""
+        write_note(self._spark, self._path(self._n_notes), json.dumps(note))
+        self._n_notes += 1
+
+
 def load_once(table: Table, inputs: Sequence[str], load: Callable[[], object]) -> Table:
     """Call ``load``, which must replace the table, unless it has finished before on the same ``inputs``.
 
     A load counts as finished only once a note says so. The note is a file beside the table and holds
     its definition, so it also serves a new session whose catalog is empty.
     """
-    inputs = [table.full_name, *inputs]
-    spark, folder = table.spark, f"{table.folder}/_loads"
-    notes = [name for name in child_names(spark, folder) if name.endswith(".json")]
-    last = json.loads(read_note(spark, f"{folder}/{notes[-1]}")) if notes else None
-
-    if last and last["inputs"] == inputs and is_complete(spark, last["location"]):
+    inputs, journal = [table.full_name, *inputs], Journal(table.spark, f"{table.folder}/_loads")
+    if (last := journal.last()) and last["inputs"] == inputs and is_complete(table.spark, last["location"]):
         log.info("%s is up to date", table.name)
         if not table.exists() or table.location() != last["location"]:
-            table.restore(last["definition"])
+            table.restore(last)
         return table
 
     load()
-    note = {"inputs": inputs, "location": table.location(), "definition": table.definition()}
-    write_note(spark, f"{folder}/{len(notes):06d}.json", json.dumps(note))
+    journal.add({"inputs": inputs, **table.definition()})
     return table

@@ -5,7 +5,9 @@ does the catalog point to it. Readers and interrupted jobs therefore see the old
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,26 +19,44 @@ from chartmill.operators.changes import upserted
 from chartmill.operators.frames import latest, quoted
 from chartmill.operators.keys import key_violations, missing_parents, taken_keys
 from chartmill.operators.ordering import with_position
-from chartmill.scratch import materialized
+from chartmill.scratch import materialize, materialized
 from chartmill.warehouse.layout import Layout, Partitioning
 
 PLAIN = Layout()
 _VERSION = "version"
 _PENDING_SWAP = "pending_swap"
 _READ_ONLY = "read_only"
+_FOREIGN_KEY = "foreign_key."
+_REFERENCED_BY = "referenced_by."
 _EXAMPLES_SHOWN = 5
 
+# Spark sets a property by reading and writing all of them, so two threads could undo each other's change.
+_properties_lock = Lock()
+
 
 class TableExists(Exception):
     """A table that must be new exists already."""
 
 
 class ConstraintViolation(Exception):
-    """Rows break a key. ``violations`` lists every offending value."""
+    """Rows break keys. ``violations`` lists every offending value of the first such key.
+
+    ``n_key_violations`` rows have a null or shared primary key, and ``n_orphans`` references name no parent.
+    """
 
-    def __init__(self, message: str, violations: DataFrame):
+    def __init__(self, message: str, violations: DataFrame, n_key_violations: int, n_orphans: int):
         super().__init__(message)
         self.violations = violations
+        self.n_key_violations = n_key_violations
+        self.n_orphans = n_orphans
+
+
+class _Check(NamedTuple):
+    """A key, and the values that violate it, each with its ``n_rows``."""
+
+    is_primary: bool
+    description: str
+    violations: DataFrame
 
 
 def sql_text(value: object) -> str:
@@ -52,9 +72,22 @@ def _partition_clause(partitioning: Partitioning, value: str) -> str:
     return f"PARTITION ({quoted(partitioning.column)} = {sql_text(value)})"
 
 
-def _require_none(violations: DataFrame, constraint: str) -> None:
-    if examples := violations.limit(_EXAMPLES_SHOWN).collect():
-        raise ConstraintViolation(f"{constraint} is violated by {[row.asDict() for row in examples]}", violations)
+def _require(*checks: _Check) -> None:
+    if not (failed := [check for check in checks if not check.violations.isEmpty()]):
+        return
+    # The violations must outlive the files of a refused write.
+    listed = [materialize(check.violations) for check in failed]
+    n_rows, messages = {True: 0, False: 0}, []
+    for check, violations in zip(failed, listed, strict=True):
+        n_rows[check.is_primary] += violations.agg(F.sum("n_rows")).first()[0]
+        examples = [row.asDict() for row in violations.limit(_EXAMPLES_SHOWN).collect()]
+        messages.append(f"{check.description} is violated by {examples}")
+    raise ConstraintViolation("; ".join(messages), listed[0], n_rows[True], n_rows[False])
+
+
+def _foreign_key_check(child: str, columns: Sequence[str], rows: DataFrame, parent_keys: DataFrame) -> _Check:
+    description = f"the foreign key {child}({', '.join(columns)})"
+    return _Check(False, description, missing_parents(rows, columns, parent_keys))
 
 
 class Table:
@@ -62,19 +95,26 @@ class Table:
 
     def __init__(self, spark: SparkSession, schema: str, name: str, folder: str):
         self.spark = spark
+        self.schema = schema
         self.name = name
         self.full_name = f"{quoted(schema)}.{quoted(name)}"
         self.folder = folder
+        self._successor = f"{quoted(schema)}.{quoted(name + '__successor')}"
         self._written: list[NewFolder] = []
 
     # Reading
 
     def exists(self) -> bool:
-        """Whether the catalog has the table."""
-        return self.spark.catalog.tableExists(self.full_name)
+        """Whether the catalog has the table. A replacement that was interrupted is completed first."""
+        if self.spark.catalog.tableExists(self.full_name):
+            return True
+        if waiting := self.spark.catalog.tableExists(self._successor):
+            self._promote_successor()
+        return waiting
 
     def properties(self) -> dict[str, str]:
         """The table's catalog properties, which include its layout and foreign keys."""
+        self.exists()
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name}").collect())
 
     def location(self, partition_clause: str = "") -> str:
@@ -82,15 +122,21 @@ class Table:
         (description,) = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name} {partition_clause} AS JSON").first()
         return json.loads(description)["location"]
 
-    def definition(self) -> str:
-        """The statement that would declare this table over its present folder."""
-        return self.spark.sql(f"SHOW CREATE TABLE {self.full_name}").first()[0]
+    def definition(self) -> dict:
+        """All that the catalog knows of the table, as plain data: its ``statement``, ``location`` and partitions."""
+        partitioning = self.layout().partitioning
+        clauses = [_partition_clause(partitioning, value) for value in sorted(self.partitions())]
+        return {
+            "statement": self.spark.sql(f"SHOW CREATE TABLE {self.full_name}").first()[0],
+            "location": self.location(),
+            "partitions": {clause: self.location(clause) for clause in clauses} if partitioning else None,
+        }
 
     def layout(self, *, for_writing: bool = False) -> Layout:
         """The table's layout. A partition swap that was interrupted is completed first."""
         properties = self.properties()
         if for_writing and _READ_ONLY in properties:
-            raise PermissionError(f"{self.full_name} is attached read-only")
+            raise PermissionError(f"{self.full_name} is read-only: {properties[_READ_ONLY]}")
         layout = Layout.from_properties(properties)
         if _PENDING_SWAP in properties:
             self._swap_partitions(layout.partitioning, **json.loads(properties[_PENDING_SWAP]))
@@ -136,7 +182,7 @@ class Table:
         """Declare an empty table, which must not exist."""
         self.require_absent()
         folder = self._new_version().create()
-        self._register(self.spark.read.schema(columns).parquet(folder.path), layout, folder.path)
+        self._register(self.full_name, self.spark.read.schema(columns).parquet(folder.path), layout, folder.path)
         return self
 
     def create_like(self, source: "Table", *, including_layout: bool = True) -> "Table":
@@ -149,29 +195,36 @@ class Table:
 
     def attach(self, path: str, primary_key: Sequence[str] = ()) -> "Table":
         """Give existing Parquet files this name, as a view: nothing is copied, and nothing can be written."""
-        properties = _assignments({**Layout(primary_key).properties(), _READ_ONLY: "true"})
+        properties = _assignments({**Layout(primary_key).properties(), _READ_ONLY: "its files are only attached"})
         files = f"parquet.{quoted(qualified(self.spark, path))}"
         self.drop().spark.sql(f"CREATE VIEW {self.full_name} TBLPROPERTIES ({properties}) AS SELECT * FROM {files}")
         return self
 
-    def restore(self, definition: str) -> "Table":
-        """Declare the table again from a :meth:`definition` that was taken right after :meth:`replace`."""
-        self.drop().spark.sql(definition)
-        if self.layout().partitioning:
-            self.spark.catalog.recoverPartitions(self.full_name)
+    def seal(self, why: str) -> "Table":
+        """Refuse all further writes but a replacement."""
+        return self.set_properties({_READ_ONLY: why})
+
+    def restore(self, definition: Mapping) -> "Table":
+        """Declare the table again from an earlier :meth:`definition`."""
+        self.drop().spark.sql(definition["statement"])
+        if partitions := definition["partitions"]:
+            self._alter("ADD " + " ".join(f"{clause} LOCATION {sql_text(path)}" for clause, path in partitions.items()))
         return self
 
     def drop(self) -> "Table":
-        """Remove the table from the catalog, if it is there. No file is deleted; see :meth:`vacuum`."""
+        """Remove the table from the catalog, if it is there, along with the foreign keys that refer to it.
+
+        No file is deleted; see :meth:`vacuum`.
+        """
         if self.exists():
-            self.spark.sql(f"DROP {self._kind()} {self.full_name}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._successor}")
+            self._drop_entry()
         return self
 
     def vacuum(self) -> None:
         """Delete the folders that this handle wrote and the table no longer uses."""
         for folder in [folder for folder in self._written if not self._uses(folder.name)]:
-            folder.remove()
-            self._written.remove(folder)
+            self._discard(folder)
 
     def unused_folders(self) -> list[str]:
         """The versions, of any run, that the table does not use. They may be deleted while no job is running."""
@@ -181,16 +234,19 @@ class Table:
     # Writing
 
     def replace(self, rows: DataFrame, layout: Layout = PLAIN) -> "Table":
-        """Store a query result, replacing any earlier table once the rows are written and their key holds."""
+        """Store a query result, replacing any earlier table once the rows are written and their key holds.
+
+        The new table has no foreign keys, and none refers to it.
+        """
         folder = self._write(rows, layout)
         if layout.primary_key:
-            self._check_primary_key(self.spark.read.schema(rows.schema).parquet(folder.path), layout.primary_key)
+            self._accept(folder, self._primary_key_check(self._read_folder(folder, rows.schema), layout.primary_key))
         return self._publish(folder, rows, layout)
 
     def insert(self, rows: DataFrame, *, by_name: bool = False) -> "Table":
         """Append rows, all or none. Columns match by position; by name, those left out become null.
 
-        A null, repeated or already stored primary key rejects the load before anything is written.
+        The rows are evaluated once, into files on which the primary key and the foreign keys are then checked.
         """
         layout, stored = self.layout(for_writing=True), self.read()
         if by_name:
@@ -199,11 +255,14 @@ class Table:
             rows = rows.select(*(quoted(name) if name in rows.columns else F.lit(None) for name in stored.columns))
         rows = rows.toDF(*stored.columns)
         rows = rows.select(*(F.col(quoted(field.name)).cast(field.dataType) for field in stored.schema))
-        if key := layout.primary_key:
-            taken = taken_keys(stored, rows, key).withColumn("problem", F.lit("stored_key"))
-            violations = key_violations(rows, key).unionByName(taken, allowMissingColumns=True)
-            _require_none(violations, f"the primary key of {self.name}")
-        layout.arrange(rows).write.insertInto(self.full_name)
+
+        folder, is_first = self._write(rows, layout), not stored.inputFiles()
+        staged = self._read_folder(folder, stored.schema)
+        self._accept(folder, *self._checks(staged, None if is_first else stored, removes_rows=False))
+        if is_first:
+            return self._switch_to(folder, layout)
+        Layout(partitioning=layout.partitioning).arrange(staged).write.insertInto(self.full_name)
+        self._discard(folder)
         return self
 
     def with_serial_key(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -213,16 +272,17 @@ class Table:
         return with_position(rows, order, key, start=(highest or 0) + 1)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None = None) -> "Table":
-        """Replace the stored rows by ``change(stored rows)``, keeping the table's definition.
+        """Replace the stored rows by ``change(stored rows)``, unless that would break a declared key of any table.
 
         If ``partitions`` are named, only those are read and written, and what ``change`` returns for
-        others is ignored. ``change`` must keep the key unique.
+        others is ignored.
         """
         layout = self.layout(for_writing=True)
         if not layout.partitioning:
             stored = self.read()
             folder = self._write(change(stored).to(stored.schema), layout)
-            self._alter(f"SET LOCATION {sql_text(folder.path)}")
+            self._accept(folder, *self._checks(self._read_folder(folder, stored.schema), None))
+            self._switch_to(folder, layout)
         elif partitions is None:
             self.replace_partitions(change(self.read()), self.partitions())
         elif partitions:
@@ -232,12 +292,22 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, values: Collection) -> "Table":
         """Replace every partition that the rows belong to, and drop those of ``values`` that get no row."""
-        layout = self.layout(for_writing=True)
-        folder = self._write(rows.to(self.read().schema), layout)
-        swap = {"version": folder.name, "emptied": sorted(set(map(str, values)) - self._partitions_in(folder.path))}
-        self._alter(f"SET TBLPROPERTIES ({_assignments({_PENDING_SWAP: json.dumps(swap)})})")
-        self._swap_partitions(layout.partitioning, **swap)
-        return self
+        layout, stored = self.layout(for_writing=True), self.read(with_partition=True)
+        schema = stored.drop(layout.partitioning.column).schema
+        folder = self._write(rows.to(schema), layout)
+        replaced = set(map(str, values)) | self._partitions_in(folder.path)
+        staying = stored.where(~F.col(layout.partitioning.column).isin(sorted(replaced)))
+        self._accept(folder, *self._checks(self._read_folder(folder, schema), staying, same_partitions=False))
+        return self._switch_to(folder, layout, replaced)
+
+    def cluster(self, columns: Sequence[str]) -> "Table":
+        """Rearrange the stored rows by the columns, as adding an index would; later writes keep to that order.
+
+        Name, columns, partitions and keys stay as they are.
+        """
+        before = self.layout(for_writing=True)
+        layout = Layout(before.primary_key, before.partitioning, tuple(columns))
+        return self._switch_to(self._write(self.read(), layout), layout).set_properties(layout.properties())
 
     def upsert(self, rows: DataFrame, version: Sequence[str], layout: Layout) -> "Table":
         """Keep, per primary key, the stored or given row with the greatest version.
@@ -257,33 +327,89 @@ class Table:
 
     def add_primary_key(self, key: Sequence[str]) -> "Table":
         """Declare a primary key, or raise :class:`ConstraintViolation` and leave the table as it is."""
-        self._check_primary_key(self.read(), key)
+        _require(self._primary_key_check(self.read(), key))
         return self.set_properties(Layout(key).properties())
 
     def add_foreign_key(self, columns: Sequence[str], parent: "Table") -> "Table":
-        """Record that columns refer to the parent's primary key, or raise :class:`ConstraintViolation`.
+        """Declare that columns refer to the parent's primary key, or raise :class:`ConstraintViolation`.
 
-        The record states what was checked now; later writes to either table do not check it again.
+        From then on, a write to either table is refused if it would leave an orphan.
         """
-        if len(parent_key := parent.layout().primary_key) != len(columns):
-            raise ValueError(f"{list(columns)} cannot refer to the primary key {list(parent_key)} of {parent.name}")
-        missing = missing_parents(self.read(), columns, parent.read().select(*parent_key))
-        _require_none(missing, f"the foreign key from {self.name} to {parent.name}")
-        return self.set_properties({f"foreign_key.{','.join(columns)}": f"{parent.name}.{','.join(parent_key)}"})
+        if len(parent_key := parent.layout().primary_key) != len(columns) or parent.schema != self.schema:
+            raise ValueError(f"{list(columns)} cannot refer to the key {list(parent_key)} of {parent.full_name}")
+        _require(_foreign_key_check(self.name, columns, self.read(), parent.read().select(*parent_key)))
+        parent.set_properties({_REFERENCED_BY + self.name: "true"})
+        return self.set_properties({_FOREIGN_KEY + ",".join(columns): f"{parent.name}.{','.join(parent_key)}"})
 
     def set_properties(self, properties: Mapping[str, str]) -> "Table":
         """Add or change catalog properties."""
-        self.spark.sql(f"ALTER {self._kind()} {self.full_name} SET TBLPROPERTIES ({_assignments(properties)})")
+        return self._change_properties(f"SET TBLPROPERTIES ({_assignments(properties)})")
+
+    def _change_properties(self, action: str) -> "Table":
+        with _properties_lock:
+            self.spark.sql(f"ALTER {self._kind()} {self.full_name} {action}")
         return self
 
-    def _check_primary_key(self, rows: DataFrame, key: Sequence[str]) -> None:
-        _require_none(key_violations(rows, key), f"the primary key of {self.name}")
+    def _sibling(self, name: str) -> "Table":
+        return Table(self.spark, self.schema, name, f"{self.folder.rpartition('/')[0]}/{name}")
+
+    def _foreign_keys(self) -> Iterator[tuple[list[str], str, list[str]]]:
+        """The columns, the parent's name and the parent's key of each foreign key of this table."""
+        for name, value in self.properties().items():
+            if name.startswith(_FOREIGN_KEY):
+                parent, _, parent_key = value.partition(".")
+                yield name.removeprefix(_FOREIGN_KEY).split(","), parent, parent_key.split(",")
+
+    def _references(self) -> Iterator[tuple["Table", list[str], list[str]]]:
+        """The child, its columns and this table's key for each foreign key that refers to this table."""
+        for name in self.properties():
+            if name.startswith(_REFERENCED_BY) and (child := self._sibling(name.removeprefix(_REFERENCED_BY))).exists():
+                yield from ((child, own, key) for own, parent, key in child._foreign_keys() if parent == self.name)
+
+    def _primary_key_check(self, rows: DataFrame, key: Sequence[str]) -> _Check:
+        return _Check(True, f"the primary key of {self.name}", key_violations(rows, key))
+
+    def _checks(
+        self, written: DataFrame, staying: DataFrame | None, *, removes_rows: bool = True, same_partitions: bool = True
+    ) -> Iterator[_Check]:
+        """What must hold if the table is to consist of the ``written`` rows and the stored ones that are staying."""
+
+        def afterwards(key: Sequence[str]) -> DataFrame:
+            return written.select(*key) if staying is None else written.select(*key).union(staying.select(*key))
+
+        layout = self.layout()
+        if key := layout.primary_key:
+            keys = written.select(*key)
+            if staying is not None and (same_partitions or layout.partitioning.source not in key):
+                keys = keys.union(taken_keys(staying, written, key))
+            yield self._primary_key_check(keys, key)
+        for columns, parent, key in self._foreign_keys():
+            parent_keys = afterwards(key) if parent == self.name else self._sibling(parent).read().select(*key)
+            yield _foreign_key_check(self.name, columns, written, parent_keys)
+        for child, columns, key in self._references() if removes_rows else ():
+            children = afterwards(columns) if child.name == self.name else child.read()
+            yield _foreign_key_check(child.name, columns, children, afterwards(key))
+
+    def _accept(self, folder: NewFolder, *checks: _Check) -> None:
+        """Run the checks on a written version, of which nothing is left if one fails."""
+        try:
+            _require(*checks)
+        except ConstraintViolation:
+            self._discard(folder)
+            raise
 
     # Files and catalog entries
 
     def _new_version(self) -> NewFolder:
-        self._written.append(NewFolder(self.spark, self.folder, _VERSION))
-        return self._written[-1]
+        self._written.append(folder := NewFolder(self.spark, self.folder, _VERSION))
+        return folder
+
+    def _discard(self, folder: NewFolder) -> None:
+        folder.remove()
+        self._written.remove(folder)
+
+    def _read_folder(self, folder: NewFolder, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(folder.path, recursiveFileLookup=True)
 
     def _uses(self, version: str) -> bool:
         if not self.exists():
@@ -301,12 +427,42 @@ class Table:
         return folder
 
     def _publish(self, folder: NewFolder, rows: DataFrame, layout: Layout) -> "Table":
-        self.drop()._register(rows, layout, folder.path)
-        if layout.partitioning:
-            self.spark.catalog.recoverPartitions(self.full_name)
+        """Declare the table anew. Its successor is in the catalog before it is dropped, so a stop loses nothing."""
+        if replaces := self.exists():
+            self._kind()
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._successor}")
+        elif not layout.partitioning:
+            self._register(self.full_name, rows, layout, folder.path)
+            return self
+        self._register(self._successor, rows, layout, folder.path)
+        if replaces:
+            self._drop_entry()
+        self._promote_successor()
+        return self
+
+    def _promote_successor(self) -> None:
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._successor}").collect())
+        if Layout.from_properties(properties).partitioning:
+            self.spark.catalog.recoverPartitions(self._successor)
+        self.spark.sql(f"ALTER TABLE {self._successor} RENAME TO {self.full_name}")
+
+    def _drop_entry(self) -> None:
+        kind = self._kind()
+        for child, columns, _ in self._references():
+            child._change_properties(f"UNSET TBLPROPERTIES IF EXISTS ({sql_text(_FOREIGN_KEY + ','.join(columns))})")
+        self.spark.sql(f"DROP {kind} {self.full_name}")
+
+    def _switch_to(self, folder: NewFolder, layout: Layout, replaced: Collection[str] = ()) -> "Table":
+        """Point the table, or the partitions that a version has, to it, and drop other ``replaced`` partitions."""
+        if not layout.partitioning:
+            self._alter(f"SET LOCATION {sql_text(folder.path)}")
+            return self
+        swap = {"version": folder.name, "emptied": sorted(set(replaced) - self._partitions_in(folder.path))}
+        self._alter(f"SET TBLPROPERTIES ({_assignments({_PENDING_SWAP: json.dumps(swap)})})")
+        self._swap_partitions(layout.partitioning, **swap)
         return self
 
-    def _register(self, rows: DataFrame, layout: Layout, path: str) -> None:
+    def _register(self, name: str, rows: DataFrame, layout: Layout, path: str) -> None:
         clauses = []
         if partitioning := layout.partitioning:
             rows = rows.withColumn(partitioning.column, partitioning.value())
@@ -314,9 +470,7 @@ class Table:
         if properties := layout.properties():
             clauses.append(f"TBLPROPERTIES ({_assignments(properties)})")
         columns = rows.schema.toNullable().toDDL()
-        self.spark.sql(
-            f"CREATE TABLE {self.full_name} ({columns}) USING parquet {' '.join(clauses)} LOCATION {sql_text(path)}"
-        )
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {' '.join(clauses)} LOCATION {sql_text(path)}")
 
     def _kind(self) -> str:
         """``TABLE`` or ``VIEW``. A managed table is someone else's, and dropping it would delete their files."""

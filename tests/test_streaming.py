@@ -55,7 +55,7 @@ TABLES = {**ODD_TABLES, "fhir_files": [*FHIR_FILES[:16], *FHIR_FILES[25:37], *FH
     ],
     ids=["wide", "merge", "counts", "surveillance", "identifiers"],
 )
-def test_shuffled_deliveries_with_a_stop_and_a_crash(
+def test_shuffled_deliveries_with_a_stop_a_crash_and_a_lost_catalog(
     spark, work, tmp_path, monkeypatch, job, source, sql, side_table, n_set_aside
 ):
     whole, arriving = tmp_path / "whole", tmp_path / "arriving"
@@ -88,14 +88,17 @@ def test_shuffled_deliveries_with_a_stop_and_a_crash(
             patch.setattr(Table, "replace_partitions", store_then_crash)
             resume()
 
+    spark.sql(f"DROP SCHEMA {work.name} CASCADE")
     assert bag(resume()) == bag(expected)
     assert side_table is None or work.table(side_table).read().count() == n_set_aside
     assert not spark.streams.active
 
 
-def test_vacuum_keeps_the_folder_that_a_file_sink_writes_to(sample, work):
+def test_the_table_of_a_file_sink_survives_a_vacuum_and_refuses_other_writes(sample, work):
     n_rows = sample.run(encounters.stream_yearly_partition_load, work).count()
     work.table("wide_stream").vacuum()
+    with pytest.raises(PermissionError, match="a stream"):
+        work.table("wide_stream").rewrite(lambda stored: stored, ["2014"])
     assert work.table("wide_stream").read().count() == n_rows > 0
 
 

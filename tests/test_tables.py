@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chartmill import ConstraintViolation, Layout, Partitioning, Table, TableExists, WorkSchema
 from chartmill.functions.dates import DateRange
+from chartmill.warehouse import BufferedTable
 from tests.support import bag, frame
 
 COLUMNS = "id bigint, day date"
@@ -171,11 +172,75 @@ def test_serial_keys_continue_over_an_empty_load(spark, work):
     assert bag(table.read()) == bag([(1, "b"), (2, "c"), (3, "a")])
 
 
-def test_key_ranges_are_few_however_sparse_the_keys(spark):
+def test_key_ranges_are_few_however_sparse_the_keys_and_rising_keys_open_new_ones(spark):
     keys = frame(spark, "id bigint", [(n**9,) for n in range(-100, 100)])
     ranges = Layout.in_key_ranges(keys, "id", rows_per_range=50).partitioning
-    assert sorted(ranges.values_in(keys)) == ["1", "2", "3", "4"]
-    assert sorted(ranges.values_in(frame(spark, "id bigint", [(-(2**63),), (2**63 - 1,)]))) == ["0", "5"]
+    assert sorted(ranges.values_in(keys)) == ["0", "1", "2", "3"]
+    later = frame(spark, "id bigint", [(-(2**63),), (10**18,), (2 * 10**18,)])
+    assert sorted(ranges.values_in(later)) == ["-1", "4", "6"]
+
+
+@pytest.mark.parametrize("layout", [KEYED, YEARLY], ids=["flat", "partitioned"])
+def test_declared_keys_keep_holding_on_both_sides(spark, work, rows, layout):
+    parent = work.table("parent").replace(rows, layout)
+    child = work.table("child").replace(frame(spark, "ref bigint", [(1,), (None,)])).add_foreign_key(["ref"], parent)
+    one_year = ["2013"] if layout.partitioning else None
+    for write, n_key_violations, n_orphans in (
+        (lambda: child.insert(frame(spark, "ref bigint", [(2,), (7,), (7,)])), 0, 2),
+        (lambda: child.rewrite(lambda stored: stored.fillna(7)), 0, 1),
+        (lambda: parent.rewrite(lambda stored: stored.where("id > 1"), one_year), 0, 1),
+        (lambda: parent.rewrite(lambda stored: stored.replace(1, 4), one_year), 2, 1),
+    ):
+        with pytest.raises(ConstraintViolation) as raised:
+            write()
+        assert (raised.value.n_key_violations, raised.value.n_orphans) == (n_key_violations, n_orphans)
+    assert (bag(parent.read()), child.read().count(), len(versions(parent) | versions(child))) == (bag(ROWS), 2, 2)
+    assert parent.rewrite(lambda stored: stored.where("id = 1")).read().count() == 1
+    parent.replace(rows.limit(0), layout)
+    assert "foreign_key.ref" not in child.properties()
+
+
+def test_an_insert_stores_the_very_rows_that_it_checked(spark, work, rows):
+    evaluations = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda key: evaluations.add(1) or key + 10, "bigint").asNondeterministic()
+    table = work.table("t").replace(rows, KEYED).insert(rows.withColumn("id", counted("id")))
+    assert (evaluations.value, table.read().count()) == (len(ROWS), 2 * len(ROWS))
+
+
+@pytest.mark.parametrize("layout", [KEYED, YEARLY], ids=["flat", "partitioned"])
+@pytest.mark.parametrize(("step", "expected"), [("_drop_entry", ROWS), ("_promote_successor", ROWS[:1])])
+def test_a_stop_while_replacing_leaves_the_old_rows_or_the_new(spark, work, rows, monkeypatch, layout, step, expected):
+    def stop(_):
+        raise InterruptedError
+
+    table = work.table("t").replace(rows, layout)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, step, stop)
+        table.replace(rows.where("id = 1"), layout)
+    assert bag(WorkSchema(spark, work.name, work.folder).table("t").read()) == bag(expected)
+    assert not table.drop().exists()
+
+
+@pytest.mark.parametrize("layout", [KEYED, YEARLY], ids=["flat", "partitioned"])
+def test_clustering_keeps_rows_and_keys(work, rows, layout):
+    table = work.table("t").replace(rows, layout).add_foreign_key(["id"], work.table("parent").replace(rows, KEYED))
+    table.cluster(["day"])
+    assert (bag(table.read()), table.layout()) == (bag(ROWS), Layout(("id",), layout.partitioning, ("day",)))
+    assert "foreign_key.id" in table.properties()
+
+
+def test_small_batches_write_their_own_rows_until_they_are_folded_in(spark, work):
+    stored = spark.range(100).selectExpr("id", "'old' AS value")
+    table = BufferedTable(work, "t").reset(stored, Layout.in_key_ranges(stored, "id", 50))
+    files, expected = table.base.read().inputFiles(), dict(stored.collect())
+    for batch in range(1, 5):
+        changes = [(0, f"new {batch}", False), (batch, None, True), (100 * batch, "added", False)]
+        table.put(frame(spark, "id bigint, value string, deleted boolean", changes))
+        expected = {key: value for key, value in (expected | {row[0]: row[1] for row in changes}).items() if value}
+        assert dict(table.read().collect()) == expected
+        assert table.changes.read().count() == (3 * batch if batch < 4 else 0)
+        assert (table.base.read().inputFiles() == files) == (batch < 4)
+    assert dict(table.base.read().collect()) == expected
 
 
 def test_a_managed_table_of_someone_else_is_never_dropped(spark, work, rows):
