@@ -13,6 +13,10 @@ _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+)? *\z"
 _ISO_DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 _SLASHED_DATE = r"\A *([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4}) *\z"
+_TIMESTAMP = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6}0*)? *\z"
+_BOOLEAN = r"(?i)\A *(?:true|false|t|f) *\z"
+_NOT_FINITE = r"\A *(?:NaN|[+-]?Inf(?:inity)?) *\z"
+_FIXED_POINT_TYPE = re.compile(r"decimal\([0-9]+, ?([0-9]+)\)")
 _SLASHED_TO_ISO = {"MDY": "$3-$1-$2", "DMY": "$3-$2-$1"}
 
 
@@ -41,18 +45,26 @@ def parse_date(text: Column, date_style: str = "ISO") -> Column:
     return F.when(text.rlike(_SLASHED_DATE), reordered).try_cast("date")
 
 
-def parse_as(text: Column, type_name: str, date_style: str = "ISO") -> Column:
-    """The text as a value of the type, or null if it does not fit. Only text keeps its outer spaces."""
+def parse_as(text: Column, type_name: str, date_style: str = "ISO", finite_only: bool = True) -> Column:
+    """The text as a value of the type, or null if it does not fit. Only text keeps its outer spaces.
+
+    Decimals and timestamps are never rounded. ``NaN`` and ``Infinity`` fit only if not ``finite_only``.
+    """
     if type_name == "string":
         return text
     if type_name == "date":
         return parse_date(text, date_style)
-    if type_name in ("int", "bigint"):
-        return F.when(text.rlike(_INTEGER), text).try_cast(type_name)
-    if type_name == "double":
-        number = text.try_cast("double")
-        return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
-    raise ValueError(f"delimited fields cannot be read as {type_name}")
+    if type_name in ("float", "double"):
+        number = text.try_cast(type_name)
+        finite = text.rlike(_DECIMAL) & (F.abs(number) < float("inf"))
+        return F.when(finite if finite_only else finite | text.rlike(_NOT_FINITE), number)
+    patterns = dict.fromkeys(("tinyint", "smallint", "int", "bigint"), _INTEGER)
+    patterns |= {"timestamp_ntz": _TIMESTAMP, "boolean": _BOOLEAN}
+    if fixed_point := _FIXED_POINT_TYPE.fullmatch(type_name):
+        patterns[type_name] = rf"\A *[+-]?[0-9]*+(?:\.[0-9]{{0,{fixed_point[1]}}}0*)? *\z"
+    if type_name not in patterns:
+        raise ValueError(f"delimited fields cannot be read as {type_name}")
+    return F.when(text.rlike(patterns[type_name]), text).try_cast(type_name)
 
 
 def has_leading_zero(text: Column) -> Column:

@@ -7,23 +7,45 @@ unless the value has the JSON type that was asked for.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chartmill.sources.json_fallback import VERBATIM
+
+_VERBATIM_OPENING = f'{{"{VERBATIM}":"'
+
 
 def value_at(document: Column, path: str) -> Column:
     """The value at a path such as ``$.meta.versionId``: SQL null if absent, while JSON null stays a value."""
     return F.try_variant_get(document, path, "variant")
 
 
-def json_at(document: Column, path: str) -> Column:
-    r"""The value at a path as JSON text, so that a string keeps its quotes.
+def _with_verbatim_parts(text: Column) -> Column:
+    """Printed JSON with the original text in place of each part that was kept verbatim."""
 
-    Control characters are spelled like ``\u001f``, in lower case as databases write them.
-    """
-    lowered = text = F.to_json(value_at(document, path))
+    def restored(piece: Column, index: Column) -> Column:
+        encoded = F.substring_index(piece, '"', 1)
+        rest = F.substr(piece, F.length(encoded) + len('"}') + 1)
+        return F.when(index == 0, piece).otherwise(F.concat(F.unbase64(encoded).cast("string"), rest))
+
+    pieces = F.transform(F.split(text, rf"\Q{_VERBATIM_OPENING}\E"), restored)
+    return F.when(text.contains(_VERBATIM_OPENING), F.array_join(pieces, "")).otherwise(text)
+
+
+def _with_lower_case_escapes(text: Column) -> Column:
+    lowered = text
     for letter in "ABCDEF":
         lowered = F.regexp_replace(lowered, rf"((?<!\\)(?:\\\\)*+\\u00[01]){letter}", f"$1{letter.lower()}")
     return F.when(text.contains(r"\u00"), lowered).otherwise(text)
 
 
+def json_at(document: Column, path: str = "$") -> Column:
+    r"""The value at a path as JSON text, so that a string keeps its quotes.
+
+    Control characters are spelled like ``\u001f``, in lower case as databases write them.
+    """
+    # As the element of an array, the text is printed once, however often the next step refers to it.
+    printed = F.array(F.to_json(value_at(document, path)))
+    return F.transform(F.transform(printed, _with_lower_case_escapes), _with_verbatim_parts)[0]
+
+
 def string_at(document: Column, path: str = "$") -> Column:
     """The unescaped string at a path."""
     # Of all JSON values, only strings can be read as binary.
@@ -55,8 +77,10 @@ def member(value: Column, key: str) -> Column:
 
 def json_type(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``; SQL null for an absent value."""
+    opening = F.left(F.unbase64(string_at(value, f'$["{VERBATIM}"]')).cast("string"), F.lit(1))
     return (
         F.when(string_at(value).isNotNull(), "string")
+        .when(opening != "{", F.when(opening == "[", "array").otherwise("number"))
         .when(members_at(value).isNotNull(), "object")
         .when(elements_at(value).isNotNull(), "array")
         .when(F.is_variant_null(value), "null")

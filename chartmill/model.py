@@ -60,6 +60,7 @@ SURVEILLANCE_FORMAT = RecordFormat(
 # The household survey has 46 variables, all whole numbers but two sample weights and the income ratio.
 SURVEY_COLUMNS = tuple(f"v{position:02d}" for position in range(1, 47))
 SURVEY_INTEGER_MASK = tuple(name not in ("v40", "v41", "v46") for name in SURVEY_COLUMNS)
+SURVEY_QUESTIONS = SURVEY_COLUMNS[5:39]
 
 # The identifier system of the hospital's record numbers, and the number given to unidentified patients.
 MRN_SYSTEM = "urn:example:mrn"

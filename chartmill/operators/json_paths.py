@@ -8,6 +8,7 @@ import json
 from collections import Counter
 from collections.abc import Callable, Iterator
 from datetime import date
+from decimal import Decimal
 
 import pyarrow as pa
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 Steps = tuple[str | None, ...]
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+_LONGEST_EXACT_NUMBER = 400
 _COUNTS = pa.schema({"path": pa.string(), "json_type": pa.string(), "n_values": pa.int64(), "n_documents": pa.int64()})
 
 
@@ -24,15 +26,23 @@ def json_type(value: object) -> str:
 
 
 def storage_type(value: object) -> str:
-    """Like :func:`json_type`, but a scalar is named by the narrowest column type that holds it."""
+    """Like :func:`json_type`, but a scalar is named by the narrowest column type that holds it exactly.
+
+    An integer that a double would round is a ``wide bigint``. A number that neither type holds stays ``number``.
+    """
     if isinstance(value, str) and len(value) == len("yyyy-MM-dd"):
         try:
             return "date" if date.fromisoformat(value).isoformat() == value else "string"
         except ValueError:
             return "string"
-    if (kind := json_type(value)) != "number":
+    if (kind := json_type(value)) != "number" or len(value) > _LONGEST_EXACT_NUMBER:
+        return kind
+    if value.lstrip(b"-").isdigit():
+        return "bigint" if abs(int(value)) <= 2**53 else "wide bigint" if -(2**63) <= int(value) < 2**63 else kind
+    try:
+        return "double" if Decimal(repr(float(value))) == Decimal(value.decode()) else kind
+    except ArithmeticError:
         return kind
-    return "bigint" if isinstance(value, int) and -(2**63) <= value < 2**63 else "double"
 
 
 def dotted(steps: Steps) -> str:
@@ -41,11 +51,13 @@ def dotted(steps: Steps) -> str:
     return path.encode(errors="replace").decode()
 
 
-def _labels(document: object, type_of: Callable[[object], str]) -> tuple[tuple[Steps, str], ...]:
+def _labels(document: object, type_of: Callable[[object], str], max_steps: int | None) -> tuple[tuple[Steps, str], ...]:
     found, pending = [], [((), document)]
     while pending:
         steps, value = pending.pop()
         found.append((steps, type_of(value)))
+        if len(steps) == max_steps:
+            continue
         if isinstance(value, dict):
             pending += [((*steps, key), member) for key, member in value.items()]
         elif isinstance(value, list):
@@ -54,12 +66,17 @@ def _labels(document: object, type_of: Callable[[object], str]) -> tuple[tuple[S
 
 
 def count_paths(
-    batches: Iterator[pa.RecordBatch], spell: Callable[[Steps], str], type_of: Callable[[object], str]
+    batches: Iterator[pa.RecordBatch],
+    spell: Callable[[Steps], str],
+    type_of: Callable[[object], str],
+    max_steps: int | None,
 ) -> Iterator[pa.RecordBatch]:
-    """For each batch of texts, how many values and documents have each path and type."""
+    """For each batch of texts, how many values and documents have each type at each path of up to ``max_steps``."""
+    # Numbers stay as they are spelt, in bytes, so that none is rounded or too long to convert.
+    parse = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode).decode
     for batch in batches:
         values, documents = Counter(), Counter()
-        shapes = Counter(_labels(json.loads(text), type_of) for text in batch.column(0).to_pylist())
+        shapes = Counter(_labels(parse(text), type_of, max_steps) for text in batch.column(0).to_pylist())
         for shape, n_alike in shapes.items():
             for label, repeats in Counter((spell(steps), kind) for steps, kind in shape).items():
                 values[label] += repeats * n_alike

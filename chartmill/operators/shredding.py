@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -10,19 +10,25 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.functions.variants import elements_at, json_type, member, string_at
+from chartmill.functions.variants import elements_at, json_at, json_type, member, members_at, string_at
 from chartmill.operators import json_paths
 from chartmill.operators.json_paths import Steps
+from chartmill.scratch import materialized
 
 cloudpickle.register_pickle_by_value(json_paths)
 
+# An object with more distinct keys than this uses keys as data, and gets a table of keys and values. The number is
+# lowered until no more than MAX_PATHS paths are left to become columns.
+MAX_MEMBERS = 256
 MAX_PATHS = 10_000
+# So many steps into a document, a value is stored as JSON text.
+MAX_STEPS = 24
 # Catalogs and file systems limit the length of a name.
 MAX_NAME_LENGTH = 100
 
 
-def _count_paths(texts: DataFrame, spell: Callable, type_of: Callable) -> DataFrame:
-    count = partial(json_paths.count_paths, spell=spell, type_of=type_of)
+def _count_paths(texts: DataFrame, spell: Callable, type_of: Callable, max_steps: int | None = None) -> DataFrame:
+    count = partial(json_paths.count_paths, spell=spell, type_of=type_of, max_steps=max_steps)
     per_batch = texts.mapInArrow(count, "path string, json_type string, n_values bigint, n_documents bigint")
     return per_batch.groupBy("path", "json_type").agg(*(F.sum(n).alias(n) for n in ("n_values", "n_documents")))
 
@@ -42,12 +48,15 @@ class _Shape:
     scalar_types: set[str] = field(default_factory=set)
     members: dict[str, "_Shape"] = field(default_factory=dict)
     element: "_Shape | None" = None
+    is_map: bool = False
 
-    def below(self, step: str | None) -> "_Shape":
-        if step is None:
-            self.element = self.element or _Shape()
-            return self.element
-        return self.members.setdefault(step, _Shape())
+    def at(self, steps: Iterable[str | None]) -> "_Shape":
+        shape = self
+        for step in steps:
+            if step is None:
+                shape.element = shape.element or _Shape()
+            shape = shape.element if step is None else shape.members.setdefault(step, _Shape())
+        return shape
 
     def flattened(self, value: Column, keys: Steps = ()) -> Iterator[tuple[Steps, Column, "_Shape"]]:
         """This shape and all that objects, but no arrays, lead to: each with its keys and its value."""
@@ -56,27 +65,52 @@ class _Shape:
             yield from shape.flattened(member(value, key), (*keys, key))
 
     def scalar(self, value: Column) -> Column:
-        """The value in the narrowest type that holds all scalars seen here; null for an object or array."""
-        if len(self.scalar_types) == 1:
-            (type_name,) = self.scalar_types
-            return string_at(value) if type_name == "string" else F.try_variant_get(value, "$", type_name)
-        if self.scalar_types == {"bigint", "double"}:
-            return F.try_variant_get(value, "$", "double")
-        return F.when(~json_type(value).isin("object", "array"), F.try_variant_get(value, "$", "string"))
+        """The value in the narrowest type that holds all scalars seen here exactly; null for an object or array."""
+        types = self.scalar_types
+        if "json" in types:
+            return json_at(value)
+        if types == {"string"}:
+            return string_at(value)
+        if types in ({"date"}, {"boolean"}):
+            return F.try_variant_get(value, "$", *types)
+        if types <= {"bigint", "wide bigint"}:
+            return F.try_variant_get(value, "$", "bigint")
+        kind = json_type(value)
+        if types <= {"bigint", "double"}:
+            return F.when(kind == "number", json_at(value).cast("double"))
+        return F.coalesce(string_at(value), F.when(kind.isin("number", "boolean"), json_at(value)))
+
+
+def _outside_maps(paths: DataFrame, max_members: int) -> DataFrame:
+    """The paths that lead through no object with more than so many keys. Such an object's type becomes ``map``."""
+    steps = F.col("steps")
+    of_members = paths.where(F.try_element_at(steps, F.lit(-1)).isNotNull())
+    objects = of_members.groupBy(F.slice(steps, 1, F.size(steps) - 1).alias("prefix"))
+    maps = objects.agg(F.count_distinct(steps).alias("n_members")).where(F.col("n_members") > max_members)
+
+    prefixes = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda length: F.slice(steps, 1, length))
+    passed = paths.withColumn("prefix", F.explode(prefixes)).join(maps, "prefix", "left")
+    first_map = F.min(F.when(F.isnotnull("n_members"), F.size("prefix"))).alias("first_map")
+    outside = passed.groupBy("steps", "json_type").agg(first_map).where("first_map IS NULL OR first_map = size(steps)")
+    is_map = F.isnotnull("first_map") & (F.col("json_type") == "object")
+    return outside.select(steps, F.when(is_map, "map").otherwise(F.col("json_type")))
 
 
 def _discover(texts: DataFrame) -> _Shape:
-    counted = _count_paths(texts, json.dumps, json_paths.storage_type)
-    paths = counted.select("path", "json_type").limit(MAX_PATHS + 1).collect()
-    if len(paths) > MAX_PATHS:
-        raise ValueError(f"more than {MAX_PATHS} paths: these documents use keys as data and have no table form")
+    counted = _count_paths(texts, json.dumps, json_paths.storage_type, MAX_STEPS)
+    with materialized(counted.select(F.from_json("path", "array<string>").alias("steps"), "json_type")) as paths:
+        max_members = MAX_MEMBERS
+        while len(listed := _outside_maps(paths, max_members).limit(MAX_PATHS + 1).collect()) > MAX_PATHS:
+            max_members //= 4
     root = _Shape()
-    for path, kind in paths:
-        shape = root
-        for step in json.loads(path):
-            shape = shape.below(step)
-        if kind not in ("object", "array", "null"):
+    for steps, kind in listed:
+        shape = root.at(steps)
+        if kind == "map":
+            shape.is_map = True
+        elif kind not in ("object", "array", "null"):
             shape.scalar_types.add(kind)
+        elif kind != "null" and len(steps) == MAX_STEPS:
+            shape.scalar_types.add("json")
     return root
 
 
@@ -93,30 +127,36 @@ def _free_name(keys: Collection[str], taken: Collection[str]) -> str:
 
 @dataclass(frozen=True)
 class ShreddedTable:
-    """One table of a shredded collection. Its key is its parent's key plus its own position, from 1."""
+    """One table of a shredded collection, with the JSON path that each of its other columns comes from.
+
+    Its key is its parent's key plus its own position, from 1, or its own member name.
+    """
 
     name: str
     parent: str | None
     key: list[str]
+    paths: dict[str, str]
     rows: DataFrame
 
 
 def shred(documents: DataFrame, key: str, text: str, name: str) -> list[ShreddedTable]:
     """Turn the column ``document``, parsed from ``text``, into a root table and one table per nested array.
 
-    Members of nested objects become columns, typed by all their values. A path that holds an array
-    in some documents and something else in others gets both a table and columns, so no value is lost.
+    Members of nested objects become columns, typed by all their values. An object that uses keys as data gets a
+    table of keys and JSON values instead. A path that holds an array in some documents and something else in
+    others gets both a table and columns, so no value is lost.
     """
     tables: dict[str, ShreddedTable] = {}
 
-    def add(table: str, parent: str | None, table_key: list[str], items: DataFrame, shape: _Shape) -> None:
+    def add(table: str, parent: str | None, table_key: list[str], items: DataFrame, shape: _Shape, at: Steps) -> None:
         reachable = list(shape.flattened(F.col("_item")))
-        columns = {column: F.col(column) for column in table_key}
+        columns, paths = {column: F.col(column) for column in table_key}, {}
         for keys, value, inner in reachable:
             if inner.scalar_types:
-                columns[_free_name(keys, columns)] = inner.scalar(value)
+                column = _free_name(keys, columns)
+                columns[column], paths[column] = inner.scalar(value), json_paths.dotted((*at, *keys))
         rows = items.select(*(value.alias(column) for column, value in columns.items()))
-        tables[table] = ShreddedTable(table, parent, table_key, rows)
+        tables[table] = ShreddedTable(table, parent, table_key, paths, rows)
 
         for keys, value, inner in reachable:
             if inner.element:
@@ -124,7 +164,13 @@ def shred(documents: DataFrame, key: str, text: str, name: str) -> list[Shredded
                 elements = items.select(*table_key, F.posexplode(elements_at(value)).alias(position, "_item"))
                 numbered = elements.withColumn(position, F.col(position) + 1)
                 child = _free_name([table, *(keys or ["item"])], tables)
-                add(child, table, [*table_key, position], numbered, inner.element)
-
-    add(name, None, [key], documents.select(key, F.col("document").alias("_item")), _discover(documents.select(text)))
+                add(child, table, [*table_key, position], numbered, inner.element, (*at, *keys, None))
+            if inner.is_map:
+                label = _free_name([*keys, "key"], table_key)
+                entries = items.select(*table_key, F.explode(members_at(value)).alias(label, "_item"))
+                child = _free_name([table, *keys, "entry"], tables)
+                add(child, table, [*table_key, label], entries, _Shape({"json"}), (*at, *keys, "*"))
+
+    roots = documents.select(key, F.col("document").alias("_item"))
+    add(name, None, [key], roots, _discover(documents.select(text)), ())
     return list(tables.values())

@@ -8,16 +8,17 @@ from chartmill.jobs import job
 from chartmill.plans.subsetting import FIRST_RECENT_YEAR, admitted_since
 from chartmill.plans.wide import BY_YEAR, widen
 from chartmill.scratch import scratch_folder
-from chartmill.sources.exports import ExportFolder, read_delimited, write_delimited
+from chartmill.sources.exports import read_delimited, replacing_export, write_delimited
 from chartmill.sources.landing import read_table, read_tables
 
 
 def export(rows: DataFrame, folder: str | None, separator: str, partition_by: str | None = None) -> DataFrame:
-    """Write the rows as the next edition of an export folder, a temporary one by default, and read it back."""
+    """Write the rows to a folder, a temporary one by default, in place of an earlier export; read them back."""
     spark = rows.sparkSession
-    editions = ExportFolder(spark, folder or scratch_folder(spark, "export").path)
-    write_delimited(rows, editions.next_edition(), separator, partition_by)
-    return read_delimited(spark, editions.current_edition(), rows.schema, separator)
+    folder = folder or scratch_folder(spark, "export").path
+    with replacing_export(spark, folder) as draft:
+        write_delimited(rows, draft, separator, partition_by)
+    return read_delimited(spark, folder, rows.schema, separator)
 
 
 @job

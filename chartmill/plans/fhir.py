@@ -8,26 +8,27 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.functions import fhir
-from chartmill.functions.text import decode, one_line_json, physical_lines
+from chartmill.functions.text import decode, one_line_json, physical_lines, unescape_from_loader
 from chartmill.functions.variants import boolean_at, elements_at, json_at, json_type, string_at, value_at
 from chartmill.jobs import job
 from chartmill.model import LEGACY_CODE_PAGE
-from chartmill.operators.frames import computed_once, split_by_date, union_all
+from chartmill.operators.frames import computed_once, latest, split_by_date, union_all
+from chartmill.operators.joins import look_up
+from chartmill.operators.ordering import with_position
 from chartmill.operators.profiling import column_info
 from chartmill.operators.shredding import ShreddedTable, path_profile, shred
-from chartmill.scratch import materialize, materialized, scratch_folder
+from chartmill.scratch import intermediates, materialize, materialized, scratch_folder
 from chartmill.session import concurrently
 from chartmill.sources import documents as json_files
 from chartmill.sources.documents import only_documents, parse_documents
-from chartmill.sources.exports import ExportFolder
-from chartmill.sources.files import read_lines
+from chartmill.sources.exports import replacing_export
+from chartmill.sources.files import UNREAD, read_lines
 from chartmill.sources.landing import read_delivered_json
-from chartmill.warehouse import Layout, WorkSchema
+from chartmill.warehouse import BufferedTable, Layout, WorkSchema
 
 # Of several documents with one id, the last in this order is current.
 VERSION_ORDER = ["version", "file_id"]
@@ -40,19 +41,27 @@ def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_delivered_json(spark, data_dir, "fhir_files")
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, *, exact_numbers: bool = False) -> DataFrame:
     """The files with the column ``document``, which is null for those that are none."""
-    return parse_documents(files, F.col("json_text"))
+    return parse_documents(files, F.col("json_text"), exact_numbers=exact_numbers)
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_documents(spark: SparkSession, data_dir: str, *, exact_numbers: bool = False) -> DataFrame:
     """The delivered files that are documents."""
-    return only_documents(parse_files(read_files(spark, data_dir)))
+    return only_documents(parse_files(read_files(spark, data_dir), exact_numbers=exact_numbers))
+
+
+def _why_no_document() -> Column:
+    return F.when(F.isnull("json_text") & F.isnull("legacy_bytes"), "not_read").otherwise(NOT_A_DOCUMENT)
+
+
+def _text_in_either_encoding(code_page: str) -> Column:
+    return F.coalesce("json_text", decode(F.col("legacy_bytes"), code_page))
 
 
 def with_reason(parsed: DataFrame, *further_faults: Column) -> DataFrame:
     """The parsed files with ``reason``, which is null for a document without any of the further faults."""
-    no_document = F.when(F.col("document").isNull(), NOT_A_DOCUMENT)
+    no_document = F.when(F.col("document").isNull(), _why_no_document())
     return parsed.withColumn("reason", F.coalesce(no_document, *further_faults))
 
 
@@ -85,6 +94,8 @@ def fhir_legacy_lines_load(
     work = work or WorkSchema.temporary(spark)
     if folder:
         lines = read_lines(spark, folder, code_page)
+        work.report("fhir_unread_files", lines.where(F.col("line_no") == UNREAD).select("file_name"))
+        lines = lines.where(F.col("line_no") != UNREAD)
     else:
         legacy = read_files(spark, data_dir).where(F.col("legacy_bytes").isNotNull())
         texts = computed_once(legacy, {"text": decode(F.col("legacy_bytes"), code_page)})
@@ -100,26 +111,27 @@ def fhir_compact_export(
 ) -> DataFrame:
     """Rewrite the documents one per line, as JSON Lines in ``plain`` and escaped for a bulk loader in ``loader``.
 
-    Every line names its source file. Returns both forms as read back.
+    Every line names its source file. The second form is made from the first as read back, and the result from the
+    second, so it proves both. The source is parsed once, and no document is shuffled.
     """
     work = work or WorkSchema.temporary(spark)
     folder = folder or scratch_folder(spark, "export").path
-    plain, loader = (ExportFolder(spark, f"{folder}/{form}").next_edition() for form in ("plain", "loader"))
     files = read_files(spark, data_dir)
     one_line = only_documents(parse_files(files)).select("file_id", "file_name", _compact())
-    json_files.write_json_lines(one_line, plain, "data")
+    with replacing_export(spark, folder) as draft:
+        json_files.write_json_lines(one_line, f"{draft}/plain", "data")
+        plain = json_files.read_json_lines(spark, f"{draft}/plain", "data", one_line.drop("data").schema)
+        plain.select(json_files.loader_line(*plain.columns)).write.text(f"{draft}/loader")
 
-    # The second form and the report follow from the first, so the source is parsed only once.
-    exported = json_files.read_json_lines(spark, plain, "compact", one_line.drop("data").schema)
-    left_out = files.join(exported, "file_id", "left_anti").withColumn("reason", F.lit(NOT_A_DOCUMENT))
-    report = partial(work.report, "fhir_rejected_files", problem_files(left_out))
-    concurrently(spark, [partial(json_files.write_loader_lines, exported, loader), report])
+    escaped = json_files.loader_fields(spark.read.text(f"{folder}/loader"), ["file_id", "file_name", "loader_line"])
+    verdicts = files.select("file_id", "file_name", _why_no_document().alias("reason"))
+    left_out = verdicts.join(escaped.select(F.col("file_id").cast("bigint")), "file_id", "left_anti")
+    work.report("fhir_rejected_files", left_out)
 
-    resource_id = fhir.resource_id(F.col("document"))
-    described = parse_documents(exported, F.col("compact")).withColumn("resource_id", resource_id)
-    escaped = json_files.read_loader_fields(spark, loader, ["file_id", "file_name", "loader_line"])
-    both = described.join(escaped.select(F.col("file_id").cast("bigint"), "loader_line"), "file_id")
-    return both.select("file_name", "resource_id", "compact", "loader_line")
+    file_name, compact = (unescape_from_loader(F.col(name)) for name in ("file_name", "loader_line"))
+    parsed = parse_documents(escaped.withColumns({"file_name": file_name, "compact": compact}), F.col("compact"))
+    resource_id = fhir.resource_id(F.col("document")).alias("resource_id")
+    return parsed.select("file_name", resource_id, "compact", "loader_line")
 
 
 def _with_first_identifier(stored: DataFrame) -> DataFrame:
@@ -129,7 +141,7 @@ def _with_first_identifier(stored: DataFrame) -> DataFrame:
     values = {
         name: F.when(first.isNotNull(), json_at(first, path)).otherwise(F.col(name)) for name, path in fields.items()
     }
-    return parse_documents(stored, F.col("data")).withColumns(values).drop("document")
+    return parse_documents(stored, F.col("data"), exact_numbers=True).withColumns(values).drop("document")
 
 
 @job
@@ -139,16 +151,55 @@ def fhir_load_and_update(spark: SparkSession, data_dir: str, work: WorkSchema |
     Keys count from 1 in file order. ``id`` and ``system`` hold JSON text, so a string keeps its quotes.
     """
     work = work or WorkSchema.temporary(spark)
-    parsed = parse_files(read_files(spark, data_dir))
-    one_line = only_documents(parsed).select("file_id", "file_name", _compact())
-    path = scratch_folder(spark, "loader").path
-    report = partial(work.report, "fhir_rejected_files", problem_files(with_reason(parsed, _identifier_fault())))
-    concurrently(spark, [partial(json_files.write_loader_lines, one_line, path), report])
+    judged = with_reason(parse_files(read_files(spark, data_dir)), _identifier_fault())
+    judged = judged.withColumns({"data": _compact(), "loaded": F.isnotnull("document")})
+    kinds = {"documents": ["file_id", "file_name", "data"], "verdicts": [*FILE_VERDICT, "loaded"]}
+    # One pass writes both kinds of line, so the source is parsed once.
+    lines = F.create_map(
+        *(F.lit("documents"), F.when(F.col("loaded"), json_files.loader_line(*kinds["documents"]))),
+        *(F.lit("verdicts"), json_files.loader_line(*kinds["verdicts"])),
+    )
+    folder = scratch_folder(spark, "loader")
+    judged.select(F.explode(lines).alias("kind", "value")).dropna().write.partitionBy("kind").text(folder.path)
+    written = spark.read.schema("value string, kind string").text(folder.path)
+    documents, verdicts = (
+        json_files.loader_rows(written.where(F.col("kind") == kind), judged.select(*columns).schema)
+        for kind, columns in kinds.items()
+    )
 
     table = work.table("fhir").drop()
     table.create("fhir_id bigint, file_name string, id string, system string, data string", Layout(["fhir_id"]))
-    loaded = table.with_serial_key(json_files.read_loader_lines(spark, path, one_line.schema), ["file_id"])
-    return table.insert(loaded.drop("file_id"), by_name=True).rewrite(_with_first_identifier).read()
+    number = partial(with_position, verdicts.where("loaded").select("file_id"), ["file_id"], "fhir_id")
+    keys, _ = concurrently(spark, [number, partial(work.report, "fhir_rejected_files", problem_files(verdicts))])
+    numbered = look_up(documents, keys, ["file_id"], spread_by=["file_id"], keys_like=keys)
+    table.insert(numbered.drop("file_id"), by_name=True)
+    folder.remove()
+    return table.rewrite(_with_first_identifier).read()
+
+
+@job
+def load_json_lines(
+    spark: SparkSession, folder: str, work: WorkSchema | None = None, *, table: str = "fhir_documents"
+) -> DataFrame:
+    """Replace a table by a folder of files with one JSON document per line, and report every line.
+
+    The documents are stored parsed, as VARIANT, under keys that count from 1 by file name and line number. Lines
+    that are not exactly one JSON object, blank ones included, go unchanged to ``<table>_rejected_lines``.
+    """
+    work = work or WorkSchema.temporary(spark)
+    lines = read_lines(spark, folder, line_end="\n").withColumn("line_no", F.col("line_no").cast("bigint"))
+    place, is_good = ["file_name", "line_no"], F.col("is_good")
+    parsed = parse_documents(lines, F.col("line_text"), exact_numbers=True)
+    parsed = parsed.withColumn("is_good", F.isnotnull("document"))
+    content = F.col("document").alias("data"), F.when(~is_good, F.col("line_text")).alias("rejected_text")
+    with materialized(parsed.select("line_id", *place, is_good, *content)) as judged:
+        rejected = work.report(f"{table}_rejected_lines", judged.where(~is_good).select(*place, "rejected_text"))
+        keys = with_position(judged.where(is_good).select("line_id"), ["line_id"], "fhir_id")
+        numbered = look_up(judged, keys, ["line_id"], spread_by=["line_id"])
+        stored = work.table(table).replace(numbered.select("fhir_id", *place, "data"), Layout(["fhir_id"])).read()
+    data = F.col("data")
+    loaded = stored.select(*place, "fhir_id", fhir.resource_id(data).alias("resource_id"), json_at(data).alias("data"))
+    return loaded.unionByName(rejected.read(), allowMissingColumns=True)
 
 
 @job
@@ -168,6 +219,22 @@ def serial_keys_across_loads(
     return table.read()
 
 
+def upsert_versions(current: BufferedTable, documents: DataFrame) -> None:
+    """Store those of the documents that are newer than any other, stored or not, with their ``resource_id``.
+
+    Winners are chosen on ids and versions alone, and only they are written.
+    """
+    narrow, rank = ["resource_id", *VERSION_ORDER], F.struct(*VERSION_ORDER)
+    with intermediates(documents.sparkSession) as store:
+        newest = store(latest(documents.select(*narrow), ["resource_id"], VERSION_ORDER))
+        stored = current.read().select("resource_id", rank.alias("rival"))
+        contested = newest.join(stored.join(newest, "resource_id", "left_semi"), "resource_id", "left")
+        winners = store(contested.where(F.isnull("rival") | (rank > F.col("rival"))).select("file_id"))
+        if not winners.isEmpty():
+            winning = look_up(documents, winners, ["file_id"], "left_semi", spread_by=["file_id"])
+            current.put(winning.withColumn("deleted", F.lit(False)))
+
+
 @job
 def fhir_latest_version_upsert(
     spark: SparkSession,
@@ -178,26 +245,30 @@ def fhir_latest_version_upsert(
 ) -> DataFrame:
     """Keep ``fhir_current`` at the newest version of each resource, in loads divided by day of arrival.
 
-    Versions are compared as numbers, so an older one that arrives late does not replace a newer one.
+    Versions are compared as numbers, so an older one that arrives late does not replace a newer one. A load writes
+    only its winners; the view ``fhir_current_merged`` shows them before they are folded into the table.
     """
     work = work or WorkSchema.temporary(spark)
-    files, table = read_files(spark, data_dir), work.table("fhir_current")
+    current, columns = BufferedTable(work, "fhir_current"), ["resource_id", *VERSION_ORDER, "data"]
     resource_id, version = fhir.resource_id(F.col("document")), fhir.version(F.col("document"))
-    judged = with_reason(parse_files(files), F.when(resource_id.isNull(), "no_id"))
-    work.report("fhir_rejected_files", problem_files(judged))
-    for load in split_by_date(judged.where(F.col("reason").isNull()), "arrived_at", cutoffs):
-        rows = load.select(resource_id.alias("resource_id"), version.alias("version"), "file_id", _compact())
-        table.upsert(rows, VERSION_ORDER, Layout(["resource_id"]))
-    return table.read()
+    judged = with_reason(parse_files(read_files(spark, data_dir)), F.when(resource_id.isNull(), "no_id"))
+    described = resource_id.alias("resource_id"), version.alias("version"), _compact()
+    with materialized(judged.select(*FILE_VERDICT, "arrived_at", *described)) as files:
+        work.report("fhir_rejected_files", problem_files(files))
+        if not current.base.exists():
+            current.reset(files.select(*columns).limit(0), Layout(["resource_id"]))
+        for load in split_by_date(files.where(F.isnull("reason")), "arrived_at", cutoffs):
+            upsert_versions(current, load.select(*columns))
+    return current.read()
 
 
 @job
 def fhir_identifier_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the member ``identifier`` of every document as JSON, telling an absent one from JSON null."""
     identifier = value_at(F.col("document"), "$.identifier")
-    return read_documents(spark, data_dir).select(
+    return read_documents(spark, data_dir, exact_numbers=True).select(
         "file_id",
-        F.to_json(identifier).alias("identifier"),
+        json_at(identifier).alias("identifier"),
         json_type(identifier).alias("json_type"),
         F.array_size(elements_at(identifier)).alias("n_elements"),
     )
@@ -215,7 +286,7 @@ def fhir_shred_identifiers(spark: SparkSession, data_dir: str, work: WorkSchema
             *(string_at(element, f"$.{name}").alias(f"{name}_text") for name in ("value", "system")),
         )
 
-    judged = with_reason(parse_files(read_files(spark, data_dir)), _identifier_fault())
+    judged = with_reason(parse_files(read_files(spark, data_dir), exact_numbers=True), _identifier_fault())
     elements = F.transform(elements_at(F.col("document"), "$.identifier"), fields)
     extracted = materialize(judged.select(*FILE_VERDICT, elements.alias("elements")))
     work.report("fhir_rejected_files", problem_files(extracted))
@@ -232,9 +303,8 @@ def fhir_flatten_patients(
     impossible birth date give null.
     """
     work = work or WorkSchema.temporary(spark)
-    text = F.coalesce("json_text", decode(F.col("legacy_bytes"), code_page))
     document, name = F.col("document"), F.col("name")
-    judged = with_reason(parse_documents(read_files(spark, data_dir), text))
+    judged = with_reason(parse_documents(read_files(spark, data_dir), _text_in_either_encoding(code_page)))
     demographics = computed_once(judged, {"name": fhir.chosen_name(document)}).select(
         *FILE_VERDICT,
         fhir.resource_id(document).alias("resource_id"),
@@ -257,25 +327,29 @@ def fhir_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def fhir_full_shred(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
-    """Store the documents as the table ``patient`` and one table per nested array; describe their columns.
+def fhir_full_shred(
+    spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, code_page: str = LEGACY_CODE_PAGE
+) -> DataFrame:
+    """Store the files of both encodings as the table ``patient`` and one table per nested array; describe the columns.
 
-    A child table's key is its parent's key plus the element's position.
+    A child table's key is its parent's key plus the element's position. ``path`` tells where a column comes from.
     """
     work = work or WorkSchema.temporary(spark)
 
     def store(table: ShreddedTable) -> DataFrame:
         stored = work.table(table.name).replace(table.rows, Layout(table.key)).read()
+        paths = F.lit([table.paths.get(name) for name in stored.columns]).cast("array<string>")
         return column_info(stored).select(
             F.lit(table.name).alias("table_name"),
             F.lit(table.parent).cast("string").alias("parent_table"),
             "*",
             F.col("column_name").isin(table.key).alias("in_key"),
+            F.element_at(paths, F.col("position")).alias("path"),
         )
 
-    documents = read_documents(spark, data_dir).select("file_id", "json_text", "document")
-    try:
-        tables = shred(documents.persist(StorageLevel.DISK_ONLY), "file_id", "json_text", "patient")
+    files = read_files(spark, data_dir).withColumn("text", _text_in_either_encoding(code_page))
+    judged = with_reason(parse_documents(files, F.col("text"), exact_numbers=True))
+    with materialized(judged.select(*FILE_VERDICT, "text", "document")) as parsed:
+        work.report("fhir_rejected_files", problem_files(parsed))
+        tables = shred(parsed.where(F.isnull("reason")), "file_id", "text", "patient")
         return union_all(concurrently(spark, [partial(store, table) for table in tables]))
-    finally:
-        documents.unpersist()

@@ -5,32 +5,31 @@ The input ``survey_files`` is a folder of transport files, or a table with one r
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.functions.numbers import SENTINEL, ZERO_THRESHOLD
+from chartmill.functions.numbers import SENTINEL, ZERO_THRESHOLD, truncate_to_bigint
 from chartmill.jobs import job
-from chartmill.model import SURVEY_COLUMNS, SURVEY_INTEGER_MASK
+from chartmill.model import SURVEY_COLUMNS, SURVEY_INTEGER_MASK, SURVEY_QUESTIONS
+from chartmill.operators.estimation import weighted_shares
 from chartmill.operators.profiling import column_info
 from chartmill.operators.repair import NumericRepair, fill_missing, restore_missing
 from chartmill.sources import xport
+from chartmill.sources.files import scan_files
 from chartmill.sources.landing import raw_folder, read_table
 from chartmill.warehouse import WorkSchema
 
 _VARIABLES = [xport.Variable(name) for name in SURVEY_COLUMNS]
 
 
-def _inspect(spark: SparkSession, data_dir: str) -> DataFrame:
-    if folder := raw_folder(spark, data_dir, "survey_files"):
-        files = xport.inspect_folder(spark, folder)
-    else:
-        files = xport.inspect_files(read_table(spark, data_dir, "survey_files"))
-    return xport.expect_variables(files, _VARIABLES)
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = raw_folder(spark, data_dir, "survey_files")
+    return scan_files(spark, folder) if folder else read_table(spark, data_dir, "survey_files")
 
 
 def _read_sound_files(work: WorkSchema, data_dir: str) -> DataFrame:
     """All sound files' observations, named as in their headers. ``survey_rejected_files`` lists the other files."""
-    observations, left_out = xport.read_transport(_inspect(work.spark, data_dir), fallback=_VARIABLES)
+    observations, left_out = xport.read_transport(_files(work.spark, data_dir), _VARIABLES)
     work.report("survey_rejected_files", left_out)
     return observations
 
@@ -47,7 +46,7 @@ def survey_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     observations.
     """
     sound = F.col("status") == "sound"
-    return _inspect(spark, data_dir).select(
+    return xport.expect_variables(xport.inspect_files(_files(spark, data_dir)), _VARIABLES).select(
         "file_name",
         "status",
         "n_bytes",
@@ -121,3 +120,30 @@ def survey_fill_and_restore(spark: SparkSession, data_dir: str, *, sentinel: flo
     """
     filled = fill_missing(read_table(spark, data_dir, "survey_frame"), SURVEY_COLUMNS, sentinel)
     return restore_missing(filled, SURVEY_COLUMNS, sentinel)
+
+
+@job
+def survey_weighted_shares(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    questions: Sequence[str] = SURVEY_QUESTIONS,
+    weight: str = "v40",
+    cluster: str = "v42",
+    stratum: str = "v43",
+) -> DataFrame:
+    """Tabulate the weighted share of every answer to every question, with a standard error that respects the design.
+
+    Codes are truncated to integers, and the sentinel counts as missing. Respondents without a cluster, a stratum
+    or a finite, positive weight are left out.
+    """
+
+    def code(name: str) -> Column:
+        return F.nullif(truncate_to_bigint(F.col(name)), F.lit(SENTINEL))
+
+    weighed = read_table(spark, data_dir, "survey_frame").where(
+        (F.col(weight) > ZERO_THRESHOLD) & (F.col(weight) < float("inf"))
+    )
+    design = F.col(weight).alias("weight"), code(cluster).alias("cluster"), code(stratum).alias("stratum")
+    respondents = weighed.select(*design, *(code(name).alias(name) for name in questions))
+    return weighted_shares(respondents.dropna(subset=["cluster", "stratum"]), questions)

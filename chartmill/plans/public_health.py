@@ -4,7 +4,7 @@ Each input, ``county_lines`` and ``surveillance_lines``, is a folder of headed f
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -81,22 +81,28 @@ def load_clean_files(work: WorkSchema, data_dir: str, series: Series) -> Table:
     return work.table(series.name).replace(delimited.without_files(records, rejected).select(*series.columns))
 
 
-def _read_with_guessed_types(
-    work: WorkSchema, data_dir: str, series: Series, overrides: Mapping[str, str] | None = None
+def _load_with_guessed_types(
+    work: WorkSchema, data_dir: str, series: Series, returned: Mapping[str, str], overrides: Mapping[str, str]
 ) -> DataFrame:
-    """The records of the clean files with the usual header, named by that header and typed by their values."""
+    """Store the clean files with the usual header as ``<name>_inferred``, and read it back in the ``returned`` types.
+
+    A column that is returned as text is stored as written, whatever was guessed, since a number would not give
+    back ``001`` or ``2020.10``. The guesses are the ``type_name`` in ``<name>_inferred_columns``.
+    """
     lines = series.read_lines(work.spark, data_dir)
     unclean = delimited.unclean_files(parse_records(lines, series.record_format)).drop("n_bad")
     foreign = delimited.files_with_other_header(lines, series.record_format.header)
     skipped = work.report(f"{series.name}_skipped_files", unclean.unionByName(foreign)).read()
     usable = delimited.without_files(lines, skipped)
     guessed = delimited.infer_format(usable, series.record_format.separator, overrides) or series.record_format
-    return parse_records(usable, guessed).select(*guessed.columns)
-
 
-def _cast(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Give callers the same types whatever was guessed: a column without any value, say, is guessed as text."""
-    return rows.select(*(F.col(name).cast(type_name) for name, type_name in types.items()))
+    texts = {name: "string" for name, type_name in returned.items() if type_name == "string"}
+    records = parse_records(usable, replace(guessed, columns={**guessed.columns, **texts}))
+    stored = work.table(f"{series.name}_inferred").replace(records.select(*guessed.columns)).read()
+    guess = F.element_at(F.lit(list(guessed.columns.values())), F.col("position"))
+    described = column_info(stored).withColumns({"stored_type": F.col("type_name"), "type_name": guess})
+    work.table(f"{series.name}_inferred_columns").replace(described)
+    return stored.select(*(F.col(name).cast(type_name) for name, type_name in returned.items()))
 
 
 @job
@@ -127,10 +133,9 @@ def county_csv_inferred_load(
     An existing table is refused. The guesses are listed in ``county_inferred_columns``.
     """
     work = work or WorkSchema.temporary(spark)
-    target = work.table("county_inferred").require_absent()
-    target.create_as(_read_with_guessed_types(work, data_dir, COUNTY, dict.fromkeys(text_columns, "string")))
-    work.table("county_inferred_columns").replace(column_info(target.read()))
-    return _cast(target.read(), COUNTY_FORMAT.columns)
+    work.table("county_inferred").require_absent()
+    overrides = dict.fromkeys(text_columns, "string")
+    return _load_with_guessed_types(work, data_dir, COUNTY, COUNTY_FORMAT.columns, overrides)
 
 
 @job
@@ -140,9 +145,8 @@ def surveillance_tsv_inferred_load(spark: SparkSession, data_dir: str, work: Wor
     The guesses are listed in ``surveillance_inferred_columns``.
     """
     work = work or WorkSchema.temporary(spark)
-    rows = work.table("surveillance_inferred").replace(_read_with_guessed_types(work, data_dir, SURVEILLANCE)).read()
-    work.table("surveillance_inferred_columns").replace(column_info(rows))
-    return _cast(rows, {**SURVEILLANCE_FORMAT.columns, "week_end_date": "string"})
+    returned = {**SURVEILLANCE_FORMAT.columns, "week_end_date": "string"}
+    return _load_with_guessed_types(work, data_dir, SURVEILLANCE, returned, {})
 
 
 @job

@@ -1,4 +1,4 @@
-"""Validating readers for headed CSV and TSV files with one record per line.
+"""Validating readers for headed CSV and TSV files.
 
 They work on a table of lines (``file_name``, ``line_no``, ``line_text``), so that no file has to fit
 one task and each bad record can be named. An unquoted empty field is null and ``""`` is empty text.
@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.fields import field_text, has_leading_zero, parse_as, raw_fields
 from chartmill.operators.frames import computed_once, quoted
-from chartmill.operators.joins import join_parent
+from chartmill.operators.joins import join_parent, look_up
+from chartmill.operators.ordering import with_position
+from chartmill.scratch import materialize
+from chartmill.sources.files import UNREAD
 
 # Types that a column can be guessed to have, narrowest first. Text is the last resort.
 GUESSABLE_TYPES = ("int", "bigint", "double", "date")
@@ -20,11 +23,12 @@ GUESSABLE_TYPES = ("int", "bigint", "double", "date")
 
 @dataclass(frozen=True)
 class RecordFormat:
-    """The separator, the columns in order with their types, and the date style of a kind of file."""
+    """The separator, the columns in order with their types, and the style of dates and numbers in a file."""
 
     separator: str
     columns: Mapping[str, str]
     date_style: str = "ISO"
+    finite_only: bool = True
 
     @property
     def header(self) -> str:
@@ -40,24 +44,52 @@ def _with_fields(lines: DataFrame, separator: str) -> DataFrame:
     return computed_once(lines, {"_fields": raw_fields(F.col("line_text"), separator)})
 
 
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines, cut at LF only, of records whose quoted fields hold line breaks; drop the CR of a CRLF.
+
+    Such a record runs from a line with an odd number of quotes to the next, and keeps the number of its first line.
+    Only these lines are shuffled. If a file has an odd number of them, the last is left to fail as a record.
+    """
+    text = F.col("line_text")
+    n_quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    ends = materialize(lines.where(n_quotes % 2 == 1).select("file_name", "line_id"))
+    records = lines.select("file_name", "line_no", text)
+    if not ends.isEmpty():
+        per_file = ends.groupBy("file_name").agg(F.count("*").alias("n_ends"), F.max("line_id").alias("line_id"))
+        balanced = ends.join(per_file.where("n_ends % 2 = 1"), "line_id", "left_anti")
+        paired = with_position(balanced, ["line_id"], "rank", start=0)
+        spans = paired.groupBy(F.shiftright("rank", 1).alias("record")).agg(
+            F.sequence(F.min("line_id"), F.max("line_id")).alias("line_ids")
+        )
+        members = materialize(spans.select("record", F.explode("line_ids").alias("line_id")))
+        marked = look_up(lines, members, ["line_id"], "left", spread_by=["line_id"])
+        whole = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"], "\n")
+        joined = marked.dropna(subset="record").groupBy("record", "file_name").agg(F.min("line_no"), whole)
+        records = marked.where(F.isnull("record")).select(*records.columns).union(joined.drop("record"))
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.withColumn("line_text", without_return)
+
+
 def parse_records(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
     """Every line but the header, with its typed columns and ``reason``, which is null for a good record.
 
-    The reason is ``fields`` for broken quoting or a wrong field count, else ``date`` or ``number``
-    for a value that does not fit its type.
+    The reason is ``fields`` for broken quoting or a wrong field count, else ``date``, ``number`` or ``boolean``
+    for a value that does not fit its type. It is ``not_read`` for a file that Spark cannot open.
     """
     columns, fields = record_format.columns, F.col("_fields")
     if taken := {*lines.columns, "reason"}.intersection(map(str.lower, columns)):
         raise ValueError(f"the field names {sorted(taken)} are taken by the columns that describe a line")
     raw = {name: F.get(fields, position) for position, name in enumerate(columns)}
-    typed = {name: parse_as(field_text(raw[name]), columns[name], record_format.date_style) for name in columns}
+    style = record_format.date_style, record_format.finite_only
+    typed = {name: parse_as(field_text(raw[name]), columns[name], *style) for name in columns}
     records = computed_once(_with_fields(lines.where(~_is_header()), record_format.separator), typed)
 
-    reason = F.when(~F.array_size(fields).eqNullSafe(len(columns)), "fields")
-    dates = [name for name in columns if columns[name] == "date"]
-    numbers = [name for name in columns if columns[name] not in ("date", "string")]
-    for name in dates + numbers:
-        reason = reason.when((raw[name] != "") & F.col(quoted(name)).isNull(), "date" if name in dates else "number")
+    reason = F.when(F.col("line_no") == UNREAD, "not_read")
+    reason = reason.when(~F.array_size(fields).eqNullSafe(len(columns)), "fields")
+    kinds = {"date": "date", "timestamp_ntz": "date", "boolean": "boolean"}
+    checked = [(kinds.get(type_name, "number"), name) for name, type_name in columns.items() if type_name != "string"]
+    for kind, name in sorted(checked):
+        reason = reason.when((raw[name] != "") & F.col(quoted(name)).isNull(), kind)
     return records.withColumn("reason", reason).drop("_fields")
 
 

@@ -1,13 +1,21 @@
 """JSON documents: strict parsing, and files with one document per line."""
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, VariantType
 
 from chartmill.functions.text import escape_for_loader, unescape_from_loader
 from chartmill.functions.variants import value_at
 from chartmill.operators.frames import computed_once
+from chartmill.sources import json_fallback
 
+cloudpickle.register_pickle_by_value(json_fallback)
+
+# No shorter text reaches a limit of Spark's parser.
+_LEAST_REFUSED_BYTES = 1000
+_NUMBER_BEYOND_DECIMALS = r"[:,\[]\s*+-?(?:[0-9.]{39}|[0-9.]++[eE][+-]?[0-9]++\s*+[,}\]])"
 _DOCUMENT_MEMBER = '"document":'
 
 
@@ -17,20 +25,37 @@ def _accept_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_documents(rows: DataFrame, text: Column) -> DataFrame:
+def _parsed_leniently(text: Column) -> Column:
+    parse = json_fallback.parse_leniently
+
+    def parse_batch(texts: pd.Series) -> pd.Series:
+        return texts.map(parse, na_action="ignore")
+
+    return F.pandas_udf(parse_batch, VariantType())(text)
+
+
+def parse_documents(rows: DataFrame, text: Column, *, exact_numbers: bool = False) -> DataFrame:
     """The rows with ``document``: the parsed text if it is exactly one JSON object, else null.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as the
     first element of an array, and accepted only if the second one is the checksum put behind it.
+
+    Only texts that it may have refused for their size or depth go on to :mod:`json_fallback`, in Python. With
+    ``exact_numbers``, so do texts with a number that it would round, at the cost of a search through every text.
     """
     _accept_repeated_keys(rows.sparkSession)
     source, checksum, wrapped = F.col("_text"), F.xxhash64("_text").cast("string"), F.col("_wrapped")
     array_text = F.concat(F.lit("["), source, F.lit(","), checksum, F.lit("]"))
     parsed = F.when(source.rlike(r"\A[ \t\r\n]*+\{"), F.try_parse_json(array_text))
     with_array = computed_once(rows.withColumn("_text", text), {"_wrapped": parsed, "_checksum": checksum})
+
     is_whole = F.try_variant_get(wrapped, "$[1]", "string") == F.col("_checksum")
-    with_document = computed_once(with_array, {"document": F.when(is_whole, value_at(wrapped, "$[0]"))})
-    return with_document.select(*rows.columns, "document")
+    doubtful = wrapped.isNull() & (F.octet_length(source) >= _LEAST_REFUSED_BYTES)
+    if exact_numbers:
+        doubtful |= source.rlike(_NUMBER_BEYOND_DECIMALS)
+    second_opinion = _parsed_leniently(F.when(doubtful, F.make_valid_utf8(source)))
+    document = F.coalesce(second_opinion, F.when(is_whole, value_at(wrapped, "$[0]")))
+    return computed_once(with_array, {"document": document}).select(*rows.columns, "document")
 
 
 def only_documents(parsed: DataFrame) -> DataFrame:
@@ -64,19 +89,18 @@ def read_json_lines(spark: SparkSession, path: str, text: str, labels: StructTyp
     return parts.select("labels.*", text)
 
 
-def write_loader_lines(rows: DataFrame, path: str) -> None:
-    """Write rows into a new folder for a text-format bulk loader: one line each, tab-separated and escaped."""
-    fields = (escape_for_loader(F.col(name).cast("string")) for name in rows.columns)
-    rows.select(F.concat_ws("\t", *fields)).write.text(path)
+def loader_line(*columns: str) -> Column:
+    """The columns as one line for a text-format bulk loader: tab-separated and escaped."""
+    return F.concat_ws("\t", *(escape_for_loader(F.col(name).cast("string")) for name in columns))
 
 
-def read_loader_fields(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    """The fields of bulk-loader lines as they are written, still escaped."""
+def loader_fields(lines: DataFrame, names: list[str]) -> DataFrame:
+    """The fields of bulk-loader lines, given as ``value``, still escaped."""
     fields = F.split("value", "\t")
-    return spark.read.text(path).select(*(fields[position].alias(name) for position, name in enumerate(names)))
+    return lines.select(*(fields[position].alias(name) for position, name in enumerate(names)))
 
 
-def read_loader_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what :func:`write_loader_lines` wrote, undoing the escapes."""
+def loader_rows(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The rows that :func:`loader_line` made the lines from."""
     values = (unescape_from_loader(F.col(field.name)).cast(field.dataType).alias(field.name) for field in schema)
-    return read_loader_fields(spark, path, schema.names).select(*values)
+    return loader_fields(lines, schema.names).select(*values)

@@ -1,12 +1,21 @@
-"""Files for other systems: lossless CSV and TSV, handed over in numbered editions."""
+"""Files for other systems: lossless CSV and TSV, in folders that show one whole export at a time."""
+
+import json
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartmill.filesystem import child_names, is_complete, unique_name
+from chartmill import filesystem
+from chartmill.filesystem import NewFolder, unique_name
 from chartmill.operators.frames import quoted
 
+log = logging.getLogger(__name__)
+
+MANIFEST = "_manifest.json"
 # Quoted line breaks make a file unsplittable, so its size is what bounds a reading task.
 RECORDS_PER_FILE = 1_000_000
 
@@ -48,30 +57,49 @@ def read_delimited(
     return spark.read.schema(schema).options(**options).csv(path, dateFormat=date_format)
 
 
-class ExportFolder:
-    """A folder of editions ``00001``, ``00002`` and so on, of which the last complete one counts.
+def _file_names(spark: SparkSession, folder: str) -> set[str]:
+    return {entry.path.removeprefix(f"{folder}/") for entry in filesystem.files_below(spark, folder)}
 
-    A new edition replaces the earlier ones only when its ``_SUCCESS`` file appears. Overwriting in
-    place would instead leave the receiver with nothing while a write runs, or after it fails.
-    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
+def _holds_an_export(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder has files. Raises ``FileExistsError`` if its manifest does not list them all."""
+    present = _file_names(spark, folder)
+    listed = json.loads(filesystem.read_note(spark, f"{folder}/{MANIFEST}")) if MANIFEST in present else []
+    if foreign := present - {MANIFEST, *listed}:
+        raise FileExistsError(f"{folder} holds files that are not from an export, such as {min(foreign)}")
+    return bool(present)
 
-    def _editions(self) -> list[int]:
-        return sorted(int(name) for name in child_names(self._spark, self._folder) if name.isdecimal())
 
-    def _path(self, edition: int) -> str:
-        return f"{self._folder}/{edition:05d}"
+@contextmanager
+def replacing_export(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Provide a path to write to, whose files take the place of the folder's earlier export when the block ends.
 
-    def next_edition(self) -> str:
-        """The path to write the next edition to."""
-        return self._path(max(self._editions(), default=0) + 1)
-
-    def current_edition(self) -> str:
-        """The path of the last complete edition."""
-        for edition in reversed(self._editions()):
-            if is_complete(self._spark, self._path(edition)):
-                return self._path(edition)
-        raise FileNotFoundError(f"{self._folder} holds no complete export")
+    The path lies beside the folder, so a write that is running or has failed leaves the earlier export as it was.
+    That export is not deleted but kept beside the folder as ``_<name>.replaced-<id>``. A folder with any other
+    file in it is refused.
+    """
+    folder = filesystem.qualified(spark, folder)
+    parent, _, name = folder.rpartition("/")
+    _holds_an_export(spark, folder)
+    draft = NewFolder(spark, parent, f"_{name}.draft")
+    try:
+        yield draft.path
+        filesystem.write_note(spark, f"{draft.path}/{MANIFEST}", json.dumps(sorted(_file_names(spark, draft.path))))
+        if _holds_an_export(spark, folder):
+            kept = f"{parent}/_{name}.replaced-{unique_name()}"
+            filesystem.move(spark, folder, kept)
+            try:
+                filesystem.move(spark, draft.path, folder)
+            except BaseException:
+                filesystem.move(spark, kept, folder)
+                raise
+            log.info("the earlier export is kept in %s", kept)
+        elif filesystem.exists(spark, folder):
+            # The manifest goes first, so that a rerun knows the files, and the success marker last.
+            children = filesystem.child_names(spark, draft.path)
+            for child in sorted(children, key=lambda child: (child != MANIFEST, child == "_SUCCESS")):
+                filesystem.move(spark, f"{draft.path}/{child}", f"{folder}/{child}")
+        else:
+            filesystem.move(spark, draft.path, folder)
+    finally:
+        draft.remove()

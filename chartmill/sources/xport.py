@@ -2,26 +2,25 @@
 
 Headers are checked with Spark expressions. Observations have a fixed width, so each sound file is
 then cut into blocks of whole observations, which any task can decode without the rest of the file.
+Files of every size are read by Spark itself, which fails the job on one beyond 2 GB.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.operators.frames import computed_once, quoted
 from chartmill.scratch import materialize
 from chartmill.session import shuffle_width
 from chartmill.sources import xport_decoding
-from chartmill.sources.files import scan_files
 
 cloudpickle.register_pickle_by_value(xport_decoding)
 
 BLOCK_BYTES = 4 * 1024**2
-WHOLE_FILE_BYTES = 64 * 1024**2
 
 # The published layout: 80-byte header records, one descriptor per variable, then the observations.
 _RECORD_BYTES = 80
@@ -31,8 +30,6 @@ _DESCRIPTORS_OFFSET = 640
 _DESCRIPTOR_BYTES = 140
 _NUMERIC, _TEXT = 1, 2
 
-_BytesAt = Callable[[Column | int, Column | int], Column]
-
 
 @dataclass(frozen=True)
 class Variable:
@@ -50,10 +47,6 @@ def _part(content: Column, offset: Column | int, length: Column | int) -> Column
     return F.substring(content, F.lit(offset + 1).cast("int"), F.lit(length).cast("int"))
 
 
-def _fetched(offset: Column | int, length: Column | int) -> Column:
-    return F.udf(xport_decoding.read_range, "binary", useArrow=True)("path", F.lit(offset), F.lit(length))
-
-
 def _latin(content: Column) -> Column:
     return F.decode(content, "ISO-8859-1")
 
@@ -76,9 +69,15 @@ def _fits_row(variable: Column) -> Column:
     return typed & (variable["offset"] + width <= F.col("row_bytes"))
 
 
-def _inspect(files: DataFrame, bytes_at: _BytesAt) -> DataFrame:
-    """Judge files, given with ``n_bytes`` and ``one_dataset``, by their headers and their last bytes."""
-    n_bytes, n_variables, data_start = F.col("n_bytes"), F.col("n_variables"), F.col("data_start")
+def inspect_files(files: DataFrame) -> DataFrame:
+    """Judge rows of ``file_name`` and ``file_bytes`` by their headers and their last bytes.
+
+    Returns ``file_name``, ``n_bytes``, ``status``, ``variables``, ``data_start``, ``row_bytes`` and ``n_obs``. A
+    file is ``sound`` if it has complete headers for one dataset, then whole observations, then fewer than 80
+    blanks. It is ``not_xport`` without the opening record, ``not_read`` without any content, and ``broken``
+    otherwise. The measures mean nothing unless it is sound.
+    """
+    content, n_bytes, data_start = F.col("file_bytes"), F.col("n_bytes"), F.col("data_start")
     head, variables, row_bytes, n_obs = F.col("head"), F.col("variables"), F.col("row_bytes"), F.col("n_obs")
 
     def has_header(kind: str, offset: Column | int) -> Column:
@@ -87,61 +86,33 @@ def _inspect(files: DataFrame, bytes_at: _BytesAt) -> DataFrame:
     def descriptor(_: Column, index: Column) -> Column:
         return _part(head, _DESCRIPTORS_OFFSET + _DESCRIPTOR_BYTES * index, _DESCRIPTOR_BYTES)
 
-    count_digits = F.regexp_substr(_latin(bytes_at(_VARIABLE_COUNT_OFFSET, 4)), F.lit("[0-9]{4}"))
-    descriptor_records = F.ceil(n_variables * _DESCRIPTOR_BYTES / _RECORD_BYTES)
-    tail = bytes_at(F.least(n_bytes, F.greatest(data_start, n_bytes - _RECORD_BYTES + 1)), _RECORD_BYTES)
-    padding = F.length(F.regexp_extract(_latin(tail), r" *\z", 0))
-    steps = [
-        {"n_variables": F.coalesce(count_digits.cast("int"), F.lit(0))},
-        {"data_start": _DESCRIPTORS_OFFSET + _RECORD_BYTES * (descriptor_records + 1)},
-        {"head": bytes_at(0, data_start), "padding": padding},
-        {"variables": F.transform(F.transform(F.array_repeat(F.lit(0), n_variables), descriptor), _variable)},
+    count_digits = F.regexp_substr(_latin(_part(content, _VARIABLE_COUNT_OFFSET, 4)), F.lit("[0-9]{4}"))
+    n_variables, size = F.coalesce(count_digits.cast("int"), F.lit(0)), F.length(content).cast("bigint")
+    headers_end = _DESCRIPTORS_OFFSET + _RECORD_BYTES * (F.ceil(n_variables * _DESCRIPTOR_BYTES / _RECORD_BYTES) + 1)
+    tail = _part(content, F.least(size, F.greatest(headers_end, size - _RECORD_BYTES + 1)), _RECORD_BYTES)
+    ends = {
+        "n_bytes": size,
+        "n_variables": n_variables,
+        "data_start": headers_end,
+        "head": _part(content, 0, headers_end),
+        "padding": F.length(F.regexp_extract(_latin(tail), r" *\z", 0)),
+        "one_dataset": ~_part(content, _DESCRIPTORS_OFFSET, size).contains(_header_record("MEMBER")),
+    }
+    measured = files.select("file_name", *(value.alias(name) for name, value in ends.items()))
+    for step in (
+        {"variables": F.transform(F.transform(F.array_repeat(F.lit(0), "n_variables"), descriptor), _variable)},
         {"row_bytes": F.aggregate(variables["width"], F.lit(0).cast("bigint"), lambda total, width: total + width)},
         {"n_obs": F.ceil(F.try_divide(n_bytes - data_start - F.col("padding"), row_bytes))},
-    ]
-    measured = files
-    for step in steps:
+    ):
         measured = computed_once(measured, step)
 
     sound = F.col("one_dataset") & F.forall(variables, _fits_row) & has_header("OBS", data_start - _RECORD_BYTES)
     for kind, offset in _HEADER_OFFSETS.items():
         sound &= has_header(kind, offset)
     sound &= (data_start <= n_bytes) & (data_start + n_obs * row_bytes <= n_bytes)
-    status = F.when(~has_header("LIBRARY", 0), "not_xport").when(sound, "sound").otherwise("broken")
-    kept = [name for name in files.columns if name != "one_dataset"]
-    return measured.select(*kept, status.alias("status"), variables, data_start, row_bytes, n_obs)
-
-
-def inspect_files(files: DataFrame) -> DataFrame:
-    """Add ``status``, ``n_bytes``, ``variables``, ``row_bytes`` and ``n_obs`` to ``file_name`` and ``file_bytes``.
-
-    A file is ``sound`` if it has complete headers for one dataset, then whole observations, then
-    fewer than 80 blanks. It is ``not_xport`` without the opening record, and ``broken`` otherwise.
-    The measures mean nothing unless it is sound.
-    """
-    content = F.col("file_bytes")
-    one_dataset = ~_part(content, _DESCRIPTORS_OFFSET, F.length(content)).contains(_header_record("MEMBER"))
-    columns = {"path": F.lit(None).cast("string"), "n_bytes": F.length(content).cast("bigint")}
-    measured = files.select("file_name", "file_bytes").withColumns({**columns, "one_dataset": one_dataset})
-    return _inspect(measured, partial(_part, content))
-
-
-def inspect_folder(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """:func:`inspect_files` for a folder. Files beyond ``whole_file_bytes`` are only ever read in ranges."""
-    files = scan_files(spark, folder)
-    small = inspect_files(files.where(F.col("n_bytes") <= whole_file_bytes))
-    large = files.where(F.col("n_bytes") > whole_file_bytes).select("file_name", "path", "n_bytes")
-    if large.isEmpty():
-        return small
-
-    # A further dataset starts on a record boundary, so it cannot straddle two of these ranges.
-    step = BLOCK_BYTES // _RECORD_BYTES * _RECORD_BYTES
-    starts = F.sequence(F.least(F.lit(_DESCRIPTORS_OFFSET), "n_bytes"), "n_bytes", F.lit(step))
-    ranges = large.withColumn("start", F.explode(starts)).repartition(shuffle_width(spark))
-    holds_member = F.udf(xport_decoding.range_contains, "boolean", useArrow=True)
-    found = holds_member("path", "start", F.lit(step), _header_record("MEMBER"))
-    searched = ranges.withColumn("found", found).groupBy(*large.columns).agg((~F.bool_or("found")).alias("one_dataset"))
-    return small.unionByName(materialize(_inspect(searched, _fetched)), allowMissingColumns=True)
+    status = F.when(head.isNull(), "not_read").when(~has_header("LIBRARY", 0), "not_xport").when(sound, "sound")
+    measures = variables, data_start, row_bytes, n_obs
+    return measured.select("file_name", n_bytes, status.otherwise("broken").alias("status"), *measures)
 
 
 def common_variables(inspected: DataFrame) -> list[Variable]:
@@ -165,20 +136,15 @@ def expect_variables(inspected: DataFrame, variables: Sequence[Variable]) -> Dat
     return inspected.withColumn("status", F.when(misfit, "broken").otherwise(F.col("status")))
 
 
-def _blocks(inspected: DataFrame, block_bytes: int) -> DataFrame:
-    """The sound files cut into blocks of whole observations."""
-    sound = inspected.where((F.col("status") == "sound") & (F.col("n_obs") > 0))
+def _blocks(sound: DataFrame, block_bytes: int) -> DataFrame:
+    """Sound files, with their bytes and measures, cut into blocks of whole observations."""
     row_bytes, n_obs, first_obs = F.col("row_bytes"), F.col("n_obs"), F.col("first_obs")
     per_block = F.ceil(block_bytes / row_bytes)
     start = F.col("data_start") + (first_obs - 1) * row_bytes
     length = F.least(per_block, n_obs - first_obs + 1) * row_bytes
     return sound.withColumn("first_obs", F.explode(F.sequence(F.lit(1), n_obs, per_block))).select(
         "file_name",
-        "path",
-        "n_bytes",
         first_obs,
-        start.alias("start"),
-        length.alias("length"),
         _part(F.col("file_bytes"), start, length).alias("bytes"),
         F.col("variables")["offset"].alias("offsets"),
         F.col("variables")["width"].alias("widths"),
@@ -186,23 +152,23 @@ def _blocks(inspected: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def read_transport(
-    inspected: DataFrame, fallback: Sequence[Variable] = (), block_bytes: int = BLOCK_BYTES, encoding: str = "latin-1"
+    files: DataFrame, expected: Sequence[Variable] = (), block_bytes: int = BLOCK_BYTES, encoding: str = "latin-1"
 ) -> tuple[DataFrame, DataFrame]:
-    """The observations of inspected files, and ``file_name``, ``status`` and ``n_bytes`` of the files left out.
+    """The observations of the files, and ``file_name``, ``status`` and ``n_bytes`` of the files left out.
 
-    The columns are ``file_name``, ``obs_no`` (from 1) and the :func:`common_variables`, or ``fallback``
-    if no file is sound. Missing numbers become null. A file of one block is decoded where it was
-    read, while the blocks of larger files are dealt out to all tasks.
+    The columns are ``file_name``, ``obs_no`` (from 1) and the :func:`common_variables`. If variables are
+    ``expected``, files with other types are left out, and their names serve if no file is sound. Missing numbers
+    become null. If any file has several blocks, the blocks are dealt out to all tasks.
     """
-    headers = materialize(inspected.drop("file_bytes"))
-    variables = common_variables(headers) or fallback
-    left_out = expect_variables(headers, variables).where(F.col("status") != "sound")
-
-    blocks = _blocks(expect_variables(inspected, variables), block_bytes)
-    is_large = F.col("n_bytes") > block_bytes
-    if not headers.where(is_large).isEmpty():
-        dealt = blocks.where(is_large).repartition(shuffle_width(inspected.sparkSession), "file_name", "first_obs")
-        blocks = blocks.where(~is_large).union(dealt)
+    inspected = inspect_files(files)
+    headers = materialize(expect_variables(inspected, expected) if expected else inspected)
+    variables = common_variables(headers) or expected
+    headers = expect_variables(headers, variables)
+    sound, left_out = headers.where("status = 'sound' AND n_obs > 0"), headers.where("status != 'sound'")
+
+    blocks = _blocks(files.select("file_name", "file_bytes").join(sound, "file_name"), block_bytes)
+    if not sound.where(F.col("n_bytes") > block_bytes).isEmpty():
+        blocks = blocks.repartition(shuffle_width(files.sparkSession), "file_name", "first_obs")
 
     columns = (f"{quoted(variable.name)} {'double' if variable.numeric else 'string'}" for variable in variables)
     numeric = [variable.numeric for variable in variables]

@@ -7,7 +7,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 
 NUMBER_BYTES = 8
 # First bytes that mean "missing" when only zero bytes follow.
@@ -30,25 +29,10 @@ def decode_texts(cells: np.ndarray, encoding: str) -> pa.Array:
     return pa.array(np.strings.decode(np.strings.rstrip(padded, b" "), encoding, "replace"), pa.string())
 
 
-def read_range(path: str, start: int, length: int) -> bytes:
-    """Up to ``length`` bytes of a file that Spark names by ``path``."""
-    if path.startswith("file:"):
-        system, inner = pyarrow.fs.LocalFileSystem(), path.removeprefix("file:")
-    else:
-        system, inner = pyarrow.fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-    with system.open_input_file(inner) as stream:
-        return stream.read_at(length, start)
-
-
-def range_contains(path: str, start: int, length: int, pattern: bytes) -> bool:
-    """Whether a range of a file holds the bytes."""
-    return pattern in read_range(path, start, length)
-
-
 def _decode_alike(blocks: Sequence[dict], numeric: Sequence[bool], encoding: str) -> pa.RecordBatch:
     offsets, widths = blocks[0]["offsets"], blocks[0]["widths"]
     rows = np.frombuffer(b"".join(block["bytes"] for block in blocks), np.uint8).reshape(-1, sum(widths))
-    numbers = [block["first_obs"] + np.arange(block["length"] // sum(widths)) for block in blocks]
+    numbers = [block["first_obs"] + np.arange(len(block["bytes"]) // sum(widths)) for block in blocks]
     owners = np.repeat(np.arange(len(blocks)), list(map(len, numbers)))
     columns = [pa.array([block["file_name"] for block in blocks]).take(owners), pa.array(np.concatenate(numbers))]
     for is_number, offset, width in zip(numeric, offsets, widths, strict=True):
@@ -63,16 +47,11 @@ def decode_blocks(
 ) -> Iterator[pa.RecordBatch]:
     """Turn blocks of whole observations into ``file_name``, ``obs_no`` and one column per variable.
 
-    A block that comes without its bytes is fetched from its file. The others are decoded together
-    with all blocks of the same widths, so many small files cost no more than one large file.
+    All blocks of the same widths are decoded together, so many small files cost no more than one large file.
     """
     for batch in batches:
         alike: dict[tuple, list[dict]] = {}
         for block in batch.to_pylist():
-            if block["bytes"] is None:
-                fetched = {**block, "bytes": read_range(block["path"], block["start"], block["length"])}
-                yield _decode_alike([fetched], numeric, encoding)
-            else:
-                alike.setdefault((*block["offsets"], *block["widths"]), []).append(block)
+            alike.setdefault((*block["offsets"], *block["widths"]), []).append(block)
         for blocks in alike.values():
             yield _decode_alike(blocks, numeric, encoding)

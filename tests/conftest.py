@@ -1,6 +1,7 @@
 """Sessions and input locations that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pytest
@@ -23,6 +24,12 @@ class Inputs:
         return job(self.spark, self.data_dir, *arguments, **options)
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
@@ -51,12 +58,12 @@ def strained(spark):
 
 @pytest.fixture(scope="session")
 def sample(spark):
-    return Inputs(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return Inputs(spark, sample_folder("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def larger_sample(spark):
-    return Inputs(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Inputs(spark, sample_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")
@@ -77,3 +84,28 @@ def inputs(request):
 @pytest.fixture
 def work(spark, tmp_path):
     return WorkSchema(spark, f"test_{unique_name()}", str(tmp_path / "it's 100% work"))
+
+
+@pytest.fixture(scope="session")
+def finished_jobs():
+    return {}
+
+
+@pytest.fixture(scope="module")
+def job_results(request, finished_jobs):
+    """Gives the column types and rows for a test's parameters ``job`` and ``source``, the name of an input fixture.
+
+    The jobs are tiny, so those of a module run several at a time, and none runs twice on the same input.
+    """
+
+    def collect(inputs, job):
+        result = inputs.run(job)
+        return result.dtypes, result.collect()
+
+    items = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in items if "job_results" in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        for job, source in ((case["job"], case["source"]) for case in cases):
+            if (job, source) not in finished_jobs:
+                finished_jobs[job, source] = pool.submit(collect, request.getfixturevalue(source), job)
+    return lambda job, source: finished_jobs[job, source].result()

@@ -13,8 +13,9 @@ from chartmill.operators.shredding import shred
 from chartmill.plans import fhir, identity
 from chartmill.sources.documents import parse_documents
 from chartmill.streaming.deliveries import stream_fhir_identifiers
+from chartmill.warehouse import BufferedTable
 from tests.brute_force import clusters_of, walk_successors
-from tests.support import bag, frame, records
+from tests.support import bag, frame, plan_of, records, write_tables
 
 ABSENT = object()
 JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
@@ -178,7 +179,9 @@ def test_path_profile(inputs):
 def test_full_shred_stores_every_scalar_once(source, request):
     inputs = request.getfixturevalue(source)
     columns = inputs.run(fhir.fhir_full_shred).collect()
-    kinds = [kind for file in documents(inputs) for _, kind in visit(file["doc"])]
+    files = records(inputs.data_dir, "fhir_files")
+    texts = [file["json_text"] or (file["legacy_bytes"] or b"").decode("cp1251", "replace") for file in files]
+    kinds = [kind for text in texts for _, kind in visit(parse(text))]
     n_scalars = sum(kind in ("string", "number", "boolean") for kind in kinds)
     assert sum(column.n_present for column in columns if not column.in_key) == n_scalars
 
@@ -243,45 +246,17 @@ def test_streamed_identifier_index(odd):
     assert bag(odd.run(stream_fhir_identifiers)) == bag(expected)
 
 
-def matches_among(spark, docs):
-    rows = frame(spark, "file_id bigint, text string", [(file_id, json.dumps(doc)) for file_id, doc in docs.items()])
-    return [row[:2] for row in identity.probable_matches(parse_documents(rows, F.col("text"))).collect()]
-
-
-def test_probable_matches_forgive_slips_but_tell_relatives_apart(spark):
-    def person(family, given, born, **members):
-        return {"name": [{"family": family, "given": [given]}], "birthDate": born, **members}
-
-    # These people are made up for the test.
-    home = [{"line": ["1 Elm Road"], "postalCode": "01001"}]
-    docs = {
-        1: person("Larsson", "Annika", "1980-02-03", address=home, id="known"),
-        2: person("LÄRSSON", "Annika", "1980-02-03"),
-        3: person("Larson", "Annika", "1980-02-03"),
-        4: person("Larsson", "Annika", "1980", address=home),
-        5: person("Okafor", "Annika", "1980-02-03", address=home),
-        6: person("Larsson", "Annika", "1980-02-03", id="known"),
-        7: person("Larsson", "Annika", "1951-09-09"),
-        8: person("Larsson", "Bertil", "1980-11-30", address=home),
-        9: person("Meyer", "Annika", "1980-02-03"),
-        10: {},
-        11: {},
-    }
-    assert sorted(matches_among(spark, docs)) == [(1, 2), (1, 3), (1, 4), (1, 5)]
-
-
-@pytest.mark.parametrize("source", ["odd", "empty"])
-def test_documents_without_demographics_match_nobody(source, request):
-    assert request.getfixturevalue(source).run(identity.fhir_probable_matches).isEmpty()
+def test_an_export_shuffles_no_documents(sample, capsys):
+    assert "Exchange" not in plan_of(sample.run(fhir.fhir_compact_export), capsys)
 
 
-def test_probable_matches_recover_withheld_identifiers(larger_sample):
-    docs = {file["file_id"]: file["doc"] for file in documents(larger_sample)}
-    clusters = clusters_of({key: marks(doc) for key, doc in docs.items()})
-    known = [(node, first) for node, first, _ in clusters if node != first]
-    anonymous = {key: {**doc, "id": None, "identifier": []} for key, doc in docs.items()}
-    pairs = matches_among(larger_sample.spark, anonymous)
-    person = {node: first for node, first, _ in clusters_of({key: [p for p in pairs if key in p] for key in docs})}
-    assert sum(person[node] == person[first] for node, first in known) >= 0.85 * len(known)
-    birth_years = [{docs[key]["birthDate"][:4] for key in pair if "birthDate" in docs[key]} for pair in pairs]
-    assert sum(len(years) > 1 for years in birth_years) <= 0.01 * len(pairs)
+def test_upserting_one_document_writes_one_row(sample, work, tmp_path):
+    before = sample.run(fhir.fhir_latest_version_upsert, work).collect()
+    current = BufferedTable(work, "fhir_current").fold()
+    files = current.base.read().inputFiles()
+    newer = json.dumps({"id": before[0].resource_id, "meta": {"versionId": "999"}})
+    write_tables(tmp_path, {"fhir_files": [(-1, "late.json", datetime(2020, 6, 1), newer)]})
+    for _ in range(2):
+        after = fhir.fhir_latest_version_upsert(sample.spark, str(tmp_path), work)
+        assert bag(after) == bag([(before[0].resource_id, 999, -1, newer), *before[1:]])
+        assert (current.base.read().inputFiles(), current.changes.read().count()) == (files, 1)

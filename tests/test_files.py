@@ -4,6 +4,7 @@ import csv
 import json
 import os
 from datetime import date, datetime
+from decimal import Decimal
 from itertools import product
 from pathlib import Path
 
@@ -12,11 +13,11 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from chartmill import TableExists, WorkSchema
-from chartmill.plans import exports, fhir, public_health, public_health_sql
+from chartmill.plans import dumps, exports, fhir, public_health, public_health_sql
 from chartmill.sources import delimited, documents
-from chartmill.sources.exports import ExportFolder, read_delimited
+from chartmill.sources.exports import read_delimited
 from chartmill.sources.files import read_lines
-from tests.odd_tables import COUNTY_FILES, PATIENTS
+from tests.odd_tables import COUNTY_FILES, COUNTY_HEADER, PATIENTS, SURVEILLANCE_HEADER
 from tests.support import bag, frame, run_sql
 
 
@@ -28,7 +29,7 @@ def lines_of(spark, *files):
 def test_exported_files_are_standard_csv(odd, tmp_path):
     odd.run(exports.export_patients_csv, folder=str(tmp_path))
     rows = []
-    for path in (tmp_path / "00001").glob("*.csv"):
+    for path in tmp_path.glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as stream:
             header, *body = csv.reader(stream, quoting=csv.QUOTE_NOTNULL, strict=True)
         assert header == ["patient_id", "gender", "race", "birth_date", "mrn", "address"]
@@ -64,12 +65,57 @@ def test_every_short_text_of_special_characters_survives_an_export(spark, separa
 
 
 def test_an_export_replaces_the_last_one_only_when_it_is_complete(spark, tmp_path):
-    folder = str(tmp_path)
-    exports.export(spark.range(5), folder, ",")
-    assert exports.export(spark.range(2), folder, ",").count() == 2
+    def received():
+        return sorted(line for path in folder.rglob("*.csv") for line in path.read_text().splitlines())
+
+    folder = tmp_path / "export"
+    exports.export(spark.range(5).selectExpr("id", "'private' AS note"), str(folder), ",")
+    exports.export(spark.range(2).coalesce(1), str(folder), ",")
+    assert received() == ["0", "1", "id"]
     with pytest.raises(Exception, match="interrupted"):
-        exports.export(spark.range(9).where("if(id > 7, raise_error('interrupted'), true)"), folder, ",")
-    assert read_delimited(spark, ExportFolder(spark, folder).current_edition(), "id bigint").count() == 2
+        exports.export(spark.range(9).where("if(id > 7, raise_error('interrupted'), true)"), str(folder), ",")
+    assert received() == ["0", "1", "id"]
+
+    (folder / "theirs.csv").write_text("theirs")
+    with pytest.raises(FileExistsError, match="theirs.csv"):
+        exports.export(spark.range(3), str(folder), ",")
+    assert received() == ["0", "1", "id", "theirs"]
+
+
+def test_any_declared_types_are_validated_and_one_bad_record_rejects_its_file(spark, work, tmp_path):
+    good = '1,"a\r\n""b"",\n\nc",2020-03-08 02:30:00.000001,t,1.50,NaN\r\n2,"",,false,,-Infinity\n'
+    bad = {
+        "fields": ['3,"open,,,,\n4,x,,,,\n', '3,a"b,,,,\n4,c"d,,,,\n', "\n"],
+        "date": ["3,,2020-02-30 00:00:00,,,\n"],
+        "boolean": ["3,,,maybe,,\n"],
+        "number": ["3,,,,1.234,\n", "3,,,,100,\n", "3,,,,.,\n", "3,,,,,1e999\n", "128,,,,,\n"],
+    }
+    files = {f"{reason} {n}": good + text for reason, texts in bad.items() for n, text in enumerate(texts)}
+    (tmp_path / "in").mkdir()
+    for name, text in {"good": good, "_hidden": good, **files}.items():
+        (tmp_path / "in" / name).write_bytes(f"header\n{text}".encode())
+    columns = "id tinyint, reason string, at timestamp_ntz, flag boolean, dose decimal(4,2), x double"
+    assert bag(dumps.load_delimited_folder(spark, str(tmp_path / "in"), work, columns=columns)) == bag(
+        [
+            (1, 'a\r\n"b",\n\nc', datetime(2020, 3, 8, 2, 30, 0, 1), True, Decimal("1.5"), float("nan")),
+            (2, "", None, False, None, float("-inf")),
+        ]
+    )
+    rejected = work.table("loaded_rejected_files").read().select("file_name", "line_no", "reason")
+    assert bag(rejected) == bag([("_hidden", 0, "not_read"), *((name, 7, name.split()[0]) for name in files)])
+
+
+def test_texts_that_look_like_numbers_survive_a_guessed_load(spark, work, tmp_path):
+    for name, text in {
+        "county_lines": f"{COUNTY_HEADER}\n2020-03-01,001,1e3,01001,1,1\n",
+        "surveillance_lines": f"{SURVEILLANCE_HEADER}\n07\t2020.10\t3/7/2020\t1\t2\n",
+    }.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "file").write_text(text)
+    assert public_health.county_csv_inferred_load(spark, str(tmp_path), work).first()[1:4] == ("001", "1e3", "01001")
+    assert public_health.surveillance_tsv_inferred_load(spark, str(tmp_path), work).first()[:2] == ("07", "2020.10")
+    week = work.table("surveillance_inferred_columns").read().where("column_name = 'week'").first()
+    assert (week.type_name, week.stored_type) == ("double", "string")
 
 
 def test_records_that_span_lines_are_read_with_any_date_format(spark, tmp_path):
@@ -80,7 +126,7 @@ def test_records_that_span_lines_are_read_with_any_date_format(spark, tmp_path):
 
 def test_yearly_exports_have_one_folder_per_year(sample, tmp_path):
     sample.run(exports.wide_table_csv_by_year, folder=str(tmp_path), since=2014)
-    assert sorted(path.name for path in tmp_path.glob("00001/*=*")) == ["admit_year=2014", "admit_year=2015"]
+    assert sorted(path.name for path in tmp_path.glob("*=*")) == ["admit_year=2014", "admit_year=2015"]
 
 
 def test_json_lines_are_valid_with_and_without_labels(spark, tmp_path):

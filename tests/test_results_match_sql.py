@@ -1,7 +1,5 @@
 """Each job against its SQL, on the sample tables, on awkward rows and on empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from chartmill.plans import (
@@ -114,23 +112,6 @@ CASES = [
 MEANS = ("mean_cli", "mean_ili")
 
 
-@pytest.fixture(scope="module")
-def results(request):
-    """The results of the selected cases. The jobs are tiny, so several of them run at a time."""
-
-    def collect(inputs, job):
-        result = inputs.run(job)
-        return result.columns, result.collect()
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(5)
-    yield {
-        (case["job"], case["source"]): pool.submit(collect, request.getfixturevalue(case["source"]), case["job"])
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
-
-
 def comparable(columns, rows):
     def cell(name, value):
         return round(value, 10) if name in MEANS and value is not None else value
@@ -139,6 +120,7 @@ def comparable(columns, rows):
 
 
 @pytest.mark.parametrize("job, sql, source", CASES, ids=[f"{job.__name__}-{source}" for job, _, source in CASES])
-def test_job_matches_its_sql(job, sql, source, results, request):
+def test_job_matches_its_sql(job, sql, source, job_results, request):
     expected = run_sql(request.getfixturevalue(source).data_dir, sql)
-    assert comparable(*results[job, source].result()) == comparable(*expected)
+    dtypes, rows = job_results(job, source)
+    assert comparable([name for name, _ in dtypes], rows) == comparable(*expected)

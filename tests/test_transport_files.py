@@ -9,6 +9,7 @@ from chartmill import TableExists
 from chartmill.model import SURVEY_INTEGER_MASK
 from chartmill.plans import household_survey
 from chartmill.sources import xport
+from chartmill.sources.files import scan_files
 from tests.odd_tables import SURVEY_FILES
 from tests.support import bag, frame, records
 from tests.transport_files import read_numeric_file, transport_file
@@ -24,7 +25,7 @@ def observations(inputs):
 
 
 def read(spark, files):
-    return xport.read_transport(xport.inspect_files(frame(spark, "file_name string, file_bytes binary", files.items())))
+    return xport.read_transport(frame(spark, "file_name string, file_bytes binary", files.items()))
 
 
 def test_catalog(inputs):
@@ -67,12 +68,11 @@ def test_names_and_texts_come_from_the_file_as_with_pandas(spark):
     assert [row.file_name for row in left_out.collect()] == ["other"]
 
 
-@pytest.mark.parametrize("whole_file_bytes, block_bytes", [(10**6, 1), (8000, 1000), (0, 10**6)])
-def test_how_a_folder_is_divided_does_not_matter(odd, tmp_path, whole_file_bytes, block_bytes):
+@pytest.mark.parametrize("block_bytes", [1, 1000, 10**6])
+def test_how_a_folder_is_divided_does_not_matter(odd, tmp_path, block_bytes):
     for name, content in SURVEY_FILES.items():
         (tmp_path / name).write_bytes(content)
-    inspected = xport.inspect_folder(odd.spark, str(tmp_path), whole_file_bytes)
-    rows, left_out = xport.read_transport(inspected, block_bytes=block_bytes)
+    rows, left_out = xport.read_transport(scan_files(odd.spark, str(tmp_path)), block_bytes=block_bytes)
     assert bag(rows) == bag(observations(odd))
-    unsound = [(name, status, size) for name, size, status, *_ in judged(odd) if size and status != "sound"]
+    unsound = [(name, status, size) for name, size, status, *_ in judged(odd) if status != "sound"]
     assert bag(left_out) == bag(unsound)
