@@ -1,4 +1,8 @@
-"""Probabilistic record linkage whose work grows linearly with the records."""
+"""Probabilistic record linkage.
+
+Records with equal compared fields are one profile. Distinct profiles are scored against each other within blocks, and
+the records of matching profiles are then linked through pivots, so that copies never multiply into all their pairs.
+"""
 
 import math
 from collections.abc import Callable, Sequence
@@ -11,6 +15,9 @@ from chartmill.operators.joins import join_parent
 from chartmill.operators.keys import has_null
 from chartmill.scratch import materialize
 
+# A crowded block is compared in tiles of about so many profiles a side.
+PROFILES_PER_TILE = 1000
+
 
 @dataclass(frozen=True)
 class MatchKey:
@@ -57,25 +64,65 @@ class Comparison:
         return F.coalesce(loss + grade * (gain - loss), F.lit(0.0))
 
 
-def candidate_pairs(records: DataFrame, identity: str, match_keys: Sequence[MatchKey]) -> DataFrame:
-    """Pairs of records, as the structs ``left`` and ``right``, that agree on some match key.
+def candidate_pairs(profiles: DataFrame, identity: str, match_keys: Sequence[MatchKey]) -> DataFrame:
+    """Every two of the distinct profiles that agree on some match key, as the structs ``left`` and ``right``.
 
-    The records that share a key value are each paired with the first of them. These candidates
-    connect the same records as all their pairs would, so a group of any size is covered without
-    being squared. That suits narrow keys, whose groups hardly ever mix entities.
+    A profile that has a match key is also paired with itself, since several records may share it.
     """
     hashes = F.flatten(F.array_compact(F.array(*(key.blocks() for key in match_keys))))
-    blocks = records.select(F.col(identity).alias("right_id"), F.explode(hashes).alias("block"))
-    firsts = blocks.groupBy("block").agg(F.min("right_id").alias("left_id"), F.count("*").alias("size"))
-    members = join_parent(blocks, firsts.where(F.col("size") > 1), ["block"], spread_by=["right_id"])
-    pairs = materialize(members.where(F.col("left_id") < F.col("right_id")).select("left_id", "right_id").distinct())
+    blocks = materialize(profiles.select(F.col(identity).alias("id"), F.explode(hashes).alias("block")))
+    sizes = blocks.groupBy("block").count().where(F.col("count") > 1)
+    shared = materialize(join_parent(blocks, materialize(sizes), ["block"], spread_by=["id"]))
+
+    n_tiles = F.ceil(F.col("count") / PROFILES_PER_TILE)
+    own, every = F.pmod(F.xxhash64("id"), n_tiles), F.explode(F.sequence(F.lit(0), n_tiles - 1))
+    lefts = shared.select("block", F.col("id").alias("left_id"), own.alias("row"), every.alias("column"))
+    rights = shared.select("block", F.col("id").alias("right_id"), every.alias("row"), own.alias("column"))
+    different = lefts.join(rights, ["block", "row", "column"]).where(F.col("left_id") < F.col("right_id"))
+    pairs = materialize(different.select("left_id", "right_id").union(blocks.select("id", "id")).distinct())
+
     described = pairs
     for side in ("left", "right"):
-        details = records.select(F.col(identity).alias(f"{side}_id"), F.struct("*").alias(side))
+        details = profiles.select(F.col(identity).alias(f"{side}_id"), F.struct("*").alias(side))
         described = join_parent(described, details, [f"{side}_id"], spread_by=pairs.columns, keys_like=pairs)
     return described.select("left", "right")
 
 
+def link_records(members: DataFrame, matches: DataFrame) -> DataFrame:
+    """Turn matches of profiles into pairs ``id``, ``other_id`` of records that share no mark, with their ``evidence``.
+
+    ``members`` has a record's ``id``, its sorted, non-empty ``marks`` and one of its ``profile``s; ``matches`` has
+    ``profile``, ``other_profile`` and ``evidence``. Every record with a partner is in a pair, and the pairs connect
+    the same groups as all of them would.
+
+    Records with one profile and the same marks are interchangeable, so the first stands for them. Each of those is
+    paired with the pivot of a matching profile. Only if it shares a mark with that pivot, or if the two pivots
+    share one, is it tried against all the profile's records.
+    """
+    firsts = materialize(members.groupBy("profile", "marks").agg(F.min("id").alias("id")))
+    record = F.struct("id", "marks")
+    pivots = materialize(firsts.groupBy("profile").agg(F.min_by(record, F.xxhash64("id")).alias("pivot")))
+
+    turned = matches.where("profile != other_profile").select("other_profile", "profile", "evidence")
+    sides = matches.select("profile", "other_profile", "evidence").union(turned)
+    sides = materialize(sides.join(pivots, "profile").join(pivots.toDF("other_profile", "other"), "other_profile"))
+    offers = join_parent(firsts, sides, ["profile"], spread_by=["id"])
+    clashes = F.arrays_overlap("marks", "other.marks")
+    pivots_clash = (F.col("pivot.id") != F.col("other.id")) & F.arrays_overlap("pivot.marks", "other.marks")
+
+    everyone = firsts.select(F.col("profile").alias("other_profile"), record.alias("other"))
+    unsettled = materialize(offers.where(clashes | pivots_clash).drop("pivot", "other"))
+    tried = join_parent(everyone, unsettled, ["other_profile"], spread_by=["other"]).where(~clashes)
+    columns = ["id", F.col("other.id").alias("other_id"), "evidence", "profile", "marks"]
+    links = materialize(offers.where(~clashes).select(*columns).union(tried.select(*columns)))
+
+    best = links.groupBy("profile", "marks").agg(F.max(F.struct("evidence", "other_id")).alias("best"))
+    copies = join_parent(members, materialize(best), ["profile", "marks"], spread_by=["id"])
+    both = links.drop("profile", "marks").union(copies.select("id", "best.other_id", "best.evidence"))
+    ends = F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id")
+    return both.groupBy(*ends).agg(F.max("evidence").alias("evidence"))
+
+
 def match_probability(weight: Column, n_records: int) -> Column:
     """The chance of a match, given that a record has about one counterpart among all others.
 

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from chartmill.functions import fhir
 from chartmill.functions.text import fold, similarity
-from chartmill.functions.variants import string_at
+from chartmill.functions.variants import elements_at, string_at
 from chartmill.jobs import job
 from chartmill.model import MRN_SYSTEM, PLACEHOLDER_MRN
 from chartmill.operators.frames import computed_once, latest
 from chartmill.operators.graphs import cluster_by_shared_values, follow_successors
 from chartmill.operators.joins import join_parent
-from chartmill.operators.linkage import Comparison, MatchKey, candidate_pairs, match_probability
+from chartmill.operators.linkage import Comparison, MatchKey, candidate_pairs, link_records, match_probability
 from chartmill.plans.fhir import VERSION_ORDER, read_documents
 from chartmill.scratch import materialize
 from chartmill.sources.landing import read_table
@@ -43,7 +43,8 @@ COMPARISONS = (
     Comparison("street", _spelled_alike, same=0.7, different=0.01),
     Comparison("postal_code", lambda left, right: left == right, same=0.8, different=0.05),
 )
-MIN_PROBABILITY = 0.9
+# Equal names need a birth date that agrees to the month, or else an address, and do not outweigh a different date.
+MIN_WEIGHT = 23.0
 
 
 def _telling_identifiers(document: Column) -> Column:
@@ -121,44 +122,70 @@ def fhir_replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_successors(current, "resource_id", "successor")
 
 
-def probable_matches(documents: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
-    """Pairs of documents without a common identifier whose names, birth dates and addresses suggest one person.
-
-    ``weight`` is the evidence in bits, and ``equal_fields`` names the fields that agree fully.
-    """
-    document, name = F.col("document"), F.col("name")
+def _profiles(documents: DataFrame) -> DataFrame:
+    """A row for each given name, under each name and at each address of a document, with the ``profile`` it shows."""
+    document = F.col("document")
     born = F.regexp_substr(string_at(document, "$.birthDate"), F.lit(r"\A[0-9]{4}(-[0-9]{2}){0,2}"))
-    people = computed_once(documents, {"name": fhir.chosen_name(document)}).select(
+    marks = _identity_marks(document)
+    # A document without any mark gets one of its own, since it must not be paired with itself.
+    marks = F.when(F.size(marks) > 0, F.sort_array(marks)).otherwise(F.array(F.concat(F.lit("file:"), "file_id")))
+    people = documents.select(
         "file_id",
-        _identity_marks(document).alias("marks"),
-        fold(string_at(name, "$.family")).alias("family"),
-        fold(string_at(name, "$.given[0]")).alias("given"),
+        marks.alias("marks"),
         born.alias("born"),
-        F.left(born, F.lit(4)).alias("birth_year"),
         F.nullif(fold(string_at(document, "$.gender")), F.lit("unknown")).alias("gender"),
-        fold(string_at(document, "$.address[0].line[0]")).alias("street"),
-        fold(string_at(document, "$.address[0].postalCode")).alias("postal_code"),
+        elements_at(document, "$.name").alias("name"),
+        elements_at(document, "$.address").alias("address"),
     )
-    people = materialize(people)
+    name, address = F.col("name"), F.col("address")
+    each = people.withColumn("name", F.explode(name)).withColumn("address", F.explode_outer(address))
+    lines = F.transform(elements_at(address, "$.line"), lambda line: string_at(line))
+    fields = {
+        "family": fold(string_at(name, "$.family")),
+        "given": fold(string_at(F.col("given"))),
+        "birth_year": F.left("born", F.lit(4)),
+        "street": fold(F.array_join(lines, " ")),
+        "postal_code": fold(string_at(address, "$.postalCode")),
+    }
+    shown = each.withColumn("given", F.explode(elements_at(name, "$.given"))).withColumns(fields)
+    profile = F.md5(F.to_json(F.struct(*(field.column for field in COMPARISONS))))
+    return shown.drop("name", "address").withColumn("profile", profile)
+
+
+def probable_matches(documents: DataFrame, min_weight: float = MIN_WEIGHT) -> DataFrame:
+    """Pairs of documents without a common identifier whose names, birth dates and addresses suggest one person.
+
+    Two documents match if any name and address of one gives at least ``min_weight`` bits of evidence against any of
+    the other; no third document has a say in that. Every document with a match is in a pair, and the pairs connect
+    the same groups as all matches would. ``equal_fields`` names the fields that agree fully. ``probability`` allows
+    for the size of the collection, and is only reported.
+    """
+    members = materialize(_profiles(documents))
+    profiles = materialize(members.drop("file_id", "marks").distinct())
 
     left, right = F.col("left"), F.col("right")
-    pairs = candidate_pairs(people, "file_id", MATCH_KEYS).where(~F.arrays_overlap(left["marks"], right["marks"]))
+    pairs = candidate_pairs(profiles, "profile", MATCH_KEYS)
     weighed = computed_once(pairs, {field.column: field.weight() for field in COMPARISONS})
     weight = sum(F.col(field.column) for field in COMPARISONS)
     equal = (F.when(left[field.column] == right[field.column], field.column) for field in COMPARISONS)
     # Twins share all but a given name, and a changed family name is believed only at the same address.
     plausible = (F.col("given") >= 0) & ((F.col("family") >= 0) | (F.col("street") > 0))
-    scored = weighed.where(plausible).select(
-        left["file_id"].alias("file_id"),
-        right["file_id"].alias("other_file_id"),
-        weight.alias("weight"),
-        match_probability(weight, people.count()).alias("probability"),
-        F.concat_ws(",", *equal).alias("equal_fields"),
+    matches = weighed.where(plausible & (weight >= min_weight)).select(
+        left["profile"].alias("profile"),
+        right["profile"].alias("other_profile"),
+        F.struct(weight.alias("weight"), F.concat_ws(",", *equal).alias("equal_fields")).alias("evidence"),
+    )
+    linked = link_records(members.select(F.col("file_id").alias("id"), "marks", "profile"), materialize(matches))
+    return linked.select(
+        F.col("id").alias("file_id"),
+        F.col("other_id").alias("other_file_id"),
+        "evidence.weight",
+        match_probability(F.col("evidence.weight"), profiles.count()).alias("probability"),
+        "evidence.equal_fields",
     )
-    return scored.where(F.col("probability") >= min_probability)
 
 
 @job
-def fhir_probable_matches(spark: SparkSession, data_dir: str, *, min_probability: float = MIN_PROBABILITY) -> DataFrame:
+def fhir_probable_matches(spark: SparkSession, data_dir: str, *, min_weight: float = MIN_WEIGHT) -> DataFrame:
     """Score pairs of documents that share no identifier but probably describe one person."""
-    return probable_matches(read_documents(spark, data_dir), min_probability)
+    return probable_matches(read_documents(spark, data_dir), min_weight)
