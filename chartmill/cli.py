@@ -64,7 +64,8 @@ def _describe(given: argparse.Namespace) -> None:
     job = all_jobs()[given.job]
     print(inspect.getdoc(job), end="\n\n")
     for name, parameter in _parameters(job).items():
-        print(f"--option {name}=...  (default {parameter.default!r})")
+        default = "required" if parameter.default is parameter.empty else f"default {parameter.default!r}"
+        print(f"--option {name}=...  ({default})")
 
 
 def _run(given: argparse.Namespace) -> None:
@@ -73,9 +74,15 @@ def _run(given: argparse.Namespace) -> None:
     if unknown := sorted(set(assigned) - set(accepted)):
         raise SystemExit(f"{given.job} has no option {', '.join(unknown)}; it takes {', '.join(accepted) or 'none'}")
     options = {name: parse_option(text, accepted[name].annotation) for name, text in assigned.items()}
-    if given.work_dir and "work" in inspect.signature(job).parameters:
+    signature = inspect.signature(job)
+    if given.work_dir and "work" in signature.parameters:
         options["work"] = _work(given)
-    result = job(_session(given), given.data, **options)
+    inputs = [given.data] if given.data else []
+    try:
+        signature.bind("the session", *inputs, **options)
+    except TypeError as mismatch:
+        raise SystemExit(f"{given.job} does not fit --data, --work-dir and --option as given: {mismatch}") from None
+    result = job(_session(given), *inputs, **options)
     if given.output:
         result.write.parquet(given.output)
     else:
@@ -108,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for subparser in (describe, run):
         subparser.add_argument("job", choices=all_jobs(), metavar="JOB")
-    run.add_argument("--data", required=True, help="the folder that holds the input tables")
+    run.add_argument("--data", help="the input folder; jobs on stored tables take none")
     run.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     run.add_argument("--output", help="a new folder for the result as Parquet; without it, the first rows are shown")
     for subparser in (run, unused, drop):

@@ -14,7 +14,7 @@ _jobs: dict[str, Callable[..., DataFrame]] = {}
 
 
 def job(function: Job) -> Job:
-    """Mark a function ``(spark, data_dir, ...)`` as a job. The function itself is not changed."""
+    """Mark a function of the session and an input folder, a work schema or both as a job. It is not changed."""
     _jobs[function.__name__] = function
     return function
 

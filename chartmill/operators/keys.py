@@ -29,6 +29,10 @@ class ForeignKey:
         """The child rows whose parent exists."""
         return join_parent(child, self.parent_keys(parent), [self.column], "left_semi", spread_by=[self.child_key])
 
+    def passing(self, child: DataFrame, parent: DataFrame) -> DataFrame:
+        """The child rows that are no orphans."""
+        return self.resolved(child, parent).union(child.where(F.col(self.column).isNull()))
+
     def orphans(self, child: DataFrame, parent: DataFrame) -> DataFrame:
         """The child rows that name a parent which does not exist. A null names none, and passes."""
         naming = child.where(F.col(self.column).isNotNull())

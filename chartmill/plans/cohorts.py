@@ -1,5 +1,6 @@
 """Cohorts and other questions about patients and their encounters."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,6 +10,7 @@ from chartmill.functions.dates import DateRange
 from chartmill.functions.numbers import is_missing, within
 from chartmill.jobs import job
 from chartmill.model import ENCOUNTER_PATIENT, PLAUSIBLE_AGES
+from chartmill.operators.frames import union_all
 from chartmill.operators.ordering import next_event, sort_rows, with_position, with_reversed_position
 from chartmill.operators.profiling import share
 from chartmill.plans.wide import DATE_ORDER, dated, store_by_year, wide_rows, widen
@@ -18,6 +20,14 @@ from chartmill.warehouse import Layout, WorkSchema
 COHORT_YEAR = 2014
 COHORT_DATES = DateRange.year(COHORT_YEAR)
 WINTER_DATES = DateRange(date(2013, 12, 1), date(2014, 1, 31))
+# Requests for one gender and range of dates each.
+COHORT_REQUESTS = (
+    ("M", COHORT_DATES),
+    ("F", COHORT_DATES),
+    ("M", WINTER_DATES),
+    ("M", DateRange(date(2012, 2, 29), date(2012, 2, 29))),
+    ("F", DateRange(date(2007, 1, 1), date(2008, 6, 30))),
+)
 
 
 def cohort(wide: DataFrame, gender: str) -> DataFrame:
@@ -67,6 +77,39 @@ def cohort_from_yearly_partitions(
     return cohort(table.read_dates("admit_date", dates), gender)
 
 
+@job
+def cluster_stored_table(
+    spark: SparkSession, work: WorkSchema, *, table: str = "wide", columns: Sequence[str] = DATE_ORDER
+) -> DataFrame:
+    """Rearrange a table that is already stored, so that a range of the first column reads few files.
+
+    Further columns split a crowded value. The table keeps its name, columns and keys, and an interruption leaves
+    it as it was.
+    """
+    return work.table(table).cluster(columns).read()
+
+
+@job
+def cohort_from_stored_table(
+    spark: SparkSession, work: WorkSchema, *, table: str = "wide", gender: str = "M", dates: DateRange = COHORT_DATES
+) -> DataFrame:
+    """Answer a cohort from a wide table that is already stored, newest first.
+
+    Nothing is written, and partitions and row groups outside the dates are skipped.
+    """
+    return cohort(work.table(table).read_dates("admit_date", dates), gender)
+
+
+@job
+def recluster_and_serve_cohorts(spark: SparkSession, data_dir: str, work: WorkSchema | None = None) -> DataFrame:
+    """Store the wide table once, rearrange it by date, and answer several cohorts from it under ``request_no``."""
+    work = work or WorkSchema.temporary(spark)
+    work.table("wide").replace(wide_rows(spark, data_dir))
+    cluster_stored_table(spark, work)
+    answers = (cohort_from_stored_table(spark, work, gender=gender, dates=dates) for gender, dates in COHORT_REQUESTS)
+    return union_all(rows.select(F.lit(number).alias("request_no"), "*") for number, rows in enumerate(answers, 1))
+
+
 @job
 def read_date_range(
     spark: SparkSession, data_dir: str, work: WorkSchema | None = None, *, dates: DateRange = WINTER_DATES

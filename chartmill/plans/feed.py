@@ -34,10 +34,15 @@ def unusable_messages(feed: DataFrame) -> DataFrame:
     return feed.withColumn("reason", _fault()).where(F.col("reason").isNotNull())
 
 
+def usable_changes(feed: DataFrame) -> DataFrame:
+    """The other feed rows: their ``MESSAGE_ORDER``, the encounter's columns, and whether it is ``deleted``."""
+    deleted = (F.col("op") == "D").alias("deleted")
+    return feed.where(_fault().isNull()).select(*MESSAGE_ORDER, *ENCOUNTER_COLUMNS, deleted)
+
+
 def winning_changes(feed: DataFrame) -> DataFrame:
     """Per encounter its newest usable message: the encounter's columns, and whether it is ``deleted``."""
-    usable = feed.where(_fault().isNull()).withColumn("deleted", F.col("op") == "D")
-    return latest(usable.select(*MESSAGE_ORDER, *ENCOUNTER_COLUMNS, "deleted"), KEY, MESSAGE_ORDER).drop(*MESSAGE_ORDER)
+    return latest(usable_changes(feed), KEY, MESSAGE_ORDER).drop(*MESSAGE_ORDER)
 
 
 def _new_rows(changes: DataFrame) -> DataFrame:

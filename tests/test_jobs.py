@@ -10,7 +10,7 @@ from chartmill import ConstraintViolation, Layout, Table, WorkSchema
 from chartmill.cli import main, parse_option
 from chartmill.functions.dates import DateRange
 from chartmill.jobs import all_jobs
-from chartmill.plans import cleanup, cohorts, feed, feed_sql, integrity, migration, reload, subsetting, wide
+from chartmill.plans import cleanup, cohorts, feed, feed_sql, history, integrity, migration, reload, subsetting, wide
 from chartmill.sources.landing import read_table
 from chartmill.streaming.runner import Pace
 from tests.odd_tables import ENCOUNTERS, PATIENTS
@@ -153,6 +153,35 @@ def test_a_migration_is_redone_only_for_a_changed_source_or_lost_files(spark, wo
     assert migrate(WorkSchema(spark, work.name, work.folder))[0] == 2
 
 
+def test_a_correction_of_the_same_size_in_a_raw_file_is_reloaded(spark, work, tmp_path):
+    (tmp_path / "county_lines").mkdir()
+    for cases in (10, 99):
+        (tmp_path / "county_lines" / "a.csv").write_text(f"header\n2020-03-01,Ash,Oz,1,{cases},0\n")
+        reload.full_reload(spark, str(tmp_path), work, targets=["county"])
+        assert work.table("county").read().first().cases == cases
+
+
+def test_a_history_does_not_depend_on_its_loads(odd, odd_work):
+    whole = bag(odd.run(history.encounter_version_history, odd_work, cutoffs=[date(2016, 1, 4)]))
+    table, messages = odd_work.table("encounter_history"), odd.run(read_table, "encounter_feed")
+    stored = bag(table.read())
+    assert bag(history.extend_history(table, messages).read()) == stored
+    assert whole == bag(odd.run(history.encounter_version_history, cutoffs=[]))
+
+
+def test_stored_cohorts_are_served_from_the_command_line_without_writing(sample, work, tmp_path):
+    wide.store_by_year(work, sample.data_dir)
+    place = ["--work-dir", work.folder, "--schema", work.name, "--option", "table=wide_by_year"]
+    main(["run", "cluster_stored_table", *place])
+    for path in tmp_path.glob("*/wide_by_year/*/admit_year=2013/*.parquet"):
+        path.write_bytes(b"damaged on purpose, so that reading it would fail")
+    files = set(tmp_path.rglob("*"))
+    main(["run", "cohort_from_stored_table", *place])
+    served = cohorts.cohort_from_stored_table(sample.spark, work, table="wide_by_year")
+    assert served.collect() == sample.run(cohorts.cohort_males_2014).collect()
+    assert set(tmp_path.rglob("*")) == files
+
+
 @pytest.mark.parametrize(
     "text, annotation, value",
     [

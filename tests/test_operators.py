@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartmill.operators.changes import reconcile
-from chartmill.operators.graphs import cluster_by_shared_values, follow_successors
-from chartmill.operators.joins import hot_keys, join_parent
-from chartmill.operators.linkage import MatchKey, candidate_pairs
+from chartmill.operators.graphs import cluster_by_shared_values, connected_components, follow_successors
+from chartmill.operators.history import with_validity
+from chartmill.operators.joins import hot_keys, hot_share, join_parent
 from chartmill.operators.ordering import first_by_key, next_event, sort_rows, with_position
 from chartmill.operators.repair import NumericRepair
 from chartmill.scratch import materialize
@@ -98,10 +98,24 @@ def test_successors_are_followed_through_long_chains_and_cycles(spark):
     assert bag(followed) == bag(walk_successors(successors))
 
 
-def test_a_crowded_match_key_gives_one_pair_per_record(strained):
-    records = strained.range(3000).selectExpr("id", "'same' AS name", "string(null) AS born")
-    pairs = candidate_pairs(records, "id", [MatchKey([], nearly="name"), MatchKey(["born"])])
-    assert bag(pairs.select("left.id", "right.id")) == bag((0, n) for n in range(1, 3000))
+@pytest.mark.parametrize("small_graph", [0, 20])
+def test_components_do_not_depend_on_when_one_task_takes_over(spark, small_graph):
+    edges = frame(spark, "a bigint, b bigint", [(n, n + 1) for n in range(200) if n != 120])
+    components = connected_components(edges, small_graph).groupBy("component").agg({"node": "min", "*": "count"})
+    assert bag(components.select("min(node)", "count(1)")) == bag([(0, 121), (121, 80)])
+
+
+def test_versions_of_a_crowded_key_are_numbered_across_slices(strained):
+    events = strained.range(900).selectExpr("if(id < 800, 0, id) AS key", "id div 2 AS at", "id", "id % 4 = 3 AS gone")
+    numbered = with_validity(events, "key", ["at", "id"], "gone").where("key = 0").orderBy("id")
+    expected = [(n + 1, None if n % 4 == 3 else n - n // 4 + 1, (n + 1) // 2 if n < 799 else None) for n in range(800)]
+    assert numbered.select("event_no", "version_no", "valid_to").collect() == expected
+
+
+def test_a_wider_shuffle_salts_milder_keys(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "20000")
+    assert hot_share(session) * 20_000 == 4 and hot_share(spark) == 0.01
 
 
 def test_reconcile_finds_missing_and_extra_rows(spark):
