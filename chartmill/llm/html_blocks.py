@@ -13,6 +13,7 @@ BLOCK_TAGS = HEADINGS | frozenset(
     "footer form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split()
 )
+PAGE_TAGS = frozenset("html head body".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
@@ -43,6 +44,8 @@ ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # A class that begins so describes the element's surroundings or subject, not the element.
 REMARK_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
+# The depth of the page itself, around all its elements.
+PAGE_DEPTH = 1
 # How surely a block lies in the article.
 UNMARKED, NAMED_AS_ARTICLE, IN_MAIN, IN_ARTICLE = range(4)
 
@@ -84,7 +87,7 @@ def _name_words(attributes: dict[str, str | None]) -> set[str]:
 
 
 def _opened(parent: _Element, depth: int, tag: str, attributes: dict[str, str | None]) -> _Element:
-    words = _name_words(attributes) if attributes and tag not in ("html", "body", "main") else set()
+    words = _name_words(attributes) if attributes and tag != "main" else set()
     role = attributes.get("role")
     if tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody":
         mark = IN_ARTICLE
@@ -146,7 +149,7 @@ class _BlockReader(HTMLParser):
             self._close("p")
         while self._open[-1].tag in IMPLIED_ENDS.get(tag, ()):
             self._close(self._open[-1].tag)
-        if tag not in VOID_TAGS:
+        if tag not in VOID_TAGS and tag not in PAGE_TAGS:
             self._open.append(_opened(self._open[-1], len(self._open) + 1, tag, dict(attrs)))
             self._open_tags[tag] += 1
 

@@ -1,8 +1,10 @@
 """Extract the main text of web pages by two passes of rules over their blocks (after Pomikálek, 2011)."""
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.llm.corpus import extended, per_text, plain_words
-from chartmill.llm.html_blocks import HEADINGS, UNMARKED, Block, read_blocks
+from chartmill.llm.html_blocks import HEADINGS, IN_ARTICLE, PAGE_DEPTH, UNMARKED, Block, read_blocks
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -26,6 +28,8 @@ STOP_WORDS = frozenset(
 )
 
 GOOD, BAD, NEARLY_GOOD, SHORT = "good", "bad", "nearly good", "short"
+# An unmarked article is sought among so many elements around the middle of the prose.
+_LEVELS_SEARCHED = 8
 
 
 class _Neighbour(NamedTuple):
@@ -46,9 +50,41 @@ def _nearest_decided(blocks: Sequence[Block], labels: Sequence[str], depths: Seq
             neighbour = _Neighbour(label == GOOD, block.tag, math.inf)
 
 
+def _container(blocks: Sequence[Block], index: int, depth: int) -> range:
+    """The blocks of the element at this depth around one of them."""
+    first = last = index
+    while first > 0 and blocks[first].shared_depth >= depth:
+        first -= 1
+    while last + 1 < len(blocks) and blocks[last + 1].shared_depth >= depth:
+        last += 1
+    return range(first, last + 1)
+
+
+def _widened(blocks: Sequence[Block], labels: Sequence[str], inside: range, depth: int) -> dict[int, int]:
+    """An element's blocks with its depth, or its parent's if it seems to be only one of several sections.
+
+    That is so if another block there opens as it does, and none of the added ones is bad or has a link.
+    """
+    around = _container(blocks, inside.start, depth - 1)
+    added = [index for index in around if index not in inside]
+    opening = blocks[inside.start].tag
+    is_section = opening in HEADINGS and any(blocks[index].tag == opening for index in added)
+    if is_section and not any(labels[index] == BAD or blocks[index].link_chars for index in added):
+        inside, depth = around, depth - 1
+    return dict.fromkeys(inside, depth)
+
+
+def _opens_an_article(block: Block, following: Block) -> bool:
+    return block.tag == "h1" and following.shared_depth > PAGE_DEPTH and not block.link_chars + following.link_chars
+
+
 @dataclass(frozen=True)
 class BlockRules:
-    """Limits for the length of a block in characters, its share of stop words and its share of link text."""
+    """Limits for the length of a block in characters, its share of stop words and its share of link text.
+
+    An element that the page marks as its article is believed if it has the headline or ``min_article_share`` of
+    the text. An unmarked one needs the headline or ``min_unmarked_share`` of the good text.
+    """
 
     short_chars: int = 70
     long_chars: int = 150
@@ -57,25 +93,49 @@ class BlockRules:
     max_link_share: float = 0.25
     max_link_share_in_article: float = 0.6
     min_article_share: float = 0.25
+    min_unmarked_share: float = 0.6
     stop_words: frozenset[str] = STOP_WORDS
 
-    def _article_mark(self, blocks: Sequence[Block]) -> float:
-        """The surest mark under which a fair share of the unlinked text lies; infinite if the page has none."""
+    def _marked_article(self, blocks: Sequence[Block]) -> dict[int, int]:
+        """The blocks under the surest mark that can be believed, each with the depth of the marked element."""
 
         def unlinked_chars(mark: int) -> int:
             return sum(max(len(block.text) - block.link_chars, 0) for block in blocks if block.mark >= mark)
 
         needed = self.min_article_share * unlinked_chars(UNMARKED)
-        marks = {block.mark for block in blocks} - {UNMARKED}
-        return max((mark for mark in marks if unlinked_chars(mark) >= needed), default=math.inf)
-
-    def _label(self, block: Block, article_mark: float) -> str:
+        marks = {mark for mark in {block.mark for block in blocks} - {UNMARKED} if unlinked_chars(mark) >= needed}
+        marks |= {block.mark for block in blocks if block.mark == IN_ARTICLE and block.tag == "h1"}
+        surest = max(marks, default=math.inf)
+        return {index: block.mark_depth for index, block in enumerate(blocks) if block.mark >= surest}
+
+    def _unmarked_article(self, blocks: Sequence[Block], labels: Sequence[str]) -> dict[int, int]:
+        """Likewise for the element around the headline and the prose after it, or else around most of the prose."""
+        prose = {index: len(blocks[index].text) for index, label in enumerate(labels) if label in (GOOD, NEARLY_GOOD)}
+        # A site's name may be a headline too, but a menu follows it, or it shares its box with a slogan only.
+        headlines = [index for index, pair in enumerate(pairwise(blocks)) if _opens_an_article(*pair)]
+        if headlines:
+            following = blocks[headlines[-1] + 1]
+            inside = _container(blocks, headlines[-1], following.shared_depth)
+            if following.tag == "p" or not prose.keys().isdisjoint(inside):
+                return _widened(blocks, labels, inside, following.shared_depth)
+        if not prose:
+            return {}
+
+        total = sum(prose.values())
+        middle = list(prose)[bisect_left(list(accumulate(prose.values())), total / 2)]
+        innermost = max(block.shared_depth for block in blocks[middle : middle + 2])
+        for depth in range(innermost, max(innermost - _LEVELS_SEARCHED, PAGE_DEPTH), -1):
+            inside = _container(blocks, middle, depth)
+            if sum(prose.get(index, 0) for index in inside) >= self.min_unmarked_share * total:
+                return _widened(blocks, labels, inside, depth)
+        return {}
+
+    def _label(self, block: Block, in_article: bool = False) -> str:
         """First pass: judge a block by itself."""
-        in_article = block.mark >= article_mark
         max_link_share = self.max_link_share_in_article if in_article else self.max_link_share
         if block.link_chars > max_link_share * len(block.text) and not (in_article and block.tag == "h1"):
             return BAD
-        if not in_article and (article_mark < math.inf or "©" in block.text and len(block.text) < self.long_chars):
+        if "©" in block.text and len(block.text) < self.long_chars and not (in_article and block.tag == "p"):
             return BAD
         if len(block.text) < self.short_chars:
             return SHORT
@@ -100,8 +160,11 @@ class BlockRules:
         """The good blocks of one page, a line each."""
         if not (blocks := read_blocks(html)):
             return ""
-        article_mark = self._article_mark(blocks)
-        labels = [self._label(block, article_mark) for block in blocks]
+        if not (article := self._marked_article(blocks)):
+            labels = [self._label(block) for block in blocks]
+            article = self._unmarked_article(blocks, labels)
+        if article:
+            labels = [self._label(block, True) if index in article else BAD for index, block in enumerate(blocks)]
         if GOOD not in labels:
             # A brief article has no block that is good beyond doubt, so the best there are stand in.
             labels = [GOOD if label == NEARLY_GOOD else label for label in labels]
@@ -110,10 +173,10 @@ class BlockRules:
         before = _nearest_decided(blocks, labels, depths)
         after = reversed(list(_nearest_decided(blocks[::-1], labels[::-1], [0, *depths[:0:-1]])))
         kept = []
-        for block, label, *sides in zip(blocks, labels, before, after, strict=True):
+        for index, (block, label, *sides) in enumerate(zip(blocks, labels, before, after, strict=True)):
             if label in (SHORT, NEARLY_GOOD):
-                # Seen from inside a marked article, whatever lies beyond its edge gives way to the edge, which is good.
-                edge = block.mark_depth if block.mark >= article_mark else 0
+                # Seen from inside the article, whatever lies beyond its edge gives way to the edge, which is good.
+                edge = article.get(index, 0)
                 sides = [side if side.shared_depth >= edge else _Neighbour(True, block.tag, edge) for side in sides]
                 label = GOOD if self._inherits_good(block, label == NEARLY_GOOD or edge > 0, *sides) else BAD
             if label == GOOD:
@@ -129,7 +192,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = DEFAULT_RULES) -> Da
 
     Scripts, styles, hidden elements and whatever the page itself marks as menu, header, footer, sidebar, notice,
     advert, form or comment never become blocks. The first pass labels the others by length, stop-word density
-    and link density. In the second, short and doubtful blocks inherit from their nearest decided neighbours.
+    and link density; if one element stands out as the article, leniently inside it and as bad outside. In the
+    second pass, short and doubtful blocks inherit from their nearest decided neighbours.
     Character references are decoded, white space within a block becomes one space, and blocks become lines.
 
     Null or empty HTML, and a page without an article, give an empty text. Unclosed and cut-off markup is read

@@ -54,6 +54,23 @@ def test_without_any_marks_stop_words_links_and_length_decide():
     assert main_text(page) == f"{FIRST}\nIt was not insured.\n{SECOND}"
 
 
+@pytest.mark.parametrize("headline", [["Bridge falls"], []])
+@pytest.mark.parametrize("box", ["div", "td"])
+def test_an_unmarked_article_is_told_from_unmarked_prose_around_it(box, headline):
+    paragraphs = [FIRST, " | ".join(f"cell{n}" for n in range(30)), SECOND, FIRST, SECOND, "Ends."]
+    article = "".join([*map("<h1>{}</h1>".format, headline), *map("<p>{}</p>".format, paragraphs)])
+    boxes = [LINKS, NOISE, article, f"<h3>Readers say</h3><div><b>Ann</b><p>{NOISE}</p></div>", "© The Paper"]
+    page = f"<body><div>{''.join(f'<{box}>{inside}</{box}>' for inside in boxes)}</div>"
+    assert main_text(page) == "\n".join(headline + paragraphs)
+
+
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+def test_all_sections_of_an_unmarked_article_are_kept(heading):
+    sections = [["One", FIRST], ["Two", SECOND, FIRST, SECOND]]
+    page = "".join(f"<div><{heading}>{title}</{heading}><p>{'<p>'.join(texts)}</div>" for title, *texts in sections)
+    assert main_text(f"<div>{LINKS}</div><div>{page}</div>") == "\n".join(sections[0] + sections[1])
+
+
 def test_a_short_block_between_good_and_bad_follows_the_one_in_its_own_container():
     page = f"<div><div>{FIRST}</div><div>Mine</div></div><div><div>Theirs</div><div>{LINKS}</div></div>"
     assert main_text(page) == f"{FIRST}\nMine"
