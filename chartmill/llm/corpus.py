@@ -1,19 +1,13 @@
-"""What the document operators share: keys for rows, joining findings back, and Python work on texts."""
+"""What all document operators share: keys for rows, and joining findings back to them. Spark functions only."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from typing import Any
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from chartmill.operators.frames import quoted, unused_name
 
 KEY = ("key_id", "key_hash")
-ARROW_BATCH_BYTES = 8 << 20
-
-_ASCII_SIGNS_AS_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
 
 def or_empty(column: Column | str) -> Column:
@@ -26,11 +20,6 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(r"\S+")).cast("bigint")
 
 
-def plain_words(text: str) -> list[bytes]:
-    """The words in lower case and UTF-8; ASCII punctuation separates them as white space does."""
-    return text.lower().encode().translate(_ASCII_SIGNS_AS_SPACES).split()
-
-
 def row_key(*also: Column | str) -> dict[str, Column]:
     """The ``KEY`` columns: two numbers, never null, that tell documents apart even if ids are null or repeated.
 
@@ -60,27 +49,3 @@ def join_findings(docs: DataFrame, findings: DataFrame, *also: Column | str) ->
     packed = findings.select(*(F.col(name).alias(names[name]) for name in KEY), F.struct("*").alias(found))
     keyed = docs.withColumns({names[name]: column for name, column in row_key(*also).items()})
     return keyed.join(packed, list(names.values()), "left"), F.col(found)
-
-
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Keep the batches that Python workers receive small, unless the session has its own limit."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    spark.conf.set(setting, spark.conf.get(setting, str(ARROW_BATCH_BYTES)))
-
-
-def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of Arrow batches as tuples of Python values."""
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
-
-
-def per_text(spark: SparkSession, function: Callable[[str], Any], text: Column | str, result: pa.DataType) -> Column:
-    """The function's value for each text, worked out on Arrow batches. Null counts as empty."""
-    limit_arrow_batches(spark)
-
-    def on_batch(texts: pa.Array) -> pa.Array:
-        return pa.array([function(value.as_py()) for value in texts], result)
-
-    # Otherwise the optimizer would evaluate the function once for a filter and again for the result.
-    evaluated_once = F.arrow_udf(on_batch, from_arrow_type(result)).asNondeterministic()
-    return evaluated_once(F.make_valid_utf8(or_empty(text)))

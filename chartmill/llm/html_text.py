@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.llm.corpus import extended, per_text, plain_words
+from chartmill.llm.corpus import extended
 from chartmill.llm.html_blocks import HEADINGS, IN_ARTICLE, PAGE_DEPTH, UNMARKED, Block, read_blocks
+from chartmill.llm.python_steps import per_text, plain_words
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(

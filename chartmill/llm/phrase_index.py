@@ -127,7 +127,7 @@ def search_phrases(postings: DataFrame, phrases: DataFrame, slop: int, store: St
     )
     next_terms = rarest.select(F.col("next_term").alias("term"))
     next_lists = look_up(postings, next_terms, ["term"], "left_semi", spread_by=place)
-    origins = store(_intersect(proposed, next_lists, slop, "left_semi").select(*KEY, "phrase", "origin"))
+    origins = store(_intersect(proposed, next_lists, slop, "left_semi").select(*KEY, "phrase", "origin").distinct())
 
     remaining = look_up(postings, store(origins.select(*KEY).distinct()), KEY, "left_semi", spread_by=["position"])
     probes = look_up(origins, terms, ["phrase"], spread_by=[*KEY, "origin"])

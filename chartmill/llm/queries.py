@@ -1,12 +1,14 @@
 """Each operator applied to a whole table of an input folder, with the settings for production.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
+(item_id, text), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role, text), each as
+``<name>.parquet``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartmill.llm.chat import prefix_target_examples
 from chartmill.llm.corpus import or_empty, word_count
 from chartmill.llm.decontamination import measure_contamination
 from chartmill.llm.html_text import extract_main_text
@@ -51,6 +53,11 @@ TRAINING_MIXTURE = Mixture(
 )
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One formatted example for every assistant reply, with the span of the reply as its loss mask."""
+    return prefix_target_examples(read_table(spark, data_dir, "conversations")).where("trainable")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length."""
     return extract_main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")

@@ -45,7 +45,7 @@ FORMAT_RULES = (
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("stripe", r"[rs]k_live_[A-Za-z0-9]{20,}"),
     SecretRule("google", r"AIza[A-Za-z0-9_-]{35}"),
-    SecretRule("jwt", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     SecretRule("url_password", r"://[^\s:/@]+:([^\s:/@]+)(?=@)", group=1, min_chars=4),
 )
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
@@ -133,11 +133,17 @@ def mask_secrets(
     rules: Sequence[SecretRule] = DEFAULT_RULES,
     mask: str = "[SECRET]",
     postings: DataFrame | None = None,
+    length: str | None = None,
 ) -> DataFrame:
     """The same rows and columns, with ``mask`` in place of what :func:`find_secrets` finds.
 
-    Secrets that overlap or touch share one mask. A text without secrets stays as it is, null included.
+    Secrets that overlap or touch share one mask. The column named by ``length``, if any, gets the number of code
+    points of each changed text. A row without secrets stays as it is, a null text included.
     """
     joined, found = join_findings(docs, _secret_spans(docs, rules, postings))
-    text = F.when(found.isNull(), F.col("text")).otherwise(_masked(F.col("text"), found["spans"], mask))
-    return extended(joined.withColumn("text", text), docs.columns, {})
+
+    def changed(name: str, value: Column) -> dict[str, Column]:
+        return {name: F.when(found.isNull(), F.col(name)).otherwise(value)}
+
+    masked = joined.withColumns(changed("text", _masked(F.col("text"), found["spans"], mask)))
+    return extended(masked.withColumns(changed(length, F.length("text")) if length else {}), docs.columns, {})

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from chartmill.llm.corpus import limit_arrow_batches, tuples
+from chartmill.llm.python_steps import limit_arrow_batches, tuples
 from chartmill.llm.weighted_minhash import WeightedMinHash
 from chartmill.scratch import Store
 from chartmill.session import shuffle_width

@@ -19,7 +19,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from chartmill.llm.corpus import KEY, extended, join_findings, named, or_empty, per_text, row_key, tuples
+from chartmill.llm.corpus import KEY, extended, join_findings, named, or_empty, row_key
+from chartmill.llm.python_steps import per_text, tuples
 from chartmill.operators.frames import union_all, unused_name
 from chartmill.scratch import intermediates, materialize
 from chartmill.session import shuffle_width

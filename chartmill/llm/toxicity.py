@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh32_digest
 
-from chartmill.llm.corpus import extended, or_empty, per_text, plain_words
+from chartmill.llm.corpus import extended, or_empty
+from chartmill.llm.python_steps import per_text, plain_words
 from chartmill.scratch import intermediates
 
 WINDOW_BYTES = 256
@@ -218,8 +219,9 @@ def train_toxicity_model(
     """Learn from rows of ``text`` and ``toxic`` (boolean, or 0 and 1).
 
     The dictionaries hold at most ``dictionary_bytes`` each and are fitted on a sample of about ``sample_bytes``
-    per class. Word counts, the threshold and the calibration cover all rows. Copies and most near copies of a
-    text count once among the words, so that a much-copied toxic text does not taint its whole vocabulary.
+    per class; if more words mark toxic text than one could hold, the most significant are used.
+    Word counts, the threshold and the calibration cover all rows. Copies and most near copies of a text
+    count once among the words, so that a much-copied toxic text does not taint its whole vocabulary.
 
     Rows without a label are ignored. If a class is absent, every text gets the same score: 0 without any
     example, else the smoothed share of toxic ones.

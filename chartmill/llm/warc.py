@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartmill.filesystem import NewFolder
-from chartmill.llm.corpus import ARROW_BATCH_BYTES, limit_arrow_batches, or_empty, tuples
+from chartmill.llm.corpus import or_empty
+from chartmill.llm.python_steps import ARROW_BATCH_BYTES, limit_arrow_batches, tuples
 from chartmill.llm.warc_records import BLANK_LINE, RECORD_SCHEMA, capture_bytes, parse_records
 from chartmill.operators.frames import latest
 from chartmill.operators.joins import join_parent

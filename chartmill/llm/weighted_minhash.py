@@ -7,7 +7,7 @@ from functools import cached_property
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from chartmill.llm.corpus import plain_words
+from chartmill.llm.python_steps import plain_words
 
 # Shingles are sampled in steps whose working arrays fit the processor's cache, however long the text is.
 _SHINGLES_PER_STEP = 256

@@ -6,9 +6,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from chartmill.llm.__main__ import main
 from chartmill.llm.chat import EXAMPLES_PER_BLOCK, ChatTemplate, audit_examples, prefix_target_examples
 from tests.llm.support import with_clashing_columns
-from tests.support import bag, frame, plan_of
+from tests.support import bag, frame, plan_of, records
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -91,3 +92,9 @@ def test_no_turns_give_no_examples_and_no_python_runs(narrow, capsys):
 def test_markers_that_could_not_be_escaped_are_refused():
     with pytest.raises(ValueError, match="markers"):
         ChatTemplate("[INST]", "[/INST]")
+
+
+def test_the_command_line_writes_an_example_for_every_reply(sample, tmp_path):
+    main(["chat_examples", "--data", sample.data_dir, "--output", str(tmp_path / "examples")])
+    n_replies = sum(turn["role"] == "assistant" for turn in records(sample.data_dir, "conversations"))
+    assert sample.spark.read.parquet(str(tmp_path / "examples")).count() == n_replies
