@@ -5,7 +5,6 @@ the last return the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartmill.llm.decontamination import drop_contaminated
 from chartmill.llm.near_duplicates import drop_near_duplicates
@@ -32,8 +31,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets masked and ``n_chars`` counted anew. A null text has a null length."""
-    return mask_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Keep every document, but mask its secrets and, if it had any, count its ``n_chars`` anew."""
+    return mask_secrets(docs, length="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
