@@ -21,14 +21,14 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh32_digest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
 from chartmill.llm.corpus import extended, or_empty
 from chartmill.llm.python_steps import per_text, plain_words
 from chartmill.scratch import intermediates
 
 WINDOW_BYTES = 256
-WINDOW_OVERLAP = 24
+WINDOW_OVERLAP = 28
 # Evidence is summed over the worst run of so many windows, so that a long text does not dilute a toxic passage.
 PASSAGE_WINDOWS = 16
 # The gains in bytes among which calibration picks the threshold.
@@ -46,7 +46,7 @@ _LEAD, _TAIL = b"\x01" * 32, bytes(range(2, 10))
 
 def _sealed(words: Iterable[bytes], between: bytes = b"") -> bytes:
     """The words, each followed by its checksum, so that matching a whole word saves more than matching most of it."""
-    return between.join([b" " + word + xxh32_digest(word) for word in words])
+    return between.join([b" " + word + xxh3_64_digest(word) for word in words])
 
 
 @dataclass(frozen=True)
@@ -145,8 +145,8 @@ def _samples(families: DataFrame, sample_bytes: int) -> dict[bool, list[bytes]]:
     """Per class, the words of whole documents drawn by hash, about ``sample_bytes`` of them."""
     totals = dict(families.groupBy("toxic").agg(F.sum(F.length("words") + 1)).collect())
     total = F.when(F.col("toxic"), totals.get(True, 1)).otherwise(totals.get(False, 1))
-    drawn = families.where(F.pmod(F.xxhash64("family"), total) < sample_bytes).select("family", "toxic", "words")
-    rows = sorted(drawn.collect())
+    drawn = families.where((F.pmod(F.xxhash64("family"), total) < sample_bytes) & (F.length("words") <= sample_bytes))
+    rows = sorted(drawn.select("family", "toxic", "words").collect())
     return {label: [bytes(row.words) for row in rows if row.toxic == label] for label in (True, False)}
 
 
