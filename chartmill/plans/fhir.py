@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartmill.filesystem import exists
 from chartmill.functions import fhir
 from chartmill.functions.text import decode, one_line_json, physical_lines, unescape_from_loader
 from chartmill.functions.variants import boolean_at, elements_at, json_at, json_type, string_at, value_at
@@ -161,12 +162,13 @@ def fhir_load_and_update(spark: SparkSession, data_dir: str, work: WorkSchema |
     )
     folder = scratch_folder(spark, "loader")
     judged.select(F.explode(lines).alias("kind", "value")).dropna().write.partitionBy("kind").text(folder.path)
-    written = spark.read.schema("value string, kind string").text(folder.path)
-    documents, verdicts = (
-        json_files.loader_rows(written.where(F.col("kind") == kind), judged.select(*columns).schema)
-        for kind, columns in kinds.items()
-    )
 
+    def read_back(kind: str) -> DataFrame:
+        path = f"{folder.path}/kind={kind}"
+        written = spark.read.text([path] if exists(spark, path) else [])
+        return json_files.loader_rows(written, judged.select(*kinds[kind]).schema)
+
+    documents, verdicts = map(read_back, kinds)
     table = work.table("fhir").drop()
     table.create("fhir_id bigint, file_name string, id string, system string, data string", Layout(["fhir_id"]))
     number = partial(with_position, verdicts.where("loaded").select("file_id"), ["file_id"], "fhir_id")

@@ -12,6 +12,9 @@ from chartmill.filesystem import unique_name
 from tests.odd_tables import ODD_TABLES
 from tests.support import write_tables
 
+# The jobs here end before optimized code would pay for its compilation.
+SHORT_LIVED_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -38,7 +41,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log {SHORT_LIVED_JVM}",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
