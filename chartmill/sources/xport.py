@@ -1,7 +1,7 @@
 """SAS transport (XPORT version 5) files as one table.
 
 Headers are checked with Spark expressions. Observations have a fixed width, so each sound file is
-then cut into blocks of whole observations, which any task can decode without the rest of the file.
+then cut into blocks of whole observations, which are decoded one after another where it was read.
 Files of every size are read by Spark itself, which fails the job on one beyond 2 GB.
 """
 
@@ -13,9 +13,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.operators.frames import computed_once, quoted
+from chartmill.operators.frames import computed_once, given, quoted
 from chartmill.scratch import materialize
-from chartmill.session import shuffle_width
 from chartmill.sources import xport_decoding
 
 cloudpickle.register_pickle_by_value(xport_decoding)
@@ -63,56 +62,60 @@ def _variable(descriptor: Column) -> Column:
     )
 
 
-def _fits_row(variable: Column) -> Column:
-    kind, width = variable["kind"], variable["width"]
-    typed = ((kind == _NUMERIC) & width.between(2, 8)) | ((kind == _TEXT) & (width > 0))
-    return typed & (variable["offset"] + width <= F.col("row_bytes"))
+def _ends(content: Column) -> Column:
+    """All that judging a file needs of its bytes, and the few of them that the later steps look at."""
+    count_digits = F.regexp_substr(_latin(_part(content, _VARIABLE_COUNT_OFFSET, 4)), F.lit("[0-9]{4}"))
+    n_variables, n_bytes = F.coalesce(count_digits.cast("int"), F.lit(0)), F.length(content).cast("bigint")
+    data_start = _DESCRIPTORS_OFFSET + _RECORD_BYTES * (F.ceil(n_variables * _DESCRIPTOR_BYTES / _RECORD_BYTES) + 1)
+    tail = _part(content, F.least(n_bytes, F.greatest(data_start, n_bytes - _RECORD_BYTES + 1)), _RECORD_BYTES)
 
+    def descriptor(_: Column, index: Column) -> Column:
+        return _part(content, _DESCRIPTORS_OFFSET + _DESCRIPTOR_BYTES * index, _DESCRIPTOR_BYTES)
 
-def inspect_files(files: DataFrame) -> DataFrame:
-    """Judge rows of ``file_name`` and ``file_bytes`` by their headers and their last bytes.
+    return F.struct(
+        n_bytes.alias("n_bytes"),
+        F.transform(F.transform(F.array_repeat(F.lit(0), n_variables), descriptor), _variable).alias("variables"),
+        data_start.alias("data_start"),
+        _part(content, 0, data_start).alias("head"),
+        F.length(F.regexp_extract(_latin(tail), r" *\z", 0)).alias("padding"),
+        _part(content, _DESCRIPTORS_OFFSET, n_bytes).contains(_header_record("MEMBER")).alias("second_dataset"),
+    )
 
-    Returns ``file_name``, ``n_bytes``, ``status``, ``variables``, ``data_start``, ``row_bytes`` and ``n_obs``. A
-    file is ``sound`` if it has complete headers for one dataset, then whole observations, then fewer than 80
-    blanks. It is ``not_xport`` without the opening record, ``not_read`` without any content, and ``broken``
-    otherwise. The measures mean nothing unless it is sound.
-    """
-    content, n_bytes, data_start = F.col("file_bytes"), F.col("n_bytes"), F.col("data_start")
-    head, variables, row_bytes, n_obs = F.col("head"), F.col("variables"), F.col("row_bytes"), F.col("n_obs")
+
+def _judged(file: Column) -> Column:
+    n_bytes, variables, data_start, head = (file[name] for name in ("n_bytes", "variables", "data_start", "head"))
 
     def has_header(kind: str, offset: Column | int) -> Column:
         return _part(head, offset, _RECORD_BYTES).startswith(_header_record(kind))
 
-    def descriptor(_: Column, index: Column) -> Column:
-        return _part(head, _DESCRIPTORS_OFFSET + _DESCRIPTOR_BYTES * index, _DESCRIPTOR_BYTES)
+    def with_row_bytes(row_bytes: Column) -> Column:
+        def fits_row(variable: Column) -> Column:
+            kind, width = variable["kind"], variable["width"]
+            typed = ((kind == _NUMERIC) & width.between(2, 8)) | ((kind == _TEXT) & (width > 0))
+            return typed & (variable["offset"] + width <= row_bytes)
 
-    count_digits = F.regexp_substr(_latin(_part(content, _VARIABLE_COUNT_OFFSET, 4)), F.lit("[0-9]{4}"))
-    n_variables, size = F.coalesce(count_digits.cast("int"), F.lit(0)), F.length(content).cast("bigint")
-    headers_end = _DESCRIPTORS_OFFSET + _RECORD_BYTES * (F.ceil(n_variables * _DESCRIPTOR_BYTES / _RECORD_BYTES) + 1)
-    tail = _part(content, F.least(size, F.greatest(headers_end, size - _RECORD_BYTES + 1)), _RECORD_BYTES)
-    ends = {
-        "n_bytes": size,
-        "n_variables": n_variables,
-        "data_start": headers_end,
-        "head": _part(content, 0, headers_end),
-        "padding": F.length(F.regexp_extract(_latin(tail), r" *\z", 0)),
-        "one_dataset": ~_part(content, _DESCRIPTORS_OFFSET, size).contains(_header_record("MEMBER")),
-    }
-    measured = files.select("file_name", *(value.alias(name) for name, value in ends.items()))
-    for step in (
-        {"variables": F.transform(F.transform(F.array_repeat(F.lit(0), "n_variables"), descriptor), _variable)},
-        {"row_bytes": F.aggregate(variables["width"], F.lit(0).cast("bigint"), lambda total, width: total + width)},
-        {"n_obs": F.ceil(F.try_divide(n_bytes - data_start - F.col("padding"), row_bytes))},
-    ):
-        measured = computed_once(measured, step)
-
-    sound = F.col("one_dataset") & F.forall(variables, _fits_row) & has_header("OBS", data_start - _RECORD_BYTES)
-    for kind, offset in _HEADER_OFFSETS.items():
-        sound &= has_header(kind, offset)
-    sound &= (data_start <= n_bytes) & (data_start + n_obs * row_bytes <= n_bytes)
-    status = F.when(head.isNull(), "not_read").when(~has_header("LIBRARY", 0), "not_xport").when(sound, "sound")
-    measures = variables, data_start, row_bytes, n_obs
-    return measured.select("file_name", n_bytes, status.otherwise("broken").alias("status"), *measures)
+        n_obs = F.ceil(F.try_divide(n_bytes - data_start - file["padding"], row_bytes))
+        sound = ~file["second_dataset"] & F.forall(variables, fits_row) & has_header("OBS", data_start - _RECORD_BYTES)
+        for kind, offset in _HEADER_OFFSETS.items():
+            sound &= has_header(kind, offset)
+        sound &= (data_start <= n_bytes) & (data_start + n_obs * row_bytes <= n_bytes)
+        status = F.when(head.isNull(), "not_read").when(~has_header("LIBRARY", 0), "not_xport").when(sound, "sound")
+        measured = file.withField("row_bytes", row_bytes).withField("n_obs", n_obs)
+        return measured.withField("status", status.otherwise("broken")).dropFields("head", "padding", "second_dataset")
+
+    widths = F.aggregate(variables["width"], F.lit(0).cast("bigint"), lambda total, width: total + width)
+    return given(widths, with_row_bytes)
+
+
+def inspect_files(files: DataFrame) -> DataFrame:
+    """Add ``status``, ``n_bytes``, ``variables``, ``row_bytes`` and ``n_obs`` to ``file_name`` and ``file_bytes``.
+
+    A file is ``sound`` if it has complete headers for one dataset, then whole observations, then fewer than 80
+    blanks. It is ``not_xport`` without the opening record, ``not_read`` without any content, and ``broken``
+    otherwise. The measures mean nothing unless it is sound.
+    """
+    judged = computed_once(files, {"_judged": given(_ends(F.col("file_bytes")), _judged)})
+    return judged.select("file_name", "file_bytes", "_judged.*")
 
 
 def common_variables(inspected: DataFrame) -> list[Variable]:
@@ -158,18 +161,14 @@ def read_transport(
 
     The columns are ``file_name``, ``obs_no`` (from 1) and the :func:`common_variables`. If variables are
     ``expected``, files with other types are left out, and their names serve if no file is sound. Missing numbers
-    become null. If any file has several blocks, the blocks are dealt out to all tasks.
+    become null. A first pass settles the columns and a second decodes; no byte is shuffled.
     """
     inspected = inspect_files(files)
-    headers = materialize(expect_variables(inspected, expected) if expected else inspected)
+    headers = materialize((expect_variables(inspected, expected) if expected else inspected).drop("file_bytes"))
     variables = common_variables(headers) or expected
-    headers = expect_variables(headers, variables)
-    sound, left_out = headers.where("status = 'sound' AND n_obs > 0"), headers.where("status != 'sound'")
-
-    blocks = _blocks(files.select("file_name", "file_bytes").join(sound, "file_name"), block_bytes)
-    if not sound.where(F.col("n_bytes") > block_bytes).isEmpty():
-        blocks = blocks.repartition(shuffle_width(files.sparkSession), "file_name", "first_obs")
+    left_out = expect_variables(headers, variables).where("status != 'sound'")
 
+    blocks = _blocks(expect_variables(inspected, variables).where("status = 'sound' AND n_obs > 0"), block_bytes)
     columns = (f"{quoted(variable.name)} {'double' if variable.numeric else 'string'}" for variable in variables)
     numeric = [variable.numeric for variable in variables]
     decode = partial(xport_decoding.decode_blocks, numeric=numeric, encoding=encoding)

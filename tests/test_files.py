@@ -198,3 +198,22 @@ def test_a_guessed_load_reports_its_types_and_refuses_to_run_twice(odd):
     with pytest.raises(TableExists):
         odd.run(public_health.county_csv_inferred_load, work)
     assert work.table("county_inferred").read().count() == n_rows
+
+
+def test_types_are_guessed_file_by_file(odd):
+    guesses = odd.run(public_health.inferred_types_by_file)
+    chosen = guesses.where("file_name IN ('other header.csv', 'broken header.csv') OR column_name = 'fips'")
+    assert {(row.file_name, row.position): row[3:] for row in chosen.collect()} == {
+        ("other header.csv", 1): ("day", "date", 1, 0),
+        ("other header.csv", 2): (None, "string", 1, 0),
+        ("other header.csv", 3): ("a,b", "string", 1, 0),
+        ("other header.csv", 4): ("d", "double", 1, 0),
+        ("other header.csv", 5): ("e", "bigint", 1, 0),
+        ("other header.csv", 6): ("f", "bigint", 1, 0),
+        ("clean.csv", 4): ("fips", "string", 9, 7),
+        ("revised.csv", 4): ("fips", "bigint", 1, 0),
+        ("odd years.csv", 4): ("fips", "bigint", 4, 0),
+        ("early.csv", 4): ("fips", "bigint", 2, 0),
+        ("only header.csv", 4): ("fips", "string", 0, 0),
+        ("unclean.csv", 4): ("fips", "string", 16, 1),
+    }

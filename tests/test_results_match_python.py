@@ -350,6 +350,13 @@ def new_cases():
             last_day, last_total = day, cases
 
 
+@result_of(public_health.county_report_gaps)
+def report_gaps():
+    gaps = [("Oz", "Ash", 3, 6), ("Oz", "Ash", 9, 13), ("Oz", "Ash", 15, 50)]
+    gaps += [("Oz", 'Elm, "Upper"', 8, 51), ("Øz ", "", 8, 51), ("Oz", "Fir", 5, 51)]
+    return [(*place, march(first), march(last), last - first + 1, last == 51) for *place, first, last in gaps]
+
+
 @result_of(public_health.surveillance_tsv_load)
 def clean_surveillance_records():
     return [
