@@ -9,18 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.llm.corpus import KEY, extended, join_findings, named, or_empty, row_key, word_count
-from chartmill.operators.frames import computed_once, unused_name
+from chartmill.operators.frames import computed_once, given, unused_name
 from chartmill.operators.joins import look_up
 from chartmill.scratch import intermediates, materialize
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def _given(value: Column, use) -> Column:
-    """``use(value)`` with the value worked out once, however often lambdas inside refer to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _n_repeat_words(words: Column) -> Column:
     """How many words lie in a run of three that the text has twice. Sorting puts equal runs side by side."""
     n_runs = F.size(words) - 2
@@ -38,7 +33,7 @@ def _n_repeat_words(words: Column) -> Column:
         repeats = F.filter(F.sequence(F.lit(0), n_runs - 1), repeats_previous)
         return F.size(F.array_distinct(F.flatten(F.transform(repeats, positions))))
 
-    return F.when(n_runs > 1, _given(runs, covered)).otherwise(0)
+    return F.when(n_runs > 1, given(runs, covered)).otherwise(0)
 
 
 def with_text_signals(docs: DataFrame) -> DataFrame:
@@ -56,13 +51,13 @@ def with_text_signals(docs: DataFrame) -> DataFrame:
             F.size(words),
             F.length(F.array_join(words, "")),
             F.regexp_count(text, F.lit("[#*$%&|<>]")),
-            _given(lines, lambda all_lines: F.size(all_lines) - F.size(F.array_distinct(all_lines))),
+            given(lines, lambda all_lines: F.size(all_lines) - F.size(F.array_distinct(all_lines))),
             _n_repeat_words(words),
         )
         return F.struct(*(value.cast("bigint").alias(name) for name, value in zip(SIGNALS, values, strict=True)))
 
     found = unused_name(docs, "signals")
-    measured = computed_once(docs, {found: _given(F.regexp_extract_all(text, F.lit(r"\S+"), 0), signals)})
+    measured = computed_once(docs, {found: given(F.regexp_extract_all(text, F.lit(r"\S+"), 0), signals)})
     return extended(measured, docs.columns, {name: F.col(found)[name] for name in SIGNALS})
 
 
@@ -140,7 +135,7 @@ def remove_frequent_lines(
     left = found["n_words"] - found["lost"]
     depleted = (left < limits.min_words) | (left < limits.min_word_share * found["n_words"])
     results = {
-        "text": F.when(found.isNull(), F.col("text")).otherwise(_given(F.split("text", "\n"), without_removed)),
+        "text": F.when(found.isNull(), F.col("text")).otherwise(given(F.split("text", "\n"), without_removed)),
         "n_removed_lines": F.coalesce(F.array_size(found["line_nos"]), F.lit(0)).cast("bigint"),
         "n_removed_words": F.coalesce(found["lost"], F.lit(0)),
         "depleted": F.coalesce(depleted, F.lit(False)),
