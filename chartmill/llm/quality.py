@@ -71,8 +71,8 @@ class LineLimits:
 
     max_documents: int = 10
     max_share: float = 0.001
-    min_words: int = 20
-    min_word_share: float = 0.3
+    min_words: int = 50
+    min_word_share: float = 0.5
 
 
 DEFAULT_LIMITS = LineLimits()

@@ -49,7 +49,7 @@ def test_lines_are_counted_by_distinct_documents_of_one_host(strained):
         (12, None, "a"): None,
     }
     docs = documents(strained, [(doc_id, text, "en", host) for doc_id, text, host in expected] * 2)
-    cleaned = remove_frequent_lines(docs, limits=LineLimits(max_documents=2, min_words=3))
+    cleaned = remove_frequent_lines(docs, limits=LineLimits(max_documents=2, min_words=3, min_word_share=0.3))
     rows = [(doc_id, host, *(result or (text, 0, 0, False))) for (doc_id, text, host), result in expected.items()]
     assert bag(cleaned.drop("lang", "n_chars")) == bag(rows * 2)
 
