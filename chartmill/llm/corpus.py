@@ -25,7 +25,7 @@ def row_key(*also: Column | str) -> dict[str, Column]:
 
     Rows share a key if they agree in ``doc_id``, ``text`` and the ``also`` columns.
     """
-    numbers = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)), F.xxhash64("doc_id", "text", *also)
+    numbers = F.coalesce(F.col("doc_id").try_cast("bigint"), F.lit(0)), F.xxhash64("doc_id", "text", *also)
     return dict(zip(KEY, numbers, strict=True))
 
 
