@@ -36,7 +36,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int, store: Store) -> D
     described = pages.select(F.col("page_id").cast("bigint"), F.make_valid_utf8("url").alias("url"), payload)
     # SHA-1 collisions can be made on purpose, so a second hash has to agree as well.
     digested = described.withColumns({"sha1": F.sha1("payload"), "check": F.xxhash64("payload")})
-    captures = digested.withColumn("capture", F.md5(F.to_json(F.struct("page_id", "url", "sha1", "check"))))
+    name = F.concat_ws(" ", or_empty(F.col("page_id").cast("string")), "check", F.length("payload"), "url")
+    captures = digested.withColumn("capture", name)
 
     first = F.min(F.struct(F.isnull("page_id").alias("unnumbered"), "page_id", "capture", "url")).alias("original")
     groups = captures.where(F.length("payload") >= min_revisit_bytes).groupBy("sha1", "check")
@@ -57,7 +58,7 @@ def write_archives(
     It holds one ``.warc.gz`` file per task, compressed record by record. Each page gives a response with the HTML
     in UTF-8, and a request and a metadata record (with the ``page-id``) that are concurrent to it. Of pages with
     equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is the response, and the others
-    are revisits that refer to it. Null ids come last, and a hash breaks ties.
+    are revisits that refer to it. Null ids come last, and the URL breaks ties.
 
     Null HTML is empty and a null URL is ``about:blank``. Record ids follow from the page, so repeated rows give
     repeated records, which make one capture. Other columns are ignored. No rows give a folder without records.
@@ -152,21 +153,24 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         sizes = members.groupBy("capture_id").agg(F.ceil(F.count("*") / RECORDS_PER_ROW).alias("n_parts"))
         crowded = store(sizes.where("n_parts > 1"))
 
-        joined = latest(records, ["record_id"], ["file", "record_no"]).join(members, "record_id", "left")
-        owned = joined.withColumn("capture_id", F.coalesce(F.when(~is_captured, F.col("capture_id")), "record_id"))
+        # Captured records, with their payloads, know where they belong and are shuffled only once.
+        companions = latest(records.where(~is_captured), ["record_id"], ["file", "record_no"])
+        owned = companions.join(members, "record_id", "left")
         sized = join_parent(owned, crowded, ["capture_id"], "left", spread_by=["record_id"], keys_like=members)
-        part = F.coalesce(F.when(~is_captured, F.pmod(F.xxhash64("record_id"), "n_parts")), F.lit(0))
+        placed = sized.unionByName(records.where(is_captured), allowMissingColumns=True)
+        capture_id = F.coalesce("capture_id", "record_id").alias("capture_id")
+        part = F.coalesce(F.pmod(F.xxhash64("record_id"), "n_parts"), F.lit(0)).alias("part")
         record = F.struct(*RECORD_SCHEMA.names)
+        gathered = placed.groupBy(capture_id, part).agg(
+            F.min(F.when(is_captured, record)).alias("response"),
+            F.sort_array(F.collect_list(F.when(~is_captured, record))).alias("companions"),
+        )
 
         def all_of(kind: str) -> Column:
-            return F.sort_array(F.collect_list(F.when(F.col("record_type") == kind, record)))
+            return F.filter("companions", lambda companion: companion["record_type"] == kind)
 
-        captures = sized.groupBy("capture_id", part.alias("part")).agg(
-            F.min(F.when(is_captured, record)).alias("response"),
-            all_of("request").alias("requests"),
-            all_of("metadata").alias("metadata"),
-        )
-        return materialize(captures)
+        nested = {"requests": all_of("request"), "metadata": all_of("metadata")}
+        return materialize(gathered.withColumns(nested).drop("companions"))
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
@@ -176,7 +180,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     originals = captures.where("part = 0").select(
         F.col("capture_id").alias("referred"), F.struct("response", "metadata").alias("original")
     )
-    resolved = join_parent(revisits, originals, ["referred"], "left", spread_by=["capture_id"]).drop("referred")
+    wanted = originals.join(materialize(revisits.select("referred").distinct()), "referred", "left_semi")
+    resolved = join_parent(revisits, wanted, ["referred"], "left", spread_by=["capture_id"]).drop("referred")
     return resolved.unionByName(captures.where(refers_to.isNull()), allowMissingColumns=True)
 
 

@@ -3,7 +3,6 @@
 import base64
 import hashlib
 import re
-import uuid
 import zlib
 from collections.abc import Iterator, Mapping
 from urllib.parse import quote
@@ -33,10 +32,10 @@ RECORD_SCHEMA = pa.schema(
     }
 )
 
+_GZIP = 16
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 _HOST_AND_PATH = re.compile(r"(?:[^:/?#]+://(?:[^/?#@]*@)?([^/?#]*))?([^#]*)")
 _FOLD = re.compile(r"\r\n[ \t]+")
-_FIELD = re.compile(r"^([^:\s]+):[ \t]*([^\r\n]*)", re.MULTILINE)
 _VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r\n")
 _BASE32_SHA1 = re.compile(r"sha1:([A-Z2-7]{32})")
 
@@ -46,7 +45,9 @@ def _base32(digest: bytes) -> str:
 
 
 def _record_id(capture: str, role: str) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_OID, capture + role).urn}>"
+    """A UUID of version 8 (RFC 9562) that follows from the capture's name."""
+    digits = hashlib.sha256(f"{capture} {role}".encode()).hexdigest()
+    return f"<urn:uuid:{digits[:8]}-{digits[8:12]}-8{digits[13:16]}-8{digits[17:20]}-{digits[20:32]}>"
 
 
 def _target_uri(url: str | None) -> str:
@@ -56,7 +57,10 @@ def _target_uri(url: str | None) -> str:
 def _gzipped_record(fields: Mapping[str, str], block: bytes, level: int) -> bytes:
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
     head = f"WARC/1.1\r\n{lines}Content-Length: {len(block)}".encode()
-    return zlib.compress(head + BLANK_LINE + block + BLANK_LINE, level, wbits=31)
+    # Setting up the full window and tables would take longer than compressing a short record.
+    window_bits, memory_level = (9, 3) if len(block) < 256 else (15, 8)
+    compressor = zlib.compressobj(level, zlib.DEFLATED, _GZIP + window_bits, memory_level)
+    return compressor.compress(BLANK_LINE.join((head, block, b""))) + compressor.flush()
 
 
 def capture_bytes(page: Mapping, date: str, level: int) -> bytes:
@@ -95,8 +99,8 @@ def capture_bytes(page: Mapping, date: str, level: int) -> bytes:
 
 
 def _fields(data: bytes) -> list[tuple[str, str]]:
-    unfolded = _FOLD.sub(" ", data.decode(errors="replace"))
-    return [(name.lower(), value.rstrip()) for name, value in _FIELD.findall(unfolded)]
+    lines = (line.partition(":") for line in _FOLD.sub(" ", data.decode(errors="replace")).split("\n"))
+    return [(name.lower(), value.strip()) for name, colon, value in lines if colon]
 
 
 def _block(pieces: Iterator[bytes], length: int) -> bytes:
