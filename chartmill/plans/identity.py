@@ -43,8 +43,8 @@ COMPARISONS = (
     Comparison("street", _spelled_alike, same=0.7, different=0.01),
     Comparison("postal_code", lambda left, right: left == right, same=0.8, different=0.05),
 )
-# Equal names need a birth date that agrees to the month, or else an address, and do not outweigh a different date.
-MIN_WEIGHT = 23.0
+# Odds of a million to one. Equal names reach that with the same gender and year of birth, if nothing differs.
+MIN_WEIGHT = 20.0
 
 
 def _telling_identifiers(document: Column) -> Column:
@@ -168,8 +168,8 @@ def probable_matches(documents: DataFrame, min_weight: float = MIN_WEIGHT) -> Da
     weighed = computed_once(pairs, {field.column: field.weight() for field in COMPARISONS})
     weight = sum(F.col(field.column) for field in COMPARISONS)
     equal = (F.when(left[field.column] == right[field.column], field.column) for field in COMPARISONS)
-    # Twins share all but a given name, and a changed family name is believed only at the same address.
-    plausible = (F.col("given") >= 0) & ((F.col("family") >= 0) | (F.col("street") > 0))
+    # Relatives may share all but a given name or a birth date. A new family name is believed only at one address.
+    plausible = (F.least("given", "born") >= 0) & ((F.col("family") >= 0) | (F.col("street") > 0))
     matches = weighed.where(plausible & (weight >= min_weight)).select(
         left["profile"].alias("profile"),
         right["profile"].alias("other_profile"),

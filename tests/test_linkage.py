@@ -80,7 +80,7 @@ def qualifies(a, b):
     if a["given"] != b["given"] and a["family"] != b["family"] or not any(map(agree, identity.MATCH_KEYS)):
         return False
     found = {field.column: bits(field) for field in identity.COMPARISONS}
-    plausible = found["given"] >= 0 and (found["family"] >= 0 or found["street"] > 0)
+    plausible = min(found["given"], found["born"]) >= 0 and (found["family"] >= 0 or found["street"] > 0)
     return plausible and sum(found.values()) >= identity.MIN_WEIGHT
 
 
