@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.llm.corpus import KEY, extended, join_findings, named, or_empty, row_key, word_count
-from chartmill.operators.frames import computed_once, given, unused_name
+from chartmill.operators.frames import given, unused_name
 from chartmill.operators.joins import look_up
 from chartmill.scratch import intermediates, materialize
 
@@ -57,7 +57,7 @@ def with_text_signals(docs: DataFrame) -> DataFrame:
         return F.struct(*(value.cast("bigint").alias(name) for name, value in zip(SIGNALS, values, strict=True)))
 
     found = unused_name(docs, "signals")
-    measured = computed_once(docs, {found: given(F.regexp_extract_all(text, F.lit(r"\S+"), 0), signals)})
+    measured = docs.withColumn(found, given(F.regexp_extract_all(text, F.lit(r"\S+"), 0), signals))
     return extended(measured, docs.columns, {name: F.col(found)[name] for name in SIGNALS})
 
 
@@ -80,7 +80,9 @@ DEFAULT_LIMITS = LineLimits()
 
 def _normalised(line: Column) -> Column:
     """Only the letters, in lower case, and a 0 for each number, so that spacing, dates and counters do not matter."""
-    return F.regexp_replace(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", ""), r"\p{N}+", "0")
+    # Unicode classes are slow to test, so spaces go without a pattern and the letters a to z are passed over first.
+    compact = F.lower(F.replace(line, F.lit(" ")))
+    return F.regexp_replace(F.regexp_replace(compact, r"[^a-z](?<![\p{L}\p{M}\p{N}])", ""), r"\p{N}\p{N}*", "0")
 
 
 def _hashed_lines(docs: DataFrame, host: Column | str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 
 from chartmill.llm.quality import SIGNALS, LineLimits, remove_frequent_lines, with_text_signals
 from chartmill.llm.queries import quality_verdicts
+from chartmill.sources.landing import read_table
 from tests.llm.support import documents, numbered, prose, write_corpus
 from tests.support import bag, plan_of, records
 
@@ -33,6 +34,13 @@ def test_signals_equal_plain_counting(narrow, sample, capsys):
     assert not re.search("Python|Exchange", plan_of(measured, capsys))
 
 
+def test_signals_are_worked_out_once_and_only_if_they_are_read(sample, capsys):
+    measured = with_text_signals(sample.run(read_table, "documents"))
+    assert plan_of(measured, capsys).count("sort_array") == 1
+    assert "sort_array" not in plan_of(measured.select("text"), capsys)
+    assert plan_of(sample.run(quality_verdicts), capsys).count("sort_array") == 1
+
+
 def test_lines_are_counted_by_distinct_documents_of_one_host(strained):
     body = [prose(n, 6) for n in range(12)]
     expected = {
