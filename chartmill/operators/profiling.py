@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, DoubleType, FloatType, LongType, NumericType, TimestampNTZType, TimestampType
 
 from chartmill.functions.dates import timestamp_text
 from chartmill.functions.numbers import nan_to_null, percent_text, whole_quotient
@@ -38,8 +38,9 @@ def column_statistics(rows: DataFrame) -> DataFrame:
 
     One scan turns the table into cells, with one value slot per data type so that no value is
     converted. Equal cells are counted before the shuffle, and everything else follows from those counts.
+    Ids, which seldom repeat, travel as bitmaps of 64 neighbouring bigints; no key is taken on trust.
     """
-    types = list(dict.fromkeys(field.dataType for field in rows.schema))
+    types = list(dict.fromkeys(field.dataType for field in rows.schema if field.dataType != LongType()))
     slots = {f"slot_{index}": data_type for index, data_type in enumerate(types)}
     numbers = [slot for slot, data_type in slots.items() if isinstance(data_type, NumericType)]
     texts = [slot for slot in slots if slot not in numbers]
@@ -47,27 +48,36 @@ def column_statistics(rows: DataFrame) -> DataFrame:
 
     def slot_value(data_type: DataType) -> Column:
         owners = [(at, field) for at, field in enumerate(rows.schema) if field.dataType == data_type]
-        return F.coalesce(*(F.when(index == at, F.col(quoted(field.name))) for at, field in owners))
+        values = (F.when(index == at, F.col(quoted(field.name))) for at, field in owners)
+        return F.coalesce(*values, F.lit(None).cast(data_type))
 
     def extremes(pick: Callable[..., Column], prefix: str) -> list[Column]:
         as_number = [pick(_present(F.col(slot), slots[slot])).cast("double") for slot in numbers]
         as_text = [_as_text(pick(slot), slots[slot]) for slot in texts]
         return [
-            F.coalesce(*as_number, F.lit(None).cast("double")).alias(f"{prefix}_number"),
+            F.coalesce(*as_number, pick(f"{prefix}_id").cast("double")).alias(f"{prefix}_number"),
             F.coalesce(*as_text, F.lit(None).cast("string")).alias(f"{prefix}_text"),
         ]
 
     each_column = F.explode(F.sequence(F.lit(0), F.lit(len(rows.columns) - 1))).alias("_index")
-    cells = rows.select("*", each_column).select(index, *(slot_value(t).alias(slot) for slot, t in slots.items()))
+    slot_values = (slot_value(data_type).alias(slot) for slot, data_type in {"id": LongType(), **slots}.items())
+    cells = rows.select("*", each_column).select(index, *slot_values)
+    id_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("id").bitwiseAND(63).cast("int"))
+    counted = cells.groupBy(index, F.shiftright("id", 6).alias("id_block"), *slots).agg(
+        F.count("*").alias("count"),
+        F.bit_count(F.bit_or(id_bit)).alias("n_ids"),
+        F.min("id").alias("min_id"),
+        F.max("id").alias("max_id"),
+    )
     # An empty table has no cells, yet each of its columns must be listed.
     no_cells = rows.sparkSession.range(1, numPartitions=1).select(each_column, F.lit(0).alias("count"))
-    counted = cells.groupBy(index, *slots).count().unionByName(no_cells, allowMissingColumns=True)
+    counted = counted.unionByName(no_cells, allowMissingColumns=True)
 
-    has_value = F.coalesce(*(F.when(F.col(slot).isNotNull(), True) for slot in slots), F.lit(False))
+    n_values = F.coalesce("n_ids", *(F.when(F.col(slot).isNotNull(), 1) for slot in slots), F.lit(0))
     statistics = counted.groupBy(index).agg(
         F.sum("count").alias("n_rows"),
-        F.sum(F.when(has_value, 0).otherwise(F.col("count"))).alias("n_null"),
-        F.count_if(has_value).alias("n_distinct"),
+        F.sum(F.when(n_values > 0, 0).otherwise(F.col("count"))).alias("n_null"),
+        F.sum(n_values).alias("n_distinct"),
         *extremes(F.min, "min"),
         *extremes(F.max, "max"),
     )

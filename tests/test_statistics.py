@@ -7,9 +7,21 @@ from collections import Counter
 from chartmill import WorkSchema
 from chartmill.model import ENCOUNTER_MEASURES, HOSPITAL_TABLES
 from chartmill.operators import sketches
+from chartmill.operators.profiling import column_statistics
 from chartmill.operators.subsets import sample_tier
 from chartmill.plans import statistics, subsetting
-from tests.support import bag, records
+from tests.support import bag, frame, records
+
+
+def test_ids_are_counted_exactly_across_the_edges_of_their_bitmaps(spark):
+    ids = [*range(-130, 130), 0, 63, 63, 64, -1, -64, -65, 2**63 - 1, -(2**63), 2**40, None, None]
+    rows = frame(spark, "id bigint, count bigint", [(value, None) for value in ids]).repartition(3)
+    assert bag(column_statistics(rows)) == bag(
+        [
+            ("id", len(ids), 2, len(set(ids) - {None}), -(2.0**63), 2.0**63, None, None),
+            ("count", len(ids), len(ids), 0, None, None, None, None),
+        ]
+    )
 
 
 def test_counts_and_statistics_span_catalog_schemas(spark, sample, work):
