@@ -4,7 +4,7 @@ Each input, ``county_lines`` and ``surveillance_lines``, is a folder of headed f
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -16,7 +16,7 @@ from chartmill.model import COUNTY_FORMAT, SURVEILLANCE_FORMAT
 from chartmill.operators.frames import latest, split_by_date, stack
 from chartmill.operators.keys import has_null
 from chartmill.operators.profiling import column_info
-from chartmill.scratch import materialize
+from chartmill.scratch import materialize, materialized
 from chartmill.session import concurrently
 from chartmill.sources import delimited
 from chartmill.sources.delimited import RecordFormat, bad_records, good_records, parse_records
@@ -88,16 +88,18 @@ def _load_with_guessed_types(
 
     A column that is returned as text is stored as written, whatever was guessed, since a number would not give
     back ``001`` or ``2020.10``. The guesses are the ``type_name`` in ``<name>_inferred_columns``.
+    The lines are parsed twice: once to choose the files and the types, and once to load them.
     """
     lines = series.read_lines(work.spark, data_dir)
-    unclean = delimited.unclean_files(parse_records(lines, series.record_format)).drop("n_bad")
-    foreign = delimited.files_with_other_header(lines, series.record_format.header)
-    skipped = work.report(f"{series.name}_skipped_files", unclean.unionByName(foreign)).read()
-    usable = delimited.without_files(lines, skipped)
-    guessed = delimited.infer_format(usable, series.record_format.separator, overrides) or series.record_format
+    with materialized(delimited.screen_lines(lines, series.record_format)) as screened:
+        unclean = delimited.unclean_files(screened).drop("n_bad")
+        foreign = delimited.files_with_other_header(screened, series.record_format.header)
+        skipped = work.report(f"{series.name}_skipped_files", unclean.unionByName(foreign)).read()
+        types = delimited.screened_types(delimited.without_files(screened, skipped), series.columns)
+    guessed = RecordFormat(series.record_format.separator, types or series.record_format.columns).with_types(overrides)
 
     texts = {name: "string" for name, type_name in returned.items() if type_name == "string"}
-    records = parse_records(usable, replace(guessed, columns={**guessed.columns, **texts}))
+    records = parse_records(delimited.without_files(lines, skipped), guessed.with_types(texts))
     stored = work.table(f"{series.name}_inferred").replace(records.select(*guessed.columns)).read()
     guess = F.element_at(F.lit(list(guessed.columns.values())), F.col("position"))
     described = column_info(stored).withColumns({"stored_type": F.col("type_name"), "type_name": guess})

@@ -5,7 +5,7 @@ one task and each bad record can be named. An unquoted empty field is null and `
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,12 @@ class RecordFormat:
         """The first line that such a file is expected to have."""
         return self.separator.join(self.columns)
 
+    def with_types(self, types: Mapping[str, str]) -> "RecordFormat":
+        """The same format with other types for some of its columns."""
+        if unknown := set(types) - set(self.columns):
+            raise ValueError(f"the files have no columns {sorted(unknown)}")
+        return replace(self, columns={**self.columns, **types})
+
 
 def _is_header() -> Column:
     return F.col("line_no") == 1
@@ -76,13 +82,17 @@ def parse_records(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
     The reason is ``fields`` for broken quoting or a wrong field count, else ``date``, ``number`` or ``boolean``
     for a value that does not fit its type. It is ``not_read`` for a file that Spark cannot open.
     """
+    return _parsed(lines.where(~_is_header()), record_format).drop("_fields")
+
+
+def _parsed(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
     columns, fields = record_format.columns, F.col("_fields")
     if taken := {*lines.columns, "reason"}.intersection(map(str.lower, columns)):
         raise ValueError(f"the field names {sorted(taken)} are taken by the columns that describe a line")
     raw = {name: F.get(fields, position) for position, name in enumerate(columns)}
     style = record_format.date_style, record_format.finite_only
     typed = {name: parse_as(field_text(raw[name]), columns[name], *style) for name in columns}
-    records = computed_once(_with_fields(lines.where(~_is_header()), record_format.separator), typed)
+    records = computed_once(_with_fields(lines, record_format.separator), typed)
 
     reason = F.when(F.col("line_no") == UNREAD, "not_read")
     reason = reason.when(~F.array_size(fields).eqNullSafe(len(columns)), "fields")
@@ -90,7 +100,7 @@ def parse_records(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
     checked = [(kinds.get(type_name, "number"), name) for name, type_name in columns.items() if type_name != "string"]
     for kind, name in sorted(checked):
         reason = reason.when((raw[name] != "") & F.col(quoted(name)).isNull(), kind)
-    return records.withColumn("reason", reason).drop("_fields")
+    return records.withColumn("reason", reason)
 
 
 def good_records(records: DataFrame) -> DataFrame:
@@ -133,7 +143,7 @@ def _cells(lines: DataFrame, separator: str) -> DataFrame:
     return cells.withColumns({"position": F.col("index") + 1, "text": field_text(F.col("raw"))}).drop("index", "raw")
 
 
-def _fitting(candidates: Sequence[str]) -> Column:
+def _fitting(candidates: Sequence[str], column: str = "text") -> Column:
     """Aggregate over cells: one bit for each candidate type that all values fit; null without any value.
 
     A value is tried only up to the first type that it fits, since the wider numbers then fit as well.
@@ -143,7 +153,7 @@ def _fitting(candidates: Sequence[str]) -> Column:
         is_date = candidates[first] == "date"
         return sum(1 << bit for bit, name in enumerate(candidates) if bit >= first and (name == "date") == is_date)
 
-    text = F.col("text")
+    text = F.col(column)
     bits = F.when(text.isNull(), None)
     for position, name in enumerate(candidates):
         bits = bits.when(parse_as(text, name).isNotNull(), bits_from(position))
@@ -172,9 +182,30 @@ def infer_format(lines: DataFrame, separator: str, overrides: Mapping[str, str]
     cells = _cells(lines.where(~_is_header()), separator).where(F.col("n_fields") == len(names))
     guesses = dict(cells.groupBy("position").agg(_guessed_type(_fitting(GUESSABLE_TYPES), GUESSABLE_TYPES)).collect())
     types = {name: guesses.get(position, "string") for position, name in enumerate(names, 1)}
-    if unknown := set(overrides or ()) - set(names):
-        raise ValueError(f"the files have no columns {sorted(unknown)}")
-    return RecordFormat(separator, {**types, **(overrides or {})})
+    return RecordFormat(separator, types).with_types(overrides or {})
+
+
+def screen_lines(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
+    """The lines reduced, in one pass, to what is needed for choosing files and for guessing their types.
+
+    Headers and bad records keep their ``line_no``, ``reason`` and ``line_text``, so :func:`unclean_files` and
+    :func:`files_with_other_header` accept the result. The good records of a file become one row, whose
+    ``fitting`` tells :func:`screened_types` which types each column could have.
+    """
+    parsed = _parsed(lines, record_format).withColumn("reason", F.when(~_is_header(), F.col("reason")))
+    is_good = ~_is_header() & F.col("reason").isNull()
+    place = {name: F.when(~is_good, F.col(name)) for name in ("line_no", "line_text")}
+    positions = range(len(record_format.columns))
+    texts = {f"_text_{position}": F.when(is_good, field_text(F.get("_fields", position))) for position in positions}
+    fitting = F.array(*(_fitting(GUESSABLE_TYPES, name) for name in texts)).alias("fitting")
+    return parsed.withColumns(place | texts).groupBy("file_name", "reason", *place).agg(fitting)
+
+
+def screened_types(screened: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    """By column name, the narrowest type for all good records of :func:`screen_lines`; empty without any file."""
+    fitting = (F.bit_and(F.col("fitting")[position]) for position in range(len(names)))
+    n_rows, *types = screened.agg(F.count("*"), *(_guessed_type(bits, GUESSABLE_TYPES) for bits in fitting)).first()
+    return dict(zip(names, types, strict=True)) if n_rows else {}
 
 
 def types_by_file(lines: DataFrame, separator: str, candidates: Sequence[str] = GUESSABLE_TYPES) -> DataFrame:

@@ -184,6 +184,23 @@ def test_types_are_guessed_from_all_values_unless_declared(spark):
         delimited.infer_format(lines_of(spark, ["a,b"], ["b,a"]), ",")
 
 
+def test_one_pass_finds_the_files_to_skip_and_the_types_of_the_others(spark):
+    declared = delimited.RecordFormat(",", {"code": "string", "amount": "double"})
+    clean, header_only = ["code,amount", *["1,2"] * 50, '"7",2147483648', ","], ["code,amount"]
+    unclean, foreign = ["code,amount", "x,0.5", "1,many"], ["id,amount", "y,0.5"]
+    screened = delimited.screen_lines(lines_of(spark, clean, header_only, unclean, foreign), declared)
+    assert screened.where("file_name = '0'").count() == 2
+    assert bag(delimited.unclean_files(screened)) == bag([("2", 1, 3, "number", "1,many")])
+    assert bag(delimited.files_with_other_header(screened, declared.header)) == bag([("3", 1, "header", "id,amount")])
+
+    def types_where(condition):
+        return delimited.screened_types(screened.where(condition), list(declared.columns))
+
+    assert types_where("file_name < '2'") == {"code": "int", "amount": "bigint"}
+    assert types_where("true") == {"code": "string", "amount": "double"}
+    assert types_where("false") == {}
+
+
 def test_header_names_may_hold_dots_and_spaces(spark):
     lines = lines_of(spark, ["Week End,rate.per 100", "2020-01-04,1.5"])
     records = delimited.parse_records(lines, delimited.infer_format(lines, ","))
