@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.operators.joins import join_parent, look_up
-from chartmill.scratch import intermediates, materialize
+from chartmill.scratch import Store, intermediates, materialize
 
 SMALL_GRAPH_EDGES = 200_000
 
@@ -106,7 +106,13 @@ def follow_successors(rows: DataFrame, identity: str, successor: str) -> DataFra
     unknown, and ``cycle``, with nulls, if the walk never ends. Each pass doubles the distance that
     a pointer covers. Once a pass ends no further walk, only cycles are left.
     """
-    links = materialize(rows.select(F.col(identity).alias("node"), F.col(successor).alias("target")))
+    with intermediates(rows.sparkSession) as store:
+        links = store(rows.select(F.col(identity).alias("node"), F.col(successor).alias("target")))
+        ends = F.col("node").alias(identity), "status", F.col("target").alias("final_id"), F.col("hops").cast("int")
+        return materialize(_finished_walks(links, store).select(*ends))
+
+
+def _finished_walks(links: DataFrame, store: Store) -> DataFrame:
     known = links.select(F.col("node").alias("target"), F.lit(True).alias("known"))
     status = F.when(F.col("target").isNull(), "resolved").when(F.col("known").isNull(), "dangling")
     first_hop = join_parent(links, known, ["target"], "left", spread_by=["node"]).select(
@@ -118,17 +124,15 @@ def follow_successors(rows: DataFrame, identity: str, successor: str) -> DataFra
 
     is_open = F.col("status").isNull()
     worth_another_pass = F.bool_or(is_open) & F.bool_or(~is_open)
-    walks = materialize(first_hop)
+    walks = store(first_hop)
     ended, walking = walks.where(~is_open), walks.where(is_open)
     while walks.agg(worth_another_pass).first()[0]:
         ahead = ended.union(walking).toDF("target", "next_target", "next_hops", "next_status")
         doubled = join_parent(walking, ahead, ["target"], spread_by=["node"]).select(
             "node", "next_target", F.col("hops") + F.col("next_hops"), "next_status"
         )
-        walks = materialize(doubled.toDF(*walks.columns))
+        walks = store(doubled.toDF(*walks.columns))
         ended, walking = ended.union(walks.where(~is_open)), walks.where(is_open)
 
     cycles = walking.select("node", F.lit("cycle").alias("status"))
-    return ended.unionByName(cycles, allowMissingColumns=True).select(
-        F.col("node").alias(identity), "status", F.col("target").alias("final_id"), F.col("hops").cast("int")
-    )
+    return ended.unionByName(cycles, allowMissingColumns=True)

@@ -12,7 +12,7 @@ from chartmill.operators.history import with_validity
 from chartmill.operators.joins import hot_keys, hot_share, join_parent
 from chartmill.operators.ordering import first_by_key, next_event, sort_rows, with_position
 from chartmill.operators.repair import NumericRepair
-from chartmill.scratch import materialize
+from chartmill.scratch import CHECKPOINT_SETTING, materialize
 from tests.brute_force import clusters_of, walk_successors
 from tests.odd_tables import NAN
 from tests.support import bag, frame, plan_of
@@ -98,6 +98,15 @@ def test_successors_are_followed_through_long_chains_and_cycles(spark):
     assert bag(followed) == bag(walk_successors(successors))
 
 
+def test_following_successors_leaves_only_its_result_on_shared_storage(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(CHECKPOINT_SETTING, str(tmp_path))
+    chain = frame(session, "id int, successor int", [(0, 1), (1, 2), (2, None)])
+    assert follow_successors(chain, "id", "successor").count() == 3
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 1
+
+
 @pytest.mark.parametrize("small_graph", [0, 20])
 def test_components_do_not_depend_on_when_one_task_takes_over(spark, small_graph):
     edges = frame(spark, "a bigint, b bigint", [(n, n + 1) for n in range(200) if n != 120])
