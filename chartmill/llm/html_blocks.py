@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # Elements by their part in HTML.
@@ -112,9 +113,15 @@ def _opened(parent: _Element, depth: int, tag: str, attributes: dict[str, str |
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    """Elements are numbered in the order in which they open. The classes and ids of ``wrappers`` are ignored."""
+
+    def __init__(self, wrappers: frozenset[int]):
         super().__init__()
         self.blocks: list[Block] = []
+        self.around_cut_headline: frozenset[int] = frozenset()
+        self._wrappers = wrappers
+        self._numbers = count()
+        self._open_numbers: list[int] = []
         self._open = [_Element("", "", UNMARKED, 0, "", False)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -129,9 +136,19 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(text, self._link_chars, *place))
             self._pieces, self._link_chars, self._least_depth = [], 0, len(self._open)
 
+    def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
+        if (number := next(self._numbers)) in self._wrappers:
+            attributes |= {"class": None, "id": None}
+        self._open.append(element := _opened(self._open[-1], len(self._open) + 1, tag, attributes))
+        self._open_numbers.append(number)
+        self._open_tags[tag] += 1
+        if tag == "h1" and element.mark == IN_ARTICLE and element.furniture not in ("", "unseen"):
+            self.around_cut_headline = self.around_cut_headline or frozenset(self._open_numbers)
+
     def _close(self, tag: str) -> None:
         while self._open_tags[tag]:
             closed = self._open.pop().tag
+            self._open_numbers.pop()
             self._open_tags[closed] -= 1
             if closed == tag:
                 break
@@ -150,8 +167,7 @@ class _BlockReader(HTMLParser):
         while self._open[-1].tag in IMPLIED_ENDS.get(tag, ()):
             self._close(self._open[-1].tag)
         if tag not in VOID_TAGS and tag not in PAGE_TAGS:
-            self._open.append(_opened(self._open[-1], len(self._open) + 1, tag, dict(attrs)))
-            self._open_tags[tag] += 1
+            self._enter(tag, dict(attrs))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -179,12 +195,25 @@ _CUT_OFF_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
 
-def read_blocks(html: str) -> list[Block]:
-    """The page's blocks in order, without those in unseen elements or marked furniture."""
-    reader = _BlockReader()
+def _read(html: str, wrappers: frozenset[int] = frozenset()) -> _BlockReader:
+    reader = _BlockReader(wrappers)
     # Python refuses to convert numbers of thousands of digits.
     reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     if not _CUT_OFF_MARKUP.match(reader.rawdata):
         reader.close()
     reader.end_block()
+    return reader
+
+
+def read_blocks(html: str) -> list[Block]:
+    """The page's blocks in order, without those in unseen elements or marked furniture.
+
+    A layout's class, such as ``sidebar-left``, can look like furniture. If that costs a page its only article, its
+    headline and most of its text, the names of the elements around that headline are not believed.
+    """
+    reader = _read(html)
+    if reader.around_cut_headline and not any(block.mark >= IN_MAIN or block.tag == "h1" for block in reader.blocks):
+        unwrapped = _read(html, reader.around_cut_headline).blocks
+        if sum(len(block.text) for block in unwrapped) > 2 * sum(len(block.text) for block in reader.blocks):
+            return unwrapped
     return reader.blocks

@@ -126,3 +126,18 @@ def test_the_sample_pages_give_exactly_their_articles(larger_sample):
 
     expected = {page["page_id"]: article(page["html"]) for page in records(larger_sample.data_dir, "pages")}
     assert dict(larger_sample.run(page_texts).select("page_id", "text").collect()) == expected
+
+
+@pytest.mark.parametrize(("layout", "article"), [("page sidebar-left", "post"), ("page", "post comments-open")])
+def test_a_layout_named_like_furniture_does_not_hide_the_article(layout, article):
+    story = f'<header><h1>Bridge falls</h1></header><p>{FIRST}</p><div class="ad">{NOISE}</div><p>{SECOND}</p>'
+    beside = f'<div class="sidebar"><p>{NOISE}</p></div><article class="comment"><p>{NOISE}</p></article>'
+    page = f'<nav>{LINKS}</nav><div class="{layout}"><article class="{article}">{story}</article>{beside}</div>'
+    assert main_text(page) == f"Bridge falls\n{FIRST}\n{SECOND}"
+
+
+def test_a_teaser_with_a_headline_of_its_own_stays_furniture():
+    teaser = f"<article><h1>Read next</h1><p>{NOISE}</p></article>"
+    assert main_text(f'<div class="related">{teaser}</div><article><p>{FIRST}</p></article>') == FIRST
+    assert main_text(f'<div class="related">{teaser}</div><div><p>{FIRST}</p><p>{SECOND}</p>') == f"{FIRST}\n{SECOND}"
+    assert main_text(f"<aside>{teaser}</aside>") == ""
