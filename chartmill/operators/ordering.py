@@ -12,12 +12,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartmill.operators.frames import given
 from chartmill.operators.joins import join_parent
 from chartmill.scratch import materialize
+from chartmill.session import shuffle_width
 
 # monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1
 _QUANTILE_ERROR = 1e-3
+_BEFORE_ALL_DAYS = -(1 << 31)
 
 
 def sort_rows(rows: DataFrame, columns: Sequence[str], descending: bool = False) -> DataFrame:
@@ -26,8 +29,34 @@ def sort_rows(rows: DataFrame, columns: Sequence[str], descending: bool = False)
     return rows.orderBy(*map(direction, columns))
 
 
+def _constant_array(values: Sequence[int]) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")
+
+
 def _value_of_slice(values: Sequence[int]) -> Column:
-    return F.get(F.from_json(F.lit(json.dumps(values)), "array<bigint>"), F.col("_slice"))
+    return F.get(_constant_array(values), F.col("_slice"))
+
+
+def in_date_ranges(rows: DataFrame, order: Sequence[str], dates_like: DataFrame) -> DataFrame:
+    """The rows shuffled into ranges of the date that leads the ``order``, whose other columns split a crowded date.
+
+    A range shuffle would evaluate the rows once more to sample them. Here the bounds are quantiles of ``dates_like``,
+    cheaper rows with the same ``order`` columns. They decide only how even the ranges are. Undated rows come first.
+    """
+    day = F.coalesce(F.unix_date(order[0]), F.lit(_BEFORE_ALL_DAYS)).cast("bigint")
+    place = F.shiftleft(day, 20) + F.pmod(F.hash(*order), 1 << 20)
+    n_ranges = shuffle_width(rows.sparkSession)
+    shares = [index / n_ranges for index in range(n_ranges)]
+    quantiles = dates_like.select(place.alias("place")).approxQuantile("place", shares, 0.1 / n_ranges)
+    bounds = _constant_array([int(quantile) for quantile in quantiles[1:]])
+
+    def n_bounds_reached(value: Column) -> Column:
+        steps = F.lit([1 << bit for bit in reversed(range(n_ranges.bit_length()))])
+        return F.aggregate(
+            steps, F.lit(0), lambda low, step: F.when(F.get(bounds, low + step - 1) <= value, low + step).otherwise(low)
+        )
+
+    return rows.repartitionById(n_ranges, given(place, n_bounds_reached))
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:

@@ -13,7 +13,7 @@ from chartmill.model import ENCOUNTER_PATIENT, PLAUSIBLE_AGES
 from chartmill.operators.frames import union_all
 from chartmill.operators.ordering import next_event, sort_rows, with_position, with_reversed_position
 from chartmill.operators.profiling import share
-from chartmill.plans.wide import DATE_ORDER, dated, store_by_year, wide_rows, widen
+from chartmill.plans.wide import DATE_ORDER, dated, store_by_year, wide_dates, wide_rows, widen
 from chartmill.sources.landing import read_table, read_tables
 from chartmill.warehouse import Layout, WorkSchema
 
@@ -59,7 +59,8 @@ def cohort_from_date_ordered_table(
 ) -> DataFrame:
     """Store the wide table in date order, which serves as an index, and answer the cohort from it."""
     work = work or WorkSchema.temporary(spark)
-    table = work.table("wide").replace(wide_rows(spark, data_dir), Layout(cluster_by=DATE_ORDER))
+    rows, layout = wide_rows(spark, data_dir), Layout(cluster_by=DATE_ORDER)
+    table = work.table("wide").replace(rows, layout, dates_like=wide_dates(spark, data_dir))
     return cohort(table.read_dates("admit_date", dates), gender)
 
 

@@ -44,21 +44,34 @@ def wide_rows(spark: SparkSession, data_dir: str, *, keep_childless: bool = True
     return widen(patients, encounters, keep_childless=keep_childless)
 
 
+def wide_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``DATE_ORDER`` of every row that the wide table might have, found without the join."""
+    patients, encounters = read_tables(spark, data_dir, ["patients", "encounters"]).values()
+    admissions = encounters.withColumn("admit_date", F.col("admit_date").cast("date")).select(*DATE_ORDER)
+    return admissions.unionByName(patients.select("patient_id"), allowMissingColumns=True)
+
+
 def dated(rows: DataFrame) -> DataFrame:
     """The rows that have an admission date, and so fit a partition."""
     return rows.where(F.col("admit_date").isNotNull())
 
 
+def _store_dated(table: Table, rows: DataFrame, layout: Layout, data_dir: str) -> Table:
+    dates = dated(wide_dates(table.spark, data_dir)) if layout.cluster_by else None
+    return table.replace(dated(rows), layout, dates_like=dates)
+
+
 def store_by_year(work: WorkSchema, data_dir: str, *, in_date_order: bool = False) -> Table:
     """Replace the table ``wide_by_year`` by the dated wide rows, in one partition per admission year."""
     layout = Layout(partitioning=BY_YEAR, cluster_by=DATE_ORDER if in_date_order else ())
-    return work.table("wide_by_year").replace(dated(wide_rows(work.spark, data_dir, keep_childless=False)), layout)
+    rows = wide_rows(work.spark, data_dir, keep_childless=False)
+    return _store_dated(work.table("wide_by_year"), rows, layout, data_dir)
 
 
 def _load_partitions(work: WorkSchema, data_dir: str, name: str, layout: Layout) -> Table:
     """Store the dated wide rows in partitions, and all others in the side table ``<name>_undated``."""
     rows = wide_rows(work.spark, data_dir)
-    store_dated = partial(work.table(name).replace, dated(rows), layout)
+    store_dated = partial(_store_dated, work.table(name), rows, layout, data_dir)
     store_undated = partial(work.table(f"{name}_undated").replace, rows.where(F.col("admit_date").isNull()))
     return concurrently(work.spark, [store_dated, store_undated])[0]
 

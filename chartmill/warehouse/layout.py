@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.dates import DateRange
 from chartmill.operators.frames import quoted
+from chartmill.operators.ordering import in_date_ranges
 from chartmill.session import shuffle_width
 
 ROWS_PER_KEY_RANGE = 100_000_000
@@ -115,10 +116,11 @@ class Layout:
         parts = [properties.get(f"partition.{name}") for name in ("column", "source", "formula")]
         return cls(columns("primary_key"), Partitioning(*parts) if all(parts) else None, columns("cluster_by"))
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def arrange(self, rows: DataFrame, dates_like: DataFrame | None = None) -> DataFrame:
         """The rows as they are to be written. A row that fits no partition fails the write.
 
         Without ``cluster_by``, each file is in key order, which needs no shuffle and lets a lookup skip most pages.
+        If it begins with a date, ``dates_like`` spares sampling costly rows; see :func:`in_date_ranges`.
         """
         leading = []
         if self.partitioning:
@@ -127,5 +129,8 @@ class Layout:
             leading = [self.partitioning.column]
         if not self.cluster_by:
             return rows.sortWithinPartitions(*leading, *self.primary_key) if self.primary_key else rows
-        in_ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *self.cluster_by)
+        if dates_like is None:
+            in_ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *self.cluster_by)
+        else:
+            in_ranges = in_date_ranges(rows, self.cluster_by, dates_like)
         return in_ranges.sortWithinPartitions(*leading, *self.cluster_by)

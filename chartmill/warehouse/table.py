@@ -233,12 +233,12 @@ class Table:
 
     # Writing
 
-    def replace(self, rows: DataFrame, layout: Layout = PLAIN) -> "Table":
+    def replace(self, rows: DataFrame, layout: Layout = PLAIN, *, dates_like: DataFrame | None = None) -> "Table":
         """Store a query result, replacing any earlier table once the rows are written and their key holds.
 
-        The new table has no foreign keys, and none refers to it.
+        The new table has no foreign keys, and none refers to it. For ``dates_like``, see :meth:`Layout.arrange`.
         """
-        folder = self._write(rows, layout)
+        folder = self._write(rows, layout, dates_like)
         if layout.primary_key:
             self._accept(folder, self._primary_key_check(self._read_folder(folder, rows.schema), layout.primary_key))
         return self._publish(folder, rows, layout)
@@ -421,9 +421,9 @@ class Table:
         candidates = self._partitions() & self._partitions_in(path)
         return any(version in self.location(_partition_clause(partitioning, value)) for value in candidates)
 
-    def _write(self, rows: DataFrame, layout: Layout) -> NewFolder:
-        folder = self._new_version()
-        layout.arrange(rows).write.parquet(folder.path, partitionBy=layout.partitioning and layout.partitioning.column)
+    def _write(self, rows: DataFrame, layout: Layout, dates_like: DataFrame | None = None) -> NewFolder:
+        folder, arranged = self._new_version(), layout.arrange(rows, dates_like)
+        arranged.write.parquet(folder.path, partitionBy=layout.partitioning and layout.partitioning.column)
         return folder
 
     def _publish(self, folder: NewFolder, rows: DataFrame, layout: Layout) -> "Table":

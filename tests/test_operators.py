@@ -2,15 +2,17 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from chartmill.operators.changes import reconcile
 from chartmill.operators.graphs import cluster_by_shared_values, connected_components, follow_successors
 from chartmill.operators.history import with_validity
 from chartmill.operators.joins import hot_keys, hot_share, join_parent
-from chartmill.operators.ordering import first_by_key, next_event, sort_rows, with_position
+from chartmill.operators.ordering import first_by_key, in_date_ranges, next_event, sort_rows, with_position
 from chartmill.operators.repair import NumericRepair
 from chartmill.scratch import CHECKPOINT_SETTING, materialize
 from tests.brute_force import clusters_of, walk_successors
@@ -91,6 +93,21 @@ def test_clusters_span_long_chains_and_crowded_values(spark):
     assert bag(clustered) == bag(clusters_of(held))
 
 
+def test_date_ranges_are_even_and_consecutive_and_evaluate_each_row_once(spark):
+    days = F.when(F.col("id") % 3 == 0, 10).when(F.col("id") % 3 == 1, F.col("id") % 400 - 200)
+    rows = spark.range(6000).withColumn("day", F.date_from_unix_date(days.cast("int")))
+    evaluated = Observation()
+    ranges = in_date_ranges(rows.observe(evaluated, F.count("*").alias("n_rows")), ["day", "id"], rows)
+    days_by_task = {}
+    for task, day in ranges.select(F.spark_partition_id(), F.coalesce(F.unix_date("day"), F.lit(-999))).collect():
+        days_by_task.setdefault(task, []).append(day)
+    in_order = [days_by_task[task] for task in range(8)]
+    assert evaluated.get["n_rows"] == sum(map(len, in_order)) == 6000
+    assert max(map(len, in_order)) <= 1.25 * 6000 / 8
+    assert all(max(earlier) <= min(later) for earlier, later in pairwise(in_order))
+    assert bag(in_date_ranges(rows, ["day", "id"], rows.limit(0))) == bag(rows)
+
+
 def test_successors_are_followed_through_long_chains_and_cycles(spark):
     successors = {n: n + 1 for n in range(130)} | {130: None, 200: 9999, 201: 200, 300: 300}
     successors |= {400 + n: 400 + (n + 1) % 16 for n in range(16)} | {450: 400} | {n: 64 for n in range(500, 700)}
