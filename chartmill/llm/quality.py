@@ -65,12 +65,13 @@ def with_text_signals(docs: DataFrame) -> DataFrame:
 class LineLimits:
     """When a line is boilerplate, and when a document is depleted by losing such lines.
 
-    A line goes if it is in more than ``max_documents`` of its host's documents and in more than ``max_share`` of
-    them. A document that loses words is depleted if fewer than ``min_words`` or ``min_word_share`` of them are left.
+    A line goes if it is in more than ``max_documents`` of its host's documents, however many the host has. A caller
+    who sets ``max_share`` spares the lines in at most that share of them, so that the limit grows with the host.
+    A document that loses words is depleted if fewer than ``min_words`` or ``min_word_share`` of them are left.
     """
 
     max_documents: int = 10
-    max_share: float = 0.001
+    max_share: float = 0.0
     min_words: int = 50
     min_word_share: float = 0.5
 
@@ -111,11 +112,12 @@ def remove_frequent_lines(
     with intermediates(docs.sparkSession) as store:
         lines = store(_hashed_lines(docs, host))
         n_documents = F.count_distinct("content")
-        hosts = store(lines.where("line_no = 0").groupBy("host").agg(n_documents.alias("host_documents")))
         counted = lines.dropna(subset="line").groupBy("host", "line").agg(n_documents.alias("documents"))
-        common = store(counted.where(F.col("documents") > limits.max_documents))
-        rated = look_up(common, hosts, ["host"], spread_by=["line"])
-        frequent = rated.where(F.col("documents") > limits.max_share * F.col("host_documents"))
+        frequent = counted.where(F.col("documents") > limits.max_documents)
+        if limits.max_share:
+            hosts = store(lines.where("line_no = 0").groupBy("host").agg(n_documents.alias("host_documents")))
+            rated = look_up(store(frequent), hosts, ["host"], spread_by=["line"])
+            frequent = rated.where(F.col("documents") > limits.max_share * F.col("host_documents"))
 
         marks = store(frequent.select("host", "line", F.lit(True).alias("removed")))
         marked = look_up(lines, marks, ["host", "line"], "left", spread_by=[*KEY, "line_no"])

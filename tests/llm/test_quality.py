@@ -75,3 +75,14 @@ def test_verdicts(narrow, tmp_path):
     rows += [(22, f"{prose(22, 30)} {'x ' * 31}"), (23, f"{prose(23, 30)} {'x ' * 30}")]
     verdicts = quality_verdicts(narrow, write_corpus(tmp_path, documents=rows)).collect()
     assert {row.doc_id: row.base_failed for row in verdicts if not row.kept} == {0: False, 20: True, 22: True}
+
+
+def test_unrelated_documents_of_a_host_change_no_verdict(narrow, tmp_path):
+    boilerplate = prose("terms", 60)
+    texts = [f"{prose(n, 5)}\n{boilerplate}" for n in range(11)]
+    texts += [f"{prose(n, 5)}\n{prose('quoted', 60)}" for n in range(11, 21)]
+    rows = [(n, text, "en", host) for host in ("small", "large") for n, text in enumerate(texts)]
+    rows += [(n, prose(n, 4), "en", "large") for n in range(100, 12_100)]
+    verdicts = quality_verdicts(narrow, write_corpus(tmp_path, documents=rows)).where("doc_id < 100")
+    expected = [(n, 1, True, False) if n < 11 else (n, 0, False, True) for n in range(21)]
+    assert bag(verdicts.select("doc_id", "n_removed_lines", "depleted", "kept")) == bag(expected * 2)
