@@ -13,6 +13,7 @@ import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property
+from heapq import nsmallest
 from itertools import zip_longest
 from statistics import median_low
 
@@ -25,7 +26,8 @@ from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
 from chartmill.llm.corpus import extended, or_empty
 from chartmill.llm.python_steps import per_text, plain_words
-from chartmill.scratch import intermediates
+from chartmill.operators.joins import look_up
+from chartmill.scratch import Store, intermediates
 
 WINDOW_BYTES = 256
 WINDOW_OVERLAP = 28
@@ -38,6 +40,8 @@ LEVELS_PER_DOUBLING = 4
 MATCH_BYTES = 6
 # A marker is at least so many times as common in toxic documents as in others.
 MARKER_LIFT = 8
+# Near copies are told from unrelated texts by so many of their smallest hashes.
+SKETCH_HASHES = 8
 
 # A run ahead makes every window compressible, or it would be stored as it is and show no gain. The bytes behind
 # fill the end of the input, where the compressor seeks no match.
@@ -111,24 +115,43 @@ def _features(word: bytes) -> tuple[bytes, bytes]:
 
 
 def _summary(text: str) -> dict:
-    """A text's distinct words, and its family: the smallest hash of three words, which near copies mostly share."""
+    """A text's distinct words, and its sketch: the smallest hashes of three words, which near copies mostly share."""
     words = plain_words(text)
     triples = map(b" ".join, zip_longest(words, words[1:], words[2:], fillvalue=b""))
-    return {"family": min(map(xxh3_64_intdigest, triples), default=0) >> 1, "words": b" ".join(dict.fromkeys(words))}
+    smallest = nsmallest(SKETCH_HASHES, set(map(xxh3_64_intdigest, triples))) or [0]
+    return {"sketch": [value >> 1 for value in smallest], "words": b" ".join(dict.fromkeys(words))}
 
 
-def _markers(families: DataFrame, limit: int) -> set[bytes]:
+def _with_families(examples: DataFrame, store: Store) -> DataFrame:
+    """Each distinct example's label and ``words``, its ``family`` of near copies, and if that may be ``shared``."""
+    fields = pa.struct({"sketch": pa.list_(pa.int64()), "words": pa.binary()})
+    summary = per_text(examples.sparkSession, _summary, "text", fields)
+    summaries = store(examples.select("toxic", summary.alias("summary")).select("toxic", "summary.*").distinct())
+    keyed = summaries.withColumn("least", F.array_min("sketch"))
+    groups = keyed.groupBy("toxic", "least").agg(F.min("sketch").alias("pivot"), F.count("*").alias("n_texts"))
+    pivots = store(groups.where("n_texts > 1").drop("n_texts"))
+    compared = look_up(keyed, pivots, ["toxic", "least"], "left", spread_by=["words"])
+
+    # One common phrase is enough to share the least hash. A text with little else in common goes by a hash of its own.
+    own = F.array_except("sketch", "pivot")
+    family = F.xxhash64("least", F.when(2 * F.array_size(own) >= F.array_size("sketch"), F.array_min(own)))
+    return compared.select("toxic", "words", family.alias("family"), F.col("pivot").isNotNull().alias("shared"))
+
+
+def _markers(texts: DataFrame, limit: int) -> set[bytes]:
     """The words and stems that a likelihood-ratio test over all the rows ties to the toxic class, strongest first."""
-    sizes = dict(families.groupBy("toxic").count().collect())
+    sizes = dict(texts.groupBy("toxic").agg(F.count_distinct("family")).collect())
     n_toxic, n_ordinary = sizes.get(True, 0), sizes.get(False, 0)
     if not n_toxic or not n_ordinary:
         return set()
     words = F.regexp_extract_all(F.concat(F.col("words").cast("string"), F.lit(" ")), F.lit("[^ ]+ "), 0)
-    wholes = families.select("toxic", words.cast("array<binary>").alias("wholes"))
+    wholes = texts.withColumn("wholes", words.cast("array<binary>"))
     stems = F.transform("wholes", lambda whole: F.substring(whole, 1, MATCH_BYTES))
     # As strings, because Spark compares binary array elements pair by pair.
     features = F.array_distinct(F.concat("wholes", stems).cast("array<string>"))
-    held = wholes.select("toxic", F.explode(features).alias("feature"))
+    listed = wholes.select("toxic", "family", "shared", F.explode(features).alias("feature"))
+    # A feature counts once per family. Those of a text on its own are distinct already and need no shuffle for it.
+    held = listed.where(~F.col("shared")).union(listed.where("shared").distinct())
     counts = held.groupBy("feature").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("all"))
 
     toxic, ordinary, share = F.col("toxic"), F.col("all") - F.col("toxic"), n_toxic / (n_toxic + n_ordinary)
@@ -141,12 +164,13 @@ def _markers(families: DataFrame, limit: int) -> set[bytes]:
     return {bytes(feature) for (feature,) in strongest.select(F.col("feature").cast("binary")).collect()}
 
 
-def _samples(families: DataFrame, sample_bytes: int) -> dict[bool, list[bytes]]:
+def _samples(texts: DataFrame, sample_bytes: int) -> dict[bool, list[bytes]]:
     """Per class, the words of whole documents drawn by hash, about ``sample_bytes`` of them."""
-    totals = dict(families.groupBy("toxic").agg(F.sum(F.length("words") + 1)).collect())
+    hashed = texts.select("toxic", "words", F.xxhash64("words").alias("hash"), F.length("words").alias("n_bytes"))
+    totals = dict(hashed.drop("words").distinct().groupBy("toxic").agg(F.sum(F.col("n_bytes") + 1)).collect())
     total = F.when(F.col("toxic"), totals.get(True, 1)).otherwise(totals.get(False, 1))
-    drawn = families.where((F.pmod(F.xxhash64("family"), total) < sample_bytes) & (F.length("words") <= sample_bytes))
-    rows = sorted(drawn.select("family", "toxic", "words").collect())
+    drawn = hashed.where((F.pmod("hash", total) < sample_bytes) & (F.col("n_bytes") <= sample_bytes))
+    rows = sorted(drawn.select("hash", "toxic", "words").distinct().collect())
     return {label: [bytes(row.words) for row in rows if row.toxic == label] for label in (True, False)}
 
 
@@ -163,9 +187,9 @@ def _trained_content(documents: Sequence[bytes], wanted: Callable[[bytes], bool]
     return trained.partition(np.array([1, 4, 8], "<u4").tobytes())[2]
 
 
-def _train_dictionaries(families: DataFrame, sample_bytes: int, size: int) -> Dictionaries:
-    markers = _markers(families, limit=size // MATCH_BYTES)
-    samples = _samples(families, sample_bytes)
+def _train_dictionaries(texts: DataFrame, sample_bytes: int, size: int) -> Dictionaries:
+    markers = _markers(texts, limit=size // MATCH_BYTES)
+    samples = _samples(texts, sample_bytes)
 
     def pieces(data: bytes) -> set[bytes]:
         return {data[start : start + MATCH_BYTES] for start in range(len(data) - MATCH_BYTES + 1)}
@@ -220,8 +244,9 @@ def train_toxicity_model(
 
     The dictionaries hold at most ``dictionary_bytes`` each and are fitted on a sample of about ``sample_bytes``
     per class; if more words mark toxic text than one could hold, the most significant are used.
-    Word counts, the threshold and the calibration cover all rows. Copies and most near copies of a text
-    count once among the words, so that a much-copied toxic text does not taint its whole vocabulary.
+    Word counts, the threshold and the calibration cover all rows. A text, its copies and most near copies form a
+    family, in which each word of any of them counts once, so that a much-copied toxic text does not taint its whole
+    vocabulary.
 
     Rows without a label are ignored. If a class is absent, every text gets the same score: 0 without any
     example, else the smoothed share of toxic ones.
@@ -230,10 +255,8 @@ def train_toxicity_model(
     examples = labelled.select(or_empty("text").alias("text"), F.col("toxic").cast("boolean")).dropna()
     with intermediates(spark) as store:
         examples = store(examples)
-        summary = per_text(spark, _summary, "text", pa.struct({"family": pa.int64(), "words": pa.binary()}))
-        summaries = examples.select("toxic", summary.alias("summary")).select("toxic", "summary.*")
-        families = store(summaries.groupBy("toxic", "family").agg(F.min("words").alias("words")))
-        return _calibrated(_train_dictionaries(families, sample_bytes, dictionary_bytes), examples)
+        texts = _with_families(examples, store)
+        return _calibrated(_train_dictionaries(texts, sample_bytes, dictionary_bytes), examples)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -12,6 +12,8 @@ from tests.support import frame, records
 
 INSULTS = "grux zwyph fjorgle pwagh chuzzwit vexqua".split()
 LABELLED = "text string, toxic int"
+# Made up so that its hash is smaller than that of any other three words in these texts.
+NOTICE = "open licence 50558"
 
 
 def insulting(seed, n_words=120, n_insults=4):
@@ -48,6 +50,23 @@ def test_the_harmless_words_of_a_much_copied_toxic_text_stay_harmless(model):
     assert model.score(prose("copied", 120)) < 0.1
 
 
+def learned_from(spark, toxic_texts):
+    ordinary = [(prose(-n, 120), 0) for n in range(100, 400)]
+    return train_toxicity_model(frame(spark, LABELLED, [*((text, 1) for text in toxic_texts), *ordinary]))
+
+
+def test_unrelated_texts_that_share_a_line_count_one_by_one(narrow):
+    texts = [*map(insulting, range(50)), *(f"{insulting('copied')} {prose(n, 1)}" for n in range(40))]
+    learned = learned_from(narrow, [f"{NOTICE}\n{text}" for text in texts])
+    assert all(learned.score(insulting(f"new {n}")) >= TOXIC_SCORE for n in range(20))
+    assert learned.score(prose("copied", 120)) < 0.1
+
+
+def test_words_that_only_some_near_copies_have_are_learned(strained):
+    texts = [f"{prose(n, 400)}{ending}" for n in range(12) for ending in ("", " fjorgle")]
+    assert b"fjorgle" in learned_from(strained, texts).dictionaries.toxic
+
+
 def test_null_and_empty_texts_get_the_lowest_score_and_stay(narrow, model):
     docs = numbered(narrow, [None, "", " \n", insulting(77)])
     scores = dict(score_toxicity(docs, model).select("doc_id", "score").collect())
