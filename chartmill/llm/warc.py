@@ -7,6 +7,7 @@ leaves nothing behind.
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -117,7 +118,7 @@ def read_records(spark: SparkSession, folder: str, with_payloads: bool = True) -
 
 
 def _capture_ids(records: DataFrame, store: Store) -> DataFrame:
-    """``record_id`` and ``capture_id`` of every record that is at most two concurrent-to links from a captured one."""
+    """``record_id`` and ``capture_id`` of every record that a chain of concurrent-to links ties to a captured one."""
     stated = records.select("record_id", F.explode("concurrent_to").alias("other"))
     links = stated.union(stated.select("other", "record_id"))
     captured = records.where(F.col("record_type").isin(*CAPTURED_TYPES))
@@ -129,9 +130,16 @@ def _capture_ids(records: DataFrame, store: Store) -> DataFrame:
     loose = store(loose.join(direct, "record_id", "left_anti"))
     if loose.isEmpty():
         return direct
-    onward = join_parent(links, loose, ["record_id"], "left_semi", spread_by=["other"])
-    indirect = join_parent(onward, direct.toDF("other", "capture_id"), ["other"], spread_by=["record_id"])
-    return direct.union(indirect.groupBy("record_id").agg(F.min("capture_id")))
+    settled = direct.select("record_id").union(roots)
+    onward = store(join_parent(links, settled, ["record_id"], "left_anti", spread_by=["other"]))
+    passes = [direct]
+    while not passes[-1].isEmpty():
+        reached = join_parent(onward, passes[-1].toDF("other", "capture_id"), ["other"], spread_by=["record_id"])
+        nearest = reached.groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
+        # Links run both ways, so a record that is reached again was attached in one of the last two passes.
+        passes.append(store(nearest.join(reduce(DataFrame.union, passes[-2:]), "record_id", "left_anti")))
+    attached = reduce(DataFrame.union, passes)
+    return direct.union(attached.join(loose, "record_id", "left_semi"))
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -139,8 +147,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     Returns ``capture_id``, ``part``, the ``response`` (a response, revisit or resource record) and arrays of its
     ``requests`` and ``metadata`` records. These belong to it if a ``WARC-Concurrent-To`` field links them to it in
-    either direction, directly or through one other record. A record linked to several goes to the nearest, then to
-    the smallest id; one linked to none is a capture of its own, without a response.
+    either direction, directly or through a chain of any length, which takes one pass per link. A record linked to
+    several goes to the nearest, then to the smallest id; one linked to none is a capture of its own, without a
+    response.
 
     A repeated record id counts once. Records without an id or of other types are left out. ``part`` is 0, except
     that a capture with more than ``RECORDS_PER_ROW`` records is spread over several rows, the response in part 0.

@@ -101,3 +101,23 @@ def test_damage_is_reported_and_reading_goes_on():
     problems = [row.get("problem") for row in found]
     assert problems == ["not_a_record", "digest_mismatch", "wrong_length", None, "wrong_length"]
     assert found[3]["target_uri"] == "folded line"
+
+
+def test_chains_of_any_length_reach_their_capture(narrow, tmp_path):
+    # A chain between two responses, with m3 as far from one as from the other.
+    chain = record("response", "r2") + record("request", "q1", "r2") + record("metadata", "m2", "q1")
+    chain += record("metadata", "m3", "m2", "m4") + record("metadata", "m4", "q5") + record("request", "q5", "r1")
+    # A branch that leads through an absent record and ends in a cycle, and a cycle that leads nowhere.
+    branch = record("response", "r1") + record("metadata", "b1", "m2", "gone") + record("metadata", "b2", "gone", "b3")
+    branch += record("metadata", "b3", "b2", "b3") + record("metadata", "x", "y") + record("metadata", "y", "x")
+    (tmp_path / "a.warc").write_bytes(chain)
+    (tmp_path / "b.warc").write_bytes(branch)
+    captures = assemble_captures(read_records(narrow, str(tmp_path)))
+    assert bag(captures.select("capture_id", "requests.record_id", "metadata.record_id")) == bag(
+        [
+            ("<r1>", ["<q5>"], ["<m3>", "<m4>"]),
+            ("<r2>", ["<q1>"], ["<m2>", "<b1>", "<b2>", "<b3>"]),
+            ("<x>", [], ["<x>"]),
+            ("<y>", [], ["<y>"]),
+        ]
+    )
