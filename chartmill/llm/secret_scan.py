@@ -19,12 +19,14 @@ class SecretRule:
     """A Java pattern that never matches the empty string. The secret is its ``group``, which must end the match.
 
     Matches are taken leftmost and without overlap; those whose secret is shorter than ``min_chars`` are then dropped.
+    A span covers the secret alone or, with ``whole_match``, also what leads up to it, such as the name it is given.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_chars: int = 1
+    whole_match: bool = False
 
 
 # Assigned credentials, cloud access key ids and long hexadecimal keys.
@@ -52,13 +54,14 @@ DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 
 
 def _match_lengths(rule: SecretRule) -> Column:
-    """Per match in ``text``, the ``advance`` since the end of the previous match and the length of the ``secret``."""
+    """Per match in ``text``, the ``advance`` since the previous one ended and the lengths of ``secret`` and span."""
     matches, secrets = (F.regexp_extract_all("text", F.lit(rule.pattern), group) for group in (0, rule.group))
     parts = F.arrays_zip(F.split("text", rule.pattern).alias("gap"), matches.alias("match"), secrets.alias("secret"))
 
     def lengths(part: Column) -> Column:
         advance = F.length(part["gap"]) + F.length(part["match"])
-        return F.struct(advance.alias("advance"), F.length(part["secret"]).alias("secret"))
+        span = F.length(part["match" if rule.whole_match else "secret"])
+        return F.struct(advance.alias("advance"), F.length(part["secret"]).alias("secret"), span.alias("span"))
 
     return F.transform(parts, lengths)
 
@@ -76,7 +79,7 @@ def _verified_spans(texts: DataFrame, rules: Sequence[SecretRule], applies: Sequ
     secrets = placed.where(F.col("lengths.secret") >= F.lit([rule.min_chars for rule in rules])[F.col("rule")])
 
     kinds = F.lit([rule.kind for rule in rules])
-    span = F.struct((F.col("end") - F.col("lengths.secret")).alias("start"), "rule", "end")
+    span = F.struct((F.col("end") - F.col("lengths.span")).alias("start"), "rule", "end")
     spans = F.transform(F.sort_array(F.collect_list(span)), lambda s: F.struct(kinds[s["rule"]], s["start"], s["end"]))
     return secrets.groupBy(*KEY).agg(spans.cast(_SPANS_TYPE).alias("spans"))
 

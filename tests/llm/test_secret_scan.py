@@ -23,7 +23,7 @@ PLAIN_RULES = [
 
 def plain_findings(doc_id, text):
     found = sorted(
-        (match.start(group), order, match.end(group), kind)
+        (match.start(), order, match.end(), kind)
         for order, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -93,6 +93,17 @@ def test_findings_equal_those_of_plain_patterns(strained, sample, tmp_path):
     assert bag(result) == bag(plain_findings(*row) for row in rows)
 
 
+def test_a_reported_assignment_starts_at_its_name_but_only_its_value_must_be_long(narrow, tmp_path):
+    spans = {
+        '🙂 Token = "12345678"': "assign:2:19",
+        "password = 1234567": "",
+        f"secret={'0f' * 16}": "assign:0:39,hex:7:39",
+        "db://me:XXXXX@host": "url_password:8:13",
+    }
+    result = secret_findings(narrow, write_corpus(tmp_path, documents=list(enumerate(spans))))
+    assert bag(result.select("doc_id", "spans")) == bag(enumerate(spans.values()))
+
+
 def test_known_formats_add_spans(narrow):
     secrets = {
         "github": "ghp_" + "X" * 36,
