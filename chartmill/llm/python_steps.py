@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from chartmill.llm.corpus import or_empty
-
-ARROW_BATCH_BYTES = 8 << 20
+from chartmill.session import limit_arrow_batches
 
 _ASCII_SIGNS_AS_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
@@ -20,12 +19,6 @@ def plain_words(text: str) -> list[bytes]:
     return text.lower().encode().translate(_ASCII_SIGNS_AS_SPACES).split()
 
 
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Keep the batches that Python workers receive small, unless the session has its own limit."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    spark.conf.set(setting, spark.conf.get(setting, str(ARROW_BATCH_BYTES)))
-
-
 def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches as tuples of Python values."""
     for batch in batches:

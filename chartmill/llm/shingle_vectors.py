@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from chartmill.llm.python_steps import limit_arrow_batches, tuples
+from chartmill.llm.python_steps import tuples
 from chartmill.llm.weighted_minhash import WeightedMinHash
 from chartmill.scratch import Store
-from chartmill.session import shuffle_width
+from chartmill.session import limit_arrow_batches, shuffle_width
 
 # The text in one shard, and the text whose shingles fill one range.
 SHARD_BYTES = 6 << 20

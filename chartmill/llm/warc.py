@@ -18,11 +18,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartmill.filesystem import NewFolder
 from chartmill.llm.corpus import or_empty
-from chartmill.llm.python_steps import ARROW_BATCH_BYTES, limit_arrow_batches, tuples
+from chartmill.llm.python_steps import tuples
 from chartmill.llm.warc_records import BLANK_LINE, RECORD_SCHEMA, capture_bytes, parse_records
 from chartmill.operators.frames import latest
 from chartmill.operators.joins import join_parent
 from chartmill.scratch import Store, intermediates, materialize
+from chartmill.session import ARROW_BATCH_BYTES, limit_arrow_batches
 
 # The record types that hold what was captured, and those that accompany one.
 CAPTURED_TYPES = ("response", "revisit", "resource")

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType, VariantType
 from chartmill.functions.text import escape_for_loader, unescape_from_loader
 from chartmill.functions.variants import value_at
 from chartmill.operators.frames import computed_once
+from chartmill.session import limit_arrow_batches
 from chartmill.sources import json_fallback
 
 cloudpickle.register_pickle_by_value(json_fallback)
@@ -44,6 +45,7 @@ def parse_documents(rows: DataFrame, text: Column, *, exact_numbers: bool = Fals
     ``exact_numbers``, so do texts with a number that it would round, at the cost of a search through every text.
     """
     _accept_repeated_keys(rows.sparkSession)
+    limit_arrow_batches(rows.sparkSession)
     source, checksum, wrapped = F.col("_text"), F.xxhash64("_text").cast("string"), F.col("_wrapped")
     array_text = F.concat(F.lit("["), source, F.lit(","), checksum, F.lit("]"))
     parsed = F.when(source.rlike(r"\A[ \t\r\n]*+\{"), F.try_parse_json(array_text))

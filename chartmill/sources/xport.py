@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chartmill.operators.frames import computed_once, given, quoted
 from chartmill.scratch import materialize
+from chartmill.session import limit_arrow_batches
 from chartmill.sources import xport_decoding
 
 cloudpickle.register_pickle_by_value(xport_decoding)
@@ -161,8 +162,10 @@ def read_transport(
 
     The columns are ``file_name``, ``obs_no`` (from 1) and the :func:`common_variables`. If variables are
     ``expected``, files with other types are left out, and their names serve if no file is sound. Missing numbers
-    become null. A first pass settles the columns and a second decodes; no byte is shuffled.
+    become null. A first pass settles the columns and a second decodes; no byte is shuffled. Python decodes about
+    ``block_bytes`` at a time, however much a task reads.
     """
+    limit_arrow_batches(files.sparkSession)
     inspected = inspect_files(files)
     headers = materialize((expect_variables(inspected, expected) if expected else inspected).drop("file_bytes"))
     variables = common_variables(headers) or expected
@@ -171,6 +174,6 @@ def read_transport(
     blocks = _blocks(expect_variables(inspected, variables).where("status = 'sound' AND n_obs > 0"), block_bytes)
     columns = (f"{quoted(variable.name)} {'double' if variable.numeric else 'string'}" for variable in variables)
     numeric = [variable.numeric for variable in variables]
-    decode = partial(xport_decoding.decode_blocks, numeric=numeric, encoding=encoding)
+    decode = partial(xport_decoding.decode_blocks, numeric=numeric, encoding=encoding, step_bytes=block_bytes)
     observations = blocks.mapInArrow(decode, ", ".join(["file_name string", "obs_no bigint", *columns]))
     return observations, left_out.select("file_name", "status", "n_bytes")

@@ -4,9 +4,11 @@ It imports nothing from this package and is shipped by value, so executors need
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 NUMBER_BYTES = 8
 # First bytes that mean "missing" when only zero bytes follow.
@@ -42,16 +44,26 @@ def _decode_alike(blocks: Sequence[dict], numeric: Sequence[bool], encoding: str
     return pa.RecordBatch.from_arrays(columns, [str(position) for position in range(len(columns))])
 
 
+def _steps(batches: Iterator[pa.RecordBatch], step_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Runs of blocks that start within ``step_bytes`` of each other. No byte is copied."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["bytes"]).to_numpy()
+        _, starts = np.unique((np.cumsum(sizes, dtype=np.int64) - sizes) // step_bytes, return_index=True)
+        for start, stop in pairwise([*starts, len(batch)]):
+            yield batch.slice(start, stop - start)
+
+
 def decode_blocks(
-    batches: Iterator[pa.RecordBatch], numeric: Sequence[bool], encoding: str
+    batches: Iterator[pa.RecordBatch], numeric: Sequence[bool], encoding: str, step_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Turn blocks of whole observations into ``file_name``, ``obs_no`` and one column per variable.
 
-    All blocks of the same widths are decoded together, so many small files cost no more than one large file.
+    Decoding needs several times the memory of its input, so it goes in steps of about ``step_bytes``. Within a
+    step, blocks of the same widths are decoded together, so many small files cost no more than one large file.
     """
-    for batch in batches:
+    for step in _steps(batches, step_bytes):
         alike: dict[tuple, list[dict]] = {}
-        for block in batch.to_pylist():
+        for block in step.to_pylist():
             alike.setdefault((*block["offsets"], *block["widths"]), []).append(block)
         for blocks in alike.values():
             yield _decode_alike(blocks, numeric, encoding)

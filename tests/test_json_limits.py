@@ -45,6 +45,16 @@ def test_size_depth_and_long_numbers_lose_nothing(spark, tmp_path):
     assert {row.identifier: row[2:] for row in rows} == values and len(rows) == len(values)
 
 
+def test_parsing_keeps_python_batches_small_unless_the_session_has_its_own_limit(spark, tmp_path):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    data_dir = delivered(tmp_path, ["{}"])
+    fhir.read_documents(session, data_dir)
+    assert session.conf.get(setting) == str(8 << 20)
+    session.conf.set(setting, "1234567")
+    fhir.read_documents(session, data_dir)
+    assert session.conf.get(setting) == "1234567"
+
+
 def test_identifiers_keep_all_their_digits(spark, tmp_path):
     data_dir = delivered(tmp_path, [f'{{"identifier": [{{"value": {WIDE_NUMBER}, "system": 1e400}}]}}'])
     assert fhir.fhir_shred_identifiers(spark, data_dir).collect() == [(0, 1, WIDE_NUMBER, "1e400", None, None)]

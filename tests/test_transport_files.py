@@ -8,7 +8,7 @@ import pytest
 from chartmill import TableExists
 from chartmill.model import SURVEY_INTEGER_MASK
 from chartmill.plans import household_survey
-from chartmill.sources import xport
+from chartmill.sources import xport, xport_decoding
 from chartmill.sources.files import scan_files
 from tests.odd_tables import SURVEY_FILES
 from tests.support import bag, frame, records
@@ -76,3 +76,24 @@ def test_how_a_folder_is_divided_does_not_matter(odd, tmp_path, block_bytes):
     assert bag(rows) == bag(observations(odd))
     unsound = [(name, status, size) for name, size, status, *_ in judged(odd) if status != "sound"]
     assert bag(left_out) == bag(unsound)
+
+
+def test_python_holds_only_a_small_part_of_what_a_task_reads(spark, tmp_path, monkeypatch):
+    decode = xport_decoding.decode_blocks
+
+    def at_most(megabytes, batches):
+        for batch in batches:
+            if batch.nbytes > megabytes << 20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    def watched(batches, **options):
+        return at_most(3, decode(at_most(10, batches), **options))
+
+    monkeypatch.setattr(xport_decoding, "decode_blocks", watched)
+    content = transport_file({"N": 8, "NOTE": 192}, [[n, "x" * 192] for n in range(1, 5001)], texts=("NOTE",))
+    names = [f"{number}.xpt" for number in range(24)]
+    for name in names:
+        (tmp_path / name).write_bytes(content)
+    rows, _ = xport.read_transport(scan_files(spark.newSession(), str(tmp_path)).coalesce(1), block_bytes=1 << 20)
+    assert bag(rows.where("n = obs_no").groupBy("file_name").count()) == bag((name, 5000) for name in names)
