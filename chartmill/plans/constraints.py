@@ -16,7 +16,7 @@ from chartmill.operators.joins import join_parent, parents_with_children
 from chartmill.operators.keys import ForeignKey, classify_inserts
 from chartmill.plans.migration import PATIENT_KEY, store_keyed
 from chartmill.plans.subsetting import FIRST_RECENT_YEAR
-from chartmill.scratch import materialize
+from chartmill.scratch import materialize, materialized
 from chartmill.session import concurrently
 from chartmill.sources.landing import read_tables
 from chartmill.warehouse import ConstraintViolation, Layout, Table, WorkSchema
@@ -100,35 +100,43 @@ def writes_under_declared_keys(
     patients = store_keyed(work, "patients", source["patients"])
     encounters = store_keyed(work, "encounters", ENCOUNTER_PATIENT.passing(source["encounters"], patients.read()))
     encounters.add_foreign_key(PATIENT_KEY, patients)
-    outcomes = []
+    outcomes, sizes = [], {}
 
-    def attempt(n_rows: int, write: Callable[[], object]) -> None:
+    def attempt(write: Callable[[], object]) -> tuple[int, int]:
         try:
             write()
             violations = 0, 0
         except ConstraintViolation as refusal:
             violations = refusal.n_key_violations, refusal.n_orphans
-        sizes = patients.read().count(), encounters.read().count()
-        outcomes.append((len(outcomes) + 1, n_rows, *violations, not any(violations), *sizes))
+        sizes.update({table: table.read().count() for table in (patients, encounters)})
+        return violations
+
+    def record(n_rows: int, violations: tuple[int, int]) -> None:
+        outcomes.append((len(outcomes) + 1, n_rows, *violations, not any(violations), *sizes.values()))
 
     def insert(rows: DataFrame) -> None:
-        attempt(rows.count(), partial(encounters.insert, rows))
+        with materialized(rows) as load:
+            record(load.count(), attempt(partial(encounters.insert, load)))
 
     def purge(table: Table, keep: Callable[[DataFrame], DataFrame]) -> None:
-        attempt(table.read().count() - keep(table.read()).count(), partial(table.rewrite, keep))
+        n_before = sizes[table]
+        violations = attempt(partial(table.rewrite, keep))
+        n_kept = keep(table.read()).count() if any(violations) else sizes[table]
+        record(n_before - n_kept, violations)
 
     def recent(stored: DataFrame) -> DataFrame:
         return stored.where(DateRange.since_year(since).covers("admit_date"))
 
-    def recently_seen(stored: DataFrame) -> DataFrame:
-        return parents_with_children(stored, recent(encounters.read()), PATIENT_KEY)
-
     insert(ENCOUNTER_PATIENT.orphans(source["encounters"], patients.read()))
     inserts = source["encounter_feed"].where(F.col("op") == "I").dropDuplicates(["message_id"])
-    new = classify_inserts(inserts, encounters.read(), ["encounter_id"], "message_id").where("outcome = 'appended'")
+    offered = materialize(inserts.select("message_id", *ENCOUNTER_COLUMNS))
+    new = classify_inserts(offered, encounters.read(), ["encounter_id"], "message_id").where("outcome = 'appended'")
     insert(ENCOUNTER_PATIENT.passing(materialize(new.select(*ENCOUNTER_COLUMNS)), patients.read()))
     overwrite_ids = partial(encounters.rewrite, lambda stored: stored.withColumn("encounter_id", F.col("patient_id")))
-    attempt(encounters.read().count(), overwrite_ids)
+    record(sizes[encounters], attempt(overwrite_ids))
+    # No purge removes a recent encounter, so both purges of patients go by the same ids.
+    seen = materialize(recent(encounters.read()).select(*PATIENT_KEY).distinct())
+    recently_seen = partial(parents_with_children, child=seen, on=PATIENT_KEY)
     purge(patients, recently_seen)
     purge(encounters, recent)
     purge(patients, recently_seen)

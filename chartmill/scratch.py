@@ -57,6 +57,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
+def materialize_if_any(rows: DataFrame) -> DataFrame | None:
+    """Like :func:`materialize`, but without any row the result is None and no files are left."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    if (stored := _write_and_read(rows, folder)).isEmpty():
+        folder.remove()
+        return None
+    return stored
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the files are removed at the end of the block."""

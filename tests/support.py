@@ -7,7 +7,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartmill import model
 
@@ -79,6 +81,12 @@ def bag(rows) -> Counter:
     return Counter(map(_comparable, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def tallied(rows: DataFrame, tally: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to the tally whenever it is computed."""
+    passes = F.udf(lambda _: tally.add(1) or True, "boolean").asNondeterministic()
+    return rows.where(passes(rows.columns[0]))
+
+
 def plan_of(rows: DataFrame, capsys) -> str:
     capsys.readouterr()
     rows.explain("formatted")
