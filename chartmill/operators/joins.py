@@ -99,6 +99,12 @@ def look_up(
     return join_parent(child, parent, on, how, spread_by=spread_by, keys_like=keys_like)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Stored keys for another operator's join, marked for broadcasting only where :func:`look_up` would do so."""
+    few = _broadcast_limit(keys.sparkSession) >= 0 and keys.count() <= LOOKUP_ROWS
+    return F.broadcast(keys) if few else keys
+
+
 def parents_with_children(parent: DataFrame, child: DataFrame, on: Sequence[str]) -> DataFrame:
     """The parent rows that some child row refers to."""
     return parent.join(child.select(*on).distinct(), list(on), "left_semi")

@@ -11,7 +11,7 @@ from chartmill.model import ENCOUNTER_COLUMNS
 from chartmill.operators.changes import replaced
 from chartmill.operators.frames import split_by_date
 from chartmill.operators.history import with_validity
-from chartmill.operators.joins import look_up
+from chartmill.operators.joins import broadcast_if_few, look_up
 from chartmill.plans.feed import KEY, unusable_messages, usable_changes
 from chartmill.scratch import intermediates
 from chartmill.sources.landing import read_tables
@@ -35,18 +35,21 @@ def extend_history(table: Table, feed: DataFrame) -> Table:
     """Fit the feed's usable messages into a history, however late they are. Known messages change nothing.
 
     Deletions are stored as events without a version, so that a later message still finds its end. Only the keys
-    in the feed are numbered anew, and only their key ranges are rewritten.
+    in the feed are numbered and checked anew, and only their key ranges are rewritten.
     """
     with intermediates(table.spark) as store:
         arrived = store(usable_changes(feed).withColumnRenamed("changed_at", "valid_from"))
         keys = store(arrived.select(*KEY).distinct())
+        touched = table.partitions_of(keys)
+        nearby = table.read() if touched is None else table.read_partitions(touched)
+        known = look_up(nearby, keys, KEY, "left_semi", spread_by=["event_no"]).select(*arrived.columns)
+        events = known.union(arrived).dropDuplicates([*KEY, "message_id"])
+        numbered = store(with_validity(events, "encounter_id", _EVENT_ORDER, "deleted"))
 
         def with_arrived(stored: DataFrame) -> DataFrame:
-            known = look_up(stored, keys, KEY, "left_semi", spread_by=["event_no"]).select(*arrived.columns)
-            events = known.union(arrived).dropDuplicates([*KEY, "message_id"])
-            return replaced(stored, keys, with_validity(events, "encounter_id", _EVENT_ORDER, "deleted"), KEY)
+            return replaced(stored, broadcast_if_few(keys), numbered, KEY)
 
-        return table.rewrite(with_arrived, table.partitions_of(keys))
+        return table.rewrite(with_arrived, touched, added=numbered)
 
 
 @job
