schema_dump_and_restore: look at each line's quotes only once

Symptom: Dumping and restoring 3.2 million rows read 25.9 million, and half the CPU went into parsing one table.
Evidence: A pass of its own read every line's text to find records with line breaks, and the parser unquoted a field again for each test it made on it.
Fix: Store an odd-quotes flag with the lines when they are first read, so that Parquet skips the stretches without one, and unquote each field into a column before it is typed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1517 -> 800 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 6.90 -> 5.73 GB, longest task 49 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 7090 -> 5154 s, shuffle 1.13 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 41.92 -> 34.80 GB, longest task 102 -> 33 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1042 -> 1329 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 5.68 GB, longest task 36 -> 19 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -10,7 +10,14 @@ from pyspark.sql.types import StructType
 from chartmill.jobs import job
 from chartmill.scratch import materialized, scratch_folder
 from chartmill.session import concurrently
-from chartmill.sources.delimited import RecordFormat, join_quoted_lines, parse_records, unclean_files, without_files
+from chartmill.sources.delimited import (
+    RecordFormat,
+    has_odd_quotes,
+    join_quoted_lines,
+    parse_records,
+    unclean_files,
+    without_files,
+)
 from chartmill.sources.exports import replacing_export, write_delimited
 from chartmill.sources.files import read_lines
 from chartmill.sources.landing import read_table
@@ -39,7 +46,8 @@ def load_delimited_folder(
     """
     work, schema = work or WorkSchema.temporary(spark), StructType.fromDDL(columns)
     fields = {f"field_{position}": field.dataType.simpleString() for position, field in enumerate(schema)}
-    lines = join_quoted_lines(read_lines(spark, folder, line_end="\n"))
+    flagged = read_lines(spark, folder, line_end="\n", flags={"odd_quotes": has_odd_quotes()})
+    lines = join_quoted_lines(flagged, "odd_quotes")
     parsed = parse_records(lines, RecordFormat(separator, fields, date_style, finite_only=False))
     with materialized(parsed.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))) as records:
         rejected = work.report(f"{table}_rejected_files", unclean_files(records)).read()

@@ -50,15 +50,22 @@ def _with_fields(lines: DataFrame, separator: str) -> DataFrame:
     return computed_once(lines, {"_fields": raw_fields(F.col("line_text"), separator)})
 
 
-def join_quoted_lines(lines: DataFrame) -> DataFrame:
+def has_odd_quotes() -> Column:
+    """Whether a line holds an odd number of quotes, so that a record of several lines begins or ends with it."""
+    text = F.col("line_text")
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+
+
+def join_quoted_lines(lines: DataFrame, odd_quotes: str | None = None) -> DataFrame:
     """Join the lines, cut at LF only, of records whose quoted fields hold line breaks; drop the CR of a CRLF.
 
     Such a record runs from a line with an odd number of quotes to the next, and keeps the number of its first line.
     Only these lines are shuffled. If a file has an odd number of them, the last is left to fail as a record.
+    ``odd_quotes`` names a stored column with :func:`has_odd_quotes`, which spares reading every text to find them.
     """
     text = F.col("line_text")
-    n_quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    ends = materialize(lines.where(n_quotes % 2 == 1).select("file_name", "line_id"))
+    is_end = F.col(odd_quotes) if odd_quotes else has_odd_quotes()
+    ends = materialize(lines.where(is_end).select("file_name", "line_id"))
     records = lines.select("file_name", "line_no", text)
     if not ends.isEmpty():
         per_file = ends.groupBy("file_name").agg(F.count("*").alias("n_ends"), F.max("line_id").alias("line_id"))
@@ -91,8 +98,12 @@ def _parsed(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
         raise ValueError(f"the field names {sorted(taken)} are taken by the columns that describe a line")
     raw = {name: F.get(fields, position) for position, name in enumerate(columns)}
     style = record_format.date_style, record_format.finite_only
-    typed = {name: parse_as(field_text(raw[name]), columns[name], *style) for name in columns}
-    records = computed_once(_with_fields(lines, record_format.separator), typed)
+    # Parsing refers to a field's text several times, and would unquote it anew for each if it were no column.
+    texts = {name: f"_unquoted_{position}" for position, name in enumerate(columns)}
+    split = _with_fields(lines, record_format.separator)
+    unquoted = split.withColumns({texts[name]: field_text(raw[name]) for name in columns})
+    typed = {name: parse_as(F.col(texts[name]), columns[name], *style) for name in columns}
+    records = computed_once(unquoted, typed).drop(*texts.values())
 
     reason = F.when(F.col("line_no") == UNREAD, "not_read")
     reason = reason.when(~F.array_size(fields).eqNullSafe(len(columns)), "fields")

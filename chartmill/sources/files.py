@@ -1,6 +1,7 @@
 """Folders of raw files as tables: one row per line, or one row per file."""
 
 import re
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -87,13 +88,23 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("file_id", "file_name", "arrived_at", "file_bytes")
 
 
-def read_lines(spark: SparkSession, folder: str, code_page: str | None = None, line_end: str = "") -> DataFrame:
+def read_lines(
+    spark: SparkSession,
+    folder: str,
+    code_page: str | None = None,
+    line_end: str = "",
+    flags: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """``line_id``, ``file_name``, ``line_no``, ``arrived_at`` and ``line_text`` of every line in a folder.
 
     Files are UTF-8 unless a single-byte code page is named, and lines end at LF, CRLF or CR unless a ``line_end``
     is. Large files are read in blocks by many tasks: a line's number is its place in its block plus the sizes of
     the file's earlier blocks. A file that Spark cannot read gives one row, numbered ``UNREAD``.
+
+    ``flags`` are conditions on ``line_text`` that become further columns. They are stored with the lines, so a filter
+    on one skips the stretches in which it never holds.
     """
+    flags = dict(flags or {})
     text = decode(F.col("value").cast("binary"), code_page) if code_page else F.col("value")
     scanned = _read(spark, folder, "text", **({"lineSep": line_end} if line_end else {})).select(
         F.col("_metadata.file_path").alias("uri"),
@@ -101,7 +112,7 @@ def read_lines(spark: SparkSession, folder: str, code_page: str | None = None, l
         F.monotonically_increasing_id().alias("row"),
         text.alias("line_text"),
     )
-    lines, files = materialize(scanned), _numbered(scan_files(spark, folder))
+    lines, files = materialize(scanned.withColumns(flags)), _numbered(scan_files(spark, folder))
 
     earlier = Window.partitionBy("uri").orderBy("block")
     blocks = materialize(
@@ -116,4 +127,4 @@ def read_lines(spark: SparkSession, folder: str, code_page: str | None = None, l
         placed = placed.unionByName(unread, allowMissingColumns=True)
     line_no = F.coalesce(F.col("row") + F.col("shift"), F.lit(UNREAD)).cast("int")
     line_id = (F.shiftleft("file_id", 32) + line_no).alias("line_id")
-    return placed.select(line_id, "file_name", line_no.alias("line_no"), "arrived_at", "line_text")
+    return placed.select(line_id, "file_name", line_no.alias("line_no"), "arrived_at", "line_text", *flags)

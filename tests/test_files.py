@@ -18,7 +18,7 @@ from chartmill.sources import delimited, documents
 from chartmill.sources.exports import read_delimited
 from chartmill.sources.files import read_lines
 from tests.odd_tables import COUNTY_FILES, COUNTY_HEADER, PATIENTS, SURVEILLANCE_HEADER
-from tests.support import bag, frame, run_sql
+from tests.support import bag, frame, plan_of, run_sql
 
 
 def lines_of(spark, *files):
@@ -105,6 +105,27 @@ def test_any_declared_types_are_validated_and_one_bad_record_rejects_its_file(sp
     assert bag(rejected) == bag([("_hidden", 0, "not_read"), *((name, 7, name.split()[0]) for name in files)])
 
 
+def test_the_search_for_quoted_line_breaks_reads_no_text(spark, work, tmp_path, monkeypatch, capsys):
+    plans, materialize = [], delimited.materialize
+    monkeypatch.setattr(delimited, "materialize", lambda rows: plans.append(plan_of(rows, capsys)) or materialize(rows))
+    (tmp_path / "in").mkdir()
+    for name, text in {"rows": 'id,note\n1,"a\nb"\n1,"a\nb"\n,\n2,""\n', "headed": "id,note\n", "empty": ""}.items():
+        (tmp_path / "in" / name).write_text(text)
+    loaded = dumps.load_delimited_folder(spark, str(tmp_path / "in"), work, columns="id int, note string")
+    assert bag(loaded) == bag([(1, "a\nb"), (1, "a\nb"), (None, None), (2, "")])
+    assert "line_text" not in plans[0] and "EqualTo(odd_quotes,true)" in plans[0]
+
+
+def test_each_field_is_unquoted_once(spark, capsys):
+    lines = lines_of(spark, ["x,n", '"1.5","2"', ",", '"",1', None])
+    records = delimited.parse_records(lines, delimited.RecordFormat(",", {"x": "double", "n": "int"}))
+    assert records.columns == [*lines.columns, "x", "n", "reason"]
+    assert bag(records.select("x", "n", "reason")) == bag(
+        [(1.5, 2, None), (None, None, None), (None, 1, "number"), (None, None, "fields")]
+    )
+    assert plan_of(records, capsys).count("replace(") == 2
+
+
 def test_texts_that_look_like_numbers_survive_a_guessed_load(spark, work, tmp_path):
     for name, text in {
         "county_lines": f"{COUNTY_HEADER}\n2020-03-01,001,1e3,01001,1,1\n",
